@@ -6,11 +6,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from dialbook.plans import ingest, insights, quality, reports
+from dialbook import streaming
+from dialbook.plans import (
+    estimates,
+    incremental,
+    ingest,
+    insights,
+    matching,
+    models,
+    quality,
+    reports,
+)
 
 Job = Callable[..., DataFrame]
 
-PACKAGES = (reports, ingest, quality, insights)
+PACKAGES = (reports, ingest, quality, insights, incremental, streaming, matching, estimates, models)
 
 
 def jobs() -> dict[str, Job]:

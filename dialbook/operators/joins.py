@@ -46,15 +46,17 @@ def join_lookup(
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each row its group's figures; null is a group like any other.
+    """Give each row its group's figures, broadcast if they prove to be few. Null is a group."""
+    return join_lookup(rows, with_known_size(summary), on, how, null_safe=True)
 
-    Spark judges an aggregate by the size of its input, and would shuffle all of ``rows`` to meet
-    nine lines of department totals. Storing the summary first shows its true size, and
-    :func:`join_lookup` then broadcasts it only if it really is small.
+
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store ``summary`` to learn its true size, unless even Spark's estimate of it is small.
+
+    Spark judges an aggregate by the size of its input, and would shuffle a whole table to meet
+    nine lines of department totals.
     """
-    if not _is_within_broadcast_limit(summary):
-        summary = stage(summary)
-    return join_lookup(rows, summary, on, how, null_safe=True)
+    return summary if _is_within_broadcast_limit(summary) else stage(summary)
 
 
 def all_present(columns: Sequence[str]) -> Column:

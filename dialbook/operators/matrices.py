@@ -1,0 +1,44 @@
+"""Small matrices that summarise very many sparse rows."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most columns that a matrix may have: a million cells, eight megabytes.
+MAX_COLUMNS = 1_000
+
+
+def with_index(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add the ``index`` of ``column``'s value in ``names``, or null if it isn't among them."""
+    _check_width(len(names))
+    table = pa.table([pa.array(names, pa.string()), np.arange(len(names))], [column, "index"])
+    index = rows.sparkSession.createDataFrame(table, f"`{column}` string, index int")
+    return rows.join(F.broadcast(index), column, "left")
+
+
+def gram_matrix(rows: DataFrame, entries: str, width: int) -> np.ndarray:
+    """The product of the transposed matrix with itself. Each task sums its rows' share first.
+
+    :param entries: a column with each matrix row as an array of ``index`` and ``value`` structs.
+    """
+    _check_width(width)
+    cells = (
+        rows.selectExpr(entries, f"inline({entries}) AS (i, x)")
+        .selectExpr("i", "x", f"inline({entries}) AS (j, y)")
+        .where("i <= j")
+        .groupBy("i", "j")
+        .agg(F.expr("sum(x * y)"))
+        .toArrow()
+    )
+    i, j, values = (column.to_numpy() for column in cells.columns)
+    gram = np.zeros((width, width))
+    gram[i, j] = gram[j, i] = values
+    return gram
+
+
+def _check_width(width: int) -> None:
+    if width > MAX_COLUMNS:
+        raise ValueError(f"A matrix may have {MAX_COLUMNS} columns, not {width}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.csv_text import is_blank
 from dialbook.session import run_together
-from dialbook.sources.tables import read_table
+from dialbook.sources.tables import MARK_WHEN_COMPLETE, read_table
 from dialbook.workspace import new_folder
 
 LINES_PER_PIECE = 1_000_000
@@ -17,7 +17,7 @@ _NO_HEADER = "unnamed"
 
 
 def land_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add the files of ``lines`` to the folder at ``path``, every line unchanged and in order.
+    """Write the files of ``lines`` to the folder at ``path``, every line unchanged and in order.
 
     A long file lands in pieces that each begin with its header, so one office's huge export is
     written by many tasks. The files lie in ``file_name=<name>/piece=<number>``.
@@ -39,8 +39,8 @@ def land_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIE
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
+        .write.mode("overwrite")
+        .options(maxRecordsPerFile=0, **MARK_WHEN_COMPLETE)
         .partitionBy("file_name", "piece")
         .text(path)
     )

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.sources import schemas
 
+# The file with which Spark marks a folder as completely written, and the option that asks for it.
+COMPLETE_MARK = "_SUCCESS"
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -20,5 +24,5 @@ def read_employees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
