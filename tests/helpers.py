@@ -79,6 +79,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, sql):
     actual, expected = result.toArrow(), query(data_dir, sql)
+    assert expected.num_rows > 0
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, rows_of(expected))
 
