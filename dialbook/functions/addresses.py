@@ -18,10 +18,16 @@ def zip_code(address: Column) -> Column:
     return F.regexp_extract(address, ZIP_CODE, 0)
 
 
-def without_zip_code(address: Column) -> Column:
-    """The address less its zip codes, double quotes and commas, with nothing in their place."""
-    unquoted = F.regexp_replace(address, f'{ZIP_CODE}|"', "")
-    return F.regexp_replace(unquoted, r"\s*,\s*", "")
+def without_zip_code(address: Column, separator: str = "") -> Column:
+    """The address less its zip codes, its double quotes, and its commas with the space around them.
+
+    :param separator: what joins the remaining pieces. Without one they run together, so
+        'Kade 8, 1234 AB, Dorp' gives 'Kade 8Dorp', the form that earlier deliveries have.
+    """
+    rest = F.regexp_replace(address, f'{ZIP_CODE}|"', "")
+    if separator:
+        return F.array_join(address_pieces(rest), separator)
+    return F.regexp_replace(rest, r"\s*,\s*", "")
 
 
 def address_pieces(address: Column) -> Column:

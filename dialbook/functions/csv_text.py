@@ -11,11 +11,6 @@ _PLAIN_NUMBER = {
 }
 
 
-def is_blank(text: Column) -> Column:
-    """Whether text is null, empty or only spaces."""
-    return text.isNull() | (F.trim(text) == "")
-
-
 def header_text(line: Column) -> Column:
     """A header line in lower case and without a leading byte order mark."""
     return F.lower(F.regexp_replace(line, "^\N{BYTE ORDER MARK}", ""))

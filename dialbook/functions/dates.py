@@ -27,6 +27,11 @@ def week_start(instant: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def elapsed(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from one timestamp to another, unaffected by changes of the clocks."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def more_than_after(later: Column | str, duration: timedelta, earlier: Column | str) -> Column:
     """Whether ``later`` lies more than ``duration`` of elapsed time after ``earlier``."""
-    return F.unix_micros(later) - F.unix_micros(earlier) > micros(duration)
+    return elapsed(earlier, later) > micros(duration)

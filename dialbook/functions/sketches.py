@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
+
 _LOG_REGISTERS = 14
 
 
@@ -11,8 +13,7 @@ def distinct_sketch(*columns: str) -> Column:
 
     The values go in as hashes, because the sketch would skip empty text.
     """
-    is_complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-    return F.hll_sketch_agg(F.when(is_complete, F.xxhash64(*columns)), _LOG_REGISTERS)
+    return F.hll_sketch_agg(F.when(all_present(columns), F.xxhash64(*columns)), _LOG_REGISTERS)
 
 
 def distinct_estimate(sketch: Column) -> Column:

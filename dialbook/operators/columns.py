@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Renaming = Mapping[str, str] | Iterable[tuple[str, str]]
+
 
 def keep_values(rows: DataFrame, column: str, values: object) -> DataFrame:
     """Keep the rows whose ``column`` equals one value, or any of several. Null never matches."""
@@ -13,7 +15,7 @@ def keep_values(rows: DataFrame, column: str, values: object) -> DataFrame:
     return rows.where(F.col(column).isin(list(values) if is_several else [values]))
 
 
-def rename_columns(rows: DataFrame, renaming: Mapping[str, str] | Iterable[tuple[str, str]]) -> DataFrame:
+def rename_columns(rows: DataFrame, renaming: Renaming) -> DataFrame:
     """Apply renamings one after another, ignoring names that don't exist at their turn.
 
     Names compare without regard to case, as Spark resolves them.

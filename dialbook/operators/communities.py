@@ -1,9 +1,9 @@
 """Communities of a weighted bipartite graph, by its modularity (Barber, 2007).
 
-With one side's communities fixed, every node of the other side can pick its best community
-independently, so the sides take turns, and no turn lowers the modularity. Since nodes alone get
-stuck in very small communities, whole communities merge between turns. All weights are integers
-and all ties are broken by label, so the result doesn't depend on the order of the rows.
+With the communities of the right nodes fixed, every left node can pick its best community
+independently of the others, which is one join and one aggregation. Nodes alone get stuck in very
+small communities, so between such turns whole communities merge. All weights are integers and all
+ties are broken by label, so the result doesn't depend on the order of the rows.
 """
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from dialbook.operators.joins import join_lookup
 from dialbook.workspace import stage
 
-_OPPOSITE = {"left": "right", "right": "left"}
-
 
 def bipartite_communities(edges: DataFrame, merges: int = 2) -> tuple[DataFrame, DataFrame]:
     """The nodes of either side, each with its ``degree`` and ``community``.
@@ -23,60 +21,69 @@ def bipartite_communities(edges: DataFrame, merges: int = 2) -> tuple[DataFrame,
     :param merges: how often communities merge; each time leaves about a third of them.
     """
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    rights = edges.groupBy("right").agg(F.sum("weight").alias("degree"))
-    lefts = _choose(edges, "left", rights.withColumn("community", F.col("right")), total)
-    rights = _choose(edges, "right", lefts, total)
+    edges = stage(join_lookup(edges, _degrees(edges, "left"), ["left"]))
+    rights = _degrees(edges, "right").withColumn("community", F.col("right"))
+    # What ties each left node to each community; this shrinks as the communities merge.
+    ties = edges.withColumnRenamed("right", "community")
     for _ in range(merges):
-        merged = join_lookup(rights, _mergers(edges, lefts, rights, total), ["community"], "left")
-        rights = stage(merged.selectExpr("right", "degree", "nvl(host, community) AS community"))
-        lefts = _choose(edges, "left", rights, total)
-        rights = _choose(edges, "right", lefts, total)
-    return lefts, rights
-
-
-def _choose(edges: DataFrame, side: str, others: DataFrame, total: float) -> DataFrame:
-    """Put each node of ``side`` where its weight most exceeds what chance would give it."""
-    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-    degrees = edges.groupBy(side).agg(F.sum("weight").alias("degree"))
-    options = (
-        join_lookup(edges, others.drop("degree"), [_OPPOSITE[side]])
-        .groupBy(side, "community")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    options = join_lookup(join_lookup(options, volumes, ["community"]), degrees, [side])
+        hosts = _mergers(ties, stage(_best_communities(ties, total)), total)
+        rights = _merged(rights, hosts)
+        ties = stage(_summed(_merged(ties, hosts), "left", "degree", "community"))
+    return _best_communities(ties, total), rights
+
+
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return _summed(edges, side).withColumnRenamed("weight", "degree")
+
+
+def _summed(edges: DataFrame, *key: str) -> DataFrame:
+    return edges.groupBy(*key).agg(F.sum("weight").alias("weight"))
+
+
+def _merged(members: DataFrame, hosts: DataFrame) -> DataFrame:
+    hosted = join_lookup(members, hosts, ["community"], "left")
+    return hosted.withColumn("community", F.coalesce("host", "community")).drop("host")
+
+
+def _best_communities(ties: DataFrame, total: float) -> DataFrame:
+    """Put each left node where its weight most exceeds what chance would give it."""
+    volumes = _summed(ties, "community").withColumnRenamed("weight", "volume")
     gain = F.col("weight") - F.col("volume") / total * F.col("degree")
-    best = F.max(F.struct(gain, "community"))["community"]
-    return stage(options.groupBy(side, "degree").agg(best.alias("community")))
+    return (
+        join_lookup(ties, volumes, ["community"])
+        .groupBy("left", "degree")
+        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+    )
 
 
-def _mergers(edges: DataFrame, lefts: DataFrame, rights: DataFrame, total: float) -> DataFrame:
+def _mergers(ties: DataFrame, lefts: DataFrame, total: float) -> DataFrame:
     """The ``host`` that each merging ``community`` becomes part of.
 
     Two communities that are each other's best partner merge, and so do those whose best partner
     is one of the two.
     """
-    volumes = (
-        lefts.selectExpr("community", "degree AS left_volume", "0 AS right_volume")
-        .union(rights.selectExpr("community", "0", "degree"))
-        .groupBy("community")
-        .agg(F.sum("left_volume").alias("a"), F.sum("right_volume").alias("b"))
+    homes = lefts.select("left", F.col("community").alias("home"))
+    both_ways = join_lookup(ties, homes, ["left"]).selectExpr(
+        "stack(2, home, community, weight, 0L, community, home, 0L, weight)"
+        " AS (community, partner, outgoing, incoming)"
     )
-    ends = join_lookup(edges, lefts.selectExpr("left", "community AS one"), ["left"])
-    ends = join_lookup(ends, rights.selectExpr("right", "community AS other"), ["right"])
-    between = (
-        ends.where("one != other")
-        .selectExpr("stack(2, one, other, other, one) AS (community, partner)", "weight")
-        .groupBy("community", "partner")
-        .agg(F.sum("weight").alias("weight"))
+    sums = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
+    flows = stage(both_ways.groupBy("community", "partner").agg(*sums))
+    volumes = flows.groupBy("community").agg(*sums)
+
+    sized = join_lookup(flows, volumes.toDF("community", "own_out", "own_in"), ["community"])
+    sized = join_lookup(
+        sized, volumes.toDF("partner", "their_out", "their_in"), ["partner"], keys_from=flows
     )
-    between = join_lookup(between, volumes, ["community"])
-    between = join_lookup(between, volumes.toDF("partner", "partner_a", "partner_b"), ["partner"])
-    gain = F.col("weight") - F.expr("double(a) * partner_b + double(partner_a) * b") / total
+    by_chance = F.expr("double(own_out) * their_in + double(their_out) * own_in") / total
+    gain = F.col("outgoing") + F.col("incoming") - by_chance
+    # Both ends of a link break a tie the same way, so that equal gains still give couples.
+    best = F.max(F.struct(gain, F.expr("community ^ partner"), "partner"))["partner"]
     wishes = stage(
-        between.where(gain > 0)
+        sized.where((gain > 0) & (F.col("community") != F.col("partner")))
         .groupBy("community")
-        .agg(F.max(F.struct(gain, F.expr("community ^ partner"), "partner"))["partner"].alias("partner"))
+        .agg(best.alias("partner"))
     )
-    couples = join_lookup(wishes, wishes.toDF("partner", "answer"), ["partner"])
-    hosts = couples.where("answer = community").selectExpr("partner", "least(community, partner) AS host")
+    couples = wishes.join(wishes.toDF("partner", "community"), wishes.columns, "left_semi")
+    hosts = couples.select("partner", F.least("community", "partner").alias("host"))
     return stage(join_lookup(wishes, hosts, ["partner"]).drop("partner"))

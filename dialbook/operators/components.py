@@ -1,19 +1,20 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Following links to their end: the components of a graph, and the roots of a forest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import join_lookup, with_known_size
-from dialbook.workspace import stage
+from dialbook.operators.joins import join_lookup
+from dialbook.workspace import stage, with_known_size
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to another, with one node of its ``component`` as a label.
 
-    In each pass every node joins the first of its neighbours, itself included, and the graph
-    shrinks to the links between the nodes joined. The first pass goes by the nodes' own order,
-    which settles stars around their smallest node at once. Later passes go by a fresh hash, so
-    even a long chain takes only logarithmically many.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
+    the first of its neighbours, itself included, and the graph shrinks to the links between the
+    nodes joined. The first pass goes by the nodes' own order, which settles stars around their
+    smallest node at once. Later passes go by a fresh hash, so even a long chain takes only
+    logarithmically many.
 
     :param links: two columns of the same type, without nulls; the direction doesn't matter.
     """
@@ -24,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = with_known_size(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         moved = join_lookup(edges, leaders, ["node"])
-        moved = join_lookup(moved, leaders.toDF("other", "other_leader"), ["other"])
+        other_leaders = leaders.toDF("other", "other_leader")
+        moved = join_lookup(moved, other_leaders, ["other"], keys_from=edges)
         remaining = moved.where("leader != other_leader").select("leader", "other_leader")
         edges = stage(remaining.toDF("node", "other").distinct())
 
@@ -41,3 +43,18 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "other")
     ]
     return edges.groupBy("node").agg(F.min(F.least(*ends))["leader"].alias("leader"))
+
+
+def roots(parents: DataFrame) -> DataFrame:
+    """Every ``node`` that has a parent, with the ``root`` of its tree.
+
+    Each pass points the nodes at their grandparents, which halves the depth of every tree.
+
+    :param parents: two columns, a node and its only parent, without cycles.
+    """
+    pointers = stage(parents.toDF("node", "root"))
+    while True:
+        jumps = join_lookup(pointers, pointers.toDF("root", "further"), ["root"], "left")
+        if jumps.where(F.col("further").isNotNull()).isEmpty():
+            return pointers
+        pointers = stage(jumps.select("node", F.coalesce("further", "root").alias("root")))

@@ -1,15 +1,22 @@
-"""Joins of many rows to few, in which one key may hold a large share of the rows."""
+"""Joins of many rows to few, in which one key may hold a large share of the rows.
 
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
+lookup that was just grouped on the join key doesn't. These joins salt the hot keys themselves.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.session import shuffle_partitions
-from dialbook.workspace import stage
+from dialbook.functions.nulls import all_present
+from dialbook.operators.skew import hot_keys, salt
+from dialbook.session import fits_broadcast, shuffle_partitions
+from dialbook.workspace import with_known_size
 
-# The bounds on how many keys are salted. Milder skew is left to adaptive execution.
-_FEWEST_HOT_KEYS, _MOST_HOT_KEYS = 32, 2_000
+# The hottest key is cut into parts of about this share of an average task.
+_PART_OF_A_TASK = 0.1
 
 
 def join_lookup(
@@ -18,27 +25,39 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Beyond it, the
-    join is shuffled with the hot keys of ``rows`` salted. Finding those reads the key columns
-    once more, so ``rows`` should be a scan or a stored result.
+    join is shuffled: the rows of hot keys are scattered, and their lookup rows copied to match.
 
-    :param how: 'inner', 'left', 'left_semi' or 'left_anti'.
+    :param how: 'inner', 'left', 'left_semi' or 'left_anti'. For the last two, the lookup may
+        repeat a key any number of times.
     :param null_safe: whether null keys match each other.
+    :param keys_from: where to look for hot keys if ``rows`` are costly to compute twice: a scan or
+        a stored result in which the keys are about as frequent.
     :return: the columns of ``rows``, then the lookup's other columns.
     """
-    if _is_within_broadcast_limit(lookup):
+    if fits_broadcast(lookup):
         return _join(rows, lookup, on, how, null_safe)
+
+    keys = rows if keys_from is None else keys_from
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*on).distinct()
     if not null_safe:
         lookup = lookup.where(all_present(on))
-        rows = rows.where(all_present(on)) if how in ("inner", "left_semi") else rows
+        keys = keys.where(all_present(on)) if how in ("inner", "left_semi") else keys
+    hot = hot_keys(keys, on)
+    if not hot:
+        return _join(rows, lookup, on, how, null_safe)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    is_hot = _is_hot(rows, on, min(max(tasks, _FEWEST_HOT_KEYS), _MOST_HOT_KEYS))
-    scattered = rows.withColumn("_salt", F.when(is_hot, salt(rows, tasks)).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    ways = math.ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession) / _PART_OF_A_TASK)
+    # Equal numbers of different types hash differently, and both sides must agree on what is hot.
+    types = dict(rows.dtypes)
+    is_hot = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on]).isin(list(hot))
+    scattered = rows.withColumn("_salt", F.when(is_hot, salt(rows, ways)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(salts))
     return _join(scattered, copied, [*on, "_salt"], how, null_safe).drop("_salt")
 
@@ -50,41 +69,6 @@ def join_summary(
     return join_lookup(rows, with_known_size(summary), on, how, null_safe=True)
 
 
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store ``summary`` to learn its true size, unless even Spark's estimate of it is small.
-
-    Spark judges an aggregate by the size of its input, and would shuffle a whole table to meet
-    nine lines of department totals.
-    """
-    return summary if _is_within_broadcast_limit(summary) else stage(summary)
-
-
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of ``columns`` is null, in a form that is pushed down to the scan."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-
-
-def salt(rows: DataFrame, ways: int) -> Column:
-    """A number below ``ways`` that scatters ``rows``, and that a retried task draws again.
-
-    The input partition takes part so that even exact copies of a row don't all meet.
-    """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-
-
-def _is_within_broadcast_limit(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return size <= limit
-
-
-def _is_hot(rows: DataFrame, on: Sequence[str], most_keys: int) -> Column:
-    """True for every key above one in ``most_keys`` rows, found by a sketch of that many hashes."""
-    key = F.xxhash64(*on)
-    sketch = rows.select(key.alias("key")).freqItems(["key"], 1 / most_keys)
-    return key.isin(sketch.first()[0])
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

@@ -23,10 +23,8 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> Column:
     """
     if len(columns) > _MAX_DIMENSIONS:
         raise ValueError(f"The grid has room for {_MAX_DIMENSIONS} dimensions")
-    cell = [
-        F.expr(f"greatest(least(floor({c} * {_CELLS_PER_UNIT}), {_OUTERMOST_CELL}), -{_OUTERMOST_CELL})")
-        for c in columns
-    ]
+    edge = F.lit(_OUTERMOST_CELL)
+    cell = [F.greatest(F.least(F.floor(F.col(c) * _CELLS_PER_UNIT), edge), -edge) for c in columns]
     _, weights, means = _group_means(points, cell, columns)
     if not len(weights):
         return F.lit(0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_summary
-from dialbook.operators.running import with_preceding
+from dialbook.operators.running import total_of, with_preceding
 
 
 def cumulative_histogram(rows: DataFrame, group: str, value: str, weight: Column) -> DataFrame:
@@ -15,7 +15,7 @@ def cumulative_histogram(rows: DataFrame, group: str, value: str, weight: Column
         and ``below`` it, and with the group's ``size`` and ``mean``.
     """
     histogram = rows.groupBy(group, value).agg(F.sum(weight).alias("equal"))
-    placed = with_preceding(histogram, [group], [value], sums={"below": F.col("equal")})
+    placed = with_preceding(histogram, [group], [value], {"below": total_of(F.col("equal"))})
     groups = placed.groupBy(group).agg(
         F.sum("equal").alias("size"),
         (F.sum(F.col(value).cast("double") * F.col("equal")) / F.sum("equal")).alias("mean"),

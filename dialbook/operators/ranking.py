@@ -6,7 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import join_lookup, salt
+from dialbook.operators.joins import join_lookup
+from dialbook.operators.skew import salt
 from dialbook.session import shuffle_partitions
 from dialbook.workspace import materialize, stage
 

@@ -1,19 +1,53 @@
-"""Running totals and previous values over groups too large for one task."""
+"""Running totals, maxima and previous values over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialbook.workspace import materialize
 
 
+class Running(NamedTuple):
+    """A summary of a value over consecutive rows, which can be put together from parts.
+
+    :param aggregate: summarises values, or summaries of them, in order.
+    :param combine: gives the summary of two stretches from those of the earlier and the later.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def over(self, frame: WindowSpec) -> Column:
+        """The summary of the rows in ``frame``."""
+        return self.combine(F.lit(None), self.aggregate(self.value).over(frame))
+
+
+def total_of(value: Column) -> Running:
+    """The sum of ``value``, starting from 0."""
+    return Running(value, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+
+
+def greatest_of(value: Column) -> Running:
+    """The greatest ``value``; null while there is none."""
+    return Running(value, F.max, F.greatest)
+
+
+def latest_of(value: Column) -> Running:
+    """The last non-null ``value``; null while there is none."""
+    last = partial(F.last, ignorenulls=True)
+    return Running(value, last, lambda earlier, later: F.coalesce(later, earlier))
+
+
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    lasts: Mapping[str, Column] | None = None,
+    summaries: Mapping[str, Running],
+    split_groups: bool = True,
 ) -> DataFrame:
     """Add columns that summarise the earlier rows of each row's group, not the row itself.
 
@@ -23,54 +57,57 @@ def with_preceding(
 
     :param group: the grouping columns; none for a single order over all rows.
     :param order: the order within a group. Rows that tie on it can't be spread over ranges.
-    :param sums: new column to the value that it adds up, starting from 0.
-    :param lasts: new column to the value whose latest non-null occurrence it holds.
+    :param summaries: the new columns by name.
+    :param split_groups: false, which saves a shuffle, if the caller has found no group to be hot.
     """
-    sums, lasts = sums or {}, lasts or {}
-    values = {**sums, **lasts}
 
-    def over_earlier(name: str, value: Column, partition: Sequence[str], *by: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        aggregate = F.sum(value) if name in sums else F.last(value, ignorenulls=True)
-        return aggregate.over(frame.rowsBetween(Window.unboundedPreceding, -1))
+    def summarised(table: DataFrame, frame: WindowSpec) -> DataFrame:
+        return table.withColumns({name: each.over(frame) for name, each in summaries.items()})
 
-    def combine(name: str, earlier: Column, later: Column) -> Column:
-        if name in sums:
-            return F.zeroifnull(earlier) + F.zeroifnull(later)
-        return F.coalesce(later, earlier)
+    if not split_groups:
+        return summarised(rows, _earlier_rows(group, order))
 
-    ranges = materialize(
+    numbered = (
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        .withColumns(
-            {name: over_earlier(name, values[name], ["_range", *group], "_place") for name in values}
-        )
     )
+    # The checkpoint fixes the borders of the ranges, which Spark draws anew for each computation.
+    ranges = materialize(summarised(numbered, _earlier_rows(["_range", *group], ["_place"])))
+    if ranges.rdd.getNumPartitions() <= 1:
+        return ranges.drop("_range", "_place")
 
     group_key = F.struct(F.lit(0).alias("_all"), *group)
-    so_far = F.struct([combine(name, F.col(name), values[name]).alias(name) for name in values])
+    carry = F.when(group_key == F.col("_group"), F.col("_carry"))
+    whole = [each.combine(carry[name], F.col(name)).alias(name) for name, each in summaries.items()]
+    carries = F.broadcast(_carries(ranges, group_key, summaries))
+    return ranges.join(carries, "_range").select(*rows.columns, *whole)
+
+
+def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _carries(ranges: DataFrame, group_key: Column, summaries: Mapping[str, Running]) -> DataFrame:
+    """Per ``_range``, its first ``_group`` and the ``_carry`` of that group from earlier ranges."""
+    so_far = [each.combine(F.col(name), each.value).alias(name) for name, each in summaries.items()]
     ends = ranges.groupBy("_range").agg(
         F.min_by(group_key, "_place").alias("first_group"),
         F.max_by(group_key, "_place").alias("last_group"),
-        F.max_by(so_far, "_place").alias("passed_on"),
+        F.max_by(F.struct(so_far), "_place").alias("passed_on"),
     )
     borders = ends.selectExpr(
         "_range",
         "stack(2, false, first_group, null, true, last_group, passed_on)"
         " AS (is_end, _group, passed_on)",
     )
+    earlier = _earlier_rows(["_group"], ["_range", "is_end"])
     carried_in = [
-        over_earlier(name, F.col("passed_on")[name], ["_group"], "_range", "is_end").alias(name)
-        for name in values
+        each.aggregate(F.col("passed_on")[name]).over(earlier).alias(name)
+        for name, each in summaries.items()
     ]
-    carries = (
+    return (
         borders.withColumn("_carry", F.struct(carried_in))
         .where("NOT is_end")
         .select("_range", "_group", "_carry")
     )
-
-    carry = F.when(group_key == F.col("_group"), F.col("_carry"))
-    return ranges.join(F.broadcast(carries), "_range").select(
-        *rows.columns, *[combine(name, carry[name], F.col(name)).alias(name) for name in values]
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
-from dialbook.operators.running import with_preceding
+from dialbook.operators.running import total_of, with_preceding
 from dialbook.workspace import stage
 
 # Sets up to this size are signed with several elements at once, which few other sets share.
@@ -68,8 +68,8 @@ def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
     sizes = members.groupBy("set").agg(F.count("*").alias("size"))
     holders = members.groupBy("element").agg(F.count("*").alias("holders"))
     sized = join_lookup(members, sizes.where(F.col("size") >= min_size), ["set"])
-    weighed = join_lookup(sized, holders, ["element"])
-    return with_preceding(weighed, ["set"], ["holders", "element"], sums={"place": F.lit(1)})
+    weighed = join_lookup(sized, holders, ["element"], keys_from=members)
+    return with_preceding(weighed, ["set"], ["holders", "element"], {"place": total_of(F.lit(1))})
 
 
 def _signatures(placed: DataFrame, threshold: Fraction, width: int) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import all_present
-from dialbook.operators.running import with_preceding
+from dialbook.functions.nulls import all_present
+from dialbook.operators.running import latest_of, total_of, with_preceding
 
 
 def join_as_of(
@@ -24,7 +24,7 @@ def join_as_of(
     probes = rows.withColumn("_scatter", F.hash(*rows.columns))
     order = [F.asc_nulls_first(time), F.asc_nulls_last(f"_state.{tie_break}"), "_scatter"]
     timeline = probes.unionByName(changes, allowMissingColumns=True)
-    carried = with_preceding(timeline, [key], order, lasts={"_latest": F.col("_state")})
+    carried = with_preceding(timeline, [key], order, {"_latest": latest_of(F.col("_state"))})
     return carried.where(F.col("_state").isNull()).select(*rows.columns, "_latest.*")
 
 
@@ -61,7 +61,7 @@ def sum_within_intervals(
         edges.unionByName(instants, allowMissingColumns=True),
         [key],
         ["_time", F.asc_nulls_last("_interval")],
-        sums={name: F.col(f"_{name}") for name in sums},
+        {name: total_of(F.col(f"_{name}")) for name in sums},
     )
     return (
         running.where(F.col("_sign").isNotNull())

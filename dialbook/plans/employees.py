@@ -2,7 +2,7 @@
 
 Ids are meant to be unique, but aren't. A *pair* is a call-count row and a personal row with the
 same id, so an id with m rows in one table and n in the other has m times n pairs. Totals over
-pairs are found by multiplying counts; only jobs that list pairs ever form them.
+pairs are found by multiplying counts, without forming the pairs.
 """
 
 from pyspark.sql import Column, DataFrame

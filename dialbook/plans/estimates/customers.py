@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import utc_date
+from dialbook.functions.nulls import all_present
 from dialbook.functions.sketches import distinct_estimate, distinct_sketch
-from dialbook.operators.joins import all_present
 from dialbook.plans.employees import with_home_area
 from dialbook.sources.tables import read_table
 
@@ -16,7 +16,7 @@ _REPORTED_SHARE = 0.009
 
 
 def customer_reach(sales: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per area and country, the exact number of sales and the estimated companies and recipients."""
+    """Per area and country, the number of sales and the estimated companies and recipients."""
     lines = with_home_area(sales.select("caller_id", "country", "company", "recipient"), calls)
     return lines.groupBy("area", "country").agg(
         F.count("*").alias("sale_count"),

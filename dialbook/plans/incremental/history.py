@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dialbook.operators.columns import keep_values
 from dialbook.operators.ranking import first_row, first_rows
-from dialbook.operators.running import with_preceding
+from dialbook.operators.running import latest_of, with_preceding
+from dialbook.operators.skew import hot_keys
 from dialbook.plans.incremental.personal import latest_changes
 from dialbook.sources.tables import read_employees, read_table, write_table
 from dialbook.workspace import output_root
@@ -14,20 +15,23 @@ from dialbook.workspace import output_root
 def address_periods(changes: DataFrame) -> DataFrame:
     """One row per unbroken stay of an id at an address; a move or a departure ends it.
 
-    Of changes at the same instant the one with the greatest id counts.
+    Of changes at the same instant the one with the greatest id counts. ``valid_to`` is the time
+    of the change that ended the stay, and null for the current one.
     """
     changed_at, state = F.col("changed_at"), F.struct("has_left", "address")
     known = changes.where(F.col("id").isNotNull())
+    is_skewed = bool(hot_keys(known, ["id"]))
     moments = first_row(known, ["id", "changed_at"], [F.desc("change_id")]).select(
         "id", changed_at, "has_left", "address"
     )
     turns = (
-        with_preceding(moments, ["id"], [changed_at], lasts={"previous": state})
+        with_preceding(moments, ["id"], [changed_at], {"previous": latest_of(state)}, is_skewed)
         .where(~state.eqNullSafe(F.col("previous")))
         .drop("previous")
     )
+    next_turn = {"valid_to": latest_of(changed_at)}
     return (
-        with_preceding(turns, ["id"], [changed_at.desc()], lasts={"valid_to": changed_at})
+        with_preceding(turns, ["id"], [changed_at.desc()], next_turn, is_skewed)
         .where("NOT has_left")
         .select("id", "address", changed_at.alias("valid_from"), "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())

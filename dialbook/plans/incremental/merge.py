@@ -24,8 +24,11 @@ class FeedMerge(ABC):
         """Store the table as it is before the feed."""
 
     @abstractmethod
-    def merge(self, batch: DataFrame, base: int, version: int) -> None:
-        """Write ``version`` from ``batch`` and version ``base``; a replay writes the same again."""
+    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
+        """Write ``version`` from ``batch`` and version ``base``, and return the rows written.
+
+        Only ``base`` is read, so a replay writes the same rows again.
+        """
 
     def result(self) -> DataFrame:
         """The stored table as its readers see it."""

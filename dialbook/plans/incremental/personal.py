@@ -37,14 +37,10 @@ class PersonalMerge(FeedMerge):
         unchanged = ["null AS changed_at", "null AS change_id", "false AS has_left"]
         self.table.replace(version, self._personal.selectExpr("*", *unchanged))
 
-    def merge(self, batch: DataFrame, base: int, version: int) -> None:
-        applied = (
-            self.table.read(base, keys=batch.select("id"))
-            .where(F.col("changed_at").isNotNull())
-            .select("id", F.struct(_RECENCY).alias("applied"))
-        )
-        is_news = F.col("applied").isNull() | (F.struct(_RECENCY) > F.col("applied"))
-        self.table.upsert(version, latest_changes(batch).join(applied, "id", "left").where(is_news))
+    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
+        applied = self.table.read(base, keys=batch.select("id")).where("changed_at IS NOT NULL")
+        changes = batch.select(applied.columns).union(applied)
+        return self.table.upsert(version, latest_changes(changes))
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT has_left").select(*schemas.PERSONAL.names, "changed_at")

@@ -1,7 +1,6 @@
 """The sales table under a feed of new and restated sales."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.sources import schemas
@@ -26,7 +25,7 @@ class SalesMerge(FeedMerge):
         untouched = self._sales.selectExpr("*", "null AS sold_at", "'kept' AS origin")
         self.table.replace(version, untouched)
 
-    def merge(self, batch: DataFrame, base: int, version: int) -> None:
+    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
         restated = (
             self.table.read(base, keys=batch.select("id"))
             .where("origin != 'new'")
@@ -34,7 +33,7 @@ class SalesMerge(FeedMerge):
             .distinct()
         )
         messages = batch.distinct().join(restated, "id", "left")
-        self.table.upsert(version, messages.fillna({"origin": "new"}))
+        return self.table.upsert(version, messages.fillna({"origin": "new"}))
 
 
 def sales_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.numbers import MONEY, rounded_amount, total
-from dialbook.operators.joins import with_known_size
+from dialbook.functions.numbers import MONEY, money, rounded_amount, total
 from dialbook.plans.employees import amounts_per_id, area_totals
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.plans.incremental.personal import PersonalMerge
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_employees, read_table
 from dialbook.sources.versioned import KeyedTable
-from dialbook.workspace import output_root
+from dialbook.workspace import output_root, with_known_size
 
 
 def _summed(rows: DataFrame, *key: str) -> DataFrame:
@@ -31,11 +30,11 @@ class CallTotalsMerge(FeedMerge):
         known = self._calls.where("id IS NOT NULL").withColumn("reports", F.lit(0))
         self.table.replace(version, _summed(known, "id", "area"))
 
-    def merge(self, batch: DataFrame, base: int, version: int) -> None:
+    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
         reports = batch.where("id IS NOT NULL").select("report_id", *schemas.CALLS.names)
         stored = self.table.read(base, keys=reports.select("id", "area"))
         added = reports.distinct().select(*schemas.CALLS.names, F.lit(1).alias("reports"))
-        self.table.upsert(version, _summed(stored.unionByName(added), "id", "area"))
+        return self.table.upsert(version, _summed(stored.unionByName(added), "id", "area"))
 
 
 class BreakdownRefresh(FeedMerge):
@@ -56,16 +55,20 @@ class BreakdownRefresh(FeedMerge):
         amounts = amounts_per_id(self._personal.table.read(version))
         self.table.replace(version, _summed(self._per_area(amounts), "area"))
 
-    def merge(self, batch: DataFrame, base: int, version: int) -> None:
-        self._personal.merge(batch, base, version)
-        before, after = (
-            amounts_per_id(self._personal.table.read(at, batch.select("id")).where("NOT has_left"))
-            for at in (base, version)
+    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
+        new = self._personal.merge(batch, base, version)
+        old = self._personal.table.read(base, keys=new.select("id"))
+        added, removed = (
+            rows.where("NOT has_left").select(
+                "id",
+                F.lit(sign).alias("personal_rows"),
+                money(F.col("sales_amount") * sign).alias("amount"),
+            )
+            for rows, sign in ((new, 1), (old, -1))
         )
-        undone = before.selectExpr("id", "-personal_rows AS personal_rows", "-amount AS amount")
-        moves = self._per_area(with_known_size(_summed(after.unionByName(undone), "id")))
+        moves = self._per_area(with_known_size(_summed(added.union(removed), "id")))
         totals = _summed(self.table.read(base).unionByName(moves), "area")
-        self.table.replace(version, totals.where("pairs > 0"))
+        return self.table.replace(version, totals.where("pairs > 0"))
 
     def result(self) -> DataFrame:
         amount = rounded_amount(F.col("amount")).alias("total_sales_amount")

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.csv_text import header_text, is_blank
+from dialbook.functions.csv_text import header_text
+from dialbook.functions.nulls import is_blank
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_table
 

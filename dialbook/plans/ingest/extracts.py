@@ -1,19 +1,17 @@
 """The joined data sets, stored for other jobs or handed to other parties."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.operators.columns import keep_values, rename_columns
+from dialbook.operators.columns import Renaming, keep_values, rename_columns
 from dialbook.operators.joins import join_lookup
 from dialbook.plans.employees import employee_pairs
 from dialbook.sources.csv_output import read_csv, write_csv
 from dialbook.sources.tables import read_employees, read_table, write_table
 from dialbook.workspace import output_root
 
-Renaming = Mapping[str, str] | Iterable[tuple[str, str]]
-
 BENELUX = ("Netherlands", "Belgium", "Luxembourg")
 RECEIVER_NAMES = (
     ("id", "sale_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from dialbook.functions import csv_text
+from dialbook.functions.nulls import is_blank
 from dialbook.operators.joins import join_summary
 from dialbook.session import run_together
 from dialbook.sources import schemas
@@ -40,7 +41,7 @@ def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
             *[F.array_position("names", name).alias(name) for name in names],
         )
     )
-    records = lines.where((F.col("line_no") != 1) & ~csv_text.is_blank(line))
+    records = lines.where((F.col("line_no") != 1) & ~is_blank(line))
     fields = F.col("fields")
     values = (
         join_summary(records, layouts, ["file_name"], "left")

@@ -1,6 +1,6 @@
 """Exact analyses of the staff, the products, the accounts and their course over time."""
 
-from dialbook.plans.insights.accounts import account_owners, company_abc_classes
+from dialbook.plans.insights.accounts import account_owners, company_abc_classes, company_retention
 from dialbook.plans.insights.baskets import frequent_product_sets, product_pair_affinity
 from dialbook.plans.insights.mailing import mailing_addresses, postal_region_breakdown
 from dialbook.plans.insights.products import (
@@ -21,6 +21,7 @@ __all__ = [
     "account_owners",
     "age_band_top_products",
     "company_abc_classes",
+    "company_retention",
     "employee_scorecard",
     "employee_success_ratio",
     "frequent_product_sets",

@@ -1,9 +1,11 @@
-"""Which buying companies matter, and who looks after them."""
+"""Which buying companies matter, who looks after them, and whether they come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialbook.operators.running import with_preceding
+from dialbook.functions.dates import week_start
+from dialbook.functions.nulls import all_present
+from dialbook.operators.running import total_of, with_preceding
 from dialbook.plans.employees import with_home_area
 from dialbook.sources.tables import read_table
 
@@ -19,9 +21,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         .groupBy("company")
         .agg(F.sum("quantity").alias("total_quantity"))
     )
-    ordered = with_preceding(
-        companies, [], [bought.desc(), "company"], sums={"ahead": F.lit(1), "before": bought}
-    )
+    running = {"ahead": total_of(F.lit(1)), "before": total_of(bought)}
+    ordered = with_preceding(companies, [], [bought.desc(), "company"], running)
     abc_class = (
         F.when(before * 100 < overall * CLASS_A_PERCENT, "A")
         .when(before * 100 < overall * CLASS_B_PERCENT, "B")
@@ -62,6 +63,25 @@ def shared_accounts(sales: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def weekly_cohorts(sales: DataFrame) -> DataFrame:
+    """Of the companies that first bought in a UTC week, how many bought ``weeks_later``.
+
+    Both windows run over one row per week, however often a company buys.
+    """
+    week, first_week = F.col("week"), F.col("first_week")
+    cohorts = (
+        sales.where(all_present(["company", "sold_at"]))
+        .select("company", week_start("sold_at").alias("week"))
+        .distinct()
+        .withColumn("first_week", F.min(week).over(Window.partitionBy("company")))
+        .groupBy(first_week, (F.datediff(week, first_week) / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("companies"))
+    )
+    # In its first week the whole cohort buys, so no later week has more.
+    size = F.max("companies").over(Window.partitionBy(first_week))
+    return cohorts.withColumn("retention", F.col("companies") / size)
+
+
 def company_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class the buying companies by their cumulative share of all quantity sold."""
     return abc_classes(read_table(spark, data_dir, "employee_sales"))
@@ -71,3 +91,8 @@ def account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find companies that several departments sell to, and name an owner for each."""
     sales = read_table(spark, data_dir, "employee_sales")
     return shared_accounts(sales, read_table(spark, data_dir, "employee_calls"))
+
+
+def company_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each week's new buyers through the later weeks, to see how well they are kept."""
+    return weekly_cohorts(read_table(spark, data_dir, "sales_feed"))

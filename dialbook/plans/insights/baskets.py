@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
 from dialbook.operators.itemsets import frequent_sets, item_counts
-from dialbook.operators.joins import all_present, join_lookup
+from dialbook.operators.joins import join_lookup
 from dialbook.sources.tables import read_table
 from dialbook.workspace import materialize
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
 from dialbook.functions.numbers import total
-from dialbook.operators.joins import all_present, join_summary
+from dialbook.operators.joins import join_summary
 from dialbook.operators.quantiles import cumulative_histogram, percentile
 from dialbook.operators.ranking import top_ranks
 from dialbook.plans.employees import with_home_area
@@ -54,18 +55,22 @@ def quantities_by_country(sales: DataFrame, countries: Sequence[str] = MAIN_COUN
 
 
 def top_products_by_age(sales: DataFrame, ranks: int = 3) -> DataFrame:
-    """The most sold products per country and decade of age; impossible ages form the null band."""
-    age = F.col("age")
-    band = F.when(age.between(0, OLDEST_AGE), age - age % 10).cast("int")
-    totals = (
-        sales.where(all_present(["country", "product_sold", "quantity"]))
-        .groupBy("country", band.alias("age_band"), "product_sold")
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("company", "recipient").alias("recipients"),
-        )
+    """The most sold products per country and decade of age; impossible ages form the null band.
+
+    Counting distinct ``recipients`` shuffles their names, so it is done for the winners only.
+    """
+    age, cell = F.col("age"), ["country", "age_band", "product_sold"]
+    lines = sales.where(all_present(["country", "product_sold", "quantity"])).withColumn(
+        "age_band", F.when(age.between(0, OLDEST_AGE), age - age % 10).cast("int")
+    )
+    totals = lines.groupBy(cell).agg(F.sum("quantity").alias("total_quantity"))
+    winners = top_ranks(totals, ["country", "age_band"], "total_quantity", ranks)
+    return (
+        join_summary(lines.select(*cell, "company", "recipient"), winners, cell)
+        .groupBy(winners.columns)
+        .agg(F.count_distinct("company", "recipient").alias("recipients"))
+        .select(*cell, "total_quantity", "recipients", "rank")
     )
-    return top_ranks(totals, ["country", "age_band"], "total_quantity", ranks)
 
 
 def unusual_quantities(sales: DataFrame, fence: int = 3) -> DataFrame:

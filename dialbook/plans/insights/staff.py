@@ -49,9 +49,8 @@ def scorecards(calls: DataFrame, personal: DataFrame, sales: DataFrame) -> DataF
     by_company = sales.groupBy("id").agg(F.count_distinct("company").alias("companies"))
     callers = join_lookup(calls, by_product.join(by_company, "id"), ["id"], "left")
     counts = [F.zeroifnull(c).alias(c) for c in ("sale_count", "total_quantity", "companies")]
-    return employee_pairs(callers, personal).select(
-        "id", "area", "name", "calls_made", "calls_successful", "sales_amount", *counts, "top_product"
-    )
+    own = ["id", "area", "name", "calls_made", "calls_successful", "sales_amount"]
+    return employee_pairs(callers, personal).select(*own, *counts, "top_product")
 
 
 def amount_distribution(calls: DataFrame, personal: DataFrame) -> DataFrame:

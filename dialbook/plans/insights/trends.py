@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import week_start
-from dialbook.operators.joins import all_present
+from dialbook.functions.nulls import all_present
 from dialbook.operators.timelines import join_as_of
 from dialbook.plans.employees import with_home_area
 from dialbook.sources.tables import read_table
@@ -45,7 +45,8 @@ def credit_sales(sales: DataFrame, reports: DataFrame, calls: DataFrame) -> Data
         .selectExpr("id AS caller_id", "shift_start AS sold_at", "area AS shift_area", "report_id")
         .distinct()
     )
-    dated = join_as_of(sales.select(columns).distinct(), shifts, "caller_id", "sold_at", "report_id")
+    once = sales.select(columns).distinct()
+    dated = join_as_of(once, shifts, "caller_id", "sold_at", "report_id")
     area = F.coalesce("shift_area", "area").alias("area")
     return with_home_area(dated, calls).select(*columns, area, "report_id")
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.text import plain_words, spelling_key
-from dialbook.operators.components import connected_components
+from dialbook.operators.components import roots
 from dialbook.operators.edit_distance import one_edit_pairs
-from dialbook.operators.joins import join_lookup, join_summary
+from dialbook.operators.joins import join_lookup
 from dialbook.sources.tables import read_table, write_table
 from dialbook.workspace import output_root, stage
 
@@ -39,20 +39,22 @@ def resolve_spellings(sales: DataFrame) -> DataFrame:
     """Every spelling of a company, with its sales, its country and the ``company_id`` it denotes.
 
     Spellings are one name if they differ only in case, accents, punctuation, spaces or notes in
-    brackets. A name is taken for a typing error of a commoner one if it is one edit away, has the
-    same legal form and digits, is rare, and isn't known from another country. It follows only its
-    commonest such neighbour, so it can't tie two real companies together.
+    brackets. A name is taken for a typing error of a commoner one if it is one edit away, is rare,
+    and has no other digits, legal form or country. It follows only its commonest such neighbour,
+    so it can't tie two real companies together. The id is a hash of the name that it leads to.
     """
-    spellings = stage(_spellings(sales)).where("stem != ''")
+    spellings = stage(_spellings(sales)).where("name != ''")
     names = stage(
-        spellings.groupBy("name", "stem", "legal_form").agg(
-            F.sum("sales").alias("sales"), plain_words(_commonest("country")).alias("country")
+        spellings.groupBy("name").agg(
+            F.sum("sales").alias("sales"),
+            F.max("legal_form").alias("legal_form"),
+            plain_words(_commonest("country")).alias("country"),
         )
     )
-    companies = connected_components(_typing_errors(names)).toDF("name", "label")
-    return join_summary(spellings, companies, ["name"], "left").select(
-        "company", "name", "country", "sales", F.md5(F.coalesce("label", "name")).alias("company_id")
-    )
+    corrections = roots(_typing_errors(names)).toDF("name", "meant")
+    company_id = F.md5(F.coalesce("meant", "name")).alias("company_id")
+    corrected = join_lookup(spellings, corrections, ["name"], "left")
+    return corrected.select("company", "name", "country", "sales", company_id)
 
 
 def master_records(spellings: DataFrame) -> DataFrame:
@@ -72,31 +74,31 @@ def _commonest(column: str) -> Column:
 
 
 def _spellings(sales: DataFrame) -> DataFrame:
-    ending = f" ({'|'.join(LEGAL_FORMS)})$"
     return (
         sales.groupBy("company", "country")
         .agg(F.count("*").alias("sales"))
         .groupBy("company")
         .agg(_commonest("country").alias("country"), F.sum("sales").alias("sales"))
         .withColumn("words", plain_words(F.col("company")))
-        .withColumn("legal_form", F.regexp_extract("words", ending, 1))
-        .withColumn("stem", F.regexp_replace("words", f"{ending}| ", ""))
-        .withColumn("name", F.concat_ws(" ", "stem", "legal_form"))
+        .withColumn("legal_form", F.regexp_extract("words", f" ({'|'.join(LEGAL_FORMS)})$", 1))
+        .withColumn("name", F.replace("words", F.lit(" ")))
         .drop("words")
     )
 
 
 def _typing_errors(names: DataFrame) -> DataFrame:
     """Each mistyped name, and the name that was meant."""
-    pairs = one_edit_pairs(names, "stem", ["legal_form"]).selectExpr(
+    pairs = one_edit_pairs(names, "name").selectExpr(
         "if(one.sales < other.sales, one, other) AS rare",
         "if(one.sales < other.sales, other, one) AS common",
     )
+    digits = [F.regexp_replace(name, r"\D", "") for name in ("rare.name", "common.name")]
     return (
-        pairs.where(F.length("common.stem") >= SHORTEST_MISTYPED_NAME)
+        pairs.where(f"length(common.name) - length(common.legal_form) >= {SHORTEST_MISTYPED_NAME}")
         .where(f"rare.sales <= greatest({STRAY_SALES}, common.sales / {RARER_BY})")
+        .where("rare.legal_form IN ('', common.legal_form)")
         .where("(rare.country = common.country) IS NOT FALSE")
-        .where(F.regexp_replace("rare.stem", r"\D", "") == F.regexp_replace("common.stem", r"\D", ""))
+        .where(digits[0] == digits[1])
         .groupBy("rare.name")
         .agg(F.max(F.struct("common.sales", "common.name"))["name"].alias("meant"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import all_present, join_lookup
+from dialbook.functions.nulls import all_present
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import first_row
 from dialbook.sources.tables import read_table
 from dialbook.workspace import stage
@@ -21,7 +22,8 @@ def predicted_areas(sales: DataFrame, calls: DataFrame) -> DataFrame:
     known = calls.groupBy(F.col("id").alias("caller_id")).agg(
         F.expr("if(min(area) = max(area), min(area), null) AS known_area")
     )
-    sold = sales.where(all_present(["caller_id", "product_sold"])).select("caller_id", "product_sold")
+    columns = ["caller_id", "product_sold"]
+    sold = sales.select(columns).where(all_present(columns))
     evidence = stage(join_lookup(sold, known, ["caller_id"], "left").distinct())
     teaches = F.col("known_area").isNotNull() & (F.col("caller_id") % HELD_OUT_EVERY != 0)
     training = evidence.where(teaches).withColumnRenamed("known_area", "area")
@@ -55,7 +57,8 @@ def _log_odds(training: DataFrame) -> DataFrame:
     areas = training.groupBy("area").agg(
         _exact_log(F.count_distinct("caller_id")).alias("once"), F.count("*").alias("sold")
     )
-    shared = areas.select("area", "once", (-_exact_log(F.col("sold") + catalogue)).alias("per_product"))
+    denominator = _exact_log(F.col("sold") + catalogue)
+    shared = areas.select("area", "once", (-denominator).alias("per_product"))
     return products.unionByName(shared, allowMissingColumns=True)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import utc_date
+from dialbook.functions.nulls import all_present
 from dialbook.functions.numbers import total
-from dialbook.operators.joins import all_present
 from dialbook.sources.tables import read_table
 from dialbook.workspace import materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import utc_date
-from dialbook.operators.joins import all_present
+from dialbook.functions.nulls import all_present
 from dialbook.sources.tables import read_table
 from dialbook.workspace import materialize
 
@@ -32,10 +32,10 @@ def purchase_propensity(sales: DataFrame, cut: date, horizon_days: int = HORIZON
     )
     rehearsal = _companies_at(days, cut - timedelta(days=horizon_days), horizon_days)
     intercept, *slopes = _fit_logistic(rehearsal)
-    log_odds = sum((F.col(name) * slope for name, slope in zip(_FEATURES, slopes)), F.lit(intercept))
-    return _companies_at(days, cut, horizon_days).select(
-        "company", "earlier_sales", (1 / (1 + F.exp(-log_odds))).alias("probability"), "bought_again"
-    )
+    log_odds = intercept + sum(F.col(name) * slope for name, slope in zip(_FEATURES, slopes))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    companies = _companies_at(days, cut, horizon_days)
+    return companies.select("company", "earlier_sales", probability, "bought_again")
 
 
 def _companies_at(days: DataFrame, cut: date, horizon_days: int) -> DataFrame:

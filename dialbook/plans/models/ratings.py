@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
 from dialbook.operators import matrices
-from dialbook.operators.joins import all_present, join_lookup
+from dialbook.operators.joins import join_lookup
 from dialbook.sources.tables import read_table
 from dialbook.workspace import materialize, stage
 

@@ -1,8 +1,18 @@
-"""Finding and fencing off the dirt in the typed tables."""
+"""Finding and fencing off the dirt in the typed tables and the feeds."""
 
 from dialbook.plans.quality.coverage import id_coverage
+from dialbook.plans.quality.feeds import feed_delays, overlapping_shifts
 from dialbook.plans.quality.profile import column_profile
 from dialbook.plans.quality.repeated_sales import dedupe_sales
 from dialbook.plans.quality.validation import validate_employees
+from dialbook.plans.quality.variants import spelling_variants
 
-__all__ = ["column_profile", "dedupe_sales", "id_coverage", "validate_employees"]
+__all__ = [
+    "column_profile",
+    "dedupe_sales",
+    "feed_delays",
+    "id_coverage",
+    "overlapping_shifts",
+    "spelling_variants",
+    "validate_employees",
+]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.operators.skew import clustered_if_even
 from dialbook.session import run_together
 from dialbook.sources.tables import read_table, write_table
 from dialbook.workspace import output_root
@@ -16,7 +17,7 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     """
     version = F.struct([name for name in rows.columns if name != "id"])
     return (
-        rows.where(F.col("id").isNotNull())
+        clustered_if_even(rows.where(F.col("id").isNotNull()), ["id"])
         .groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.addresses import has_zip_code
-from dialbook.functions.csv_text import is_blank
+from dialbook.functions.nulls import is_blank
 from dialbook.operators.joins import join_summary
 from dialbook.session import run_together
 from dialbook.sources.tables import read_table, write_table

@@ -10,23 +10,31 @@ from dialbook.plans.reports import delivery
 from dialbook.sources.tables import read_employees
 
 
-def address_and_zip_code() -> list[Column]:
+def address_and_zip_code(separator: str = "") -> list[Column]:
     """The list's two columns, made from ``address``."""
     address = F.col("address")
-    return [without_zip_code(address).alias("address"), zip_code(address).alias("zip_code")]
+    rest = without_zip_code(address, separator)
+    return [rest.alias("address"), zip_code(address).alias("zip_code")]
 
 
 def address_list(
-    calls: DataFrame, personal: DataFrame, area: str | list[str] = "Marketing"
+    calls: DataFrame, personal: DataFrame, area: str | list[str] = "Marketing", separator: str = ""
 ) -> DataFrame:
-    """The address and zip code of every pair in ``area``."""
+    """The address and zip code of every pair in ``area``; equal rows all stay.
+
+    :param separator: what stands between street and town once the zip code is taken out.
+    """
     pairs = employee_pairs(keep_values(calls, "area", area), personal)
-    return pairs.select(address_and_zip_code())
+    return pairs.select(address_and_zip_code(separator))
 
 
 def marketing_address_info(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    area: str = "Marketing",
+    separator: str = "",
 ) -> DataFrame:
-    """Deliver the addresses of Marketing employees, the zip code in a column of its own."""
-    report = address_list(*read_employees(spark, data_dir))
+    """Deliver the Marketing employees' addresses, the zip code apart, for sending presents."""
+    report = address_list(*read_employees(spark, data_dir), area, separator)
     return delivery.MARKETING_ADDRESSES.write(report, output_dir)

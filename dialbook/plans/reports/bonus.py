@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dialbook.functions.numbers import wilson_lower_bound
 from dialbook.operators.joins import join_summary
 from dialbook.operators.ranking import first_row, first_rows
+from dialbook.operators.spellings import respelled
 from dialbook.plans.reports import delivery
 from dialbook.plans.reports.performers import RATIO, above_threshold
 from dialbook.sources.tables import read_employees, read_table
@@ -47,8 +48,13 @@ def bonus_advice(
     the success rate that the number of calls proves, the sales amount, and the number of booked
     sales. The last two are measured against the area's best. Bookings count by their logarithm,
     lest a shared order desk dwarf everyone.
+
+    Someone filed under 'it' competes in IT instead of winning a department of their own, and
+    those without an area don't compete.
     """
-    plausible = calls.where(F.col("calls_successful").between(0, F.col("calls_made")))
+    plausible = respelled(calls, "area").where(
+        "area IS NOT NULL AND calls_successful BETWEEN 0 AND calls_made"
+    )
     bookings = (
         sales.where(F.col("quantity") > 0)
         .groupBy(F.col("caller_id").alias("id"))

@@ -24,7 +24,7 @@ from dialbook.sources.csv_input import read_by_name, read_by_position
 from dialbook.sources.csv_output import read_csv
 from dialbook.sources.files import Folder
 from dialbook.sources.landing import land_tables
-from dialbook.sources.tables import read_employees
+from dialbook.sources.tables import read_employees, table_path
 from dialbook.workspace import output_root, stage
 
 log = logging.getLogger(__name__)
@@ -72,18 +72,23 @@ def _logged(step: str) -> Iterator[None]:
     log.info("End: %s", step)
 
 
-def extract(spark: SparkSession, calls_path: str, personal_path: str, sales_path: str) -> Inputs:
-    """Check that all three inputs exist, then read them with their declared schemas.
-
-    Every report reads the employee data, so it is parsed once and kept as Parquet.
+def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Make sure that each of the named paths exists.
 
-    :raises FileNotFoundError: naming every missing input, before anything is written.
+    :raises FileNotFoundError: naming every missing input.
     """
     with _logged("check inputs"):
-        paths = {"calls": calls_path, "personal data": personal_path, "sales": sales_path}
         missing = [f"{name} ({at})" for name, at in paths.items() if not Folder(spark, at).exists()]
         if missing:
             raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
+
+
+def extract(spark: SparkSession, calls_path: str, personal_path: str, sales_path: str) -> Inputs:
+    """Check that all three CSV inputs exist, then read them with their declared schemas.
+
+    Every report reads the employee data, so it is parsed once and kept as Parquet.
+    """
+    check_inputs(spark, {"calls": calls_path, "personal data": personal_path, "sales": sales_path})
     with _logged("extract"):
         readers = [
             lambda: stage(read_by_position(spark.read, calls_path, schemas.CALLS)),
@@ -122,9 +127,14 @@ def deliver_reports(
 
 
 def sales_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole batch job on the raw files, and list a label and a figure per written row."""
+    """Run the whole batch job on the archived raw files, and return a digest of what it wrote.
+
+    The digest has one row per row of the four main reports: the ``report``, the id, zip code or
+    area as ``label``, and the sales amount or success ratio as ``value``.
+    """
+    check_inputs(spark, {name: table_path(data_dir, name) for name in schemas.RAW_RECORDS})
     with _logged("land raw files"):
-        paths = land_tables(spark, data_dir, "calls_csv", "personal_csv", "sales_csv")
+        paths = land_tables(spark, data_dir, *schemas.RAW_RECORDS)
     written = deliver_reports(extract(spark, *paths), output_root(spark, output_dir))
     digests = [
         written[report].selectExpr(
@@ -138,7 +148,11 @@ def sales_data_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def resume_report_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2
 ) -> DataFrame:
-    """Deliver the four reports in a run that stops and is resumed, and count what was written."""
+    """Deliver the four reports in a run that stops and is resumed, and count what was written.
+
+    This is the restart drill: the ``row_count`` read back from each report's folder must be that
+    of an uninterrupted run.
+    """
     inputs = Inputs(*read_employees(spark, data_dir))
     output_dir, run_id = output_root(spark, output_dir), uuid.uuid4().hex
     written = deliver_reports(inputs, output_dir, MAIN_REPORTS[:stop_after], run_id)

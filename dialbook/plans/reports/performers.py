@@ -26,7 +26,7 @@ def above_threshold(calls: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 def top_performers(
     calls: DataFrame, personal: DataFrame, ranks: int = 3, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The pairs above ``threshold`` that have one of their area's first ``ranks``, ties included."""
+    """The pairs above ``threshold`` in their area's first ``ranks``, ties included."""
     passing = above_threshold(calls, threshold)
     personal_rows = personal.groupBy("id").agg(F.count("*").alias("pairs"))
     competitors = join_lookup(passing.select("id", "area", RATIO), personal_rows, ["id"])

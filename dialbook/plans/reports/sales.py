@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
 from dialbook.operators.columns import keep_values
-from dialbook.operators.joins import all_present, join_lookup, join_summary
+from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.operators.ranking import first_row, top_ranks
 from dialbook.plans.employees import caller_areas
 from dialbook.plans.reports import delivery

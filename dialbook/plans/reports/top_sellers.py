@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.operators.columns import keep_values
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import first_rows
 from dialbook.plans.employees import employee_pairs
 from dialbook.plans.reports import delivery
@@ -13,41 +14,38 @@ from dialbook.sources.landing import land_tables
 from dialbook.sources.tables import read_employees
 
 
-def _ascending(*columns: str) -> list[Column]:
-    return [F.asc_nulls_last(column) for column in columns]
-
-
-def _report_order() -> list[Column]:
+def _by_amount(rows: DataFrame) -> list[Column]:
     """Highest amount first; every other column breaks ties, so input order never shows."""
-    ties = _ascending("id", "area", "calls_made", "calls_successful", "name", "address")
+    ties = [F.asc_nulls_last(name) for name in rows.columns if name != "sales_amount"]
     return [F.desc_nulls_last("sales_amount"), *ties]
 
 
-def _contending_pairs(calls: DataFrame, personal: DataFrame, limit: int) -> DataFrame:
-    """The pairs, less those that ``limit`` pairs of their own id and area are sure to beat.
-
-    This keeps an id that is repeated in both tables from multiplying out.
-    """
-    by_amount = [F.desc_nulls_last("sales_amount"), *_ascending("name", "address")]
-    by_counts = _ascending("calls_made", "calls_successful")
-    return employee_pairs(
-        first_rows(calls, ["id", "area"], by_counts, limit).drop("position"),
-        first_rows(personal, ["id"], by_amount, limit).drop("position"),
-    )
-
-
 def top_sellers(
     calls: DataFrame, personal: DataFrame, area: str | list[str] = "IT", limit: int = 100
 ) -> DataFrame:
-    """The ``limit`` pairs with the highest sales amount in one area, or in several together."""
-    pairs = _contending_pairs(keep_values(calls, "area", area), personal, limit)
-    return pairs.orderBy(_report_order()).limit(limit)
+    """The ``limit`` pairs with the highest sales amount in one area, or in several together.
+
+    They all stem from the area's best ``limit`` personal rows, so only those are paired, and an id
+    that is repeated in both tables can't multiply out.
+    """
+    members = keep_values(calls, "area", area)
+    contenders = join_lookup(personal, members.select("id"), ["id"], "left_semi")
+    pairs = employee_pairs(members, contenders.orderBy(_by_amount(personal)).limit(limit))
+    return pairs.orderBy(_by_amount(pairs)).limit(limit)
 
 
 def top_sellers_per_area(calls: DataFrame, personal: DataFrame, limit: int = 100) -> DataFrame:
-    """:func:`top_sellers` for every non-null area, with each pair's ``position`` in it."""
-    pairs = _contending_pairs(calls.where(F.col("area").isNotNull()), personal, limit)
-    return first_rows(pairs, ["area"], _report_order(), limit)
+    """:func:`top_sellers` for every non-null area, with each pair's ``position`` in it.
+
+    A row that ``limit`` rows of its own id precede can't place, and is left out of the join.
+    """
+    placed = calls.where(F.col("area").isNotNull())
+    by_counts = [F.asc_nulls_last("calls_made"), F.asc_nulls_last("calls_successful")]
+    pairs = employee_pairs(
+        first_rows(placed, ["id", "area"], by_counts, limit).drop("position"),
+        first_rows(personal, ["id"], _by_amount(personal), limit).drop("position"),
+    )
+    return first_rows(pairs, ["area"], _by_amount(pairs), limit)
 
 
 def it_data(

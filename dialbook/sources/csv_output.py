@@ -46,8 +46,8 @@ def write_single_csv(
     """Replace the folder at ``path`` with one CSV file, and return the rows that went into it.
 
     The rows are always computed in parallel. A short report is then written by one task. A long
-    one is written in parts that the file system joins. Where it can't, the parts stay, the
-    header in a file of its own, rather than have one task write terabytes.
+    one is written in parts that the file system joins. Where it can't, the parts stay, each with
+    the header, rather than have one task write terabytes. Only a whole file bears ``file_name``.
     """
     rows = materialize(rows)
     folder = Folder(rows.sparkSession, path)
@@ -57,11 +57,16 @@ def write_single_csv(
         _write(ordered, path, header=True, maxRecordsPerFile=0)
         (part,) = _parts(folder)
         folder.rename(part, file_name)
+        return rows
+
+    ordered = rows.orderBy(*order) if order else rows
+    if folder.can_join():
+        _write(ordered, path, header=False, maxRecordsPerFile=0)
+        folder.write("_header", ",".join(rows.columns) + "\n")
+        folder.join(["_header", *_parts(folder)], file_name)
     else:
-        _write(rows.orderBy(*order) if order else rows, path, header=False, maxRecordsPerFile=0)
-        folder.write("header.csv", ",".join(rows.columns) + "\n")
-        if not folder.join(["header.csv", *_parts(folder)], file_name):
-            log.warning("%s stays in parts: its file system can't join files", path)
+        log.warning("%s stays in parts: its file system can't join files", path)
+        write_csv(ordered, path)
     return rows
 
 

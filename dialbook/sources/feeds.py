@@ -4,10 +4,14 @@ Times are microseconds since 1970. Deliveries of one message are exact copies, `
 included, so they always fall into the same batch.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCHES = 3
+# A message that is sent any longer after its event is late.
+ALLOWED_DELAY = timedelta(hours=48)
 
 
 def batch_borders(feed: DataFrame, batches: int = BATCHES) -> list[int]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._gateway = spark.sparkContext._gateway
-        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -40,24 +41,30 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self._path}")
 
-    def join(self, parts: Sequence[str], name: str) -> bool:
+    def can_join(self) -> bool:
+        """Whether the file system concatenates files. HDFS does, by relinking their blocks."""
+        return self._raw_files().hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def join(self, parts: Sequence[str], name: str) -> None:
         """Turn part files that this run has just written into one file, in the given order.
 
-        HDFS does so by relinking blocks. Returns false, and changes nothing, on a store that
-        can't concatenate files.
+        The file gets its name only when it is whole.
         """
-        is_local = self._files.getScheme() == "file"
-        files = self._files.getRawFileSystem() if is_local else self._files
-        if not files.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            return False
-        sources = self._gateway.new_array(self._path_class, len(parts))
-        for index, part in enumerate(parts):
-            sources[index] = self._entry(part)
-        files.create(self._entry(name)).close()
-        files.concat(self._entry(name), sources)
-        for part in parts:
-            self._files.delete(self._entry(part), False)
-        return True
-
-    def _entry(self, name: str):
+        files, unfinished = self._raw_files(), f"_{name}"
+        entries = [self._entry(part) for part in parts]
+        filled = [entry for entry in entries if files.getFileStatus(entry).getLen()]
+        sources = self._gateway.new_array(self._path_class, len(filled))
+        for index, entry in enumerate(filled):
+            sources[index] = entry
+        files.create(self._entry(unfinished)).close()
+        files.concat(self._entry(unfinished), sources)
+        for entry in entries:
+            self._files.delete(entry, False)
+        self.rename(unfinished, name)
+
+    def _raw_files(self) -> JavaObject:
+        """The file system without the layer of checksum files that a local one has."""
+        return self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+
+    def _entry(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.csv_text import is_blank
+from dialbook.functions.nulls import is_blank
 from dialbook.session import run_together
 from dialbook.sources.tables import MARK_WHEN_COMPLETE, read_table
 from dialbook.workspace import new_folder

@@ -9,9 +9,14 @@ COMPLETE_MARK = "_SUCCESS"
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Open an input table with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_employees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

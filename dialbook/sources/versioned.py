@@ -6,16 +6,19 @@ Nothing here deletes: folders older than the latest snapshot are left to a reten
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialbook.operators.joins import join_lookup, with_known_size
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import first_row
+from dialbook.session import fits_broadcast
 from dialbook.sources.files import Folder
 from dialbook.sources.tables import COMPLETE_MARK, write_table
+from dialbook.workspace import stage
 
 
 class BatchLog:
@@ -28,21 +31,20 @@ class BatchLog:
         self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
 
-    def versions(self, after: float = -math.inf, up_to: float = math.inf) -> list[int]:
-        """The complete versions in a range, ascending."""
+    def versions(self, after: float = -math.inf, up_to: float = math.inf) -> Iterator[int]:
+        """The complete versions in a range, newest first."""
         names = [name for name in self._folder.names() if name.startswith("version=")]
-        return [
-            version
-            for version in sorted(int(name.removeprefix("version=")) for name in names)
-            if after < version <= up_to and self._folder.holds(f"version={version}/{COMPLETE_MARK}")
-        ]
+        folders = {int(name.removeprefix("version=")): name for name in names}
+        for version, name in sorted(folders.items(), reverse=True):
+            if after < version <= up_to and self._folder.holds(f"{name}/{COMPLETE_MARK}"):
+                yield version
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version`` and return them read back."""
         write_table(rows.to(self._schema), f"{self._path}/version={version}")
         return self.read([version])
 
-    def read(self, versions: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
+    def read(self, versions: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given versions, or of all; ``numbered`` adds the column ``version``."""
         versions = self.versions() if versions is None else versions
         schema = StructType(list(self._schema)).add("version", "long") if numbered else self._schema
@@ -70,19 +72,20 @@ class KeyedTable:
         snapshot, changes = self._parts(math.inf)
         return max(snapshot + changes, default=None)
 
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows``, in which keys may repeat, the whole table as of ``version``."""
-        self._snapshots.write(version, rows)
+    def replace(self, version: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, in which keys may repeat, the whole table, and return it read back."""
+        return self._snapshots.write(version, rows)
 
-    def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> None:
-        """Let each row replace all stored rows of its key.
+    def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+        """Let each row replace all stored rows of its key, and return the rows read back.
 
         :param rows: at most one per key.
         :param deleted: true for the rows that remove their key instead.
         """
-        self._changes.write(version, rows.withColumn("deleted", F.lit(deleted)))
+        written = self._changes.write(version, rows.withColumn("deleted", F.lit(deleted)))
         if len(self._parts(version)[1]) >= self._max_changes:
             self.replace(version, self.read(version))
+        return written
 
     def read(self, as_of: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The table as of a version.
@@ -92,7 +95,7 @@ class KeyedTable:
         snapshot, changes = self._parts(as_of)
         kept, changed = self._snapshots.read(snapshot), self._changes.read(changes, numbered=True)
         if keys is not None and (snapshot or changes):
-            keys = with_known_size(keys.distinct())
+            keys = keys if fits_broadcast(keys) else stage(keys.distinct())
             kept, changed = (
                 join_lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
                 for rows in (kept, changed)
@@ -108,5 +111,5 @@ class KeyedTable:
 
     def _parts(self, as_of: float) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
-        snapshot = self._snapshots.versions(up_to=as_of)[-1:]
-        return snapshot, self._changes.versions(max(snapshot, default=-math.inf), as_of)
+        snapshot = list(islice(self._snapshots.versions(up_to=as_of), 1))
+        return snapshot, list(self._changes.versions(max(snapshot, default=-math.inf), as_of))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.nulls import all_present
 from dialbook.functions.numbers import total
-from dialbook.operators.joins import all_present, join_summary
+from dialbook.operators.joins import join_summary
 from dialbook.operators.ranking import top_scores
 from dialbook.plans.reports.performers import RATIO, above_threshold
 from dialbook.sources.versioned import KeyedTable

@@ -1,16 +1,14 @@
 """What all streaming jobs have in common: the checkpoint, the state store and the batch sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dialbook.sources.tables import write_table
+from dialbook.session import overridden
 from dialbook.workspace import new_folder
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
+# Unless the session says otherwise, state lives on disk, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,12 +23,14 @@ class StreamJob(ABC):
     After a failure Spark offers the unfinished batch again under the same number. Every table
     is written by that number, so a restart neither loses nor doubles a row.
 
-    :param horizon: how far behind the newest ``sent_at`` a message may still arrive, such as
-        '30 days'. The ids of older messages are then forgotten, and such messages dropped. By
-        default all ids are kept, and the result is exact however late a message comes.
+    :param horizon: how far behind the newest message another may still arrive, such as '30 days'.
+        Older state is then forgotten, and older messages are dropped. By default all state is
+        kept, and the result is exact however late a message comes.
     """
 
     output_mode = "update"
+    # The column on which the horizon is measured.
+    clock = "sent_at"
 
     def __init__(self, spark: SparkSession, path: str, horizon: str | None = None) -> None:
         self.spark, self.path, self._horizon = spark, path, horizon
@@ -48,40 +48,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume: a batch every ``interval``, or else only until all input is worked off."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint.
+
+        :param interval: the time between batches, such as '1 minute'. Without one, the query works
+            off what has arrived and ends.
+        :param state_partitions: over how many stores the state is spread, if not the session's
+            number of shuffle partitions. The first start fixes it for the life of the checkpoint.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return (
-                self.transform(*streams)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store)
-                .option("checkpointLocation", f"{self.path}/checkpoint")
-                .trigger(**trigger)
-                .start()
-            )
+        writer = (
+            self.transform(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.store)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .trigger(**trigger)
+        )
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query copies the session's settings as it starts.
+        with overridden(self.spark, settings):
+            return writer.start()
 
     def first_deliveries(self, messages: DataFrame, *identity: str) -> DataFrame:
         """Each message once. Only its identity is kept as state."""
         if self._horizon is None:
             return messages.dropDuplicates(list(identity))
-        watermarked = messages.withWatermark("sent_at", self._horizon)
+        watermarked = messages.withWatermark(self.clock, self._horizon)
         return watermarked.dropDuplicatesWithinWatermark(list(identity))
 
     def settle(self, batch: DataFrame) -> DataFrame:
         """The batch as a plain table: read it often, or join it with adaptive execution on."""
-        write_table(batch, self._batch_folder)
+        batch.write.mode("overwrite").parquet(self._batch_folder)
         return self.spark.read.schema(batch.schema).parquet(self._batch_folder)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

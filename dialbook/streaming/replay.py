@@ -5,13 +5,15 @@ what is new and stops, so every delivery but the first resumes from the checkpoi
 that are already in the inbox are left alone, which lets a broken-off replay go on.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from dialbook.session import estimated_bytes, shuffle_partitions
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_by_position
 from dialbook.sources.feeds import BATCHES, batch_borders, sent_between
@@ -20,49 +22,65 @@ from dialbook.sources.landing import land_lines
 from dialbook.sources.tables import COMPLETE_MARK, read_table, write_table
 from dialbook.streaming.job import StreamJob
 
-# A backlog is worked off in batches of this size, which also bounds what one key can send to a task.
+# A backlog is worked off in batches of this size, which bounds what one key can send to a task.
 MAX_BATCH_BYTES = 32 * 2**30
+# Every state store writes files of its own in every batch, so none is opened for less input.
+_FEWEST_BYTES_PER_STORE = 2**20
+
+
+class _Recording(NamedTuple):
+    """A table cut into ``deliveries``, with how one is put into a folder and streamed from it."""
+
+    name: str
+    size: int
+    deliveries: Sequence[DataFrame]
+    deliver: Callable[[DataFrame, str], object]
+    open_stream: Callable[[DataStreamReader, str], DataFrame]
 
 
 def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATCHES) -> DataFrame:
     """Stream the named feeds through ``job``, period by period, and return its final result."""
-    deliveries = {}
-    for name in names:
-        feed = read_table(job.spark, data_dir, name)
-        periods = pairwise(batch_borders(feed, batches))
-        deliveries[name] = [sent_between(feed, *period) for period in periods]
 
-    def open_stream(reader: DataStreamReader, path: str, name: str) -> DataFrame:
-        return reader.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=True)
+    def recording(name: str) -> _Recording:
+        feed = read_table(job.spark, data_dir, name)
+        return _Recording(
+            name,
+            estimated_bytes(feed),
+            [sent_between(feed, *period) for period in pairwise(batch_borders(feed, batches))],
+            write_table,
+            lambda reader, path: reader.schema(feed.schema).parquet(path, recursiveFileLookup=True),
+        )
 
-    return _replay(job, deliveries, write_table, open_stream)
+    return _replay(job, [recording(name) for name in names])
 
 
 def replay_files(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Land a raw table's CSV files a few at a time for ``job``, and return its final result."""
     lines = read_table(job.spark, data_dir, name)
     turn = F.pmod(F.crc32("file_name"), batches)
-    deliveries = {name: [lines.where(turn == number) for number in range(batches)]}
-
-    def open_stream(reader: DataStreamReader, path: str, name: str) -> DataFrame:
-        return read_by_position(reader, path, schemas.RAW_RECORDS[name])
-
-    return _replay(job, deliveries, land_lines, open_stream)
-
-
-def _replay(
-    job: StreamJob,
-    deliveries: Mapping[str, Sequence[DataFrame]],
-    deliver: Callable[[DataFrame, str], object],
-    open_stream: Callable[[DataStreamReader, str, str], DataFrame],
-) -> DataFrame:
-    for number, arrivals in enumerate(zip(*deliveries.values())):
-        streams = []
-        for name, rows in zip(deliveries, arrivals):
-            inbox = f"{job.path}/inbox/{name}"
-            if not Folder(job.spark, inbox).holds(f"{number}/{COMPLETE_MARK}"):
-                deliver(rows, f"{inbox}/{number}")
-            reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-            streams.append(open_stream(reader, inbox, name))
-        job.start(*streams).awaitTermination()
+    recording = _Recording(
+        name,
+        estimated_bytes(lines),
+        [lines.where(turn == number) for number in range(batches)],
+        land_lines,
+        lambda reader, path: read_by_position(reader, path, schemas.RAW_RECORDS[name]),
+    )
+    return _replay(job, [recording])
+
+
+def _replay(job: StreamJob, recordings: Sequence[_Recording]) -> DataFrame:
+    size = sum(recording.size for recording in recordings)
+    stores = min(shuffle_partitions(job.spark), 1 + size // _FEWEST_BYTES_PER_STORE)
+    for number in range(len(recordings[0].deliveries)):
+        streams = [_stream_up_to(number, recording, job) for recording in recordings]
+        job.start(*streams, state_partitions=stores).awaitTermination()
     return job.result()
+
+
+def _stream_up_to(number: int, recording: _Recording, job: StreamJob) -> DataFrame:
+    """Make delivery ``number``, and open the inbox as a stream."""
+    inbox = f"{job.path}/inbox/{recording.name}"
+    if not Folder(job.spark, inbox).holds(f"{number}/{COMPLETE_MARK}"):
+        recording.deliver(recording.deliveries[number], f"{inbox}/{number}")
+    reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return recording.open_stream(reader, inbox)

@@ -1,26 +1,25 @@
 """Taking in the stream of sales, and live figures on it."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import more_than_after
+from dialbook.functions.nulls import all_present
 from dialbook.functions.numbers import total
-from dialbook.operators.joins import all_present, join_lookup
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import top_ranks
 from dialbook.plans.reports.sales import product_sales_in, product_totals_per_area
 from dialbook.session import run_together
 from dialbook.sources import schemas
+from dialbook.sources.feeds import ALLOWED_DELAY
 from dialbook.sources.tables import read_table
 from dialbook.sources.versioned import BatchLog, KeyedTable
 from dialbook.streaming.job import StreamJob
 from dialbook.streaming.replay import replay_feeds
 from dialbook.workspace import materialize, output_root
 
-ALLOWED_DELAY = timedelta(hours=48)
-
 
 def is_late() -> Column:
     """Whether a sale was sent more than 48 hours after it was made; null without ``sold_at``.
@@ -82,7 +81,8 @@ class LiveTopProducts(StreamJob):
     ) -> None:
         super().__init__(calls.sparkSession, path, horizon)
         self._calls, self._country = calls, country
-        totals, key = "area string, product_sold string, total_quantity bigint", ["area", "product_sold"]
+        totals = "area string, product_sold string, total_quantity bigint"
+        key = ["area", "product_sold"]
         self._totals = KeyedTable(self.spark, f"{path}/totals", totals, key)
         self._report = KeyedTable(self.spark, f"{path}/report", f"{totals}, rank int", key)
 
@@ -98,9 +98,8 @@ class LiveTopProducts(StreamJob):
             .groupBy("area", "product_sold")
             .agg(F.sum("total_quantity").alias("total_quantity"))
         )
-        self._totals.replace(number, totals)
-        report = top_ranks(self._totals.read(number), ["area"], "total_quantity", 3)
-        self._report.replace(number, report)
+        stored = self._totals.replace(number, totals)
+        self._report.replace(number, top_ranks(stored, ["area"], "total_quantity", 3))
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -110,19 +109,23 @@ class SlidingCountrySales(StreamJob):
     """Sales per country in windows of an hour that start every quarter, late sales aside.
 
     A window is stored as soon as it has a sale, and replaced whenever another one falls into it.
+    A horizon is measured on ``sold_at`` here, so that it retires old windows too; it should exceed
+    the 48 hours that a sale may take to be sent.
     """
 
+    clock = "sold_at"
+
     def __init__(self, spark: SparkSession, path: str, horizon: str | None = None) -> None:
         super().__init__(spark, path, horizon)
         schema = "window_start timestamp, country string, sale_count bigint, total_quantity bigint"
         self._windows = KeyedTable(spark, f"{path}/windows", schema, ["window_start", "country"])
 
     def transform(self, sales: DataFrame) -> DataFrame:
-        window = F.window("sold_at", "1 hour", "15 minutes")
         return (
             self.first_deliveries(sales.where(~is_late()), "id")
-            .groupBy(window["start"].alias("window_start"), "country")
+            .groupBy(F.window("sold_at", "1 hour", "15 minutes"), "country")
             .agg(*sale_totals())
+            .withColumn("window_start", F.col("window.start"))
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
@@ -135,7 +138,7 @@ class SlidingCountrySales(StreamJob):
 def stream_sales_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each streamed sale exactly once, setting incomplete, unattributed and late ones aside."""
+    """Store each streamed sale once, setting incomplete, unattributed and late ones aside."""
     calls = read_table(spark, data_dir, "employee_calls")
     job = SalesIntake(calls, f"{output_root(spark, output_dir)}/sales_intake")
     return replay_feeds(job, data_dir, "sales_feed")

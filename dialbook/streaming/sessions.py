@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import more_than_after, time_slot
+from dialbook.functions.dates import micros, more_than_after, time_slot
 from dialbook.sources.versioned import KeyedTable
 from dialbook.streaming.job import StreamJob
 from dialbook.streaming.replay import replay_feeds
@@ -22,9 +22,10 @@ def session_changes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     However busy a caller is, their window then sees at most 48 new pieces a day.
     """
     first, last = F.col("first_sale"), F.col("last_sale")
+    bounds = [F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale")]
     slots = (
         sales.groupBy("caller_id", time_slot("sold_at", GAP))
-        .agg(F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"), *sale_totals())
+        .agg(*bounds, *sale_totals())
         .select(*stored.columns, F.lit(True).alias("is_new"))
     )
     in_order = Window.partitionBy("caller_id").orderBy(first, "is_new")
@@ -72,7 +73,10 @@ class SellingSessions(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         sales = self.settle(batch)
-        stored = self._sessions.read(number - 1, keys=sales.select("caller_id"))
+        (earliest,) = sales.agg(F.zeroifnull(F.unix_micros(F.min("sold_at")))).first()
+        stored = self._sessions.read(number - 1, keys=sales.select("caller_id")).where(
+            F.col("last_sale") >= F.timestamp_micros(F.lit(earliest - micros(GAP)))
+        )
         self._sessions.upsert(number, session_changes(sales, stored), deleted=F.col("absorbed"))
 
     def result(self) -> DataFrame:

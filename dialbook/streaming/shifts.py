@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import micros, more_than_after, time_slot
-from dialbook.operators.joins import all_present, join_lookup
+from dialbook.functions.nulls import all_present
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.timelines import sum_within_intervals
 from dialbook.sources.versioned import BatchLog, KeyedTable
 from dialbook.streaming.job import StreamJob
@@ -84,7 +85,7 @@ class ShiftSales(StreamJob):
             .where(F.col("time").between(*bounds))
             .withColumns({"is_shift": F.col("report_id").isNotNull(), "day": day})
         )
-        nearby = join_lookup(logged, wanted.distinct(), wanted.columns, "left_semi")
+        nearby = join_lookup(logged, wanted, wanted.columns, "left_semi")
         return nearby.select(new.columns)
 
 

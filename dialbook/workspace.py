@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialbook.session import fits_broadcast
 from dialbook.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,11 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            context.setCheckpointDir(configured or temporary_folder(context.master))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def _temporary_folder(master: str) -> str:
+def temporary_folder(master: str) -> str:
+    """A new folder on this machine, removed when the process ends.
+
+    :raises RuntimeError: on a cluster, whose executors couldn't read it.
+    """
     if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="dialbook-")
@@ -37,8 +42,9 @@ def _temporary_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All those of one application lie in one subfolder."""
+    application = f"dialbook-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark)}/{application}/{name}-{uuid.uuid4().hex}"
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
@@ -58,3 +64,12 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     """
     return write_table(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store ``summary`` to learn its true size, unless even Spark's estimate of it is small.
+
+    Spark judges an aggregate by the size of its input, and would shuffle a whole table to meet
+    nine lines of department totals.
+    """
+    return summary if fits_broadcast(summary) else stage(summary)

@@ -3,22 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from dialbook.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
-
-# Makes small inputs take the paths of large ones: nothing is broadcast, no shuffle is coalesced.
-LARGE_INPUT_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from dialbook.session import build_session, overridden
+from tests.helpers import LARGE_INPUT_SETTINGS, write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -31,25 +27,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
+def supplied_dir():
+    """The realistic tables, of some thousand employees."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the test ends."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture
-def as_if_large(configure):
-    configure(LARGE_INPUT_SETTINGS)
+def as_if_large(spark):
+    with overridden(spark, LARGE_INPUT_SETTINGS):
+        yield

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 from datetime import datetime, timezone
 
@@ -11,6 +12,13 @@ from pyspark.sql.types import StructType
 
 from dialbook.sources import schemas
 
+# Makes small inputs take the paths of large ones: nothing is broadcast, no shuffle is coalesced.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def at(text):
     """A UTC instant."""
@@ -55,10 +63,16 @@ def query(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def csv_records(folder):
+    """The header and the records of the only file in a report's folder, as Python reads them."""
+    (file,) = [entry for entry in folder.iterdir() if entry.name[0] not in "._"]
+    with file.open(encoding="utf-8", newline="") as text:
+        return list(csv.reader(text))
+
+
 def rows_of(result):
     """A DataFrame's or an Arrow table's rows as tuples, in a fixed order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    return in_order(zip(*[column.to_pylist() for column in _as_table(result).columns]))
 
 
 def in_order(rows):
@@ -78,7 +92,8 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    actual, expected = result.toArrow(), query(data_dir, sql)
+    """The same column names, types and rows as DuckDB gives, which must be some."""
+    actual, expected = _as_table(result), query(data_dir, sql)
     assert expected.num_rows > 0
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, rows_of(expected))
@@ -89,6 +104,10 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _is_same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-8)

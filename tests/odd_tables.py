@@ -46,7 +46,7 @@ HALF_HOUR, DAY, TWO_DAYS = timedelta(minutes=30), timedelta(hours=24), timedelta
 STEPS = [timedelta(0), timedelta(minutes=15), HALF_HOUR, HALF_HOUR + TICK, 2 * HALF_HOUR, DAY]
 DELAYS = [timedelta(0), HALF_HOUR, HALF_HOUR, -HALF_HOUR, TWO_DAYS, TWO_DAYS + TICK, 20 * DAY]
 SHIFT_LENGTHS = [HALF_HOUR, 2 * HALF_HOUR, DAY, DAY + TICK, timedelta(0), -HALF_HOUR, None]
-STARTS = [at("2025-03-02 23:30"), at("2025-03-17 00:00"), at("2025-03-23 23:45"), at("2025-04-05 13:30")]
+STARTS = [at(f"2025-{day}") for day in ("03-02 23:30", "03-17 00:00", "03-23 23:45", "04-05 13:30")]
 
 CALL_FILES = {
     "a.csv": [
@@ -81,7 +81,10 @@ SALES_FILES = {
         ",7,Proef,,31,,Pens,5",
         '"",7,Proef,,31,,Pens,"5"',
     ],
-    "b.csv": ['\N{BYTE ORDER MARK}Quantity,channel,"ID",channel,company,company', "4,x,3,y,One,Two,z"],
+    "b.csv": [
+        '\N{BYTE ORDER MARK}Quantity,channel,"ID",channel,company,company',
+        "4,x,3,y,One,Two,z",
+    ],
     "c.csv": ["caller_id", "7", "x"],
     "d.csv": [None, "5,7"],
 }
