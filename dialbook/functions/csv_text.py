@@ -23,12 +23,13 @@ def header_names(line: Column) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """Whether a line ends inside quotes, as one that was cut off may."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def raw_fields(line: Column) -> Column:
     """A line split at the commas outside double quotes; the fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^,"]++|"[^"]*+"?)*+)'))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^,"]++|"[^"]*+"?)*+)'))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:

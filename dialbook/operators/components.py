@@ -1,50 +1,43 @@
 """Following links to their end: the components of a graph, and the roots of a forest."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
-from dialbook.workspace import stage, with_known_size
+from dialbook.workspace import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to another, with one node of its ``component`` as a label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    the first of its neighbours, itself included, and the graph shrinks to the links between the
-    nodes joined. The first pass goes by the nodes' own order, which settles stars around their
-    smallest node at once. Later passes go by a fresh hash, so even a long chain takes only
-    logarithmically many.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass ranks the nodes by
+    a fresh hash. Every node joins the first one that it reaches within a batch of links, and the
+    graph shrinks to the links between the nodes joined. Even a long chain takes only
+    logarithmically many passes, and no component is ever gathered in one task.
 
-    :param links: two columns of the same type, without nulls; the direction doesn't matter.
+    :param links: two bigint columns without nulls; the direction doesn't matter.
     """
-    both_ways = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    edges = stage(both_ways.where("node != other"))
+    edges = _distinct_edges(links)
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = with_known_size(_leaders(edges, seed=len(passes)))
+        leaders = stage(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         moved = join_lookup(edges, leaders, ["node"])
         other_leaders = leaders.toDF("other", "other_leader")
         moved = join_lookup(moved, other_leaders, ["other"], keys_from=edges)
-        remaining = moved.where("leader != other_leader").select("leader", "other_leader")
-        edges = stage(remaining.toDF("node", "other").distinct())
+        edges = _distinct_edges(moved.select("leader", "other_leader"))
 
     labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
         onward = join_lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
-        labels = onward.select("node", F.coalesce("label", "leader"))
+        labels = stage(onward.select("node", F.coalesce("label", "leader").alias("label")))
     return labels.toDF("node", "component")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct((F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)), F.col(end).alias("leader"))
-        for end in ("node", "other")
-    ]
-    return edges.groupBy("node").agg(F.min(F.least(*ends))["leader"].alias("leader"))
-
-
 def roots(parents: DataFrame) -> DataFrame:
     """Every ``node`` that has a parent, with the ``root`` of its tree.
 
@@ -58,3 +51,33 @@ def roots(parents: DataFrame) -> DataFrame:
         if jumps.where(F.col("further").isNotNull()).isEmpty():
             return pointers
         pointers = stage(jumps.select("node", F.coalesce("further", "root").alias("root")))
+
+
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    ordered = links.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
+    return stage(ordered.where("node != other").distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the ``leader`` that it joins in the pass numbered ``seed``."""
+    ranked = edges.selectExpr(
+        "*", f"xxhash64(node, {seed}) AS rank", f"xxhash64(other, {seed}) AS other_rank"
+    )
+
+    def first_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch["node"], batch["other"]])
+            ranks = np.concatenate([batch["rank"], batch["other_rank"]])
+            nodes = pd.Index(ends[np.argsort(ranks)]).unique()
+            links, first = nodes.get_indexer(ends).reshape(2, -1), np.arange(len(nodes))
+            while np.diff(reached := first[links], axis=0).any():
+                np.minimum.at(first, reached.max(axis=0), reached.min(axis=0))
+                while (first != first[first]).any():
+                    first = first[first]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[first]})
+
+    return (
+        ranked.mapInPandas(first_reachable, "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+    )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.operators.joins import join_lookup
 from dialbook.session import shuffle_partitions
+from dialbook.workspace import stage
 
 
 def one_edit_pairs(rows: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
@@ -46,3 +48,21 @@ def one_edit_pairs(rows: DataFrame, text: str, block: Sequence[str] = ()) -> Dat
         .where(F.levenshtein(one[text], other[text], 1) == 1)
         .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
     )
+
+
+def possibly_close(rows: DataFrame, text: str, block: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, less those whose text can't be within one edit of another row's.
+
+    An edit spares the first or the last half of the shorter text. So four hashes per row, instead
+    of one per letter, rule out most rows before :func:`one_edit_pairs`, and never a match.
+
+    :param rows: a stored result in which ``block`` and ``text`` aren't null.
+    """
+    halves = [
+        F.xxhash64(*block, shorter, half(F.col(text), (shorter / 2).cast("int")))
+        for shorter in (F.length(text), F.length(text) - 1)
+        for half in (F.left, F.right)
+    ]
+    signed = rows.withColumn("_half", F.explode(F.array(halves)))
+    shared = stage(signed.groupBy("_half").count().where("count > 1").drop("count"))
+    return join_lookup(signed, shared, ["_half"], "left_semi").drop("_half").distinct()

@@ -1,11 +1,13 @@
-"""Joins of many rows to few, in which one key may hold a large share of the rows.
+"""Joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-lookup that was just grouped on the join key doesn't. These joins salt the hot keys themselves.
+A side within the session's broadcast limit is left for Spark to broadcast. Beyond it, the join is
+shuffled with salt: the rows of hot keys are scattered, and their partners copied to meet them.
+Adaptive execution isn't enough, as it splits a join only if both sides come straight from a
+shuffle, which a lookup that was just grouped on the join key doesn't.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +31,6 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
-    A lookup within the session's broadcast limit is left for Spark to broadcast. Beyond it, the
-    join is shuffled: the rows of hot keys are scattered, and their lookup rows copied to match.
-
     :param how: 'inner', 'left', 'left_semi' or 'left_anti'. For the last two, the lookup may
         repeat a key any number of times.
     :param null_safe: whether null keys match each other.
@@ -45,21 +44,12 @@ def join_lookup(
     keys = rows if keys_from is None else keys_from
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*on).distinct()
-    if not null_safe:
-        lookup = lookup.where(all_present(on))
-        keys = keys.where(all_present(on)) if how in ("inner", "left_semi") else keys
-    hot = hot_keys(keys, on)
-    if not hot:
-        return _join(rows, lookup, on, how, null_safe)
-
-    ways = math.ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession) / _PART_OF_A_TASK)
-    # Equal numbers of different types hash differently, and both sides must agree on what is hot.
-    types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on]).isin(list(hot))
-    scattered = rows.withColumn("_salt", F.when(is_hot, salt(rows, ways)).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(salts))
-    return _join(scattered, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+    if how in ("inner", "left_semi") and not null_safe:
+        keys = keys.where(all_present(on))
+    if hot := hot_keys(keys, on):
+        rows, lookup = _salted(rows, lookup, on, hot, "_salt")
+        on = [*on, "_salt"]
+    return _join(rows, lookup, on, how, null_safe).drop("_salt")
 
 
 def join_summary(
@@ -69,10 +59,44 @@ def join_summary(
     return join_lookup(rows, with_known_size(summary), on, how, null_safe=True)
 
 
+def join_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], right_keys_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which keys may be hot on either side, or on both.
+
+    :param right_keys_from: as ``keys_from`` in :func:`join_lookup`, for the right side.
+    """
+    salts = []
+    if not (fits_broadcast(left) or fits_broadcast(right)):
+        right_keys = right if right_keys_from is None else right_keys_from
+        if hot := hot_keys(left.where(all_present(on)), on):
+            salts.append("_left_salt")
+            left, right = _salted(left, right, on, hot, "_left_salt")
+        if hot := hot_keys(right_keys.where(all_present(on)), on):
+            salts.append("_right_salt")
+            right, left = _salted(right, left, on, hot, "_right_salt")
+    return _join(left, right, [*on, *salts], "inner", null_safe=False).drop(*salts)
+
+
+def _salted(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], hot: Mapping[int, float], column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of the ``rows`` of a hot key one salt, and each of their ``partners`` all salts."""
+    ways = math.ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession) / _PART_OF_A_TASK)
+    # Equal numbers of different types hash differently, and both sides must agree on what is hot.
+    types = dict(rows.dtypes)
+    is_hot = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on]).isin(list(hot))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    return (
+        rows.withColumn(column, F.when(is_hot, salt(rows, ways)).otherwise(0)),
+        partners.withColumn(column, F.explode(every_salt)),
+    )
+
+
 def _join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    theirs = {key: f"_lookup_{key}" for key in on}
+    theirs = {key: f"_other_{key}" for key in on}
     equals = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"`{key}` {equals} `{theirs[key]}`" for key in on))
-    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

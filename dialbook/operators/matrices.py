@@ -39,6 +39,15 @@ def gram_matrix(rows: DataFrame, entries: str, width: int) -> np.ndarray:
     return gram
 
 
+def inverse(symmetric: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its eigenvalues.
+
+    ``np.linalg.inv`` can deadlock in OpenBLAS 0.3.30 once the process has forked, as it does to
+    start Spark.
+    """
+    return np.linalg.pinv(symmetric, hermitian=True)
+
+
 def _check_width(width: int) -> None:
     if width > MAX_COLUMNS:
         raise ValueError(f"A matrix may have {MAX_COLUMNS} columns, not {width}")

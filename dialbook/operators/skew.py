@@ -21,9 +21,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
 
     :param rows: a scan or a stored result, since its key columns are read once more.
     """
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    if fits_broadcast(hashes):
+    if fits_broadcast(rows):
         return {}
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
     share = min(1.0, max(_COUNTED_SHARE, _COUNTED_BYTES / (estimated_bytes(hashes) + 1)))
     counted = hashes.sample(share, seed=0).rollup("hash").count().where("count > 1")
     counts = dict(counted.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS + 1))

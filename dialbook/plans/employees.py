@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.functions.numbers import money, rounded_ratio
-from dialbook.operators.joins import join_lookup
+from dialbook.operators.joins import join_lookup, join_many
 
 
 def employee_pairs(calls: DataFrame, personal: DataFrame) -> DataFrame:
-    """Every pair; null and unmatched ids drop out.
+    """Every pair; null and unmatched ids drop out."""
+    return join_many(calls, personal, ["id"])
 
-    Either side may be the skewed one, so the join stays a plain one, which adaptive execution
-    splits on both sides.
-    """
-    return calls.join(personal, "id")
+
+def mentioned_ids(calls: DataFrame, personal: DataFrame) -> DataFrame:
+    """The non-null ``id`` of every row of either table, to spot hot ids without pairing them."""
+    return calls.select("id").union(personal.select("id")).where("id IS NOT NULL")
 
 
 def success_ratio() -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.operators.columns import Renaming, keep_values, rename_columns
-from dialbook.operators.joins import join_lookup
-from dialbook.plans.employees import employee_pairs
+from dialbook.operators.joins import join_many
+from dialbook.plans.employees import employee_pairs, mentioned_ids
 from dialbook.sources.csv_output import read_csv, write_csv
 from dialbook.sources.tables import read_employees, read_table, write_table
 from dialbook.workspace import output_root
@@ -26,7 +26,8 @@ RECEIVER_NAMES = (
 def sales_and_callers(sales: DataFrame, calls: DataFrame, personal: DataFrame) -> DataFrame:
     """Every sale with each employee pair of its caller; the sale's own id becomes ``sale_id``."""
     callers = employee_pairs(calls, personal).withColumnRenamed("id", "caller_id")
-    return join_lookup(sales.withColumnRenamed("id", "sale_id"), callers, ["caller_id"])
+    caller_ids = mentioned_ids(calls, personal).toDF("caller_id")
+    return join_many(sales.withColumnRenamed("id", "sale_id"), callers, ["caller_id"], caller_ids)
 
 
 def country_extract(
@@ -37,7 +38,7 @@ def country_extract(
         "id", "caller_id", "company", "country", "product_sold", "quantity"
     )
     names = personal.select(F.col("id").alias("caller_id"), "name")
-    return rename_columns(join_lookup(chosen, names, ["caller_id"]), renaming)
+    return rename_columns(join_many(chosen, names, ["caller_id"]), renaming)
 
 
 def employee_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

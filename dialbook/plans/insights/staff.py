@@ -7,7 +7,7 @@ from dialbook.functions.numbers import money, rounded_ratio, total
 from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.operators.quantiles import cumulative_histogram, percentile
 from dialbook.operators.ranking import with_ranks
-from dialbook.plans.employees import employee_pairs, success_ratio
+from dialbook.plans.employees import employee_pairs, mentioned_ids, success_ratio
 from dialbook.sources.tables import read_employees, read_table
 
 
@@ -21,10 +21,10 @@ def ratios_against_area(calls: DataFrame) -> DataFrame:
 
 def leaderboard(calls: DataFrame, personal: DataFrame) -> DataFrame:
     """Every pair with an amount, with its rank in the firm and in its area, and its decile."""
-    columns = ["id", "area", "name", "sales_amount"]
-    pairs = employee_pairs(calls, personal).where("sales_amount IS NOT NULL").select(columns)
+    amounts = personal.where("sales_amount IS NOT NULL").select("id", "name", "sales_amount")
+    pairs = employee_pairs(calls.select("id", "area"), amounts)
     return with_ranks(pairs, "sales_amount", "area").selectExpr(
-        *columns,
+        *pairs.columns,
         "overall_rank",
         "group_rank AS area_rank",
         "int(1 + 10 * (overall_rank - 1) div ranked_rows) AS decile",
@@ -47,10 +47,11 @@ def scorecards(calls: DataFrame, personal: DataFrame, sales: DataFrame) -> DataF
         )
     )
     by_company = sales.groupBy("id").agg(F.count_distinct("company").alias("companies"))
-    callers = join_lookup(calls, by_product.join(by_company, "id"), ["id"], "left")
+    pairs, ids = employee_pairs(calls, personal.drop("address")), mentioned_ids(calls, personal)
+    cards = join_lookup(pairs, by_product.join(by_company, "id"), ["id"], "left", keys_from=ids)
     counts = [F.zeroifnull(c).alias(c) for c in ("sale_count", "total_quantity", "companies")]
     own = ["id", "area", "name", "calls_made", "calls_successful", "sales_amount"]
-    return employee_pairs(callers, personal).select(*own, *counts, "top_product")
+    return cards.select(*own, *counts, "top_product")
 
 
 def amount_distribution(calls: DataFrame, personal: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dialbook.functions.addresses import has_zip_code, zip_code
 from dialbook.functions.text import compact_key
 from dialbook.operators.components import connected_components
-from dialbook.operators.edit_distance import one_edit_pairs
-from dialbook.operators.joins import join_lookup, join_summary
+from dialbook.operators.edit_distance import one_edit_pairs, possibly_close
+from dialbook.operators.joins import join_lookup, join_many, join_summary
 from dialbook.sources.tables import read_table
 from dialbook.workspace import stage
 
@@ -16,9 +16,9 @@ def probable_duplicates(personal: DataFrame) -> DataFrame:
     """The pairs of ids with the same zip code and names at most one edit apart.
 
     Case and white space are ignored. Names are matched once per distinct spelling, and only the
-    matches are expanded to ids.
+    matches are expanded to ids, so no pair is formed that isn't reported.
     """
-    people = stage(
+    keyed = (
         personal.where(F.col("id").isNotNull() & has_zip_code(F.col("address")))
         .where(F.col("name").rlike(r"\S"))
         .select(
@@ -26,17 +26,17 @@ def probable_duplicates(personal: DataFrame) -> DataFrame:
             compact_key(F.col("name")).alias("name"),
             "id",
         )
-        .distinct()
     )
+    people = stage(possibly_close(stage(keyed), "name", ["zip_code"]))
     spellings = stage(people.groupBy("zip_code", "name").count())
     same = spellings.where("count > 1").selectExpr("zip_code", "name", "name", "0")
     near = one_edit_pairs(spellings, "name", ["zip_code"]).selectExpr(
         "one.zip_code", "one.name", "other.name AS other_name", "1 AS distance"
     )
-    halves = stage(join_lookup(people, stage(near.union(same)), ["zip_code", "name"]))
+    matched = stage(join_lookup(people, near.union(same), ["zip_code", "name"]))
     others = people.toDF("zip_code", "other_name", "other_id")
     return (
-        join_lookup(others, halves, ["zip_code", "other_name"])
+        join_many(matched, others, ["zip_code", "other_name"])
         .where("id < other_id OR (id > other_id AND distance > 0)")
         .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "distance")
         .groupBy("id", "other_id")
@@ -60,7 +60,7 @@ def address_groups(residences: DataFrame) -> DataFrame:
     )
     shared = homes.groupBy(address).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     links = join_summary(homes, shared.where("lowest < highest"), ["address"])
-    members = stage(connected_components(links.select("id", "lowest")))
+    members = connected_components(links.select("id", "lowest"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

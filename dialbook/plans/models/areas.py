@@ -29,10 +29,12 @@ def predicted_areas(sales: DataFrame, calls: DataFrame) -> DataFrame:
     training = evidence.where(teaches).withColumnRenamed("known_area", "area")
 
     # Every caller also gets one line without a product, which carries what all products share.
+    # A caller's lines, one per product, are brought together before the areas multiply them.
     lines = (
         evidence.where(~teaches)
         .groupingSets([["caller_id", "known_area"], evidence.columns], *evidence.columns)
         .agg(F.count("*").alias("products"))
+        .repartition("caller_id")
     )
     scores = (
         join_lookup(lines, stage(_log_odds(training)), ["product_sold"], null_safe=True)

@@ -59,9 +59,9 @@ def _solve_directly(cells: DataFrame, catalogue: list[Row], penalty: float) -> D
     )
     taken = matrices.gram_matrix(callers.select(entries.alias("entries")), "entries", last + 1)
     system = np.diag([row.n + penalty for row in catalogue]) - taken[:last, :last]
-    effects = np.linalg.solve(system, np.array([row.y for row in catalogue]) - taken[:last, last])
+    sums = np.array([row.y for row in catalogue]) - taken[:last, last]
 
-    by_index = F.lit(effects)
+    by_index = F.lit(matrices.inverse(system) @ sums)
     explained = F.aggregate(
         "sold", F.lit(0.0), lambda so_far, entry: so_far + entry["value"] * by_index[entry["index"]]
     )

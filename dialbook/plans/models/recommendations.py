@@ -36,13 +36,16 @@ def suggestions(sales: DataFrame, count: int = 5, penalty: float = 100.0) -> Dat
 
 def _blocks(contents: DataFrame) -> Iterator[list[str]]:
     """All products from the most bought down, as many at a time as a matrix holds."""
-    remaining = item_counts(contents).selectExpr("struct(-baskets, item) AS place")
+    buyers, item = F.col("baskets"), F.col("item")
+    remaining = item_counts(contents)
     while True:
-        page = [row.place for row in remaining.sort("place").limit(matrices.MAX_COLUMNS).collect()]
-        yield [place.item for place in page]
+        page = remaining.orderBy(buyers.desc(), item).take(matrices.MAX_COLUMNS)
+        yield [row.item for row in page]
         if len(page) < matrices.MAX_COLUMNS:
             return
-        remaining = remaining.where(F.col("place") > F.struct([F.lit(part) for part in page[-1]]))
+        last = page[-1]
+        is_tied = buyers == last.baskets
+        remaining = remaining.where((buyers < last.baskets) | (is_tied & (item > last.item)))
 
 
 def _best_of_block(
@@ -78,7 +81,7 @@ def _weights(together: np.ndarray, penalty: float) -> np.ndarray:
 
     Sums of whole numbers are exact, so a score doesn't depend on how the companies are batched.
     """
-    precision = np.linalg.inv(together + penalty * np.eye(len(together)))
+    precision = matrices.inverse(together + penalty * np.eye(len(together)))
     return np.rint(-precision / np.diag(precision) * 1e6)
 
 

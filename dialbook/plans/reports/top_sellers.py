@@ -41,10 +41,9 @@ def top_sellers_per_area(calls: DataFrame, personal: DataFrame, limit: int = 100
     """
     placed = calls.where(F.col("area").isNotNull())
     by_counts = [F.asc_nulls_last("calls_made"), F.asc_nulls_last("calls_successful")]
-    pairs = employee_pairs(
-        first_rows(placed, ["id", "area"], by_counts, limit).drop("position"),
-        first_rows(personal, ["id"], _by_amount(personal), limit).drop("position"),
-    )
+    few_calls = first_rows(placed, ["id", "area"], by_counts, limit).drop("position")
+    few_personal = first_rows(personal, ["id"], _by_amount(personal), limit).drop("position")
+    pairs = few_calls.join(few_personal, "id")
     return first_rows(pairs, ["area"], _by_amount(pairs), limit)
 
 

@@ -2,11 +2,13 @@
 
 import csv
 import math
+from collections import Counter
 from datetime import datetime, timezone
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,30 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark, expression, rows, schema):
+    """The values of a column expression on ``rows``, in their order."""
+    return frame(spark, rows, schema).select(expression).toArrow().column(0).to_pylist()
+
+
+def staff_of(spark, rows):
+    """Both employee tables, with ids from 0, from rows of area, calls, successes and amount."""
+    calls = [(n, area, made, successful) for n, (area, made, successful, _) in enumerate(rows)]
+    personal = [(n, f"Person {n}", None, amount) for n, (*_, amount) in enumerate(rows)]
+    return frame(spark, calls, schemas.CALLS), frame(spark, personal, schemas.PERSONAL)
+
+
+def sales_of(spark, columns, rows, schema=schemas.SALES):
+    """A sales table with values in the named columns and nulls in all others."""
+    records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return frame(spark, [[record.get(name) for name in schema.names] for record in records], schema)
+
+
+def largest_task_share(result):
+    """The share of a result's rows that its fullest partition holds."""
+    tasks = result.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def lines_of(files):
     """The rows of a raw table, from file names and their lines. None stands for a lost line."""
     places = [

@@ -1,0 +1,35 @@
+"""The small matrices behind the models."""
+
+import subprocess
+import sys
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+from dialbook.operators.matrices import MAX_COLUMNS, gram_matrix
+from tests.helpers import frame
+
+SCHEMA = "entries array<struct<index: int, value: double>>"
+
+
+def test_gram_matrix_of_sparse_rows(spark):
+    dense = np.array([[1, 0, 2, 0], [0, 0, 0, 0], [-3, 4, 0.5, 0], [1, 0, 2, 0]])
+    rows = [([entry for entry in enumerate(row) if entry[1]][::-1],) for row in dense.tolist()]
+    gram = gram_matrix(frame(spark, rows, SCHEMA), "entries", 4)
+    np.testing.assert_array_equal(gram, dense.T @ dense)
+
+
+def test_matrix_beyond_the_size_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="columns"):
+        gram_matrix(frame(spark, [], SCHEMA), "entries", MAX_COLUMNS + 1)
+
+
+def test_inverse_returns_in_a_process_that_has_forked():
+    program = (
+        "import subprocess, numpy; from dialbook.operators.matrices import inverse;"
+        "subprocess.run(['true'], preexec_fn=lambda: None); matrix = numpy.eye(110) + 1;"
+        "assert numpy.allclose(inverse(matrix) @ matrix, numpy.eye(110))"
+    )
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, timeout=60)
