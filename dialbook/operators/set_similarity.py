@@ -2,7 +2,8 @@
 
 Order every set from its rarest element to its most common. Two sets that must share ``m``
 elements then share ``k`` of them before the last ``m - k`` of either. Only sets with such a
-signature in common are compared, and an element that many sets hold is never one on its own.
+signature in common are compared. An element that many sets hold comes last in each of them, so
+holding it is no reason for a comparison.
 """
 
 import math
@@ -11,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import join_lookup
+from dialbook.operators.joins import join_lookup, join_many
 from dialbook.operators.running import total_of, with_preceding
 from dialbook.workspace import stage
 
@@ -34,7 +35,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     size, other_size, shared = F.col("size"), F.col("other_size"), F.col("shared")
     larger = signatures.where("leads").selectExpr("signature", "set other_set", "size other_size")
     candidates = stage(
-        join_lookup(signatures.drop("leads"), larger, ["signature"])
+        join_many(signatures.drop("leads"), larger, ["signature"])
         .where(F.struct(size, "set") < F.struct(other_size, "other_set"))
         .where(size >= _share_of(other_size, threshold))
         .drop("signature")

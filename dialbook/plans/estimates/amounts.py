@@ -35,5 +35,8 @@ def amount_percentiles(calls: DataFrame, personal: DataFrame) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the sales amount per department and overall, for bonus thresholds."""
+    """Suggest bonus thresholds: the amounts that half, a quarter, a tenth and 1 in 100 exceed.
+
+    One row per area, and one for the firm.
+    """
     return amount_percentiles(*read_employees(spark, data_dir))

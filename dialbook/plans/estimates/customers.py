@@ -61,16 +61,26 @@ def frequent_companies(sales: DataFrame) -> DataFrame:
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many companies and recipients each department reaches in each country."""
+    """Gauge how widely each department has got into each country, in companies and people.
+
+    A sale counts in its caller's home area. The two distinct counts have a standard error of 0.8
+    percent, and ``sale_count`` is exact.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return customer_reach(sales, read_table(spark, data_dir, "employee_calls"))
 
 
 def approx_rolling_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, for every day and country, how many companies bought in the last four weeks."""
+    """Follow the size of each country's active customer base from day to day.
+
+    One row per country and day with a sale. Both counts have a standard error of 0.8 percent.
+    """
     return rolling_companies(read_table(spark, data_dir, "sales_feed"))
 
 
 def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the companies with a notable share of each country's sales, with estimated counts."""
+    """Spot the companies on which a country's sales depend, without counting them all.
+
+    ``estimated_sales`` is within 0.05 percent of ``country_sales`` of the true number.
+    """
     return frequent_companies(read_table(spark, data_dir, "employee_sales"))

@@ -77,12 +77,19 @@ def top_list_moves(
 
 
 def address_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every employee's addresses with the periods in which they were valid."""
+    """Store where each employee lived when, so that past mailings can be traced.
+
+    The table ``address_history`` has one row per stay, from the feed of personal changes. It is
+    rebuilt whole, so a rerun adds nothing.
+    """
     periods = address_periods(read_table(spark, data_dir, "personal_feed"))
     return write_table(periods, f"{output_root(spark, output_dir)}/address_history")
 
 
 def it_data_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who enters, leaves or moves in the IT top 100 once the personal changes are applied."""
+    """Compare the IT top 100 before and after the personal feed, to explain the new list.
+
+    ``movement`` is 'entered', 'dropped', 'up', 'down' or 'same'.
+    """
     changes = read_table(spark, data_dir, "personal_feed")
     return top_list_moves(*read_employees(spark, data_dir), changes)

@@ -47,7 +47,11 @@ class PersonalMerge(FeedMerge):
 
 
 def personal_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed of new, changed and departed employees into the personal-data table."""
+    """Bring the stored personal data up to date with joiners, changes and leavers.
+
+    The table is ``current_personal``. An id's latest change by ``changed_at`` replaces all its
+    rows; rows that the feed never touches stay as they are, with a null ``changed_at``.
+    """
     personal = read_table(spark, data_dir, "employee_personal")
     merge = PersonalMerge(personal, f"{output_root(spark, output_dir)}/current_personal")
     return merge_with_restart(merge, read_table(spark, data_dir, "personal_feed"))

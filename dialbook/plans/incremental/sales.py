@@ -37,7 +37,10 @@ class SalesMerge(FeedMerge):
 
 
 def sales_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new and restated sales into the stored sales, safely across a stop and restart."""
+    """Bring the stored sales up to date with the new and corrected ones from the feed.
+
+    The table is ``current_sales``; :class:`SalesMerge` explains its column ``origin``.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     merge = SalesMerge(sales, f"{output_root(spark, output_dir)}/current_sales")
     return merge_with_restart(merge, read_table(spark, data_dir, "sales_feed"))

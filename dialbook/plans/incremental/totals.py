@@ -81,7 +81,11 @@ class BreakdownRefresh(FeedMerge):
 def call_totals_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the shift reports to the stored call totals per employee, counting no report twice."""
+    """Bring the stored call counts up to date with the shift reports.
+
+    The table ``call_totals`` has one row per id and area, with the number of ``reports`` added. A
+    report counts once, however often it or its batch is delivered.
+    """
     calls = read_table(spark, data_dir, "employee_calls")
     merge = CallTotalsMerge(calls, f"{output_root(spark, output_dir)}/call_totals")
     return merge_with_restart(merge, read_table(spark, data_dir, "calls_feed"))
@@ -90,7 +94,11 @@ def call_totals_merge(
 def department_breakdown_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored sales totals per department current as personal records change."""
+    """Adjust the stored money per department as employees join, change and leave.
+
+    Each batch of the personal feed moves the totals in ``department_totals`` by its difference, and
+    they end as a fresh computation would. ``employees`` counts pairs.
+    """
     path = f"{output_root(spark, output_dir)}/department_totals"
     merge = BreakdownRefresh(*read_employees(spark, data_dir), path)
     return merge_with_restart(merge, read_table(spark, data_dir, "personal_feed"))

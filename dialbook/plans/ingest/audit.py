@@ -35,7 +35,11 @@ def audit_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file's header against its data set's schema."""
+    """Tell, before anything is loaded, which files don't have the columns they should.
+
+    One row per file of the three raw tables, with the names that its header lacks or adds and its
+    number of records. Case and a byte order mark are no fault, but another order is.
+    """
     audits = [
         audit_headers(read_table(spark, data_dir, source), schema.names).select(
             F.lit(source).alias("source"), "*"

@@ -42,7 +42,10 @@ def country_extract(
 
 
 def employee_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the call counts joined with the personal data, and return the table read back."""
+    """Store calls and personal data side by side, for those who query them together.
+
+    The table ``employees`` gets one row per pair, with no value changed, and is returned read back.
+    """
     pairs = employee_pairs(*read_employees(spark, data_dir))
     return write_table(pairs, f"{output_root(spark, output_dir)}/employees")
 
@@ -50,7 +53,11 @@ def employee_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 def employee_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the joined employee data as CSV, and return what a reader gets back from it."""
+    """Hand the joined employee data to other tools as CSV, and return it read back.
+
+    The files go to ``employee_export``. Quotes, line breaks and outer spaces survive the trip. The
+    one loss is that empty text comes back as null.
+    """
     pairs = employee_pairs(*read_employees(spark, data_dir))
     path = f"{output_root(spark, output_dir)}/employee_export"
     write_csv(pairs, path)
@@ -58,7 +65,10 @@ def employee_csv_export(
 
 
 def sales_with_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every sale its caller's department, call counts and personal data."""
+    """Widen every sale with all that is known about its caller, for ad hoc analysis.
+
+    A sale appears once per pair of its caller, and so not at all if either table lacks the caller.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return sales_and_callers(sales, *read_employees(spark, data_dir))
 
@@ -69,7 +79,13 @@ def renamed_country_extract(
     countries: str | Sequence[str] = BENELUX,
     renaming: Renaming = RECEIVER_NAMES,
 ) -> DataFrame:
-    """Extract some countries' sales under the column names that the receiver asks for."""
+    """Prepare the sales of some countries for a partner who uses other column names.
+
+    Each sale appears once per personal row of its caller, with that row's name.
+
+    :param countries: one country or several, spelt exactly.
+    :param renaming: old and new names, applied in turn; see :func:`rename_columns`.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     personal = read_table(spark, data_dir, "employee_personal")
     return country_extract(sales, personal, countries, renaming)

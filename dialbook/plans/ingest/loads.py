@@ -10,7 +10,10 @@ from dialbook.workspace import output_root
 
 
 def load_calls_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the raw call-count files into a typed table without failing on unreadable numbers."""
+    """Turn the offices' call-count files into the typed table ``loaded_calls``.
+
+    Fields are taken by position. A count such as 'n/a' becomes null, and its record stays.
+    """
     (path,) = land_tables(spark, data_dir, "calls_csv")
     records = read_by_position(spark.read, path, schemas.CALLS)
     return write_table(records, f"{output_root(spark, output_dir)}/loaded_calls")
@@ -19,14 +22,22 @@ def load_calls_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_personal_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw personal-data files, keeping quoted commas, doubled quotes and accents."""
+    """Turn the offices' personal-data files into the typed table ``loaded_personal``.
+
+    Fields are taken by position. Names and addresses keep every character that was quoted in them,
+    and an amount such as '12,50' becomes null.
+    """
     (path,) = land_tables(spark, data_dir, "personal_csv")
     records = read_by_position(spark.read, path, schemas.PERSONAL)
     return write_table(records, f"{output_root(spark, output_dir)}/loaded_personal")
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load raw sales files whose headers differ into one typed table, finding columns by name."""
+    """Turn the offices' sales files into the typed table ``loaded_sales``.
+
+    Offices order their columns differently, so each file's own header says which field is which.
+    Columns that a file lacks are null, and unknown ones are dropped.
+    """
     (path,) = land_tables(spark, data_dir, "sales_csv")
     records = read_by_name(spark, path, schemas.SALES)
     return write_table(records, f"{output_root(spark, output_dir)}/loaded_sales")

@@ -69,7 +69,7 @@ def _reason() -> Column:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set malformed CSV records aside with a reason, and pass the rest on as typed tables.
+    """Load only the sound records, and list the faulty lines for the offices to correct.
 
     Every record goes either to ``accepted/<source>`` or to ``rejected_lines``, which is returned.
     """

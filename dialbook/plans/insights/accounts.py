@@ -83,16 +83,28 @@ def weekly_cohorts(sales: DataFrame) -> DataFrame:
 
 
 def company_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the buying companies by their cumulative share of all quantity sold."""
+    """Sort the accounts into classes A, B and C, to direct attention to the few that matter.
+
+    The largest buyers up to 80 percent of all quantity are A, and the next up to 95 percent B. The
+    company that crosses a border is in the higher class. Only positive quantities count.
+    """
     return abc_classes(read_table(spark, data_dir, "employee_sales"))
 
 
 def account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find companies that several departments sell to, and name an owner for each."""
+    """Propose one owner for every company that more than one department sells to.
+
+    The owner is the caller with the most sales to it, or the lower id of two. A caller counts for
+    their home area, and sales of callers without one are left out.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return shared_accounts(sales, read_table(spark, data_dir, "employee_calls"))
 
 
 def company_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each week's new buyers through the later weeks, to see how well they are kept."""
+    """Follow each week's new buyers through the later weeks, to see how well they are kept.
+
+    A company is new in the week of its first sale in the feed. ``retention`` is the share of them
+    that buys ``weeks_later``; a week in which none does has no row.
+    """
     return weekly_cohorts(read_table(spark, data_dir, "sales_feed"))

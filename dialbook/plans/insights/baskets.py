@@ -53,10 +53,17 @@ def product_bundles(sales: DataFrame, min_percent: float = 2, min_companies: int
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products that the same companies buy, to guide cross-selling calls."""
+    """Tell callers which other product a product's buyers tend to take as well.
+
+    ``confidence`` is the share of the product's buyers who have the other one too, and ``lift`` is
+    how many times likelier that is than among all companies. Pairs need five common buyers.
+    """
     return pair_affinity(read_table(spark, data_dir, "employee_sales"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of products that many companies buy together, as candidates for bundles."""
+    """Propose bundles: the sets of products that many companies have all bought.
+
+    A set of any size counts if at least 2 percent of the companies, and at least 10, hold it.
+    """
     return product_bundles(read_table(spark, data_dir, "employee_sales"))

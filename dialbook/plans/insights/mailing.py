@@ -61,10 +61,17 @@ def _unless_empty(text: Column) -> Column:
 
 
 def mailing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every address into street, house number, zip code and town, fit for a parcel label."""
+    """Bring every employee's address into the fields that a parcel label has.
+
+    Zip codes are written as '1234 AB'. Where none is found, only ``address_without_zip`` is filled,
+    so that someone can complete the label by hand.
+    """
     return parcel_labels(read_table(spark, data_dir, "employee_personal"))
 
 
 def postal_region_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each department's employees and delivery points per postal region."""
+    """Size the dispatch of presents: people and addresses per department and postal region.
+
+    Addresses without a zip code form the null region. Repeated rows change no count.
+    """
     return delivery_points(*read_employees(spark, data_dir))

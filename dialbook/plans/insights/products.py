@@ -91,21 +91,34 @@ def unusual_quantities(sales: DataFrame, fence: int = 3) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break sales down by department, country and product, with every subtotal."""
+    """Precompute every subtotal of the sales by department, country and product, for dashboards.
+
+    Each sale counts once, in its caller's home area. ``level`` tells a column that is summed over
+    from one that is null in the data.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return cube_of_sales(sales, read_table(spark, data_dir, "employee_calls"))
 
 
 def product_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the quantity sold as a table of products against the main countries."""
+    """Cross-tabulate quantities, a row per product and a column per main market.
+
+    All other countries, stray spellings and nulls included, share one column. Empty cells are 0.
+    """
     return quantities_by_country(read_table(spark, data_dir, "employee_sales"))
 
 
 def age_band_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which products sell best to each age group of recipients, per country."""
+    """Tell callers what to offer first, by the recipient's country and decade of age.
+
+    The top three ranks by quantity, ties included, each with the number of people who bought.
+    """
     return top_products_by_age(read_table(spark, data_dir, "employee_sales"))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sales whose quantity is far from usual for the product, before they decide a ranking."""
+    """List the sales with an implausible quantity, since one of them can win a ranking.
+
+    Each comes with its product's exact quartiles, and with 'high' or 'low' as ``direction``.
+    """
     return unusual_quantities(read_table(spark, data_dir, "employee_sales"))

@@ -79,21 +79,36 @@ def amount_distribution(calls: DataFrame, personal: DataFrame) -> DataFrame:
 
 
 def employee_success_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every employee's call success ratio next to that of their department."""
+    """Show who converts more of their calls than their department does as a whole.
+
+    Every call-count row is kept. Both ratios are rounded to two places before they are compared.
+    """
     return ratios_against_area(read_table(spark, data_dir, "employee_calls"))
 
 
 def sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all employees by sales amount, across the firm and within their department."""
+    """Tell every employee where their sales amount stands in the firm and in their area.
+
+    One row per pair with an amount. Equal amounts share their ranks and their ``decile``, of which
+    1 is the best.
+    """
     return leaderboard(*read_employees(spark, data_dir))
 
 
 def employee_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every employee one line with calls, money, sales, companies and leading product."""
+    """Sum up each employee's calls, money and sales on one line, for appraisals.
+
+    One row per pair; someone without sales has zeros. ``top_product`` is the one with the largest
+    quantity, or the first by code point of several.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return scorecards(*read_employees(spark, data_dir), sales)
 
 
 def sales_amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how sales amounts spread within each department, and how unequal they are."""
+    """Show whether a department's money comes from everyone or from a few stars.
+
+    One row per area, over the pairs with an amount. A percentile is an amount that occurs, not an
+    interpolation. ``gini`` is null unless the mean is positive.
+    """
     return amount_distribution(*read_employees(spark, data_dir))

@@ -52,11 +52,19 @@ def credit_sales(sales: DataFrame, reports: DataFrame, calls: DataFrame) -> Data
 
 
 def weekly_success_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each department's call success from week to week, with a four-week figure."""
+    """Show whether a department's calls are getting more or less successful.
+
+    One row per area and week with shifts. A report counts once, in the week in which its shift
+    began, however late it was sent.
+    """
     return weekly_success(read_table(spark, data_dir, "calls_feed"))
 
 
 def sales_by_area_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each sale to the department its caller worked in at the time, despite transfers."""
+    """Book each fed sale on the department that its caller then belonged to.
+
+    People change departments, and their earlier sales shouldn't move with them. Every distinct sale
+    gives one row, with the ``report_id`` of the shift that its area was taken from.
+    """
     tables = ("sales_feed", "calls_feed", "employee_calls")
     return credit_sales(*[read_table(spark, data_dir, name) for name in tables])

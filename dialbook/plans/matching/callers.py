@@ -46,10 +46,18 @@ def territories(sales: DataFrame) -> DataFrame:
 
 
 def similar_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find callers who serve nearly the same companies, to spot double work and stand-ins."""
+    """Pair up the callers whose customers largely coincide, and who could cover for each other.
+
+    Every pair with a Jaccard ``similarity`` of at least a half is found, among the callers with
+    four or more companies.
+    """
     return similar_books(read_table(spark, data_dir, "employee_sales"))
 
 
 def sales_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide callers and companies into territories so that most business stays within one."""
+    """Draw territories of callers and companies that do most of their business together.
+
+    One row per caller and per company, told apart by ``kind``. Equal ``territory`` labels mean the
+    same territory, and nothing more.
+    """
     return territories(read_table(spark, data_dir, "employee_sales"))

@@ -105,16 +105,20 @@ def _typing_errors(names: DataFrame) -> DataFrame:
 
 
 def company_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find company names that differ by one typing error and so split an account's sales."""
+    """List the company names that are one keystroke apart, for someone to merge.
+
+    Case, spaces, full stops and commas are ignored. The sale counts hint at which name is right.
+    """
     return spelling_pairs(read_table(spark, data_dir, "employee_sales"))
 
 
 def company_golden_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one master record per real company, and return every sale with its company's record.
+    """Merge the spellings of each company into one master record, and attach it to every sale.
 
-    A sale without a usable company name has nulls there.
+    The records are stored in ``companies`` and the spellings in ``company_spellings``. The result
+    has one row per sale, with nulls where it names no usable company.
     """
     sales = read_table(spark, data_dir, "employee_sales")
     output_dir = output_root(spark, output_dir)

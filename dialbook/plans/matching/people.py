@@ -69,12 +69,19 @@ def address_groups(residences: DataFrame) -> DataFrame:
 
 
 def duplicate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of ids that probably belong to one person, who could get two bonuses."""
+    """List the ids that look like one person registered twice, lest a bonus be paid twice.
+
+    One row per pair of ids, the lower first. ``distance`` is 0 for equal names and 1 for one edit.
+    """
     return probable_duplicates(read_table(spark, data_dir, "employee_personal"))
 
 
 def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that present or former addresses tie together, to check for households."""
+    """Find the ids that live or lived together, which may be households or one person.
+
+    Addresses from the stored table and from the feed count, without regard to case and white space.
+    A group is named after its lowest id, and people who share with nobody aren't listed.
+    """
     stored = read_table(spark, data_dir, "employee_personal").select("id", "address")
     changed = read_table(spark, data_dir, "personal_feed").select("id", "address")
     return address_groups(stored.union(changed))

@@ -70,6 +70,10 @@ def _exact_log(count: Column) -> Column:
 
 
 def predict_missing_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the department of callers whose area is missing or contradictory."""
+    """Suggest a department for the callers whose records give none, or several.
+
+    Every fifth caller with a ``known_area`` is predicted too and not learned from, so each run
+    shows its own accuracy.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return predicted_areas(sales, read_table(spark, data_dir, "employee_calls"))

@@ -61,5 +61,8 @@ def sales_forecast(sales: DataFrame, first_day: date, days: int = 14) -> DataFra
 def daily_sales_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY
 ) -> DataFrame:
-    """Forecast the number of sales per country for the next two weeks, to plan shifts."""
+    """Predict each country's daily sales for two weeks, so that shifts can be staffed.
+
+    :param first_day: the first day to forecast; nothing from then on is learned from.
+    """
     return sales_forecast(read_table(spark, data_dir, "sales_feed"), first_day)

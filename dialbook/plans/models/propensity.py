@@ -77,5 +77,8 @@ def _fit_logistic(companies: DataFrame) -> list[float]:
 
 
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
-    """Score how likely each company is to buy again within four weeks, to order the call list."""
+    """Order the call list by how likely each company is to buy in the next four weeks.
+
+    :param cut: the day as of which companies are scored; nothing from then on is learned from.
+    """
     return purchase_propensity(read_table(spark, data_dir, "sales_feed"), cut)

@@ -92,5 +92,9 @@ def _solve_by_turns(cells: DataFrame, penalty: float) -> DataFrame:
 
 
 def adjusted_seller_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate salespeople by order size, allowing for products that sell in larger lots anyway."""
+    """Compare salespeople's order sizes fairly, whichever products they happen to sell.
+
+    A ``rating`` of 1.2 means orders a fifth larger than is usual for those products. Only positive
+    quantities count.
+    """
     return seller_ratings(read_table(spark, data_dir, "employee_sales"))

@@ -86,7 +86,11 @@ def _weights(together: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five products to offer each company, and show which it went on to buy."""
+    """Give each company's caller five products to offer that it doesn't have yet.
+
+    Only the stored sales are learned from. ``bought_later`` tells from the sales feed whether a
+    suggestion came true.
+    """
     later = basket_contents(read_table(spark, data_dir, "sales_feed")).selectExpr(
         "basket AS company", "item AS product_sold", "true AS bought_later"
     )

@@ -33,5 +33,9 @@ def performance_segments(calls: DataFrame, personal: DataFrame, segments: int =
 
 
 def employee_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort employees into five performance profiles by call volume, success and sales amount."""
+    """Cluster the staff into five profiles, so that coaching can be fitted to each.
+
+    The profiles go by calls made, success ratio and sales amount, and the same rows give the same
+    profiles in any order.
+    """
     return performance_segments(*read_employees(spark, data_dir))

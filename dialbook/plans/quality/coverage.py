@@ -31,6 +31,10 @@ def problem_ids(calls: DataFrame, personal: DataFrame, sales: DataFrame) -> Data
 
 
 def id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which employee ids the joins lose or multiply, unknown callers included."""
+    """Explain totals that don't add up: the ids that joining drops or counts several times.
+
+    ``problem`` is 'lost' for an id that an employee table lacks, also if only sales mention it, and
+    'multiplied' for one with more than one pair.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return problem_ids(*read_employees(spark, data_dir), sales)

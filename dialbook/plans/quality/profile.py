@@ -51,7 +51,11 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the three data sets for gaps, skew and extreme values."""
+    """Give a first picture of the three data sets: gaps, variety, skew and range per column.
+
+    All figures are exact. ``top_count`` is the frequency of the commonest value, which shows a hot
+    key before a join runs into it.
+    """
     profiles = [
         profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("source"), "*")
         for name in PROFILED_TABLES

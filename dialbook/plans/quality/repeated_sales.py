@@ -31,7 +31,11 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
 
 
 def dedupe_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the sales with one row per id, and set those without an id aside."""
+    """Store the sales with each id once, so that repeated rows inflate no total.
+
+    The result is the table ``unique_sales``; ``versions`` above 1 marks ids whose rows disagree.
+    Sales without an id go to ``quarantine/employee_sales``.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     output_dir = output_root(spark, output_dir)
     writes = [

@@ -35,6 +35,10 @@ def marketing_address_info(
     area: str = "Marketing",
     separator: str = "",
 ) -> DataFrame:
-    """Deliver the Marketing employees' addresses, the zip code apart, for sending presents."""
+    """Deliver the addresses to which the presents for Marketing are sent.
+
+    One row per pair, in ``marketing_address_info``. The zip code is moved to a column of its own,
+    which is empty if the address has none and null if there is no address.
+    """
     report = address_list(*read_employees(spark, data_dir), area, separator)
     return delivery.MARKETING_ADDRESSES.write(report, output_dir)

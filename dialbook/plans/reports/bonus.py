@@ -115,12 +115,19 @@ def _reason() -> Column:
 def top_3_bonus_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver at most three bonus candidates per department, the sales amount deciding ties."""
+    """Deliver a bonus list with no more than three names per department.
+
+    Unlike :func:`best_performers` it has no shared places: between equal ratios the higher sales
+    amount wins, and then the lower id. Nobody is listed twice in an area. It goes to ``top_3``.
+    """
     report = bonus_candidates(*read_employees(spark, data_dir))
     return delivery.BONUS_CANDIDATES.write(report, output_dir)
 
 
 def bonus_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advise which of each department's best performers deserves the bonus, and why."""
+    """Recommend one employee per department for the bonus, with the reasons in words.
+
+    Two runners-up follow each ``recommended`` row; :func:`bonus_advice` explains the score.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     return bonus_advice(*read_employees(spark, data_dir), sales)

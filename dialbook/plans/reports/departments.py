@@ -52,19 +52,30 @@ def value_of_a_success(calls: DataFrame, personal: DataFrame) -> DataFrame:
 def department_breakdown(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver each department's sales amount, call totals and percentage of successful calls."""
+    """Deliver the money, calls and success percentage by which departments are compared.
+
+    One row per area, in ``department_breakdown``. The percentage is that of all the area's calls
+    together, not a mean over its employees. Every sum skips its own nulls.
+    """
     report = breakdown(*read_employees(spark, data_dir))
     return delivery.DEPARTMENT_BREAKDOWN.write(report, output_dir)
 
 
 def department_breakdown_readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the department breakdown in easily readable form, with a total for the firm."""
+    """Format the department figures for a slide or a letter, and add the firm's total.
+
+    Money reads '12,345,678.50' and a percentage '68.50%'. ``is_total`` tells the firm's line from
+    that of the employees without an area.
+    """
     return readable_breakdown(*read_employees(spark, data_dir))
 
 
 def sales_per_successful_call(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the money that a successful call brings in, per department."""
+    """Deliver what one successful call is worth in each department.
+
+    One row per area, in ``extra_insight_one``. The value is null for an area without successes.
+    """
     report = value_of_a_success(*read_employees(spark, data_dir))
     return delivery.SALES_PER_SUCCESS.write(report, output_dir)

@@ -106,21 +106,20 @@ def deliver_reports(
 ) -> dict[Delivery, DataFrame]:
     """Build and write ``reports`` side by side, and return those that this call wrote.
 
-    A report's folder is marked with ``run_id`` once its file is complete. Calling again with the
-    same id skips the marked folders and replaces all others, along with whatever a stopped run
-    left in them. A new id, or none, replaces every report.
+    :param run_id: makes the run resumable. Each report is ticked off in ``_runs/<run_id>`` once
+        its file is in place, and another call with the same id delivers only the others.
     """
     spark = inputs.calls.sparkSession
-    marker = f"_FINISHED_{run_id or uuid.uuid4().hex}"
-    folders = {report: Folder(spark, f"{output_dir}/{report.folder}") for report in reports}
+    finished = Folder(spark, f"{output_dir}/_runs/{run_id}") if run_id else None
 
     def deliver(report: Delivery) -> DataFrame:
         with _logged(f"report {report.folder}"):
             rows = report.write(_BUILDERS[report](inputs), output_dir)
-            folders[report].write(marker)
+            if finished:
+                finished.write(report.folder)
         return rows
 
-    pending = [report for report in reports if not folders[report].holds(marker)]
+    pending = [report for report in reports if not (finished and finished.holds(report.folder))]
     with _logged(f"deliver {len(pending)} of {len(reports)} reports"):
         written = run_together(spark, [partial(deliver, report) for report in pending])
     return dict(zip(pending, written))

@@ -56,11 +56,18 @@ def best_performers(
     ranks: int = 3,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Deliver each department's top three ranks by call success among those above 75 percent."""
+    """Deliver the shortlist for the bonus: each department's three best success ratios.
+
+    One row per pair above 75 percent, in ``best_performers``. Ratios are rounded to two places
+    first, and equal ones share a ``rank``, so a department may have no row or many more than three.
+    """
     report = top_performers(*read_employees(spark, data_dir), ranks, threshold)
     return delivery.BEST_PERFORMERS.write(report, output_dir)
 
 
 def best_performers_loose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show who makes the list if the threshold is misread as 0.75 percent, as it once was."""
+    """Show whom the shortlist admits if its threshold is misread as 0.75 percent.
+
+    This explains names on lists that were made that way: ``meets_75_percent`` is false for them.
+    """
     return loosely_top_performers(*read_employees(spark, data_dir))

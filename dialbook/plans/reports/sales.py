@@ -71,7 +71,11 @@ def product_shares(sales: DataFrame) -> DataFrame:
 def top_3_most_sold_per_department_netherlands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = "Netherlands"
 ) -> DataFrame:
-    """Deliver each department's three most sold products in the Netherlands."""
+    """Deliver the three products that each department sells most of in the home market.
+
+    Products are ranked by summed quantity, returns included, and equal totals share a ``rank``. The
+    country must be spelt exactly. The report goes to the folder of this job's name.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     report = top_products(sales, read_table(spark, data_dir, "employee_calls"), country)
     return delivery.TOP_PRODUCTS.write(report, output_dir)
@@ -80,7 +84,10 @@ def top_3_most_sold_per_department_netherlands(
 def best_salesperson(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the best overall salesperson of each country, by quantity sold."""
+    """Deliver the employee who sold the most units in each country.
+
+    One row per country, in ``best_salesperson``. Callers without personal data can't win.
+    """
     sales = read_table(spark, data_dir, "employee_sales")
     report = country_champions(sales, read_table(spark, data_dir, "employee_personal"))
     return delivery.BEST_SALESPERSON.write(report, output_dir)
@@ -89,6 +96,10 @@ def best_salesperson(
 def product_share_by_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver each product's share of the quantity sold in each country."""
+    """Deliver each country's product mix, to show where demand differs.
+
+    One row per country and product, null being a value of either, in ``extra_insight_two``. A
+    country's shares add up to 1, or are null if its quantities cancel out.
+    """
     report = product_shares(read_table(spark, data_dir, "employee_sales"))
     return delivery.PRODUCT_SHARES.write(report, output_dir)

@@ -54,13 +54,20 @@ def it_data(
     area: str = "IT",
     limit: int = 100,
 ) -> DataFrame:
-    """Deliver the 100 IT employees with the highest sales amount."""
+    """Deliver the 100 IT employees who brought in the most money.
+
+    One row per pair, with all seven employee columns, in ``it_data``. Amounts sort as numbers and
+    missing ones come last; a tie goes to the lower id.
+    """
     report = top_sellers(*read_employees(spark, data_dir), area, limit)
     return delivery.IT_DATA.write(report, output_dir)
 
 
 def top_100_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the top-100 sales report for every department in one run."""
+    """List the 100 biggest earners of every department, as ``it_data`` does for one.
+
+    Employees without an area are left out. ``position`` counts from 1 in each area, without gaps.
+    """
     return top_sellers_per_area(*read_employees(spark, data_dir))
 
 

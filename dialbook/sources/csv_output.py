@@ -1,6 +1,5 @@
 """CSV for people and other tools: UTF-8, a header, doubled quotes, and nothing for null."""
 
-import logging
 import re
 from collections.abc import Sequence
 
@@ -9,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialbook.functions.numbers import without_exponent
-from dialbook.sources.files import Folder
+from dialbook.sources.files import Draft, Folder
 from dialbook.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _DIALECT = {
     "escape": '"',
     "emptyValue": "",
@@ -43,33 +40,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_single_csv(
     rows: DataFrame, path: str, file_name: str, order: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Replace the folder at ``path`` with one CSV file, and return the rows that went into it.
+    """Deliver ``rows`` as one CSV file in the folder at ``path``, and return them.
 
-    The rows are always computed in parallel. A short report is then written by one task. A long
-    one is written in parts that the file system joins. Where it can't, the parts stay, each with
-    the header, rather than have one task write terabytes. Only a whole file bears ``file_name``.
+    The rows are always computed in parallel. A long report is also written in parallel, if the
+    file system can join the parts; otherwise one task streams the finished rows into the file.
+    The file takes the place of the earlier one only when it is whole.
     """
     rows = materialize(rows)
-    folder = Folder(rows.sparkSession, path)
-    if rows.rdd.getNumPartitions() <= SINGLE_WRITER_PARTITIONS:
-        together = rows.coalesce(1)
-        ordered = together.sortWithinPartitions(*order) if order else together
-        _write(ordered, path, header=True, maxRecordsPerFile=0)
-        (part,) = _parts(folder)
-        folder.rename(part, file_name)
-        return rows
-
-    ordered = rows.orderBy(*order) if order else rows
-    if folder.can_join():
-        _write(ordered, path, header=False, maxRecordsPerFile=0)
-        folder.write("_header", ",".join(rows.columns) + "\n")
-        folder.join(["_header", *_parts(folder)], file_name)
-    else:
-        log.warning("%s stays in parts: its file system can't join files", path)
-        write_csv(ordered, path)
+    with Draft(rows.sparkSession, path) as draft:
+        if rows.rdd.getNumPartitions() > SINGLE_WRITER_PARTITIONS and draft.can_join():
+            whole = _write_in_parts(rows, draft, order)
+        else:
+            whole = _write_at_once(rows, draft, order)
+        draft.publish(whole, file_name)
     return rows
 
 
+def _write_in_parts(rows: DataFrame, draft: Draft, order: Sequence[Column | str]) -> str:
+    _write(rows.orderBy(*order) if order else rows, draft.path, header=False, maxRecordsPerFile=0)
+    draft.write("header", ",".join(rows.columns) + "\n")
+    draft.join(["header", *_parts(draft)], "whole")
+    return "whole"
+
+
+def _write_at_once(rows: DataFrame, draft: Draft, order: Sequence[Column | str]) -> str:
+    together = rows.coalesce(1)
+    ordered = together.sortWithinPartitions(*order) if order else together
+    _write(ordered, draft.path, header=True, maxRecordsPerFile=0)
+    (part,) = _parts(draft)
+    return part
+
+
 def _parts(folder: Folder) -> list[str]:
     numbered = filter(None, map(_PART_NAME.match, folder.names()))
     return [match.string for match in sorted(numbered, key=lambda match: int(match[1]))]

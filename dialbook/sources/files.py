@@ -1,8 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,18 +11,19 @@ class Folder:
     """A folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._gateway = spark.sparkContext._gateway
-        self._path_class = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path_class = self._hadoop_class("Path")
+        self._root = self._path_class(path)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, names anything."""
-        return bool(self._files.globStatus(self._path))
+        return bool(self._files.globStatus(self._root))
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it doesn't exist."""
-        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def holds(self, name: str) -> bool:
@@ -36,35 +38,55 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that isn't taken yet."""
-        if not self._files.rename(self._entry(name), self._entry(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self._path}")
+    def _entry(self, name: str) -> JavaObject:
+        return self._path_class(self._root, name)
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class Draft(Folder):
+    """A new hidden folder in which a file for the folder ``target`` is prepared.
+
+    It lies next to ``target``, so that publishing is a rename. Use it in a ``with`` statement, at
+    whose end it is removed; nothing else ever is.
+    """
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        parent, slash, name = target.rstrip("/").rpartition("/")
+        super().__init__(spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}-{name}")
+        self._target = self._path_class(target)
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._root, True)
 
     def can_join(self) -> bool:
         """Whether the file system concatenates files. HDFS does, by relinking their blocks."""
-        return self._raw_files().hasPathCapability(self._path, "fs.capability.paths.concat")
+        return self._raw_files().hasPathCapability(self._root, "fs.capability.paths.concat")
 
     def join(self, parts: Sequence[str], name: str) -> None:
-        """Turn part files that this run has just written into one file, in the given order.
-
-        The file gets its name only when it is whole.
-        """
-        files, unfinished = self._raw_files(), f"_{name}"
-        entries = [self._entry(part) for part in parts]
-        filled = [entry for entry in entries if files.getFileStatus(entry).getLen()]
-        sources = self._gateway.new_array(self._path_class, len(filled))
-        for index, entry in enumerate(filled):
-            sources[index] = entry
-        files.create(self._entry(unfinished)).close()
-        files.concat(self._entry(unfinished), sources)
-        for entry in entries:
-            self._files.delete(entry, False)
-        self.rename(unfinished, name)
+        """Make one file of several, in the given order."""
+        files = self._raw_files()
+        filled = [entry for entry in map(self._entry, parts) if files.getFileStatus(entry).getLen()]
+        files.create(self._entry(name)).close()
+        files.concat(self._entry(name), self._array(self._path_class, filled))
+
+    def publish(self, name: str, final_name: str) -> None:
+        """Move a finished file into the target folder, in place of any earlier one of that name."""
+        option = self._hadoop_class("Options").Rename
+        overwrite = self._array(option, [option.OVERWRITE])
+        final = self._path_class(self._target, final_name)
+        self._files.mkdirs(self._target)
+        self._hadoop_class("FileUtil").rename(self._files, self._entry(name), final, overwrite)
 
     def _raw_files(self) -> JavaObject:
         """The file system without the layer of checksum files that a local one has."""
         return self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
 
-    def _entry(self, name: str) -> JavaObject:
-        return self._path_class(self._path, name)
+    def _array(self, kind: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
+        array = self._gateway.new_array(kind, len(items))
+        array[:] = items
+        return array

@@ -41,7 +41,11 @@ class LiveAddressList(StreamJob):
 def stream_marketing_addresses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the Marketing address list current from the stream of personal changes."""
+    """Run the address list for Marketing live, so that no present goes to an old address.
+
+    The list in ``live_addresses`` starts empty and has one row per employee whom the feed mentions
+    and who hasn't left.
+    """
     calls = read_table(spark, data_dir, "employee_calls")
     job = LiveAddressList(calls, f"{output_root(spark, output_dir)}/live_addresses")
     return replay_feeds(job, data_dir, "personal_feed")

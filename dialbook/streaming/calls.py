@@ -75,7 +75,11 @@ class LiveBestPerformers(StreamJob):
 def stream_csv_call_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each department's call totals current as raw CSV files arrive in a folder."""
+    """Add up the calls per department as the offices' files come in.
+
+    Records with an unreadable count are tallied as ``incomplete``. The totals are kept in
+    ``live_call_totals``.
+    """
     job = LiveCallTotals(spark, f"{output_root(spark, output_dir)}/live_call_totals")
     return replay_files(job, data_dir, "calls_csv")
 
@@ -83,6 +87,10 @@ def stream_csv_call_totals(
 def stream_best_performers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live list of each department's best performers as shift reports come in."""
+    """Run the bonus shortlist live, on the running totals of the shift reports.
+
+    The rules are those of ``best_performers``. Reports without an id or a count are skipped. The
+    list is kept in ``live_best_performers``.
+    """
     job = LiveBestPerformers(spark, f"{output_root(spark, output_dir)}/live_best_performers")
     return replay_feeds(job, data_dir, "calls_feed")

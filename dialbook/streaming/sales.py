@@ -138,7 +138,11 @@ class SlidingCountrySales(StreamJob):
 def stream_sales_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each streamed sale once, setting incomplete, unattributed and late ones aside."""
+    """Take in the sales feed: each sale once, and the doubtful ones apart.
+
+    Both tables lie in ``sales_intake`` and are returned together. ``status`` is the first that
+    applies of 'incomplete', 'unknown_caller', 'late' and 'accepted'.
+    """
     calls = read_table(spark, data_dir, "employee_calls")
     job = SalesIntake(calls, f"{output_root(spark, output_dir)}/sales_intake")
     return replay_feeds(job, data_dir, "sales_feed")
@@ -147,7 +151,11 @@ def stream_sales_ingest(
 def stream_top_products_netherlands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each department's three most sold products in the Netherlands current."""
+    """Run the ranking of each department's products in the home market live.
+
+    The rules are those of ``top_3_most_sold_per_department_netherlands``, on each fed sale once.
+    The report is kept in ``live_top_products``.
+    """
     calls = read_table(spark, data_dir, "employee_calls")
     job = LiveTopProducts(calls, f"{output_root(spark, output_dir)}/live_top_products")
     return replay_feeds(job, data_dir, "sales_feed")
@@ -156,6 +164,10 @@ def stream_top_products_netherlands(
 def stream_sliding_country_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor sales per country over the last hour, every quarter of an hour."""
+    """Watch the last hour's sales per country, to notice a market going quiet.
+
+    A window starts every quarter of an hour, so each sale counts in four. The windows are kept in
+    ``country_windows``.
+    """
     job = SlidingCountrySales(spark, f"{output_root(spark, output_dir)}/country_windows")
     return replay_feeds(job, data_dir, "sales_feed")

@@ -86,6 +86,10 @@ class SellingSessions(StreamJob):
 def stream_selling_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each caller's streamed sales into runs that end after half an hour without a sale."""
+    """Track the bursts in which callers sell, to see how long a good run lasts.
+
+    A break of more than 30 minutes ends a session. Sales sent more than 48 hours late don't count.
+    The sessions, open ones included, are kept in ``selling_sessions``.
+    """
     job = SellingSessions(spark, f"{output_root(spark, output_dir)}/selling_sessions")
     return replay_feeds(job, data_dir, "sales_feed")

@@ -92,6 +92,10 @@ class ShiftSales(StreamJob):
 def stream_shift_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match shift reports with sales as both stream in, to compare claimed and booked successes."""
+    """Check the successes that each shift reports against the sales booked during it.
+
+    One row per report with an id and a length of up to 24 hours, kept in ``shift_sales``. A sale
+    that falls into overlapping shifts counts for each.
+    """
     job = ShiftSales(spark, f"{output_root(spark, output_dir)}/shift_sales")
     return replay_feeds(job, data_dir, "calls_feed", "sales_feed")

@@ -5,7 +5,7 @@ import pytest
 from dialbook import cli
 from dialbook.plans.reports import delivery, sales_data_job
 from dialbook.plans.reports.job import ALL_REPORTS, MAIN_REPORTS, deliver_reports, extract
-from dialbook.sources.files import Folder
+from dialbook.sources.files import Draft
 from tests.helpers import csv_records
 
 FILES = {
@@ -66,18 +66,22 @@ def test_job_names_missing_raw_tables_before_landing_any(spark, tmp_path, caplog
 
 
 def test_resumed_run_redoes_only_the_report_that_broke_off(spark, paths, tmp_path, monkeypatch):
-    inputs, out, rename = extract(spark, *paths), tmp_path / "out", Folder.rename
+    inputs, out, publish = extract(spark, *paths), tmp_path / "out", Draft.publish
+    (out / "best_performers").mkdir(parents=True)
+    (out / "best_performers" / "best_performers.csv").write_text("last week\n")
 
-    def fail_for_one_report(folder, name, new_name):
-        if new_name == "best_performers.csv":
+    def fail_for_one_report(draft, name, final_name):
+        if final_name == "best_performers.csv":
             raise OSError("storage went away")
-        rename(folder, name, new_name)
+        publish(draft, name, final_name)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-        patch.setattr(Folder, "rename", fail_for_one_report)
+        patch.setattr(Draft, "publish", fail_for_one_report)
+        # A process that is killed doesn't get to clear its drafts away.
+        patch.setattr(Draft, "__exit__", lambda draft, *error: None)
         deliver_reports(inputs, str(out), run_id="monday")
-    assert list((out / "best_performers").glob("part-*"))
-    assert not (out / "best_performers" / "best_performers.csv").exists()
+    assert list(out.glob("_draft-*/part-*"))
+    assert csv_records(out / "best_performers") == [["last week"]]
 
     assert list(deliver_reports(inputs, str(out), run_id="monday")) == [delivery.BEST_PERFORMERS]
     assert [len(csv_records(out / report.folder)) for report in MAIN_REPORTS] == [2, 2, 3, 2]

@@ -1,7 +1,5 @@
 """Landing, reading and writing CSV files. The broken lines are made up for the tests."""
 
-import logging
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from dialbook.session import overridden
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_by_name, read_by_position
 from dialbook.sources.csv_output import SINGLE_WRITER_PARTITIONS, read_csv, write_single_csv
-from dialbook.sources.files import Folder
+from dialbook.sources.files import Draft
 from dialbook.sources.landing import land_lines
 from tests.helpers import assert_same_rows, csv_records, frame, lines_of
 
@@ -72,20 +70,30 @@ def test_empty_report_still_has_its_header(spark, tmp_path):
     assert csv_records(tmp_path / "out") == [["id", "note"]]
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_long_report_is_joined_from_parts(as_if_large, tmp_path, long_report, descending):
-    order = [F.desc("id")] if descending else []
-    write_single_csv(long_report, str(tmp_path / "out"), "report.csv", order)
-    records = [[str(n), 'two\n"lines"'] for n in sorted(range(30, 400), reverse=descending)]
-    assert csv_records(tmp_path / "out") == [["id", "note"], *records]
+@pytest.mark.parametrize("store_joins_files", [True, False])
+def test_long_report_replaces_a_short_one_as_one_sorted_file(
+    spark, as_if_large, tmp_path, monkeypatch, long_report, store_joins_files
+):
+    if not store_joins_files:
+        monkeypatch.setattr(Draft, "can_join", lambda draft: False)
+    out = tmp_path / "out"
+    write_single_csv(long_report.limit(1), str(out), "report.csv")
+    write_single_csv(long_report, str(out), "report.csv", [F.desc("id")])
 
+    records = [[str(number), 'two\n"lines"'] for number in range(399, 29, -1)]
+    assert csv_records(out) == [["id", "note"], *records]
+    assert_same_rows(read_csv(spark, str(out), long_report.schema), long_report.collect())
+    assert list(tmp_path.iterdir()) == [out]
 
-def test_long_report_stays_readable_where_files_cannot_be_joined(
-    spark, tmp_path, long_report, monkeypatch, caplog
-):
-    monkeypatch.setattr(Folder, "can_join", lambda folder: False)
-    path = str(tmp_path / "out")
-    with caplog.at_level(logging.WARNING):
-        write_single_csv(long_report, path, "report.csv")
-    assert "stays in parts" in caplog.text
-    assert_same_rows(read_csv(spark, path, long_report.schema), long_report.collect())
+
+def test_long_report_is_written_by_many_tasks(tmp_path, monkeypatch, long_report):
+    joined, join = [], Draft.join
+
+    def watched_join(draft, parts, name):
+        joined.extend(parts)
+        join(draft, parts, name)
+
+    monkeypatch.setattr(Draft, "join", watched_join)
+    write_single_csv(long_report, str(tmp_path / "out"), "report.csv")
+    assert len(joined) > SINGLE_WRITER_PARTITIONS
+    assert len(csv_records(tmp_path / "out")) == 1 + 370
