@@ -18,7 +18,7 @@ def header_text(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names that a header line gives, as an array."""
-    return F.transform(raw_fields(header_text(line)), field_value)
+    return split_fields(header_text(line))
 
 
 def has_open_quote(line: Column) -> Column:
@@ -26,14 +26,13 @@ def has_open_quote(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def raw_fields(line: Column) -> Column:
-    """A line split at the commas outside double quotes; the fields keep their quotes."""
+def split_fields(line: Column) -> Column:
+    """A line's values, split at the commas outside double quotes; empty ones are null."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^,"]++|"[^"]*+"?)*+)'))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _unquoted)
 
 
-def field_value(field: Column) -> Column:
-    """What one of the :func:`raw_fields` stands for; null if that is nothing."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 

@@ -31,11 +31,12 @@ def one_edit_pairs(rows: DataFrame, text: str, block: Sequence[str] = ()) -> Dat
         .select("handle", cut, F.xxhash64(*block, shortened).alias("variant"))
     )
     # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
-    others = variants.toDF("other_handle", "other_cut", "variant").hint("merge")
+    # As neither side renames a column, both read the same shuffle.
     candidates = (
-        variants.join(others, "variant")
-        .where("handle < other_handle AND (cut = other_cut OR least(cut, other_cut) = 0)")
-        .select("handle", "other_handle")
+        variants.alias("a")
+        .join(variants.alias("b").hint("merge"), "variant")
+        .where("a.handle < b.handle AND (a.cut = b.cut OR least(a.cut, b.cut) = 0)")
+        .selectExpr("a.handle", "b.handle AS other_handle")
         .distinct()
     )
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.skew import salt
-from dialbook.session import shuffle_partitions
-from dialbook.workspace import materialize, stage
+from dialbook.session import estimated_bytes, shuffle_partitions
+from dialbook.workspace import stage
+
+# How much of a stored table is looked at to place one cut between bands: some hundred rows.
+_SAMPLED_BYTES_PER_BAND = 2**13
 
 
 def first_rows(
@@ -71,7 +74,7 @@ def with_ranks(rows: DataFrame, score: str, group: str) -> DataFrame:
     all its rows tie.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    banded = _with_band(materialize(rows), score, tasks)
+    banded = _with_band(stage(rows), score, tasks)
 
     counts = banded.groupingSets([["_band"], ["_band", group]], "_band", group).agg(
         F.grouping(group).alias("_overall"), F.count("*").alias("_rows")
@@ -101,11 +104,16 @@ def with_ranks(rows: DataFrame, score: str, group: str) -> DataFrame:
 
 
 def _with_band(rows: DataFrame, score: str, bands: int) -> DataFrame:
-    """Add ``_band``, rising with the score: odd on a cut and even between two cuts."""
+    """Add ``_band``, rising with the score: odd on a cut and even between two cuts.
+
+    The cuts decide how even the tasks are and nothing else, so a sample will do to find them.
+    """
+    sampled = min(1.0, _SAMPLED_BYTES_PER_BAND * bands / (estimated_bytes(rows) + 1))
     fractions = [(index + 0.5) / bands for index in range(bands)]
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     rows = rows.withColumn("_score", F.col(score) + 0.0)
-    cuts = sorted(set(rows.approxQuantile("_score", fractions, 0.1 / bands))) or [0.0]
+    quantiles = rows.sample(sampled, seed=0).approxQuantile("_score", fractions, 0.1 / bands)
+    cuts = sorted(set(quantiles)) or [0.0]
     bucketizer = Bucketizer(
         splits=[float("-inf"), *cuts, float("inf")], inputCol="_score", outputCol="_bucket"
     )

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: each task sends a few kilobytes per group, not its rows."""
+"""Estimates from mergeable sketches: a task sends one bounded summary per group, not its rows."""
 
 from dialbook.plans.estimates.amounts import approx_sales_quantiles
 from dialbook.plans.estimates.customers import (

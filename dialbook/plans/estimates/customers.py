@@ -13,6 +13,8 @@ from dialbook.sources.tables import read_table
 _TRACKED_COMPANIES = 6_000
 # Midway between the share from which a company must be reported and that below which it mustn't.
 _REPORTED_SHARE = 0.009
+# Each task that scans sends a sketch per country; no more than this many meet in one place.
+_SKETCHES_PER_MERGE = 1_000
 
 
 def customer_reach(sales: DataFrame, calls: DataFrame) -> DataFrame:
@@ -50,10 +52,16 @@ def frequent_companies(sales: DataFrame) -> DataFrame:
     listed = int(2 / _REPORTED_SHARE)
     return (
         sales.where(all_present(["country", "company"]))
+        .select("country", "company", F.spark_partition_id().alias("task"))
+        .groupBy("country", F.floor(F.col("task") / _SKETCHES_PER_MERGE))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(company, {_TRACKED_COMPANIES}) AS sketch"),
+            F.count("*").alias("sales"),
+        )
         .groupBy("country")
         .agg(
-            F.expr(f"approx_top_k(company, {listed}, {_TRACKED_COMPANIES}) AS leaders"),
-            F.count("*").alias("country_sales"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {listed}) AS leaders"),
+            F.sum("sales").alias("country_sales"),
         )
         .selectExpr("country", "inline(leaders) AS (company, estimated_sales)", "country_sales")
         .where(F.col("estimated_sales") >= F.col("country_sales") * _REPORTED_SHARE)

@@ -45,9 +45,8 @@ def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
     fields = F.col("fields")
     values = (
         join_summary(records, layouts, ["file_name"], "left")
-        .withColumn("fields", csv_text.raw_fields(line))
+        .withColumn("fields", csv_text.split_fields(line))
         .withColumns({name: csv_text.field_at(fields, F.col(name)) for name in names})
-        .withColumns({name: csv_text.field_value(F.col(name)) for name in names})
     )
     record = [csv_text.typed(F.col(f.name), f.dataType).alias(f.name) for f in schema]
     return values.select(

@@ -62,7 +62,11 @@ def _companies_at(days: DataFrame, cut: date, horizon_days: int) -> DataFrame:
 
 
 def _fit_logistic(companies: DataFrame) -> list[float]:
-    """The intercept and slopes, by Newton's method on the count of each combination of steps."""
+    """The intercept and slopes, by Newton's method on the count of each combination of steps.
+
+    That takes one pass over the companies where Spark's own estimator takes one per iteration, and
+    its integer counts give the same fit however the rows are partitioned.
+    """
     table = companies.groupBy(*_FEATURES, "bought_again").count().collect()
     table = np.array(sorted(table), dtype=float).reshape(-1, len(_FEATURES) + 2)
     features = np.column_stack([np.ones(len(table)), table[:, :-2]])

@@ -12,7 +12,9 @@ from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.operators.ranking import top_scores
 from dialbook.plans.employees import employee_pairs, success_ratio
 from dialbook.plans.reports import delivery
+from dialbook.session import fits_broadcast
 from dialbook.sources.tables import read_employees
+from dialbook.workspace import stage
 
 RATIO = "percentage_successful_calls"
 THRESHOLD = 0.75
@@ -32,6 +34,9 @@ def top_performers(
     competitors = join_lookup(passing.select("id", "area", RATIO), personal_rows, ["id"])
     best_ratios = top_scores(competitors, ["area"], RATIO, ranks, F.col("pairs"))
     winners = join_summary(passing, best_ratios, ["area", RATIO])
+    if not fits_broadcast(personal):
+        # Once Spark knows how few the winners are, it needn't shuffle all addresses to meet them.
+        winners = stage(winners)
     pair_columns = dict.fromkeys([*calls.columns, *personal.columns])
     return employee_pairs(winners, personal).select(*pair_columns, RATIO, "rank")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialbook.plans import estimates
-from dialbook.plans.estimates.customers import customer_reach
+from dialbook.plans.estimates import customers
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_table, table_path
 from tests.helpers import query, rows_of, write_tables
@@ -73,7 +73,7 @@ def test_repeated_and_reordered_rows_change_no_estimate(spark, generated_dir):
     sales = read_table(spark, generated_dir, "employee_sales")
     calls = read_table(spark, generated_dir, "employee_calls")
     once, twice = (
-        rows_of(customer_reach(rows, calls).drop("sale_count"))
+        rows_of(customers.customer_reach(rows, calls).drop("sale_count"))
         for rows in (sales.coalesce(1), sales.union(sales).repartition(5))
     )
     assert once == twice
@@ -93,13 +93,15 @@ def test_rolling_companies(spark, data_dir):
     assert_close_counts(estimates.approx_rolling_companies(spark, data_dir), query(data_dir, sql))
 
 
-def test_frequent_companies(spark, data_dir):
+def test_frequent_companies(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(customers, "_SKETCHES_PER_MERGE", 2)
     sql = """
         SELECT country, company, count(*), (sum(count(*)) OVER (PARTITION BY country))::BIGINT
         FROM employee_sales WHERE country IS NOT NULL AND company IS NOT NULL GROUP BY 1, 2
     """
     exact = {row[:2]: row[2:] for row in rows_of(query(data_dir, sql))}
-    result = estimates.approx_frequent_companies(spark, data_dir)
+    scattered = read_table(spark, data_dir, "employee_sales").repartition(5)
+    result = customers.frequent_companies(scattered)
     found = {row[:2]: row[2:] for row in rows_of(result)}
     notable = {key for key, (sales, total) in exact.items() if sales >= 0.01 * total}
     assert notable and notable <= set(found)

@@ -105,7 +105,7 @@ def test_fields_of_a_line(spark):
         'a,"cut, off': ["a", "cut, off"],
         '"' + "x," * 20_000 + '"': ["x," * 20_000],
     }
-    check(spark, F.transform(csv_text.raw_fields(F.col("x")), csv_text.field_value), cases)
+    check(spark, csv_text.split_fields(F.col("x")), cases)
 
 
 def test_weeks_begin_on_monday_in_utc(spark):
