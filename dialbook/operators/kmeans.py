@@ -41,7 +41,10 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> Column:
 def _group_means(
     points: DataFrame, group: Sequence[Column], columns: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The groups in ascending order, their sizes, and their means less the noise of summing."""
+    """The groups in ascending order, their sizes, and their means less the noise of summing.
+
+    The groups are clusters or grid cells, so their number doesn't grow with the points.
+    """
     rows = points.groupBy(*group).agg(F.count("*"), *[F.avg(name) for name in columns]).collect()
     table = np.array(sorted(rows), dtype=float).reshape(-1, len(group) + 1 + len(columns))
     return table[:, : len(group)], table[:, len(group)], table[:, len(group) + 1 :].round(9)

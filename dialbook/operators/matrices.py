@@ -20,7 +20,10 @@ def with_index(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
 
 
 def gram_matrix(rows: DataFrame, entries: str, width: int) -> np.ndarray:
-    """The product of the transposed matrix with itself. Each task sums its rows' share first.
+    """The product of the transposed matrix with itself.
+
+    A row has at most ``width`` entries, and each task sums its rows' products before the shuffle,
+    so no task sends more than the matrix has cells.
 
     :param entries: a column with each matrix row as an array of ``index`` and ``value`` structs.
     """

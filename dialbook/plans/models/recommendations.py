@@ -51,6 +51,7 @@ def _blocks(contents: DataFrame) -> Iterator[list[str]]:
 def _best_of_block(
     contents: DataFrame, products: list[str], count: int, penalty: float
 ) -> DataFrame:
+    """Each company's best offers among ``products``. Its basket lists only those, once each."""
     baskets = materialize(
         matrices.with_index(contents, "item", products)
         .groupBy(F.col("basket").alias("company"))

@@ -8,6 +8,7 @@ from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import first_rows
 from dialbook.plans.employees import employee_pairs
 from dialbook.plans.reports import delivery
+from dialbook.session import fits_broadcast
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_as_text
 from dialbook.sources.landing import land_tables
@@ -28,10 +29,17 @@ def top_sellers(
     They all stem from the area's best ``limit`` personal rows, so only those are paired, and an id
     that is repeated in both tables can't multiply out.
     """
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(_by_amount(rows)).limit(limit)
+
     members = keep_values(calls, "area", area)
-    contenders = join_lookup(personal, members.select("id"), ["id"], "left_semi")
-    pairs = employee_pairs(members, contenders.orderBy(_by_amount(personal)).limit(limit))
-    return pairs.orderBy(_by_amount(pairs)).limit(limit)
+    ids = members.select("id")
+    if not fits_broadcast(ids):
+        # Choose on ids and amounts first, so that no name or address has to be shuffled.
+        amounts = join_lookup(personal.select("id", "sales_amount"), ids, ["id"], "left_semi")
+        ids = best(amounts).select("id")
+    return best(employee_pairs(members, best(join_lookup(personal, ids, ["id"], "left_semi"))))
 
 
 def top_sellers_per_area(calls: DataFrame, personal: DataFrame, limit: int = 100) -> DataFrame:

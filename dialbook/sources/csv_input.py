@@ -26,6 +26,7 @@ def read_as_text(reader: Reader, path: str, names: Sequence[str]) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in names)
     records = reader.schema(schema).csv(path, header=True, escape='"', recursiveFileLookup=True)
     # Of a line that was cut off right after an opening quote, Spark keeps that quote as the value.
+    # A last value that really is one quote looks the same, and is read as null too.
     cut_off = {
         name: (F.col(name) == '"') & (F.concat_ws("", *names[index:]) == '"')
         for index, name in enumerate(names)
@@ -45,14 +46,9 @@ def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFram
     Case and a byte order mark are ignored, and of equal names the first counts. A column that a
     file doesn't name is null.
     """
-    layouts = stage(
-        _headers(spark, path).select(
-            "file",
-            F.size("names").alias("width"),
-            *[F.array_position("names", name).alias(name) for name in schema.names],
-        )
-    )
-    width = layouts.agg(F.max("width")).first()[0] or 1
+    places = [F.array_position("names", name).alias(name) for name in schema.names]
+    layouts = stage(_headers(spark, path).select("file", *places))
+    width = layouts.agg(F.max(F.array_max(F.array(*schema.names)))).first()[0] or 1
     positions = [f"field_{index}" for index in range(width)]
     records = read_as_text(spark.read, path, positions).select(
         F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("fields")

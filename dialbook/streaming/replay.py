@@ -29,24 +29,30 @@ _FEWEST_BYTES_PER_STORE = 2**20
 
 
 class _Recording(NamedTuple):
-    """A table cut into ``deliveries``, with how one is put into a folder and streamed from it."""
+    """A table cut into named ``deliveries``, with how they are put in an inbox and streamed."""
 
-    name: str
+    inbox: Folder
     size: int
-    deliveries: Sequence[DataFrame]
+    deliveries: Sequence[tuple[int, DataFrame]]
     deliver: Callable[[DataFrame, str], object]
     open_stream: Callable[[DataStreamReader, str], DataFrame]
 
 
 def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the named feeds through ``job``, period by period, and return its final result."""
+    """Stream the named feeds through ``job``, period by period, and return its final result.
+
+    A delivery is named after the end of its period. If a feed has grown since an earlier replay,
+    what was sent after the last delivery is added.
+    """
 
     def recording(name: str) -> _Recording:
-        feed = read_table(job.spark, data_dir, name)
+        feed, inbox = read_table(job.spark, data_dir, name), _inbox(job, name)
+        delivered = [int(end) for end in inbox.names() if inbox.holds(f"{end}/{COMPLETE_MARK}")]
+        borders = [max([border, *delivered]) for border in batch_borders(feed, batches)]
         return _Recording(
-            name,
+            inbox,
             estimated_bytes(feed),
-            [sent_between(feed, *period) for period in pairwise(batch_borders(feed, batches))],
+            [(end, sent_between(feed, start, end)) for start, end in pairwise(borders)],
             write_table,
             lambda reader, path: reader.schema(feed.schema).parquet(path, recursiveFileLookup=True),
         )
@@ -55,32 +61,39 @@ def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATC
 
 
 def replay_files(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Land a raw table's CSV files a few at a time for ``job``, and return its final result."""
+    """Land a raw table's CSV files a few at a time for ``job``, and return its final result.
+
+    Files that are archived after a replay don't come with another; put those in the inbox itself.
+    """
     lines = read_table(job.spark, data_dir, name)
     turn = F.pmod(F.crc32("file_name"), batches)
     recording = _Recording(
-        name,
+        _inbox(job, name),
         estimated_bytes(lines),
-        [lines.where(turn == number) for number in range(batches)],
+        [(number, lines.where(turn == number)) for number in range(batches)],
         land_lines,
         lambda reader, path: read_by_position(reader, path, schemas.RAW_RECORDS[name]),
     )
     return _replay(job, [recording])
 
 
+def _inbox(job: StreamJob, name: str) -> Folder:
+    return Folder(job.spark, f"{job.path}/inbox/{name}")
+
+
 def _replay(job: StreamJob, recordings: Sequence[_Recording]) -> DataFrame:
     size = sum(recording.size for recording in recordings)
     stores = min(shuffle_partitions(job.spark), 1 + size // _FEWEST_BYTES_PER_STORE)
     for number in range(len(recordings[0].deliveries)):
-        streams = [_stream_up_to(number, recording, job) for recording in recordings]
+        streams = [_stream_up_to(number, recording) for recording in recordings]
         job.start(*streams, state_partitions=stores).awaitTermination()
     return job.result()
 
 
-def _stream_up_to(number: int, recording: _Recording, job: StreamJob) -> DataFrame:
-    """Make delivery ``number``, and open the inbox as a stream."""
-    inbox = f"{job.path}/inbox/{recording.name}"
-    if not Folder(job.spark, inbox).holds(f"{number}/{COMPLETE_MARK}"):
-        recording.deliver(recording.deliveries[number], f"{inbox}/{number}")
-    reader = job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return recording.open_stream(reader, inbox)
+def _stream_up_to(number: int, recording: _Recording) -> DataFrame:
+    """Make the delivery at place ``number``, and open the inbox as a stream."""
+    name, rows = recording.deliveries[number]
+    if not recording.inbox.holds(f"{name}/{COMPLETE_MARK}"):
+        recording.deliver(rows, f"{recording.inbox.path}/{name}")
+    reader = rows.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return recording.open_stream(reader, recording.inbox.path)

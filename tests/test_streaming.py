@@ -17,7 +17,7 @@ from dialbook.streaming.calls import LiveBestPerformers, LiveCallTotals
 from dialbook.streaming.sales import LiveTopProducts, SalesIntake, SlidingCountrySales
 from dialbook.streaming.sessions import SellingSessions
 from dialbook.streaming.shifts import ShiftSales
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, at
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, at, write_tables
 from tests.odd_tables import odd_tables
 
 # Per job: the class behind it, whether that needs the call counts, and its feeds.
@@ -99,6 +99,14 @@ def test_delayed_sale_joins_two_stored_sessions(spark, tmp_path):
     assert_same_rows(job.result(), [(7, NOON, one, 3, 3)])
 
 
+def test_second_replay_adds_what_the_feed_has_gained(spark, tmp_path):
+    for count in (2, 3):
+        feed = [sale(number, 10 * number) for number in range(count)]
+        data_dir = write_tables(tmp_path / f"{count} sales", sales_feed=feed)
+        sessions = streaming.stream_selling_sessions(spark, data_dir, str(tmp_path))
+        assert_same_rows(sessions.select("sale_count"), [(count,)])
+
+
 def test_horizon_retires_old_state_but_keeps_its_results(spark, tmp_path):
     job, month = SlidingCountrySales(spark, str(tmp_path), horizon="3 days"), 30 * 24 * 60
     deliver(job, tmp_path, sales_feed=[sale(1, 0), sale(2, month)])
