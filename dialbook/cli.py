@@ -2,13 +2,15 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from logging.handlers import RotatingFileHandler
 
 from pyspark.sql import SparkSession
 
-from dialbook.catalog import jobs
+from dialbook.catalog import Job, jobs
 from dialbook.plans.reports.job import ALL_REPORTS, MAIN_REPORTS, deliver_reports, extract
 from dialbook.session import build_session
 from dialbook.sources.tables import write_table
@@ -18,6 +20,9 @@ log = logging.getLogger("dialbook")
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 _LOG_FILE_BYTES, _LOG_FILES_KEPT = 2**20, 3
 
+# How a job's parameter is read, by the type of its default. All others are given as JSON.
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+
 
 def sales_data(argv: Sequence[str] | None = None) -> int:
     """Build the management reports from the three CSV data sets, one folder per report."""
@@ -39,42 +44,69 @@ def sales_data(argv: Sequence[str] | None = None) -> int:
 
 
 def run_job(argv: Sequence[str] | None = None) -> int:
-    """Run one job on a folder of tables, and store its result in <output_dir>/results/<job>."""
+    """Run one job. If it writes nothing itself, its result goes to <output_dir>/results/<job>."""
     known = jobs()
     parser = _parser("dialbook", run_job.__doc__)
     parser.add_argument("job", choices=known, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    parser.add_argument("output_dir", help="folder for the result and all else the job writes")
+    parser.add_argument("output_dir", help="folder for all that the job writes")
+    _add_pairs(parser, "--set", "a parameter of the job, such as limit=10")
+    parser.add_argument("--store-result", action="store_true", help="store the result in any case")
     parser.epilog = "jobs:\n" + "\n".join(
-        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in known.items()
+        f"  {name} {' '.join(f'[{key}]' for key in _defaults(job))}\n"
+        f"      {inspect.getdoc(job).splitlines()[0]}"
+        for name, job in known.items()
     )
     args = parser.parse_args(argv)
 
+    job = known[args.job]
+    try:
+        parameters = _parameters(job, dict(args.set))
+    except ValueError as error:
+        parser.error(str(error))
+    if "output_dir" in inspect.signature(job).parameters:
+        parameters["output_dir"] = args.output_dir
+
     def work(spark: SparkSession) -> None:
-        job = known[args.job]
-        writes = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, args.data_dir, args.output_dir) if writes else job(spark, args.data_dir)
-        write_table(result, f"{args.output_dir}/results/{args.job}")
+        result = job(spark, args.data_dir, **parameters)
+        if args.store_result or "output_dir" not in parameters:
+            write_table(result, f"{args.output_dir}/results/{args.job}")
 
     return _run(args.job, args, work)
 
 
+def _defaults(job: Job) -> dict[str, object]:
+    """The parameters with which a job can be adjusted, and their default values."""
+    declared = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in declared if each.default not in (each.empty, None)}
+
+
+def _parameters(job: Job, given: Mapping[str, str]) -> dict[str, object]:
+    parsers = {key: _PARSERS.get(type(value), json.loads) for key, value in _defaults(job).items()}
+    if unknown := sorted(set(given) - set(parsers)):
+        raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}")
+    return {key: parsers[key](text) for key, text in given.items()}
+
+
 def _parser(name: str, description: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         name, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("--log-file", help="also log to this file, which is rotated")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
-    )
+    _add_pairs(parser, "--conf", "a Spark setting")
     return parser
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, has_value, value = text.partition("=")
-    if not has_value:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
-    return key, value
+def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> None:
+    """Add an option that takes KEY=VALUE and may be repeated."""
+
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        option, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )
 
 
 def _run(name: str, args: argparse.Namespace, work: Callable[[SparkSession], None]) -> int:

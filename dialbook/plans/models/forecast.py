@@ -13,8 +13,8 @@ from dialbook.workspace import materialize
 
 FIRST_DAY = date(2025, 4, 14)
 
-# A week counts this much of the week after it.
-WEEKLY_DECAY = 0.75
+# A week counts this much of the week after it. Sales come in bursts, which a short memory chases.
+WEEKLY_DECAY = 0.9
 # A new country's sales are averaged over at least this many weeks.
 FEWEST_WEEKS = 4
 # The number of recent sales at which a country's own weekday pattern counts as much as the firm's.

@@ -98,6 +98,11 @@ def extract(spark: SparkSession, calls_path: str, personal_path: str, sales_path
         return Inputs(*run_together(spark, readers))
 
 
+def build_report(inputs: Inputs, report: Delivery) -> DataFrame:
+    """The rows of one of :data:`ALL_REPORTS`, without delivering them."""
+    return _BUILDERS[report](inputs)
+
+
 def deliver_reports(
     inputs: Inputs,
     output_dir: str,
@@ -114,7 +119,7 @@ def deliver_reports(
 
     def deliver(report: Delivery) -> DataFrame:
         with _logged(f"report {report.folder}"):
-            rows = report.write(_BUILDERS[report](inputs), output_dir)
+            rows = report.write(build_report(inputs, report), output_dir)
             if finished:
                 finished.write(report.folder)
         return rows

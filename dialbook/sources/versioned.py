@@ -84,9 +84,15 @@ class KeyedTable:
         """
         written = self._changes.write(version, rows.withColumn("deleted", F.lit(deleted)))
         if len(self._parts(version)[1]) >= self._max_changes:
-            self.replace(version, self.read(version))
+            self.compact(version)
         return written
 
+    def compact(self, as_of: float = math.inf) -> None:
+        """Fold the changes into a new snapshot, so that reading the table is a plain scan again."""
+        _, changes = self._parts(as_of)
+        if changes:
+            self.replace(max(changes), self.read(as_of))
+
     def read(self, as_of: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The table as of a version.
 

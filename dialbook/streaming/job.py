@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dialbook.session import overridden
+from dialbook.session import SHUFFLE_PARTITIONS, overridden
 from dialbook.workspace import new_folder
 
 # Unless the session says otherwise, state lives on disk, and a batch uploads only what it changed.
@@ -68,7 +68,7 @@ class StreamJob(ABC):
         )
         settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(state_partitions)
         # A query copies the session's settings as it starts.
         with overridden(self.spark, settings):
             return writer.start()

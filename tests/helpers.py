@@ -122,7 +122,9 @@ def assert_matches_sql(result, data_dir, sql):
     actual, expected = _as_table(result), query(data_dir, sql)
     assert expected.num_rows > 0
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(actual, rows_of(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if not actual.sort_by(order).equals(expected.cast(actual.schema).sort_by(order)):
+        assert_same_rows(actual, rows_of(expected))
 
 
 def plan_of(result):

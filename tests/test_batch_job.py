@@ -6,7 +6,7 @@ from dialbook import cli
 from dialbook.plans.reports import delivery, sales_data_job
 from dialbook.plans.reports.job import ALL_REPORTS, MAIN_REPORTS, deliver_reports, extract
 from dialbook.sources.files import Draft
-from tests.helpers import csv_records
+from tests.helpers import assert_same_rows, csv_records
 
 FILES = {
     "calls.csv": "id,area,calls_made,calls_successful\n1,IT,10,9\n2,Marketing,10,5\n",
@@ -89,14 +89,39 @@ def test_resumed_run_redoes_only_the_report_that_broke_off(spark, paths, tmp_pat
     assert tuple(deliver_reports(inputs, str(out), run_id="tuesday")) == MAIN_REPORTS
 
 
-@pytest.mark.parametrize("job, folders", [("id_coverage", []), ("employee_table", ["employees"])])
-def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path, job, folders):
-    assert cli.run_job([job, odd_dir, str(tmp_path)]) == 0
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == [*folders, "results"]
-    assert spark.read.parquet(str(tmp_path / "results" / job)).count() > 0
+@pytest.mark.parametrize(
+    "job, options, tables",
+    [
+        ("id_coverage", [], ["results/id_coverage"]),
+        ("employee_table", [], ["employees"]),
+        ("employee_table", ["--store-result"], ["employees", "results/employee_table"]),
+    ],
+)
+def test_result_is_stored_once_unless_asked_for(odd_dir, tmp_path, job, options, tables):
+    assert cli.run_job([job, odd_dir, str(tmp_path), *options]) == 0
+    assert sorted(tmp_path.rglob("_SUCCESS")) == [tmp_path / table / "_SUCCESS" for table in tables]
+
+
+def test_numbers_and_text_reach_the_job(odd_dir, tmp_path):
+    options = ["--set", "area=Marketing", "--set", "limit=2"]
+    assert cli.run_job(["it_data", odd_dir, str(tmp_path), *options]) == 0
+    assert [record[1] for record in csv_records(tmp_path / "it_data")[1:]] == ["Marketing"] * 2
+
+
+def test_lists_and_mappings_reach_the_job(spark, odd_dir, tmp_path):
+    options = ["--set", 'countries=["NL", "France"]', "--set", 'renaming={"country": "land"}']
+    assert cli.run_job(["renamed_country_extract", odd_dir, str(tmp_path), *options]) == 0
+    stored = spark.read.parquet(str(tmp_path / "results" / "renamed_country_extract"))
+    assert_same_rows(stored.select("land").distinct(), [("NL",), ("France",)])
+
+
+@pytest.mark.parametrize("setting", ["colour=red", "limit=many", "limit"])
+def test_faulty_parameter_is_refused_before_the_job_runs(tmp_path, setting):
+    with pytest.raises(SystemExit, match="2"):
+        cli.run_job(["it_data", str(tmp_path), str(tmp_path), "--set", setting])
 
 
 def test_help_tells_what_each_job_is_for(capsys):
     with pytest.raises(SystemExit):
         cli.run_job(["--help"])
-    assert "it_data\n      Deliver the 100 IT employees" in capsys.readouterr().out
+    assert "it_data [area] [limit]\n      Deliver the 100 IT employees" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialbook.session import overridden, run_together
 from dialbook.sources.versioned import BatchLog, KeyedTable
 from dialbook.workspace import CHECKPOINT_SETTING, materialize, stage, temporary_folder
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of
 
 SCHEMA = "k bigint, v string"
 FIRST = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")]
@@ -63,6 +63,15 @@ def test_changes_replace_and_delete_all_rows_of_a_key(spark, tmp_path, max_chang
     assert_same_rows(table.read(-2), [])
 
 
+def test_compacted_table_has_the_same_rows_and_needs_no_join(spark, tmp_path):
+    table = changed_table(spark, tmp_path)
+    before = rows_of(table.read())
+    table.compact()
+    table.compact()
+    assert_same_rows(table.read(), before)
+    assert table.version() == 10 and "Join" not in plan_of(table.read())
+
+
 def test_rows_can_be_read_by_key(spark, as_if_large, tmp_path):
     keys = frame(spark, [(2,), (3,), (3,), (None,)], "k bigint")
     found = changed_table(spark, tmp_path).read(keys=keys)
