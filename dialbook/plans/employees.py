@@ -52,6 +52,13 @@ def area_totals(calls: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
+def weighted_amounts(calls: DataFrame, personal: DataFrame) -> DataFrame:
+    """Each non-null ``sales_amount`` once per ``area`` of its id, with its number of ``pairs``."""
+    amounts = personal.select("id", "sales_amount").where("sales_amount IS NOT NULL")
+    weights = calls.groupBy("id", "area").agg(F.count("*").alias("pairs"))
+    return join_lookup(amounts, weights, ["id"])
+
+
 def caller_areas(calls: DataFrame) -> DataFrame:
     """Every distinct ``caller_id`` and ``area``; null is an area."""
     return calls.select(F.col("id").alias("caller_id"), "area").distinct()

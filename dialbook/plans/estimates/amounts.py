@@ -1,36 +1,47 @@
 """Percentiles of the sales amount, without sorting it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialbook.plans.employees import employee_pairs
+from dialbook.plans.employees import weighted_amounts
 from dialbook.sources.tables import read_employees
 
 PERCENTS = (50, 75, 90, 99)
-# An estimate's place in the order is off by about one in this many rows.
-_ACCURACY = 5_000
+# A sketch is off by one row in the first number, and is read at the second number of even steps.
+_ACCURACY, _STEPS = 10_000, 1_000
 
 
 def amount_percentiles(calls: DataFrame, personal: DataFrame) -> DataFrame:
     """Estimated percentiles of the pairs' amounts, per area and, where ``is_total``, for the firm.
 
-    Each estimate is an amount that occurs, within a thousandth of the rows of its true place.
+    Spark's sketch takes no weights, so amounts that count equally often are sketched together.
+    Each sketch is then read at even steps, and only those few amounts are weighed and sorted.
+    An estimate is an amount that occurs, within 0.06 percent of the pairs of its true place.
     """
-    amounts = (
-        employee_pairs(calls, personal)
-        .where("sales_amount IS NOT NULL")
-        .selectExpr("stack(2, false, area, true, null) AS (is_total, area)", "sales_amount")
+    # One text constant is much quicker to plan than a thousand numbers.
+    fractions = " ".join(str((step + 0.5) / _STEPS) for step in range(_STEPS))
+    steps = F.split(F.lit(fractions), " ").cast("array<double>")
+    sketched = (
+        weighted_amounts(calls, personal)
+        .groupBy("area", "pairs")
+        .agg(
+            F.sum("pairs").alias("weight"),
+            F.percentile_approx("sales_amount", steps, _ACCURACY).alias("amounts"),
+        )
+        .selectExpr("stack(2, false, area, true, null) AS (is_total, area)", "weight", "amounts")
+        .selectExpr("is_total", "area", "weight", "explode(amounts) AS amount")
     )
-    # A row without an amount gives the firm its line even if it has no pairs.
-    firm = calls.sparkSession.sql("SELECT true, string(null), double(null)")
-    estimates = F.percentile_approx("sales_amount", [p / 100 for p in PERCENTS], _ACCURACY)
+    # A row that weighs nothing gives the firm its line even if it has no pairs.
+    firm = calls.sparkSession.sql("SELECT true, string(null), 0L, double(null)")
+
+    group, weight = Window.partitionBy("is_total", "area"), F.sum("weight")
+    reached = F.try_divide(weight.over(group.orderBy("amount")) * 100, weight.over(group))
+    estimates = [F.expr(f"min(if(reached >= {p}, amount, null)) AS p{p}") for p in PERCENTS]
     return (
-        amounts.union(firm)
+        sketched.union(firm)
+        .withColumn("reached", reached)
         .groupBy("is_total", "area")
-        .agg(
-            F.count("sales_amount").alias("employees"),
-            *[estimates[index].alias(f"p{p}") for index, p in enumerate(PERCENTS)],
-        )
+        .agg(F.expr(f"sum(weight) div {_STEPS} AS employees"), *estimates)
     )
 
 

@@ -7,7 +7,7 @@ from dialbook.functions.numbers import money, rounded_ratio, total
 from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.operators.quantiles import cumulative_histogram, percentile
 from dialbook.operators.ranking import with_ranks
-from dialbook.plans.employees import employee_pairs, mentioned_ids, success_ratio
+from dialbook.plans.employees import employee_pairs, mentioned_ids, success_ratio, weighted_amounts
 from dialbook.sources.tables import read_employees, read_table
 
 
@@ -61,9 +61,8 @@ def amount_distribution(calls: DataFrame, personal: DataFrame) -> DataFrame:
     once for every smaller amount and subtracted once for every greater one.
     """
     amount, equal, size = F.col("sales_amount"), F.col("equal"), F.col("size")
-    amounts = personal.select("id", amount).where(amount.isNotNull())
-    weighted = join_lookup(amounts, calls.groupBy("id", "area").count(), ["id"])
-    histogram = cumulative_histogram(weighted, "area", "sales_amount", F.col("count"))
+    weighted = weighted_amounts(calls, personal)
+    histogram = cumulative_histogram(weighted, "area", "sales_amount", F.col("pairs"))
 
     exact_sum = F.sum(money(amount) * equal).cast("double")
     differences = F.sum(amount * equal * (F.col("below") * 2 + equal - size))

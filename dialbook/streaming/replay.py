@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from dialbook.operators.skew import hot_keys
 from dialbook.session import estimated_bytes, shuffle_partitions
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_by_position
@@ -49,10 +50,12 @@ def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATC
         feed, inbox = read_table(job.spark, data_dir, name), _inbox(job, name)
         delivered = [int(end) for end in inbox.names() if inbox.holds(f"{end}/{COMPLETE_MARK}")]
         borders = [max([border, *delivered]) for border in batch_borders(feed, batches)]
+        # A stream sends all copies of a message to one task, so a flood of them is thinned here.
+        messages = feed.distinct() if hot_keys(feed, feed.columns[:1]) else feed
         return _Recording(
             inbox,
             estimated_bytes(feed),
-            [(end, sent_between(feed, start, end)) for start, end in pairwise(borders)],
+            [(end, sent_between(messages, start, end)) for start, end in pairwise(borders)],
             write_table,
             lambda reader, path: reader.schema(feed.schema).parquet(path, recursiveFileLookup=True),
         )

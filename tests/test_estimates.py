@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dialbook.plans import estimates
 from dialbook.plans.estimates import customers
+from dialbook.plans.estimates.amounts import amount_percentiles
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_table, table_path
 from tests.helpers import query, rows_of, write_tables
@@ -125,3 +126,12 @@ def test_sales_quantiles(spark, data_dir):
             first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
             assert first <= last
             assert first - slack <= fraction * len(amounts) <= last + slack
+
+
+def test_quantiles_weigh_an_id_repeated_in_both_tables_without_pairing_it(spark):
+    copies = spark.range(100_000)
+    calls = copies.selectExpr("1L AS id", "'IT' AS area")
+    personal = copies.selectExpr("1L AS id", "double(id % 3) AS sales_amount")
+    figures = (10**10, 1.0, 2.0, 2.0, 2.0)
+    expected = [(False, "IT", *figures), (True, None, *figures)]
+    assert rows_of(amount_percentiles(calls, personal)) == expected

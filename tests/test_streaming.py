@@ -107,6 +107,13 @@ def test_second_replay_adds_what_the_feed_has_gained(spark, tmp_path):
         assert_same_rows(sessions.select("sale_count"), [(count,)])
 
 
+def test_flood_of_copies_does_not_reach_the_stream(spark, as_if_large, tmp_path):
+    data_dir = write_tables(tmp_path / "data", sales_feed=[sale(1, 0)] * 500 + [sale(2, 0)])
+    windows = streaming.stream_sliding_country_sales(spark, data_dir, str(tmp_path))
+    assert_same_rows(windows.select("sale_count"), [(2,)] * 4)
+    assert pq.read_table(tmp_path / "country_windows" / "inbox").num_rows == 2
+
+
 def test_horizon_retires_old_state_but_keeps_its_results(spark, tmp_path):
     job, month = SlidingCountrySales(spark, str(tmp_path), horizon="3 days"), 30 * 24 * 60
     deliver(job, tmp_path, sales_feed=[sale(1, 0), sale(2, month)])
