@@ -78,16 +78,15 @@ def _closeness(blocks: Sequence[Block]) -> dict[tuple[int, int], float]:
     A path lends only within its own section and to a headline, so that an article lifts its
     headings, lists and captions, but not the advert beside it.
     """
-    runs = [list(run) for _, run in groupby(range(len(blocks)), lambda n: blocks[n].path)]
+    runs = [list(run) for _, run in groupby(blocks, lambda block: block.path)]
     closeness: dict[tuple[int, int], float] = defaultdict(float)
     for place, run in enumerate(runs):
         for step, weight in _KERNEL.items():
             if 0 <= place + step < len(runs):
                 other = runs[place + step]
                 own, near = (run[-1], other[0]) if step > 0 else (run[0], other[-1])
-                if own in blocks[near].section or (blocks[own].is_headline and step > 0):
-                    pair = blocks[own].path, blocks[near].path
-                    closeness[pair] = max(closeness[pair], weight)
+                if own.number in near.section or (own.is_headline and step > 0):
+                    closeness[own.path, near.path] = max(closeness[own.path, near.path], weight)
     return closeness
 
 
