@@ -13,23 +13,29 @@ from dialbook.operators.joins import join_lookup
 from dialbook.workspace import stage
 
 
-def bipartite_communities(edges: DataFrame, merges: int = 2) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[DataFrame, DataFrame]:
     """The nodes of either side, each with its ``degree`` and ``community``.
 
     :param edges: a stored result with one row per ``left`` and ``right`` node and its ``weight``.
         The right nodes are integers, and each starts as a community of its own.
-    :param merges: how often communities merge; each time leaves about a third of them.
+    :param min_gain: communities merge until a turn raises the modularity by no more than this.
     """
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     edges = stage(join_lookup(edges, _degrees(edges, "left"), ["left"]))
     rights = _degrees(edges, "right").withColumn("community", F.col("right"))
     # What ties each left node to each community; this shrinks as the communities merge.
     ties = edges.withColumnRenamed("right", "community")
-    for _ in range(merges):
-        hosts = _mergers(ties, stage(_best_communities(ties, total)), total)
-        rights = _merged(rights, hosts)
+    lefts, modularity = _best_communities(ties, total)
+    while True:
+        hosts = _mergers(ties, lefts, total)
         ties = stage(_summed(_merged(ties, hosts), "left", "degree", "community"))
-    return _best_communities(ties, total), rights
+        merged_lefts, merged_modularity = _best_communities(ties, total)
+        gain = merged_modularity - modularity
+        if gain >= 0:
+            lefts, rights = merged_lefts, stage(_merged(rights, hosts))
+        if gain <= min_gain:
+            return lefts, rights
+        modularity = merged_modularity
 
 
 def _degrees(edges: DataFrame, side: str) -> DataFrame:
@@ -45,15 +51,17 @@ def _merged(members: DataFrame, hosts: DataFrame) -> DataFrame:
     return hosted.withColumn("community", F.coalesce("host", "community")).drop("host")
 
 
-def _best_communities(ties: DataFrame, total: float) -> DataFrame:
-    """Put each left node where its weight most exceeds what chance would give it."""
+def _best_communities(ties: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Put each left node where its weight most exceeds chance, and give the modularity of that."""
     volumes = _summed(ties, "community").withColumnRenamed("weight", "volume")
-    gain = F.col("weight") - F.col("volume") / total * F.col("degree")
-    return (
+    gain = (F.col("weight") - F.col("volume") / total * F.col("degree")).alias("gain")
+    lefts = stage(
         join_lookup(ties, volumes, ["community"])
         .groupBy("left", "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+        .agg(F.max(F.struct(gain, "community")).alias("best"))
     )
+    (gains,) = lefts.agg(F.sum(F.col("best.gain").cast("decimal(38,9)"))).first()
+    return lefts.select("left", "degree", "best.community"), float(gains or 0) / total
 
 
 def _mergers(ties: DataFrame, lefts: DataFrame, total: float) -> DataFrame:

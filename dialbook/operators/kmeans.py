@@ -20,6 +20,7 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> Column:
     """The expression for a point's cluster, numbered from 0 by the mean of the last column.
 
     :param points: a stored result whose ``columns`` are standardised doubles.
+    :raises RuntimeError: if the centres keep moving.
     """
     if len(columns) > _MAX_DIMENSIONS:
         raise ValueError(f"The grid has room for {_MAX_DIMENSIONS} dimensions")
@@ -34,8 +35,8 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> Column:
         used, _, means = _group_means(points, [_nearest(columns, centres)], columns)
         previous, centres = centres[used[:, 0].astype(int)], means
         if np.abs(centres - previous).max() < _TOLERANCE:
-            break
-    return _nearest(columns, previous[np.argsort(centres[:, -1], kind="stable")])
+            return _nearest(columns, previous[np.argsort(centres[:, -1], kind="stable")])
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _group_means(

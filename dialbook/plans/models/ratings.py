@@ -4,91 +4,84 @@ The centred logarithm of a sale's quantity is explained as its caller's effect p
 by ridge regression. The penalty pulls a caller with few sales towards the ordinary.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.nulls import all_present
-from dialbook.operators import matrices
 from dialbook.operators.joins import join_lookup
 from dialbook.sources.tables import read_table
-from dialbook.workspace import materialize, stage
+from dialbook.workspace import stage
 
-_TOLERANCE, _MAX_PASSES = 1e-9, 500
+# The equations count as solved when their residual has shrunk by this factor.
+_TOLERANCE = 1e-10
 
 
 def seller_ratings(sales: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per caller, the number of sales and the factor by which their orders exceed the ordinary."""
-    cells = materialize(
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive, or the effects aren't unique.")
+    cells = stage(
         sales.where(all_present(["caller_id", "product_sold"]) & (F.col("quantity") > 0))
         .groupBy("caller_id", "product_sold")
         .agg(F.count("*").alias("n"), F.sum(F.log("quantity")).alias("y"))
     )
     mean = cells.select(F.try_divide(F.sum("y"), F.sum("n"))).first()[0] or 0.0
     cells = cells.withColumn("y", F.col("y") - F.col("n") * mean)
+    callers = _caller_effects(cells, _product_effects(cells, penalty), penalty)
+    return callers.selectExpr("caller_id", "sale_count", "exp(effect) AS rating")
 
-    products = cells.groupBy("product_sold").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
-    catalogue = products.limit(matrices.MAX_COLUMNS).collect()
-    if len(catalogue) < matrices.MAX_COLUMNS:
-        callers = _solve_directly(cells, sorted(catalogue), penalty)
-    else:
-        callers = _solve_by_turns(cells, penalty)
-    return callers.selectExpr("caller_id", "n AS sale_count", "exp(effect) AS rating")
 
+def _caller_effects(cells: DataFrame, products: DataFrame, penalty: float) -> DataFrame:
+    """Each caller's ``sale_count`` and best ``effect``, given the products' effects."""
+    effect = F.expr("sum(y - n * effect)") / (F.sum("n") + penalty)
+    given = join_lookup(cells, products.toDF("product_sold", "effect"), ["product_sold"])
+    return given.groupBy("caller_id").agg(F.sum("n").alias("sale_count"), effect.alias("effect"))
 
-def _solve_directly(cells: DataFrame, catalogue: list[Row], penalty: float) -> DataFrame:
-    """Eliminate the callers from the normal equations, which leaves one equation per product.
 
-    What the callers take out of those equations is a Gram matrix; a last column with each
-    caller's sum of y yields the right-hand side in the same pass.
-    """
-    last = len(catalogue)
-    callers = materialize(
-        matrices.with_index(cells, "product_sold", [row.product_sold for row in catalogue])
-        .groupBy("caller_id")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("y").alias("y"),
-            F.expr("collect_list(struct(index, double(n) AS value)) AS sold"),
-        )
-    )
-    scale = F.sqrt(F.col("n") + penalty)
-    entries = F.transform(
-        F.array_append("sold", F.expr(f"struct({last} AS index, y AS value)")),
-        lambda entry: entry.withField("value", entry["value"] / scale),
+def _with_residual(cells: DataFrame, state: DataFrame, effect: str, penalty: float) -> DataFrame:
+    """Add ``miss``: what each product's equation lacks once the callers have adapted to it."""
+    callers = _caller_effects(cells, state.select("product_sold", effect), penalty)
+    rests = (
+        join_lookup(cells, callers.select("caller_id", "effect"), ["caller_id"])
+        .groupBy("product_sold")
+        .agg(F.expr("sum(y - n * effect) AS rest"))
     )
-    taken = matrices.gram_matrix(callers.select(entries.alias("entries")), "entries", last + 1)
-    system = np.diag([row.n + penalty for row in catalogue]) - taken[:last, :last]
-    sums = np.array([row.y for row in catalogue]) - taken[:last, last]
+    miss = F.col("rest") - F.col("weight") * F.col(effect)
+    return stage(state.join(rests, "product_sold").select(*state.columns, miss.alias("miss")))
 
-    by_index = F.lit(matrices.inverse(system) @ sums)
-    explained = F.aggregate(
-        "sold", F.lit(0.0), lambda so_far, entry: so_far + entry["value"] * by_index[entry["index"]]
-    )
-    return callers.withColumn("effect", (F.col("y") - explained) / (F.col("n") + penalty))
-
-
-def _solve_by_turns(cells: DataFrame, penalty: float) -> DataFrame:
-    """For any number of products: fit callers and products in turn until nothing moves."""
-
-    def fit(key: str, others: DataFrame) -> DataFrame:
-        effect = F.expr("sum(y - n * effect)") / (F.sum("n") + penalty)
-        given = join_lookup(cells, others.drop("n"), others.columns[:1])
-        return stage(given.groupBy(key).agg(F.sum("n").alias("n"), effect.alias("effect")))
-
-    products = cells.select("product_sold").distinct().withColumn("effect", F.lit(0.0))
-    for _ in range(_MAX_PASSES):
-        callers = fit("caller_id", products)
-        before, products = products, fit("product_sold", callers)
-        # Moving a constant from one side to the other changes only the penalty, which plain turns
-        # are slow to notice. It is least when both sides add up to the same.
-        signed = callers.select("effect").union(products.select(-F.col("effect")))
-        shift = signed.agg(F.avg("effect")).first()[0]
-        products = products.withColumn("effect", F.col("effect") + shift)
-        steps = products.join(before.selectExpr("product_sold", "effect AS was"), "product_sold")
-        if steps.where(F.abs(F.col("effect") - F.col("was")) > _TOLERANCE).isEmpty():
-            return fit("caller_id", products)
-    raise RuntimeError(f"The ratings did not settle in {_MAX_PASSES} passes")
+
+def _product_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each product's effect, by conjugate gradients with the callers eliminated.
+
+    The equations are positive definite, so this converges for any number of products and needs no
+    limit on its passes. The vectors stay in Spark; a pass brings back four sums.
+    """
+    start = cells.groupBy("product_sold").agg((F.sum("n") + penalty).alias("weight"))
+    state = _with_residual(cells, stage(start.withColumn("effect", F.lit(0.0))), "effect", penalty)
+    state = state.selectExpr("* EXCEPT (miss)", "miss AS residual", "miss / weight AS direction")
+    without_targets, goal = cells.withColumn("y", F.lit(0.0)), None
+    while True:
+        state = _with_residual(without_targets, state, "direction", penalty)
+        size, curvature, cross, square = state.selectExpr(
+            "sum(residual * residual / weight)",
+            "-sum(direction * miss)",
+            "sum(residual * miss / weight)",
+            "sum(miss * miss / weight)",
+        ).first()
+        if not size:
+            return state.select("product_sold", "effect")
+        step, goal = size / curvature, goal or size * _TOLERANCE**2
+        next_size = size + 2 * step * cross + step**2 * square
+        residual = F.col("residual") + step * F.col("miss")
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("weight") + next_size / size * F.col("direction"),
+            }
+        ).drop("miss")
+        if next_size <= goal:
+            return state.select("product_sold", "effect")
 
 
 def adjusted_seller_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,89 +1,72 @@
 """What to offer a company next.
 
-Buying one product is regressed on buying each of the others, over all companies (Steck,
-"Embarrassingly shallow autoencoders", 2019). Unlike plain co-occurrence, this doesn't keep
-suggesting whatever is popular.
+One product speaks for another by how much more often the two share a basket than their popularity
+alone would make them. Unlike plain co-occurrence, this doesn't keep suggesting the best sellers.
+The weights are a sparse table and scoring is a join, whatever the size of the catalogue.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.operators import matrices
-from dialbook.operators.itemsets import item_counts
+from dialbook.operators.itemsets import frequent_sets, item_counts
+from dialbook.operators.joins import join_lookup, join_many
 from dialbook.operators.ranking import first_rows
+from dialbook.operators.running import total_of, with_preceding
 from dialbook.plans.insights.baskets import basket_contents
 from dialbook.sources.tables import read_table
-from dialbook.workspace import materialize
+from dialbook.workspace import stage
 
 
 def suggestions(sales: DataFrame, count: int = 5, penalty: float = 100.0) -> DataFrame:
     """For every company, the ``count`` best products that it hasn't bought, by ``position``.
 
-    A catalogue too large for one matrix is modelled in blocks of similar popularity. Every block
-    is scored for every company, so no product is ever ruled out.
-    """
-    contents = materialize(basket_contents(sales))
-    blocks = [_best_of_block(contents, block, count, penalty) for block in _blocks(contents)]
-    offers = reduce(DataFrame.unionByName, blocks)
-    best = first_rows(offers, ["company"], [F.desc("score"), "product_sold"], count)
-    return best.select("company", "position", "product_sold")
-
-
-def _blocks(contents: DataFrame) -> Iterator[list[str]]:
-    """All products from the most bought down, as many at a time as a matrix holds."""
-    buyers, item = F.col("baskets"), F.col("item")
-    remaining = item_counts(contents)
-    while True:
-        page = remaining.orderBy(buyers.desc(), item).take(matrices.MAX_COLUMNS)
-        yield [row.item for row in page]
-        if len(page) < matrices.MAX_COLUMNS:
-            return
-        last = page[-1]
-        is_tied = buyers == last.baskets
-        remaining = remaining.where((buyers < last.baskets) | (is_tied & (item > last.item)))
-
+    Where its products speak for too few others, the most widely bought fill the list.
 
-def _best_of_block(
-    contents: DataFrame, products: list[str], count: int, penalty: float
-) -> DataFrame:
-    """Each company's best offers among ``products``. Its basket lists only those, once each."""
-    baskets = materialize(
-        matrices.with_index(contents, "item", products)
-        .groupBy(F.col("basket").alias("company"))
-        .agg(F.collect_list("index").alias("held"))
-    )
-    ones = baskets.selectExpr("transform(held, index -> struct(index, 1 AS value)) AS entries")
-    weights = _weights(matrices.gram_matrix(ones, "entries", len(products)), penalty)
-    names = np.array(products, dtype=object)
-
-    @F.pandas_udf("product_sold array<string>, score array<double>")
-    def best_unbought(held: pd.Series) -> pd.DataFrame:
-        bought = np.zeros((len(held), len(names)))
-        bought[np.repeat(np.arange(len(held)), held.map(len)), np.concatenate(held.values)] = 1
-        scores = np.where(bought, -np.inf, bought @ weights)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        return pd.DataFrame({"product_sold": list(names[best]), "score": list(best_scores)})
-
-    return (
-        baskets.select("company", best_unbought("held").alias("best"))
-        .selectExpr("company", "inline(arrays_zip(best.product_sold, best.score))")
-        .where(F.col("score") > -np.inf)
+    :param penalty: damps what a product with few purchases has to say.
+    """
+    contents = stage(basket_contents(sales))
+    counts = item_counts(contents)
+    votes = join_many(contents, _weights(contents, counts, penalty), ["item"])
+    offers = (
+        votes.selectExpr("basket", "other AS item", "weight")
+        .unionByName(_best_sellers(contents, counts, count), allowMissingColumns=True)
+        .unionByName(contents.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
+        .groupBy("basket", "item")
+        .agg(
+            F.sum("weight").alias("score"),
+            F.min("place").alias("place"),
+            F.max("is_held").alias("is_held"),
+        )
+        .where("is_held IS NULL")
     )
+    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "item"]
+    best = first_rows(offers, ["basket"], order, count)
+    return best.selectExpr("basket AS company", "position", "item AS product_sold")
 
 
-def _weights(together: np.ndarray, penalty: float) -> np.ndarray:
-    """How much buying the row's product speaks for the column's, in whole millionths.
+def _weights(contents: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
+    """How much an ``item`` speaks for an ``other``, where it does, in whole billionths.
 
-    Sums of whole numbers are exact, so a score doesn't depend on how the companies are batched.
+    Sums of whole numbers are exact, so a score doesn't depend on the order of its terms.
     """
-    precision = matrices.inverse(together + penalty * np.eye(len(together)))
-    return np.rint(-precision / np.diag(precision) * 1e6)
+    pairs = frequent_sets(contents, counts, min_baskets=1, max_size=2).selectExpr(
+        "stack(2, items[0], items[1], items[1], items[0]) AS (item, other)", "baskets"
+    )
+    sums = stage(pairs.groupBy("item").agg(F.sum("baskets").cast("double").alias("own")))
+    overall = sums.agg(F.sum("own")).first()[0] or 1.0
+    sized = join_lookup(pairs, sums, ["item"])
+    sized = join_lookup(sized, sums.toDF("other", "theirs"), ["other"], keys_from=pairs)
+    excess = F.col("baskets") - F.col("own") * F.col("theirs") / overall
+    weight = F.ceil(excess / (F.col("own") + penalty) * 1e9)
+    return stage(sized.select("item", "other", weight.alias("weight")).where("weight > 0"))
+
+
+def _best_sellers(contents: DataFrame, counts: DataFrame, count: int) -> DataFrame:
+    """Per ``basket``, as many of the most bought items as surely hold ``count`` that it lacks."""
+    ranked = with_preceding(counts, [], [F.desc("baskets"), "item"], {"place": total_of(F.lit(1))})
+    places = contents.groupBy("basket").count()
+    places = places.selectExpr("basket", f"explode(sequence(0, count + {count - 1})) AS place")
+    return join_lookup(places, stage(ranked.select("place", "item")), ["place"])
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
