@@ -4,9 +4,13 @@ A side within the session's broadcast limit is left for Spark to broadcast. Beyo
 shuffled with salt: the rows of hot keys are scattered, and their partners copied to meet them.
 Adaptive execution isn't enough, as it splits a join only if both sides come straight from a
 shuffle, which a lookup that was just grouped on the join key doesn't.
+
+Salt is drawn from a whole row, so Spark can't push a later filter or column choice through it.
+Filter and select before these joins, not after.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +21,7 @@ from dialbook.operators.skew import hot_keys, salt
 from dialbook.session import fits_broadcast, shuffle_partitions
 from dialbook.workspace import with_known_size
 
-# The hottest key is cut into parts of about this share of an average task.
+# Each hot key is cut into parts of at most this share of an average task.
 _PART_OF_A_TASK = 0.1
 
 
@@ -82,14 +86,18 @@ def _salted(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], hot: Mapping[int, float], column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each of the ``rows`` of a hot key one salt, and each of their ``partners`` all salts."""
-    ways = math.ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession) / _PART_OF_A_TASK)
+    tasks, by_ways = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for hashed, share in hot.items():
+        by_ways[2 ** math.ceil(math.log2(share * tasks / _PART_OF_A_TASK))].append(hashed)
     # Equal numbers of different types hash differently, and both sides must agree on what is hot.
-    types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on]).isin(list(hot))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    types = {field.name: field.dataType for field in rows.schema.toNullable()}
+    key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in on])
+    ways = F.lit(1)
+    for count, hashes in by_ways.items():
+        ways = F.when(key_hash.isin(hashes), count).otherwise(ways)
     return (
-        rows.withColumn(column, F.when(is_hot, salt(rows, ways)).otherwise(0)),
-        partners.withColumn(column, F.explode(every_salt)),
+        rows.withColumn(column, F.when(ways > 1, salt(rows, ways)).otherwise(0)),
+        partners.withColumn(column, F.explode(F.sequence(F.lit(0), ways - 1))),
     )
 
 

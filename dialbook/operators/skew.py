@@ -9,8 +9,6 @@ from dialbook.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Keys are counted in this share of a table, or in as much more as it takes to fill these bytes.
 _COUNTED_SHARE, _COUNTED_BYTES = 0.01, 2**20
-# Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
-_MOST_HOT_KEYS = 1_000
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
@@ -26,12 +24,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     hashes = rows.select(F.xxhash64(*key).alias("hash"))
     share = min(1.0, max(_COUNTED_SHARE, _COUNTED_BYTES / (estimated_bytes(hashes) + 1)))
     counted = hashes.sample(share, seed=0).rollup("hash").count().where("count > 1")
-    counts = dict(counted.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS + 1))
-    total, tasks = counts.pop(None, 0), shuffle_partitions(rows.sparkSession)
+    # There can't be twice as many such keys as tasks, so these rows hold all, and the total.
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = dict(counted.orderBy(F.desc("count"), "hash").take(2 * tasks))
+    total = counts.pop(None, 0)
     return {hashed: count / total for hashed, count in counts.items() if 2 * tasks * count > total}
 
 
-def salt(rows: DataFrame, ways: int) -> Column:
+def salt(rows: DataFrame, ways: Column | int) -> Column:
     """A number below ``ways`` that scatters ``rows``, and that a retried task draws again.
 
     The input partition takes part so that even exact copies of a row don't all meet.

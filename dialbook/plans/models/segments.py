@@ -11,18 +11,21 @@ from dialbook.workspace import materialize
 FEATURES = ("calls_made", "success_ratio", "sales_amount")
 
 
+def plausible_pairs(calls: DataFrame, personal: DataFrame) -> DataFrame:
+    """The id and features of every pair with possible counts and an amount."""
+    counts = calls.where("calls_made > 0 AND calls_successful BETWEEN 0 AND calls_made").selectExpr(
+        "id", "calls_made", "calls_successful / calls_made AS success_ratio"
+    )
+    amounts = personal.select("id", "sales_amount").where("sales_amount IS NOT NULL")
+    return employee_pairs(counts, amounts)
+
+
 def performance_segments(calls: DataFrame, personal: DataFrame, segments: int = 5) -> DataFrame:
     """Every pair with plausible counts and an amount, clustered on its standardised features.
 
     Segments are numbered from 0 by rising mean sales amount.
     """
-    pairs = materialize(
-        employee_pairs(calls, personal)
-        .where("calls_made > 0 AND calls_successful BETWEEN 0 AND calls_made")
-        .where("sales_amount IS NOT NULL")
-        .withColumn("success_ratio", F.col("calls_successful") / F.col("calls_made"))
-        .select("id", *FEATURES)
-    )
+    pairs = materialize(plausible_pairs(calls, personal))
     moments = pairs.select([F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     scaled = {
         f"scaled_{name}": (F.col(name) - (mean or 0.0)) / (deviation or 1.0)

@@ -24,7 +24,8 @@ def address_list(
 
     :param separator: what stands between street and town once the zip code is taken out.
     """
-    pairs = employee_pairs(keep_values(calls, "area", area), personal)
+    members = keep_values(calls, "area", area).select("id")
+    pairs = employee_pairs(members, personal.select("id", "address"))
     return pairs.select(address_and_zip_code(separator))
 
 

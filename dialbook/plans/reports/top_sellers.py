@@ -13,6 +13,7 @@ from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_as_text
 from dialbook.sources.landing import land_tables
 from dialbook.sources.tables import read_employees
+from dialbook.workspace import stage
 
 
 def _by_amount(rows: DataFrame) -> list[Column]:
@@ -45,14 +46,23 @@ def top_sellers(
 def top_sellers_per_area(calls: DataFrame, personal: DataFrame, limit: int = 100) -> DataFrame:
     """:func:`top_sellers` for every non-null area, with each pair's ``position`` in it.
 
-    A row that ``limit`` rows of its own id precede can't place, and is left out of the join.
+    The ids that place are found from their amounts alone, so no other name or address is shuffled.
     """
-    placed = calls.where(F.col("area").isNotNull())
-    by_counts = [F.asc_nulls_last("calls_made"), F.asc_nulls_last("calls_successful")]
-    few_calls = first_rows(placed, ["id", "area"], by_counts, limit).drop("position")
-    few_personal = first_rows(personal, ["id"], _by_amount(personal), limit).drop("position")
-    pairs = few_calls.join(few_personal, "id")
-    return first_rows(pairs, ["area"], _by_amount(pairs), limit)
+
+    def best_pairs(counts: DataFrame, people: DataFrame) -> DataFrame:
+        # A row that ``limit`` rows of its own id precede can't place, and stays out of the join.
+        by_counts = [F.asc_nulls_last(name) for name in counts.columns]
+        few_counts = first_rows(counts, ["id", "area"], by_counts, limit).drop("position")
+        few_people = first_rows(people, ["id"], _by_amount(people), limit).drop("position")
+        pairs = few_counts.join(few_people, "id")
+        return first_rows(pairs, ["area"], _by_amount(pairs), limit)
+
+    sides = [calls.where(F.col("area").isNotNull()), personal]
+    if not fits_broadcast(personal):
+        narrow = best_pairs(sides[0].select("id", "area"), personal.select("id", "sales_amount"))
+        ids = stage(narrow.select("id"))
+        sides = [join_lookup(side, ids, ["id"], "left_semi") for side in sides]
+    return best_pairs(*sides)
 
 
 def it_data(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook.operators.joins import join_lookup, join_many, join_summary
+from dialbook.operators.joins import _salted, join_lookup, join_many, join_summary
 from dialbook.operators.skew import clustered_if_even, hot_keys
 from dialbook.session import overridden
 from tests.helpers import assert_same_rows, frame, largest_task_share, plan_of
@@ -57,6 +57,12 @@ def test_hot_key_on_either_side_is_spread_over_the_tasks(spark, as_if_large, hot
     assert largest_task_share(join_many(*sides, ["k"])) < 0.4
 
 
+def test_each_hot_key_is_cut_by_its_own_size(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("if(id % 7 = 0, 1, 0) AS k", "id AS n")
+    _, partners = _salted(rows, rows.select("k").distinct(), ["k"], hot_keys(rows, ["k"]), "salt")
+    assert_same_rows(partners.groupBy("k").count(), [(0, 64), (1, 8)])
+
+
 def test_even_keys_are_not_salted(spark, as_if_large):
     rows = spark.range(5_000).selectExpr("id % 500 AS k")
     assert hot_keys(rows, ["k"]) == {}
