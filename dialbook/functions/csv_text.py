@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
+# A line of nothing but spaces and control characters, which Spark's CSV reader passes over.
+INVISIBLE_LINE = r"^[\x00-\x20]*\z"
+
 # What counts as a plain number, per column type.
 _PLAIN_NUMBER = {
     LongType(): r"^ *-?[0-9]+ *\z",
@@ -26,13 +29,28 @@ def has_open_quote(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
+def written_fields(line: Column) -> Column:
+    """A line's fields with their quotes still on. A quote opens a field only at its start."""
+    field = F.lit(r',("(?:[^"]++|"")*+"?|[^,]*+)')
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), field)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """A written field's value: up to its closing quote, if it opens with one. Empty is null."""
+    inside = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)', 1)
+    value = F.replace(inside, F.lit('""'), F.lit('"'))
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), value).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """A line's values, split at the commas outside double quotes; empty ones are null."""
+    """A line's values by the strict rule, under which any quote shields the commas after it."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',((?:[^,"]++|"[^"]*+"?)*+)'))
-    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _unquoted)
+    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _enclosed)
 
 
-def _unquoted(field: Column) -> Column:
+def _enclosed(field: Column) -> Column:
     inside = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 

@@ -15,6 +15,7 @@ class Delivery:
 
     :param folder: the folder's name below the output folder.
     :param order: the columns that sort the file; a leading '-' means descending. Nulls come last.
+        Reports that grow with the staff have none.
     :param file_name: the file's name, if it isn't that of the folder.
     """
 
@@ -37,8 +38,9 @@ IT_DATA = Delivery(
 )
 MARKETING_ADDRESSES = Delivery("marketing_address_info", file_name="marketing_data.csv")
 DEPARTMENT_BREAKDOWN = Delivery("department_breakdown", ("area",))
-BEST_PERFORMERS = Delivery("best_performers", ("area", "rank", "id"))
+BEST_PERFORMERS = Delivery("best_performers")
 BONUS_CANDIDATES = Delivery("top_3", ("area", "position"))
+BONUS_ADVICE = Delivery("bonus_recommendation", ("area", "position"))
 TOP_PRODUCTS = Delivery(
     "top_3_most_sold_per_department_netherlands", ("area", "rank", "product_sold")
 )

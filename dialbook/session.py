@@ -75,6 +75,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def with_shuffles_kept(rows: DataFrame) -> DataFrame:
+    """Run all stages of ``rows`` but the last, so that each later action repeats only that one.
+
+    Nothing is stored beyond Spark's shuffle files, which it recomputes if an executor is lost.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle.
 

@@ -1,4 +1,4 @@
-"""The offices' raw CSV files: a header on line 1, then one record per line.
+"""The offices' raw CSV files: a header on line 1, then one record per line that isn't blank.
 
 Empty and missing fields are null, surplus fields are ignored, and an unreadable number is null
 in its own column only, so no record makes a load fail. Large files are read in splits.
@@ -11,60 +11,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from dialbook.functions.csv_text import field_at, header_names, typed
+from dialbook.functions.csv_text import (
+    INVISIBLE_LINE,
+    field_at,
+    header_text,
+    typed,
+    unquoted,
+    written_fields,
+)
+from dialbook.functions.nulls import is_blank
 from dialbook.operators.joins import join_lookup
 from dialbook.workspace import stage
 
 Reader = DataFrameReader | DataStreamReader
 
+# The layouts of this many files, each a path and a few numbers, take some megabytes.
+_BROADCAST_FILES = 20_000
+
 
 def read_as_text(reader: Reader, path: str, names: Sequence[str]) -> DataFrame:
     """Read fields by position and leave them as they were written.
 
     :param reader: ``spark.read`` or ``spark.readStream``.
     """
-    schema = ", ".join(f"{name} string" for name in names)
-    records = reader.schema(schema).csv(path, header=True, escape='"', recursiveFileLookup=True)
-    # Of a line that was cut off right after an opening quote, Spark keeps that quote as the value.
-    # A last value that really is one quote looks the same, and is read as null too.
-    cut_off = {
-        name: (F.col(name) == '"') & (F.concat_ws("", *names[index:]) == '"')
-        for index, name in enumerate(names)
-    }
-    return records.withColumns({name: F.when(~cut_off[name], F.col(name)) for name in names})
+    values = [unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
+    return _records(reader, path).select(values)
 
 
 def read_by_position(reader: Reader, path: str, schema: StructType) -> DataFrame:
     """Read files whose fields come in the order of ``schema``, whatever their header says."""
-    records = read_as_text(reader, path, schema.names)
-    return records.select([typed(F.col(f.name), f.dataType).alias(f.name) for f in schema])
+    return _typed(read_as_text(reader, path, schema.names), schema)
 
 
 def read_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files whose headers differ, finding each column of ``schema`` by its name.
 
     Case and a byte order mark are ignored, and of equal names the first counts. A column that a
-    file doesn't name is null.
+    file doesn't name is null. Unless the files are very many, none is opened before an action.
     """
+    text = spark.read.text(path, recursiveFileLookup=True)
     places = [F.array_position("names", name).alias(name) for name in schema.names]
-    layouts = stage(_headers(spark, path).select("file", *places))
-    width = layouts.agg(F.max(F.array_max(F.array(*schema.names)))).first()[0] or 1
-    positions = [f"field_{index}" for index in range(width)]
-    records = read_as_text(spark.read, path, positions).select(
-        F.col("_metadata.file_path").alias("file"), F.array(*positions).alias("fields")
-    )
-    fields = F.col("fields")
-    return join_lookup(records, layouts, ["file"]).select(
-        [typed(field_at(fields, F.col(f.name)), f.dataType).alias(f.name) for f in schema]
-    )
+    records, layouts = _records(spark.read, path), _headers(text).select("file", *places)
+    if len(text.inputFiles()) <= _BROADCAST_FILES:
+        laid_out = records.join(F.broadcast(layouts), "file")
+    else:
+        laid_out = join_lookup(records, stage(layouts), ["file"])
+    values = [unquoted(field_at(F.col("fields"), F.col(name))).alias(name) for name in schema.names]
+    return _typed(laid_out.select(values), schema)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The names on each file's first line. Within a split, row ids rise in file order."""
-    text = spark.read.text(path, recursiveFileLookup=True)
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    return records.select([typed(F.col(f.name), f.dataType).alias(f.name) for f in schema])
+
+
+def _records(reader: Reader, path: str) -> DataFrame:
+    """Each record's ``file`` and its ``fields`` as they are written.
+
+    Spark's CSV reader is only asked to skip the headers: its separator and quote are set to line
+    ends, which no line holds. It also skips lines of nothing but tabs and other controls, which are
+    records, so the text reader fetches those.
+    """
+    reader = reader.schema("value string").option("recursiveFileLookup", True)
+    line = F.col("value")
+    invisible = reader.text(path).where(line.rlike(INVISIBLE_LINE) & ~is_blank(line))
+    visible = reader.csv(path, header=True, sep="\r", quote="\n")
+    columns = [F.col("_metadata.file_path").alias("file"), written_fields(line).alias("fields")]
+    return visible.select(columns).union(invisible.select(columns))
+
+
+def _headers(text: DataFrame) -> DataFrame:
+    """The ``names`` on each file's first line. Within a split, row ids rise in file order."""
     lines = text.where(F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("place"),
         "value",
     )
-    return lines.groupBy("file").agg(header_names(F.min_by("value", "place")).alias("names"))
+    names = F.transform(written_fields(header_text(F.min_by("value", "place"))), unquoted)
+    return lines.groupBy("file").agg(names.alias("names"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialbook.functions.numbers import without_exponent
+from dialbook.session import with_shuffles_kept
 from dialbook.sources.files import Draft, Folder
-from dialbook.workspace import materialize
 
 _DIALECT = {
     "escape": '"',
@@ -42,16 +42,19 @@ def write_single_csv(
 ) -> DataFrame:
     """Deliver ``rows`` as one CSV file in the folder at ``path``, and return them.
 
-    The rows are always computed in parallel. A long report is also written in parallel, if the
-    file system can join the parts; otherwise one task streams the finished rows into the file.
-    The file takes the place of the earlier one only when it is whole.
+    The rows are always computed in parallel, and written nowhere else. A long report is also
+    written in parallel, if the file system can join the parts; otherwise one task streams the
+    finished rows into the file. The file takes the place of the earlier one only when it is whole.
+
+    :param order: for reports of a bounded length only, since one task may have to sort them.
     """
-    rows = materialize(rows)
+    rows = with_shuffles_kept(rows)
+    partitions = rows.rdd.getNumPartitions()
     with Draft(rows.sparkSession, path) as draft:
-        if rows.rdd.getNumPartitions() > SINGLE_WRITER_PARTITIONS and draft.can_join():
+        if partitions > SINGLE_WRITER_PARTITIONS and draft.can_join():
             whole = _write_in_parts(rows, draft, order)
         else:
-            whole = _write_at_once(rows, draft, order)
+            whole = _write_at_once(rows if partitions == 1 else rows.repartition(1), draft, order)
         draft.publish(whole, file_name)
     return rows
 
@@ -63,8 +66,7 @@ def _write_in_parts(rows: DataFrame, draft: Draft, order: Sequence[Column | str]
     return "whole"
 
 
-def _write_at_once(rows: DataFrame, draft: Draft, order: Sequence[Column | str]) -> str:
-    together = rows.coalesce(1)
+def _write_at_once(together: DataFrame, draft: Draft, order: Sequence[Column | str]) -> str:
     ordered = together.sortWithinPartitions(*order) if order else together
     _write(ordered, draft.path, header=True, maxRecordsPerFile=0)
     (part,) = _parts(draft)

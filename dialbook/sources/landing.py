@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.nulls import is_blank
+from dialbook.functions.csv_text import INVISIBLE_LINE
 from dialbook.session import run_together
 from dialbook.sources.tables import MARK_WHEN_COMPLETE, read_table
 from dialbook.workspace import new_folder
@@ -24,9 +24,9 @@ def land_lines(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIE
     """
     is_header = F.col("line_no") == 1
     numbered = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+    header = F.when(is_header & ~F.col("line").rlike(INVISIBLE_LINE), F.col("line"))
     files = numbered.groupBy("file_name").agg(
-        F.min(F.when(is_header & ~is_blank(F.col("line")), F.col("line"))).alias("header"),
-        F.collect_set("piece").alias("pieces"),
+        F.min(header).alias("header"), F.collect_set("piece").alias("pieces")
     )
     headers = files.select(
         "file_name",
