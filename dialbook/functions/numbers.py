@@ -4,19 +4,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,6)"
+# It takes more than 10^16 smaller amounts to overflow that type. A double this large has no cents.
+_HUGE_AMOUNT = 1e16
 
 # Up to this numerator, double arithmetic can't mistake a near-half for a half.
 _EXACT_IN_DOUBLES = 10**12
 
 
 def money(amount: Column) -> Column:
-    """An amount as a decimal, so that its sum doesn't depend on the order of the rows."""
-    return amount.cast(MONEY)
+    """An amount as a decimal, so that its sum doesn't depend on the order of the rows.
+
+    One too large for that counts as zero here, and in full in :func:`excess`.
+    """
+    return F.when(F.abs(amount) >= _HUGE_AMOUNT, 0.0).otherwise(amount).cast(MONEY)
+
+
+def excess(amount: Column) -> Column:
+    """An amount that is too large for :func:`money`, as a double; null for all others."""
+    return F.when(F.abs(amount) >= _HUGE_AMOUNT, amount)
 
 
-def rounded_amount(total: Column) -> Column:
-    """A sum of :func:`money` to the cent, as a double."""
-    return F.round(total, 2).cast("double")
+def rounded_amount(money_sum: Column, excess_sum: Column) -> Column:
+    """The whole of a sum of :func:`money` and one of :func:`excess`, to the cent, as a double."""
+    return F.round(money_sum, 2).cast("double") + F.zeroifnull(excess_sum)
 
 
 def total(value: Column | str) -> Column:
@@ -36,21 +46,27 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(is_small, nearest / 100).otherwise(F.round(exact, 2).cast("double"))
 
 
+def rounded_percentage(part: Column, whole: Column) -> Column:
+    """One integer as an exact percentage of another, to two places, as a decimal."""
+    share = F.try_divide(part.cast("decimal(22,0)"), whole.cast("decimal(22,0)"))
+    return (F.round(share, 4) * 100).cast("decimal(27,2)")
+
+
 def percent_label(part: Column, whole: Column, short: bool = False) -> Column:
     """``part`` as a percentage of ``whole``, such as '68.50%', or '68.5%' if ``short``.
 
     Both are integers. Null if either is null or ``whole`` is zero.
     """
-    share = F.try_divide(part.cast("decimal(22,0)"), whole.cast("decimal(22,0)"))
-    digits = (F.round(share, 4) * 100).cast("decimal(27,2)").cast("string")
+    digits = rounded_percentage(part, whole).cast("string")
     if short:
         digits = F.regexp_replace(digits, "0$", "")
     return F.concat(digits, F.lit("%"))
 
 
-def money_label(amount: Column) -> Column:
-    """A sum of :func:`money` for people to read, such as '12,345,678.50'."""
-    return F.format_number(F.round(amount, 2), 2)
+def money_label(money_sum: Column, excess_sum: Column) -> Column:
+    """The same whole as :func:`rounded_amount` for people to read, such as '12,345,678.50'."""
+    huge = F.format_number(rounded_amount(money_sum, excess_sum), 2)
+    return F.when(excess_sum != 0, huge).otherwise(F.format_number(F.round(money_sum, 2), 2))
 
 
 def without_exponent(value: Column) -> Column:

@@ -8,7 +8,7 @@ pairs are found by multiplying counts, without forming the pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.functions.numbers import money, rounded_ratio
+from dialbook.functions.numbers import excess, money, rounded_ratio
 from dialbook.operators.joins import join_lookup, join_many
 
 
@@ -28,14 +28,16 @@ def success_ratio() -> Column:
 
 
 def amounts_per_id(personal: DataFrame) -> DataFrame:
-    """Each id's number of ``personal_rows`` and their summed ``amount``."""
+    """Each id's number of ``personal_rows`` and their summed ``amount`` and ``excess``."""
     return personal.groupBy("id").agg(
-        F.count("*").alias("personal_rows"), F.sum(money(F.col("sales_amount"))).alias("amount")
+        F.count("*").alias("personal_rows"),
+        F.sum(money(F.col("sales_amount"))).alias("amount"),
+        F.sum(excess(F.col("sales_amount"))).alias("excess"),
     )
 
 
 def area_totals(calls: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Per area, the number of ``pairs`` and their sums of ``amount`` and of both call counts.
+    """Per area, the number of ``pairs`` and their sums of ``amount``, ``excess`` and call counts.
 
     The sums are decimals, so an absurd count in a raw file can't overflow them.
 
@@ -45,10 +47,11 @@ def area_totals(calls: DataFrame, amounts: DataFrame) -> DataFrame:
         F.sum(F.col(name).cast("decimal(19,0)") * F.col("personal_rows")).alias(name)
         for name in ("calls_made", "calls_successful")
     ]
+    sums = [F.sum(name).alias(name) for name in ("amount", "excess")]
     return (
         join_lookup(calls, amounts, ["id"])
         .groupBy("area")
-        .agg(F.sum("personal_rows").alias("pairs"), F.sum("amount").alias("amount"), *counts)
+        .agg(F.sum("personal_rows").alias("pairs"), *sums, *counts)
     )
 
 

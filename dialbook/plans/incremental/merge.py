@@ -5,18 +5,20 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from dialbook.sources.feeds import BATCHES, batch_borders, sent_between
-from dialbook.sources.versioned import KeyedTable
+from dialbook.sources.feeds import BATCHES, new_batches
+from dialbook.sources.versioned import BatchLog, KeyedTable
 
 log = logging.getLogger(__name__)
 
 
 class FeedMerge(ABC):
-    """Merges a feed into a table whose version is the ``sent_at`` up to which it is current.
+    """Merges a feed into a table under ``path``, whose version is its last batch's number.
 
-    The table is thus its own record of progress, and a batch and its record can't come apart.
+    A batch is put into an inbox before it is merged. The inbox says which messages were taken, and
+    the table how many batches were merged, so a stop at any point loses and doubles nothing.
     """
 
+    path: str
     table: KeyedTable
 
     @abstractmethod
@@ -35,24 +37,28 @@ class FeedMerge(ABC):
         return self.table.read()
 
     def run(self, feed: DataFrame, batches: int = BATCHES, stop_after: int | None = None) -> None:
-        """Merge the messages that were sent after the recorded progress.
+        """Finish a batch that broke off, then merge every message that no earlier run took.
 
-        :param feed: must be complete up to its latest ``sent_at``; it may grow between runs.
-        :param batches: the number of periods into which the feed is cut.
+        :param feed: may gain messages between runs, whenever they were sent, and may lose old ones.
+        :param batches: the number of periods into which the new messages are cut.
         :param stop_after: end the run after this many of them.
         """
-        before_feed, *ends = batch_borders(feed, batches)
+        inbox = BatchLog(feed.sparkSession, f"{self.path}/inbox", feed.schema.toDDL())
         if self.table.version() is None:
-            self.create(before_feed)
-        for end in ends[:stop_after]:
-            progress = self.table.version()
-            if end > progress:
-                log.info("%s: merging what was sent up to %d", type(self).__name__, end)
-                self.merge(sent_between(feed, progress, end), progress, end)
+            self.create(0)
+        self._catch_up(inbox)
+        for batch in new_batches(feed, inbox, batches)[:stop_after]:
+            inbox.append(batch)
+            self._catch_up(inbox)
+
+    def _catch_up(self, inbox: BatchLog) -> None:
+        for number in sorted(inbox.versions(after=self.table.version())):
+            log.info("%s: merging batch %d", type(self).__name__, number)
+            self.merge(inbox.read([number]), number - 1, number)
 
 
 def merge_with_restart(merge: FeedMerge, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Merge ``feed`` in two runs, the second of which is offered all of it again."""
     merge.run(feed, batches, stop_after=batches - 1)
-    merge.run(feed, batches)
+    merge.run(feed, batches=1)
     return merge.result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_table
-from dialbook.sources.versioned import KeyedTable
+from dialbook.sources.versioned import KeyedTable, id_bucket
 from dialbook.workspace import output_root
 
 # Of two changes the later wins by these columns. When they were sent plays no part.
@@ -28,22 +28,22 @@ class PersonalMerge(FeedMerge):
     """
 
     def __init__(self, personal: DataFrame, path: str) -> None:
-        self._personal = personal
+        self._personal, self.path = personal, path
         extra = "changed_at timestamp, change_id bigint, has_left boolean"
         schema = f"{schemas.PERSONAL.toDDL()}, {extra}"
-        self.table = KeyedTable(personal.sparkSession, path, schema, ["id"])
+        self.table = KeyedTable(personal.sparkSession, path, schema, ["id"], part=id_bucket("id"))
 
     def create(self, version: int) -> None:
         unchanged = ["null AS changed_at", "null AS change_id", "false AS has_left"]
         self.table.replace(version, self._personal.selectExpr("*", *unchanged))
 
     def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
-        applied = self.table.read(base, keys=batch.select("id")).where("changed_at IS NOT NULL")
+        applied = self.table.read(base, keys=batch.select("id"), where="changed_at IS NOT NULL")
         changes = batch.select(applied.columns).union(applied)
         return self.table.upsert(version, latest_changes(changes))
 
     def result(self) -> DataFrame:
-        return self.table.read().where("NOT has_left").select(*schemas.PERSONAL.names, "changed_at")
+        return self.table.read(where="NOT has_left").select(*schemas.PERSONAL.names, "changed_at")
 
 
 def personal_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_table
-from dialbook.sources.versioned import KeyedTable
+from dialbook.sources.versioned import KeyedTable, id_bucket
 from dialbook.workspace import output_root
 
 
@@ -17,9 +17,9 @@ class SalesMerge(FeedMerge):
     """
 
     def __init__(self, sales: DataFrame, path: str) -> None:
-        self._sales = sales
+        self._sales, self.path = sales, path
         schema = f"{schemas.SALES.toDDL()}, sold_at timestamp, origin string"
-        self.table = KeyedTable(sales.sparkSession, path, schema, ["id"])
+        self.table = KeyedTable(sales.sparkSession, path, schema, ["id"], part=id_bucket("id"))
 
     def create(self, version: int) -> None:
         untouched = self._sales.selectExpr("*", "null AS sold_at", "'kept' AS origin")
@@ -27,8 +27,7 @@ class SalesMerge(FeedMerge):
 
     def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
         restated = (
-            self.table.read(base, keys=batch.select("id"))
-            .where("origin != 'new'")
+            self.table.read(base, keys=batch.select("id"), columns=["id"], where="origin != 'new'")
             .selectExpr("id", "'restated' AS origin")
             .distinct()
         )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.numbers import MONEY, money, rounded_amount, total
+from dialbook.functions.numbers import MONEY, excess, money, rounded_amount, total
 from dialbook.plans.employees import amounts_per_id, area_totals
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.plans.incremental.personal import PersonalMerge
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_employees, read_table
-from dialbook.sources.versioned import KeyedTable
+from dialbook.sources.versioned import KeyedTable, id_bucket
 from dialbook.workspace import output_root, with_known_size
 
 
@@ -22,9 +22,9 @@ class CallTotalsMerge(FeedMerge):
     """Adds each distinct shift report to the call totals of its id and area."""
 
     def __init__(self, calls: DataFrame, path: str) -> None:
-        self._calls = calls
-        schema = f"{schemas.CALLS.toDDL()}, reports bigint"
-        self.table = KeyedTable(calls.sparkSession, path, schema, ["id", "area"])
+        self._calls, self.path = calls, path
+        schema, key = f"{schemas.CALLS.toDDL()}, reports bigint", ["id", "area"]
+        self.table = KeyedTable(calls.sparkSession, path, schema, key, part=id_bucket("id"))
 
     def create(self, version: int) -> None:
         known = self._calls.where("id IS NOT NULL").withColumn("reports", F.lit(0))
@@ -45,9 +45,9 @@ class BreakdownRefresh(FeedMerge):
     """
 
     def __init__(self, calls: DataFrame, personal: DataFrame, path: str) -> None:
-        self._calls = calls
+        self._calls, self.path = calls, path
         self._personal = PersonalMerge(personal, f"{path}/personal")
-        schema = f"area string, pairs bigint, amount {MONEY}"
+        schema = f"area string, pairs bigint, amount {MONEY}, excess double"
         self.table = KeyedTable(calls.sparkSession, f"{path}/totals", schema, ["area"])
 
     def create(self, version: int) -> None:
@@ -57,25 +57,28 @@ class BreakdownRefresh(FeedMerge):
 
     def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
         new = self._personal.merge(batch, base, version)
-        old = self._personal.table.read(base, keys=new.select("id"))
+        old = self._personal.table.read(
+            base, keys=new.select("id"), columns=["id", "sales_amount"], where="NOT has_left"
+        )
         added, removed = (
-            rows.where("NOT has_left").select(
+            rows.select(
                 "id",
                 F.lit(sign).alias("personal_rows"),
                 money(F.col("sales_amount") * sign).alias("amount"),
+                excess(F.col("sales_amount") * sign).alias("excess"),
             )
-            for rows, sign in ((new, 1), (old, -1))
+            for rows, sign in ((new.where("NOT has_left"), 1), (old, -1))
         )
         moves = self._per_area(with_known_size(_summed(added.union(removed), "id")))
         totals = _summed(self.table.read(base).unionByName(moves), "area")
         return self.table.replace(version, totals.where("pairs > 0"))
 
     def result(self) -> DataFrame:
-        amount = rounded_amount(F.col("amount")).alias("total_sales_amount")
+        amount = rounded_amount(F.col("amount"), F.col("excess")).alias("total_sales_amount")
         return self.table.read().select("area", F.col("pairs").alias("employees"), amount)
 
     def _per_area(self, amounts: DataFrame) -> DataFrame:
-        return area_totals(self._calls, amounts).select("area", "pairs", "amount")
+        return area_totals(self._calls, amounts).select("area", "pairs", "amount", "excess")
 
 
 def call_totals_merge(

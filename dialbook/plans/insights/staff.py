@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.numbers import money, rounded_ratio, total
+from dialbook.functions.numbers import excess, money, rounded_ratio, total
 from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.operators.quantiles import cumulative_histogram, percentile
 from dialbook.operators.ranking import with_ranks
@@ -64,7 +64,7 @@ def amount_distribution(calls: DataFrame, personal: DataFrame) -> DataFrame:
     weighted = weighted_amounts(calls, personal)
     histogram = cumulative_histogram(weighted, "area", "sales_amount", F.col("pairs"))
 
-    exact_sum = F.sum(money(amount) * equal).cast("double")
+    exact_sum = F.sum(money(amount) * equal).cast("double") + total(excess(amount) * equal)
     differences = F.sum(amount * equal * (F.col("below") * 2 + equal - size))
     return (
         histogram.groupBy("area", size, "mean")

@@ -14,7 +14,7 @@ def breakdown(calls: DataFrame, personal: DataFrame) -> DataFrame:
     successful, made = F.col("calls_successful"), F.col("calls_made")
     return area_totals(calls, amounts_per_id(personal)).select(
         "area",
-        rounded_amount(F.col("amount")).alias("total_sales_amount"),
+        rounded_amount(F.col("amount"), F.col("excess")).alias("total_sales_amount"),
         successful.cast("double").alias("total_calls_successful"),
         made.cast("double").alias("total_calls_made"),
         percent_label(successful, made, short=True).alias("percentage_successful"),
@@ -23,7 +23,7 @@ def breakdown(calls: DataFrame, personal: DataFrame) -> DataFrame:
 
 def readable_breakdown(calls: DataFrame, personal: DataFrame) -> DataFrame:
     """Money and percentage as labels, per area and, where ``is_total``, for the whole firm."""
-    measures = ["amount", "calls_made", "calls_successful"]
+    measures = ["amount", "excess", "calls_made", "calls_successful"]
     areas = area_totals(calls, amounts_per_id(personal)).select("area", *measures)
     firm = areas.agg(F.lit(None).alias("area"), *[F.sum(name).alias(name) for name in measures])
     lines = areas.withColumn("is_total", F.lit(False)).unionByName(
@@ -33,7 +33,7 @@ def readable_breakdown(calls: DataFrame, personal: DataFrame) -> DataFrame:
     return lines.select(
         "is_total",
         "area",
-        money_label(F.col("amount")).alias("total_sales"),
+        money_label(F.col("amount"), F.col("excess")).alias("total_sales"),
         percentage.alias("percentage_successful"),
     )
 
@@ -42,7 +42,7 @@ def value_of_a_success(calls: DataFrame, personal: DataFrame) -> DataFrame:
     """Each area's sales amount divided by its successful calls."""
     totals = area_totals(calls, amounts_per_id(personal)).select(
         "area",
-        rounded_amount(F.col("amount")).alias("total_sales_amount"),
+        rounded_amount(F.col("amount"), F.col("excess")).alias("total_sales_amount"),
         F.col("calls_successful").cast("bigint").alias("total_calls_successful"),
     )
     per_success = F.try_divide("total_sales_amount", "total_calls_successful")

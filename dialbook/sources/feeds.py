@@ -1,28 +1,54 @@
-"""Cutting a feed into batches by the time at which its messages were sent.
+"""Taking the new messages of a feed, in batches by the time at which they were sent.
 
-Times are microseconds since 1970. Deliveries of one message are exact copies, ``sent_at``
-included, so they always fall into the same batch.
+What is new is decided by the ids of the messages already taken, never by a time: a message may
+turn up in the feed long after others that were sent later. Deliveries of one message are exact
+copies, ``sent_at`` included, so within a run they fall into the same batch.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.operators.joins import join_lookup
+from dialbook.operators.skew import hot_keys
+from dialbook.sources.versioned import BatchLog
+from dialbook.workspace import stage
+
 BATCHES = 3
 # A message that is sent any longer after its event is late.
 ALLOWED_DELAY = timedelta(hours=48)
 
 
-def batch_borders(feed: DataFrame, batches: int = BATCHES) -> list[int]:
-    """The instant before the first message, and then the ends of ``batches`` equal periods."""
-    sent = F.unix_micros("sent_at")
-    first, last = feed.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
-    ends = [first + (last - first) * number // batches for number in range(1, batches + 1)]
-    return [first - 1, *ends]
+def not_yet_taken(rows: DataFrame, inbox: BatchLog, identity: Sequence[str]) -> DataFrame | None:
+    """The ``rows`` whose identity the inbox lacks; none if it has a batch and lacks nothing.
+
+    Only the identities of the old rows are read and compared.
+    """
+    if next(inbox.versions(), None) is None:
+        return rows
+    new = stage(rows.select(*identity).distinct().join(inbox.read(), list(identity), "left_anti"))
+    return None if new.isEmpty() else stage(join_lookup(rows, new, identity, "left_semi"))
 
 
-def sent_between(feed: DataFrame, after: int, up_to: int) -> DataFrame:
-    """The messages sent in a period. The filter reaches the scan, which skips other periods."""
-    start, end = (F.timestamp_micros(F.lit(instant)) for instant in (after, up_to))
-    return feed.where((F.col("sent_at") > start) & (F.col("sent_at") <= end))
+def new_batches(feed: DataFrame, inbox: BatchLog, batches: int = BATCHES) -> list[DataFrame]:
+    """The messages that ``inbox`` lacks, cut into equal periods of ``sent_at``.
+
+    The feed's first column identifies a message. A flood of copies of one is thinned out here,
+    since a stream would send them all to one task.
+    """
+    identity = feed.columns[:1]
+    new = not_yet_taken(feed, inbox, identity)
+    if new is None:
+        return []
+    sent = F.unix_micros("sent_at")
+    first, last = new.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+    ends = {first + (last - first) * number // batches for number in range(1, batches + 1)}
+    borders = [F.timestamp_micros(F.lit(border)) for border in [first - 1, *sorted(ends)]]
+    messages = new.distinct() if hot_keys(new, identity) else new
+    return [
+        messages.where((F.col("sent_at") > start) & (F.col("sent_at") <= end))
+        for start, end in pairwise(borders)
+    ]

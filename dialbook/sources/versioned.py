@@ -1,13 +1,13 @@
 """Parquet tables that are written batch by batch, safely across failures.
 
 Every batch goes to a folder of its own, ``version=<n>``, which counts only once Spark has marked
-it complete. A half-written batch is never read, and a replayed one overwrites its own folder.
-Nothing here deletes: folders older than the latest snapshot are left to a retention policy.
+it complete. A half-written batch is never read, and a replayed one overwrites its own folder. A
+large table is divided further, into ``part=<n>``, so that a batch reads only what it touches.
+Nothing here deletes: folders that a snapshot has superseded are left to a retention policy.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,64 +17,117 @@ from dialbook.operators.joins import join_lookup
 from dialbook.operators.ranking import first_row
 from dialbook.session import fits_broadcast
 from dialbook.sources.files import Folder
-from dialbook.sources.tables import COMPLETE_MARK, write_table
+from dialbook.sources.tables import COMPLETE_MARK, MARK_WHEN_COMPLETE
 from dialbook.workspace import stage
 
+IDS_PER_RUN, BUCKETS = 2**20, 256
+
+
+def id_bucket(column: str) -> Column:
+    """A part for each id. Runs of consecutive ids share one, so that new ids touch few parts."""
+    return F.expr(f"pmod(zeroifnull(`{column}`) div {IDS_PER_RUN}, {BUCKETS})")
+
 
 class BatchLog:
     """An append-only table.
 
     :param schema: the columns, as DDL.
+    :param part: a non-null integer with few values, such as a day, by which rows are divided.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark, self._path, self._schema = spark, path, StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, part: Column | None = None
+    ) -> None:
+        self._spark, self.path, self._schema = spark, path, StructType.fromDDL(schema)
+        self._folder, self._part = Folder(spark, path), part
 
     def versions(self, after: float = -math.inf, up_to: float = math.inf) -> Iterator[int]:
         """The complete versions in a range, newest first."""
-        names = [name for name in self._folder.names() if name.startswith("version=")]
-        folders = {int(name.removeprefix("version=")): name for name in names}
-        for version, name in sorted(folders.items(), reverse=True):
-            if after < version <= up_to and self._folder.holds(f"{name}/{COMPLETE_MARK}"):
-                yield version
+        for version in sorted(_numbers(self._folder, "version"), reverse=True):
+            if after < version <= up_to:
+                if self._folder.holds(f"version={version}/{COMPLETE_MARK}"):
+                    yield version
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version`` and return them read back."""
-        write_table(rows.to(self._schema), f"{self._path}/version={version}")
+        rows, divided_by = rows.to(self._schema), []
+        if self._part is not None:
+            rows, divided_by = rows.withColumn("part", self._part), ["part"]
+            rows = rows.hint("rebalance", "part")
+        writer = rows.write.mode("overwrite").partitionBy(divided_by)
+        options = {**MARK_WHEN_COMPLETE, "partitionOverwriteMode": "static"}
+        writer.options(**options).parquet(f"{self.path}/version={version}")
         return self.read([version])
 
-    def read(self, versions: Iterable[int] | None = None, numbered: bool = False) -> DataFrame:
-        """The rows of the given versions, or of all; ``numbered`` adds the column ``version``."""
-        versions = self.versions() if versions is None else versions
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next version, counting from 1."""
+        self.write(next(self.versions(), 0) + 1, rows)
+
+    def read(
+        self,
+        versions: Iterable[int] | None = None,
+        parts: Collection[int] | None = None,
+        numbered: bool = False,
+        each_part_once: bool = False,
+    ) -> DataFrame:
+        """The rows of the given versions and parts, or of all. No other folder is opened.
+
+        :param numbered: adds the column ``version``.
+        :param each_part_once: takes a part only from the first of ``versions`` that has it.
+        """
+        paths = {}
+        for version in self.versions() if versions is None else versions:
+            for part, path in self._folders(version).items():
+                if parts is None or part in parts:
+                    paths.setdefault(part if each_part_once else path, path)
         schema = StructType(list(self._schema)).add("version", "long") if numbered else self._schema
-        paths = [f"{self._path}/version={version}" for version in versions]
-        options = {"basePath": self._path} if paths and numbered else {}
-        return self._spark.read.schema(schema).options(**options).parquet(*paths)
+        options = {"basePath": self.path} if paths and numbered else {}
+        reader = self._spark.read.schema(schema).options(**options)
+        return reader.parquet(*paths.values()).select(schema.names)
+
+    def _folders(self, version: int) -> dict[int | None, str]:
+        path = f"{self.path}/version={version}"
+        if self._part is None:
+            return {None: path}
+        return {n: f"{path}/part={n}" for n in _numbers(Folder(self._spark, path), "part")}
 
 
 class KeyedTable:
     """A table in which a batch replaces or deletes rows by key, and writes only those rows.
 
     The table is its latest snapshot with the later changes laid over it. Once there are
-    ``max_changes`` of them, they are folded into a new snapshot. Null keys equal each other.
+    ``max_changes`` of them, the parts that they touched get a new snapshot.
+
+    :param key: null keys equal each other. Without a key, a batch only adds rows.
+    :param part: as for :class:`BatchLog`; rows with one key must have one part.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 32,
+        part: Column | None = None,
     ) -> None:
-        self._key, self._max_changes = list(key), max_changes
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean")
+        self._key, self._max_changes, self._part = list(key), max_changes, part
+        self._columns = StructType.fromDDL(schema).names
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, deleted boolean", part)
+        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean", part)
 
     def version(self) -> int | None:
         """The latest version that was written completely; none if the table is new."""
-        snapshot, changes = self._parts(math.inf)
-        return max(snapshot + changes, default=None)
+        snapshots, changes = self._versions(math.inf)
+        return max(snapshots + changes, default=None)
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, in which keys may repeat, the whole table, and return it read back."""
-        return self._snapshots.write(version, rows)
+        """Make ``rows``, in which keys may repeat, the whole table, and return them read back.
+
+        Of a table with parts, only those that ``rows`` fall into are replaced.
+        """
+        written = self._snapshots.write(version, rows.withColumn("deleted", F.lit(False)))
+        return written.select(self._columns)
 
     def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Let each row replace all stored rows of its key, and return the rows read back.
@@ -83,24 +136,55 @@ class KeyedTable:
         :param deleted: true for the rows that remove their key instead.
         """
         written = self._changes.write(version, rows.withColumn("deleted", F.lit(deleted)))
-        if len(self._parts(version)[1]) >= self._max_changes:
+        if len(self._versions(version)[1]) >= self._max_changes:
             self.compact(version)
         return written
 
     def compact(self, as_of: float = math.inf) -> None:
-        """Fold the changes into a new snapshot, so that reading the table is a plain scan again."""
-        _, changes = self._parts(as_of)
-        if changes:
-            self.replace(max(changes), self.read(as_of))
+        """Fold the changes into their parts, so that reading the table is a plain scan again.
 
-    def read(self, as_of: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of a version.
-
-        :param keys: values of some or all key columns; only rows that match one are read.
+        The marks of the latest deletions are kept, so that an emptied part still gets its folder.
+        """
+        _, changes = self._versions(as_of)
+        if changes:
+            changed = self._changes.read(changes)
+            live = self.read(as_of, self.parts_of(changed)).withColumn("deleted", F.lit(False))
+            self._snapshots.write(max(changes), live.union(changed.where("deleted")))
+
+    def parts_of(self, rows: DataFrame) -> set[int] | None:
+        """The parts that ``rows`` fall into; none if the table isn't divided."""
+        if self._part is None:
+            return None
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(
+        self,
+        as_of: float = math.inf,
+        parts: Collection[int] | None = None,
+        keys: DataFrame | None = None,
+        columns: Sequence[str] | None = None,
+        where: str = "true",
+    ) -> DataFrame:
+        """The table as of a version. Every restriction takes effect before any join.
+
+        :param parts: the parts to open; by default those of ``keys``, or else all.
+        :param keys: values of some columns; only rows that match one are read.
+        :param columns: the columns wanted, which must include those of the key and of ``keys``.
+        :param where: a condition on the current rows.
         """
-        snapshot, changes = self._parts(as_of)
-        kept, changed = self._snapshots.read(snapshot), self._changes.read(changes, numbered=True)
-        if keys is not None and (snapshot or changes):
+        columns = list(columns or self._columns)
+        snapshots, changes = self._versions(as_of)
+        is_lookup = keys is not None and bool(snapshots or changes)
+        if is_lookup and parts is None:
+            parts = self.parts_of(keys)
+        is_wanted = f"NOT deleted AND ({where})"
+        kept = self._snapshots.read(snapshots, parts, each_part_once=True)
+        kept = kept.where(is_wanted).select(columns)
+        changed = self._changes.read(changes, parts, numbered=True)
+        changed = changed.select(*columns, "version", F.expr(is_wanted).alias("is_wanted"))
+        replaced = changed.select(self._key)
+
+        if is_lookup:
             keys = keys if fits_broadcast(keys) else stage(keys.distinct())
             kept, changed = (
                 join_lookup(rows, keys, keys.columns, "left_semi", null_safe=True)
@@ -108,14 +192,24 @@ class KeyedTable:
             )
         if not changes:
             return kept
-        latest = first_row(changed, self._key, [F.desc("version")]) if changes[1:] else changed
-        live = latest.where("NOT deleted").select(kept.columns)
-        if not snapshot:
-            return live
-        kept = join_lookup(kept, changed.select(self._key), self._key, "left_anti", null_safe=True)
-        return kept.unionByName(live)
-
-    def _parts(self, as_of: float) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        snapshot = list(islice(self._snapshots.versions(up_to=as_of), 1))
-        return snapshot, list(self._changes.versions(max(snapshot, default=-math.inf), as_of))
+        if self._key and changes[1:]:
+            changed = first_row(changed, self._key, [F.desc("version")])
+        if self._key and snapshots:
+            kept = join_lookup(kept, replaced, self._key, "left_anti", null_safe=True)
+        live = changed.where("is_wanted").select(columns)
+        return kept.union(live) if snapshots else live
+
+    def _versions(self, as_of: float) -> tuple[list[int], list[int]]:
+        """The snapshots that may hold current rows, newest first, and the changes since."""
+        snapshots = []
+        for version in self._snapshots.versions(up_to=as_of):
+            snapshots.append(version)
+            if self._part is None:
+                break
+        return snapshots, list(self._changes.versions(max(snapshots, default=-math.inf), as_of))
+
+
+def _numbers(folder: Folder, label: str) -> list[int]:
+    """The numbers of the entries named ``<label>=<number>``."""
+    names = [name.partition("=") for name in folder.names()]
+    return [int(number) for name, _, number in names if name == label]

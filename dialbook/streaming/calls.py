@@ -11,7 +11,7 @@ from dialbook.plans.reports.performers import RATIO, above_threshold
 from dialbook.sources.versioned import KeyedTable
 from dialbook.streaming.job import StreamJob
 from dialbook.streaming.replay import replay_feeds, replay_files
-from dialbook.workspace import output_root
+from dialbook.workspace import output_root, stage
 
 _COUNTS = ["calls_made", "calls_successful"]
 
@@ -64,7 +64,7 @@ class LiveBestPerformers(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._totals.upsert(number, batch)
-        passing = above_threshold(self._totals.read(number))
+        passing = stage(above_threshold(self._totals.read(number)))
         best_ratios = top_scores(passing, ["area"], RATIO, 3, F.lit(1))
         self._list.replace(number, join_summary(passing, best_ratios, ["area", RATIO]))
 

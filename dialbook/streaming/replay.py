@@ -1,102 +1,73 @@
 """Playing recorded data through a streaming job, as a backfill does.
 
 The data arrive in an inbox folder in several deliveries. After each, the job is started, works off
-what is new and stops, so every delivery but the first resumes from the checkpoint. Deliveries
-that are already in the inbox are left alone, which lets a broken-off replay go on.
+what is new and stops, so every delivery but the first resumes from the checkpoint. A later replay
+delivers exactly what the inbox lacks, and so ends with the same rows as a fresh one.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from dialbook.operators.skew import hot_keys
-from dialbook.session import estimated_bytes, shuffle_partitions
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_by_position
-from dialbook.sources.feeds import BATCHES, batch_borders, sent_between
+from dialbook.sources.feeds import BATCHES, new_batches, not_yet_taken
 from dialbook.sources.files import Folder
 from dialbook.sources.landing import land_lines
-from dialbook.sources.tables import COMPLETE_MARK, read_table, write_table
+from dialbook.sources.tables import COMPLETE_MARK, read_table
+from dialbook.sources.versioned import BatchLog
 from dialbook.streaming.job import StreamJob
 
 # A backlog is worked off in batches of this size, which bounds what one key can send to a task.
 MAX_BATCH_BYTES = 32 * 2**30
-# Every state store writes files of its own in every batch, so none is opened for less input.
-_FEWEST_BYTES_PER_STORE = 2**20
-
-
-class _Recording(NamedTuple):
-    """A table cut into named ``deliveries``, with how they are put in an inbox and streamed."""
-
-    inbox: Folder
-    size: int
-    deliveries: Sequence[tuple[int, DataFrame]]
-    deliver: Callable[[DataFrame, str], object]
-    open_stream: Callable[[DataStreamReader, str], DataFrame]
 
 
 def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the named feeds through ``job``, period by period, and return its final result.
-
-    A delivery is named after the end of its period. If a feed has grown since an earlier replay,
-    what was sent after the last delivery is added.
-    """
-
-    def recording(name: str) -> _Recording:
-        feed, inbox = read_table(job.spark, data_dir, name), _inbox(job, name)
-        delivered = [int(end) for end in inbox.names() if inbox.holds(f"{end}/{COMPLETE_MARK}")]
-        borders = [max([border, *delivered]) for border in batch_borders(feed, batches)]
-        # A stream sends all copies of a message to one task, so a flood of them is thinned here.
-        messages = feed.distinct() if hot_keys(feed, feed.columns[:1]) else feed
-        return _Recording(
-            inbox,
-            estimated_bytes(feed),
-            [(end, sent_between(messages, start, end)) for start, end in pairwise(borders)],
-            write_table,
-            lambda reader, path: reader.schema(feed.schema).parquet(path, recursiveFileLookup=True),
-        )
-
-    return _replay(job, [recording(name) for name in names])
+    """Stream the named feeds through ``job``, period by period, and return its final result."""
+    feeds = {_inbox(job, name): read_table(job.spark, data_dir, name) for name in names}
+    deliveries = [new_batches(feed, inbox, batches) for inbox, feed in feeds.items()]
+    # With nothing new the job still starts once, to finish what a broken-off replay delivered.
+    for together in list(zip_longest(*deliveries)) or [()]:
+        for inbox, messages in zip(feeds, together):
+            if messages is not None:
+                inbox.append(messages)
+        streams = [
+            _reader(job).schema(feed.schema).parquet(inbox.path, recursiveFileLookup=True)
+            for inbox, feed in feeds.items()
+        ]
+        job.start(*streams).awaitTermination()
+    return job.result()
 
 
 def replay_files(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Land a raw table's CSV files a few at a time for ``job``, and return its final result.
 
-    Files that are archived after a replay don't come with another; put those in the inbox itself.
+    Files that were archived since an earlier replay are added, and so are lines that a file gained.
     """
-    lines = read_table(job.spark, data_dir, name)
-    turn = F.pmod(F.crc32("file_name"), batches)
-    recording = _Recording(
-        _inbox(job, name),
-        estimated_bytes(lines),
-        [(number, lines.where(turn == number)) for number in range(batches)],
-        land_lines,
-        lambda reader, path: read_by_position(reader, path, schemas.RAW_RECORDS[name]),
-    )
-    return _replay(job, [recording])
-
-
-def _inbox(job: StreamJob, name: str) -> Folder:
-    return Folder(job.spark, f"{job.path}/inbox/{name}")
-
-
-def _replay(job: StreamJob, recordings: Sequence[_Recording]) -> DataFrame:
-    size = sum(recording.size for recording in recordings)
-    stores = min(shuffle_partitions(job.spark), 1 + size // _FEWEST_BYTES_PER_STORE)
-    for number in range(len(recordings[0].deliveries)):
-        streams = [_stream_up_to(number, recording) for recording in recordings]
-        job.start(*streams, state_partitions=stores).awaitTermination()
+    inbox, landed = _inbox(job, name), Folder(job.spark, f"{job.path}/landed/{name}")
+
+    def land_and_work_off() -> None:
+        for number in inbox.versions():
+            if not landed.holds(f"{number}/{COMPLETE_MARK}"):
+                land_lines(inbox.read([number]), f"{landed.path}/{number}")
+        records = read_by_position(_reader(job), landed.path, schemas.RAW_RECORDS[name])
+        job.start(records).awaitTermination()
+
+    new = not_yet_taken(read_table(job.spark, data_dir, name), inbox, ["file_name", "line_no"])
+    if new is None:
+        land_and_work_off()
+    else:
+        for turn in range(batches):
+            inbox.append(new.where(F.pmod(F.crc32("file_name"), batches) == turn))
+            land_and_work_off()
     return job.result()
 
 
-def _stream_up_to(number: int, recording: _Recording) -> DataFrame:
-    """Make the delivery at place ``number``, and open the inbox as a stream."""
-    name, rows = recording.deliveries[number]
-    if not recording.inbox.holds(f"{name}/{COMPLETE_MARK}"):
-        recording.deliver(rows, f"{recording.inbox.path}/{name}")
-    reader = rows.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return recording.open_stream(reader, recording.inbox.path)
+def _inbox(job: StreamJob, name: str) -> BatchLog:
+    return BatchLog(job.spark, f"{job.path}/inbox/{name}", schemas.TABLES[name].toDDL())
+
+
+def _reader(job: StreamJob) -> DataStreamReader:
+    return job.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)

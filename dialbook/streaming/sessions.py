@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import micros, more_than_after, time_slot
+from dialbook.functions.dates import more_than_after, time_slot
 from dialbook.sources.versioned import KeyedTable
 from dialbook.streaming.job import StreamJob
 from dialbook.streaming.replay import replay_feeds
@@ -14,6 +14,16 @@ from dialbook.workspace import output_root
 
 GAP = timedelta(minutes=30)
 
+# A session is filed under the day of its first sale, so that a batch opens only the days near its
+# sales. The few that last longer than this have a folder of their own, which every batch opens.
+_USUAL_LENGTH, _DAY, _LONG_SESSIONS = timedelta(hours=12), timedelta(days=1), -(2**40)
+_COLUMNS = ["caller_id", "first_sale", "last_sale", "sale_count", "total_quantity"]
+
+
+def _filed_under(first_sale: Column | str, last_sale: Column | str) -> Column:
+    is_long = more_than_after(last_sale, _USUAL_LENGTH, first_sale)
+    return F.when(is_long, _LONG_SESSIONS).otherwise(time_slot(first_sale, _DAY))
+
 
 def session_changes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """The sessions that new ``sales`` open or extend, and the ``absorbed`` ones among ``stored``.
@@ -26,14 +36,17 @@ def session_changes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     slots = (
         sales.groupBy("caller_id", time_slot("sold_at", GAP))
         .agg(*bounds, *sale_totals())
-        .select(*stored.columns, F.lit(True).alias("is_new"))
+        .select(*_COLUMNS, F.lit(True).alias("is_new"))
     )
     in_order = Window.partitionBy("caller_id").orderBy(first, "is_new")
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    session_end = F.max(last).over(Window.partitionBy("caller_id", "session_start"))
+    moves = _filed_under(first, last) != _filed_under("session_start", session_end)
     pieces = (
-        slots.unionByName(stored.withColumn("is_new", F.lit(False)))
+        slots.union(stored.select(*_COLUMNS, F.lit(False)))
         .withColumn("opens", F.coalesce(more_than_after(first, GAP, reached), F.lit(True)))
         .withColumn("session_start", F.max(F.when(F.col("opens"), first)).over(in_order))
+        .withColumn("is_superseded", moves | (first != F.col("session_start")))
     )
     grown = (
         pieces.groupBy("caller_id", F.col("session_start").alias("first_sale"))
@@ -45,8 +58,10 @@ def session_changes(sales: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where("is_new")
     )
-    absorbed = pieces.where("NOT is_new AND first_sale != session_start").select(grown.columns)
-    return grown.union(absorbed).selectExpr(*stored.columns, "NOT is_new AS absorbed")
+    absorbed = pieces.where("NOT is_new AND is_superseded").select(grown.columns)
+    return grown.union(absorbed).select(
+        *_COLUMNS, _filed_under(first, last).alias("day"), (~F.col("is_new")).alias("absorbed")
+    )
 
 
 class SellingSessions(StreamJob):
@@ -63,9 +78,10 @@ class SellingSessions(StreamJob):
         super().__init__(spark, path, horizon)
         schema = (
             "caller_id bigint, first_sale timestamp, last_sale timestamp, sale_count bigint,"
-            " total_quantity bigint"
+            " total_quantity bigint, day bigint"
         )
-        self._sessions = KeyedTable(spark, f"{path}/sessions", schema, ["caller_id", "first_sale"])
+        key = ["caller_id", "first_sale", "day"]
+        self._sessions = KeyedTable(spark, f"{path}/sessions", schema, key, part=F.col("day"))
 
     def transform(self, sales: DataFrame) -> DataFrame:
         timely = sales.where(F.col("caller_id").isNotNull() & ~is_late())
@@ -73,14 +89,14 @@ class SellingSessions(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         sales = self.settle(batch)
-        (earliest,) = sales.agg(F.zeroifnull(F.unix_micros(F.min("sold_at")))).first()
-        stored = self._sessions.read(number - 1, keys=sales.select("caller_id")).where(
-            F.col("last_sale") >= F.timestamp_micros(F.lit(earliest - micros(GAP)))
-        )
+        slots = sales.select(time_slot("sold_at", GAP)).distinct().collect()
+        reach = (-GAP - _USUAL_LENGTH, GAP)
+        days = {(slot * GAP + step) // _DAY for (slot,) in slots for step in reach}
+        stored = self._sessions.read(number - 1, {*days, _LONG_SESSIONS}, sales.select("caller_id"))
         self._sessions.upsert(number, session_changes(sales, stored), deleted=F.col("absorbed"))
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().select(_COLUMNS)
 
 
 def stream_selling_sessions(

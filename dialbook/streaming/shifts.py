@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import micros, more_than_after, time_slot
+from dialbook.functions.dates import more_than_after, time_slot
 from dialbook.functions.nulls import all_present
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.timelines import sum_within_intervals
-from dialbook.sources.versioned import BatchLog, KeyedTable
+from dialbook.sources.versioned import KeyedTable
 from dialbook.streaming.job import StreamJob
 from dialbook.streaming.replay import replay_feeds
-from dialbook.workspace import output_root
+from dialbook.workspace import output_root, stage
 
 # The longest shift that counts. It touches at most two calendar days.
 DAY = timedelta(hours=24)
@@ -22,8 +22,8 @@ class ShiftSales(StreamJob):
     """Each shift's sales, from a stream of shift reports and a stream of sales.
 
     Either side may be any amount late, and a shift must show before its first sale, which rules
-    out Spark's stream-stream outer join. Both streams go into one log of events instead, and a
-    batch recounts only the shifts of the callers and days that it touches.
+    out Spark's stream-stream outer join. Both streams go into one log of events instead, with a
+    folder per day. A batch opens and recounts only the days and callers that it touches.
     """
 
     output_mode = "append"
@@ -33,7 +33,7 @@ class ShiftSales(StreamJob):
         shift = "report_id bigint, id bigint, calls_successful bigint"
         event = f"{shift}, time timestamp, shift_end timestamp, quantity bigint"
         counted = f"{shift}, sale_count bigint, total_quantity bigint"
-        self._events = BatchLog(spark, f"{path}/events", event)
+        self._events = KeyedTable(spark, f"{path}/events", event, [], part=time_slot("time", DAY))
         self._shifts = KeyedTable(spark, f"{path}/shifts", counted, ["report_id"])
 
     def transform(self, reports: DataFrame, sales: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class ShiftSales(StreamJob):
         return self.first_deliveries(events, "report_id", "sale_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        events = self._events_around(self._events.write(number, batch.sortWithinPartitions("time")))
+        events = stage(self._events_around(self._events.upsert(number, batch), number))
         is_shift = F.col("report_id").isNotNull()
         counted = sum_within_intervals(
             events.where(is_shift).drop("quantity"),
@@ -65,14 +65,10 @@ class ShiftSales(StreamJob):
     def result(self) -> DataFrame:
         return self._shifts.read()
 
-    def _events_around(self, new: DataFrame) -> DataFrame:
-        """The shifts that begin on a new event's day or the day before, and all their sales.
-
-        The bounds in time let the scan skip the log's older row groups.
-        """
+    def _events_around(self, new: DataFrame, number: int) -> DataFrame:
+        """The shifts that begin on a new event's day or the day before, and all their sales."""
         day = time_slot("time", DAY)
-        days = new.agg(F.zeroifnull(F.min(day)) - 1, F.zeroifnull(F.max(day)) + 2).first()
-        bounds = [F.timestamp_micros(F.lit(number * micros(DAY))) for number in days]
+        days = {touched + step for touched in self._events.parts_of(new) for step in (-1, 0, 1)}
         wanted = new.select("id", day.alias("touched")).selectExpr(
             "id",
             """stack(5,
@@ -80,13 +76,10 @@ class ShiftSales(StreamJob):
                 false, touched - 1, false, touched, false, touched + 1
             ) AS (is_shift, day)""",
         )
-        logged = (
-            self._events.read()
-            .where(F.col("time").between(*bounds))
-            .withColumns({"is_shift": F.col("report_id").isNotNull(), "day": day})
+        logged = self._events.read(number, days).withColumns(
+            {"is_shift": F.col("report_id").isNotNull(), "day": day}
         )
-        nearby = join_lookup(logged, wanted, wanted.columns, "left_semi")
-        return nearby.select(new.columns)
+        return join_lookup(logged, wanted, wanted.columns, "left_semi").drop("is_shift", "day")
 
 
 def stream_shift_sales(

@@ -1,10 +1,7 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from dialbook.session import build_session, overridden
-from tests.helpers import LARGE_INPUT_SETTINGS, write_tables
+from tests.helpers import LARGE_INPUT_SETTINGS, sample_tables, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -29,7 +26,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied_dir():
     """The realistic tables, of some thousand employees."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables() or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

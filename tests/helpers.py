@@ -2,6 +2,8 @@
 
 import csv
 import math
+import os
+import re
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dialbook.sources import schemas
+from dialbook.sources.versioned import BatchLog
 
 # Makes small inputs take the paths of large ones: nothing is broadcast, no shuffle is coalesced.
 LARGE_INPUT_SETTINGS = {
@@ -22,6 +25,11 @@ LARGE_INPUT_SETTINGS = {
 }
 
 
+def sample_tables():
+    """The folder of the realistic tables, if the environment names one."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01" if "TEST_DATA_DIR" in os.environ else None
+
+
 def at(text):
     """A UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -127,6 +135,19 @@ def assert_matches_sql(result, data_dir, sql):
         assert_same_rows(actual, rows_of(expected))
 
 
+def parts_read(monkeypatch):
+    """A set that from now on gathers the parts whose files are opened in any table."""
+    opened, read = set(), BatchLog.read
+
+    def watched_read(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(map(int, re.findall(r"/part=(-?\d+)/", " ".join(rows.inputFiles()))))
+        return rows
+
+    monkeypatch.setattr(BatchLog, "read", watched_read)
+    return opened
+
+
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

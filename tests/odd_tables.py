@@ -4,6 +4,7 @@ All names and addresses are made up for the tests, and the broken lines are brok
 """
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 from tests.helpers import at, lines_of
@@ -54,6 +55,7 @@ CALL_FILES = {
         *["7,IT,200,151", "07,IT, 40 ,23", "7,IT,200,151", "8,Marketing,20,19,checked", "9,IT,0,0"],
         *["", "   ", "id,area,calls_made,calls_successful", "E7,IT,n/a,NaN", '10,"IT","5","4'],
         *[f"11,IT,{'9' * 22},+7", "12,,1e3,1.0", "13, IT,\t5,-0", ",,,", '14,"', "#15,IT,4,4"],
+        *["\t", " \t ", '18,""""'],
     ],
     "no header/é=1.csv": [None, "16,Marketing,10,9"],
     "_blank header.csv": ["", "17,IT,10,8"],
@@ -71,6 +73,8 @@ PERSONAL_FILES = {
         '11,Cut,"',
         '16,Mid"dle,Nergens,.5',
         "17,Exact,1111 AA,-0.125,surplus",
+        "\t",
+        '11,Quote,""""',
     ],
 }
 SALES_FILES = {
@@ -80,6 +84,8 @@ SALES_FILES = {
         '2,7,Proef,Anna,n/a,Belgium,"Screen 27"',
         ",7,Proef,,31,,Pens,5",
         '"",7,Proef,,31,,Pens,"5"',
+        "\t",
+        '4,8,Mid"dle,"""",31,Belgium,Pens,2',
     ],
     "b.csv": [
         '\N{BYTE ORDER MARK}Quantity,channel,"ID",channel,company,company',
@@ -120,7 +126,9 @@ def odd_tables(seed=0):
 
     def streamed_sale(sale_id):
         sold_at = instant()
-        return *sale(sale_id, 9), or_null(sold_at), sold_at + pick(DELAYS)
+        _, caller, company, *rest = sale(sale_id, 9)
+        company = company if sale_id % 10 else f"Nieuw {sale_id % 4}"
+        return sale_id, caller, company, *rest, or_null(sold_at), sold_at + pick(DELAYS)
 
     def with_copies(rows):
         return dice.sample(rows + rows[::5] + rows[:1] * 9, len(rows) + len(rows[::5]) + 9)
@@ -138,3 +146,21 @@ def odd_tables(seed=0):
         "personal_feed": with_copies([change(number) for number in range(70)]),
         "sales_feed": with_copies([streamed_sale(number) for number in range(250, 450)]),
     }
+
+
+def earlier_odd_tables():
+    """The same tables before they were complete.
+
+    Each feed lacks messages sent before, at and after its latest instant. The call counts lack a
+    file, and the end of another.
+    """
+    tables = odd_tables()
+    for name in ("calls_feed", "personal_feed", "sales_feed"):
+        sent = {row[0]: row[-1] for row in tables[name]}
+        inner = sorted(sent.values())[len(sent) // 4 : -len(sent) // 4]
+        ((latest, count),) = Counter(inner).most_common(1)
+        assert count > 1
+        present = sorted((key for key in sent if sent[key] <= latest), key=sent.get)[::2]
+        tables[name] = [row for row in tables[name] if row[0] in present]
+    tables["calls_csv"] = lines_of({"a.csv": CALL_FILES["a.csv"][:5]})
+    return tables

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dialbook.plans import ingest, reports
 from dialbook.session import overridden
 from dialbook.sources import schemas
 from dialbook.sources.csv_input import read_by_name, read_by_position
 from dialbook.sources.csv_output import SINGLE_WRITER_PARTITIONS, read_csv, write_single_csv
 from dialbook.sources.files import Draft
 from dialbook.sources.landing import land_lines
-from tests.helpers import assert_same_rows, csv_records, frame, lines_of
+from tests.helpers import assert_same_rows, csv_records, frame, lines_of, write_tables
 
 
 @pytest.fixture
@@ -36,6 +37,9 @@ def test_unreadable_field_costs_only_its_own_value(spark, tmp_path):
         'x,,"cut, off',
         '8,A,B,"12,50",surplus',
         '9,"',
+        "\t",
+        '10,""""',
+        '11,Mid"dle,"a,b"',
     ]
     (tmp_path / "a.csv").write_text("\r\n".join(lines), encoding="utf-8")
     expected = [
@@ -43,10 +47,34 @@ def test_unreadable_field_costs_only_its_own_value(spark, tmp_path):
         (None, None, "cut, off", None),
         (8, "A", "B", None),
         (9, None, None, None),
+        (None, None, None, None),
+        (10, '"', None, None),
+        (11, 'Mid"dle', "a,b", None),
     ]
     assert_same_rows(read_by_position(spark.read, str(tmp_path), schemas.PERSONAL), expected)
 
 
+def test_load_audit_and_quarantine_count_the_same_records(spark, tmp_path):
+    lines = ["id,name,address,sales_amount", "\t", "  ", '1,""""', '2,Mid"dle,x,1', "3,A,B,1.5"]
+    files = {"a.csv": lines, "invisible header.csv": ["\t", "4,A,B,2"]}
+    data_dir = write_tables(tmp_path / "data", personal_csv=lines_of(files))
+    rejected = ingest.csv_quarantine(spark, data_dir, str(tmp_path))
+    accepted = spark.read.parquet(str(tmp_path / "accepted" / "personal_csv"))
+    assert sum(row.records for row in ingest.csv_header_audit(spark, data_dir).collect()) == 5
+    assert ingest.load_personal_csv(spark, data_dir).count() == 5
+    assert (accepted.count(), rejected.count()) == (1, 4)
+
+
+def test_amount_too_long_for_a_decimal_is_summed_all_the_same(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        calls_csv=lines_of({"a.csv": ["id", "1,HR,1,0", "2,HR,1,0", "3,Travel,1,0"]}),
+        personal_csv=lines_of({"a.csv": ["id", f"1,A,,{'4' * 33}", "2,B,,0.1", "3,C,,0.1"]}),
+    )
+    digest = reports.sales_data_job(spark, data_dir).select("label", "value")
+    assert_same_rows(digest, [("HR", float("4" * 33)), ("Travel", 0.1)])
+
+
 def test_columns_are_found_by_name_in_files_read_in_splits(spark, tmp_path):
     numbers = range(200)
     (tmp_path / "a b.csv").write_text("id,area\n" + "".join(f"{n},IT\n" for n in numbers))

@@ -49,7 +49,9 @@ def test_percent_labels(spark, short, labels):
 
 def test_money_labels(spark):
     cases = {12345678.5: "12,345,678.50", 0.0: "0.00", -80.25: "-80.25", None: None}
-    check(spark, numbers.money_label(numbers.money(F.col("x"))), cases, "x double")
+    cases[1e33] = f"1{',000' * 11}.00"
+    label = numbers.money_label(numbers.money(F.col("x")), numbers.excess(F.col("x")))
+    check(spark, label, cases, "x double")
 
 
 def test_large_amounts_are_written_without_an_exponent(spark):

@@ -8,9 +8,9 @@ from dialbook.plans.incremental.personal import PersonalMerge
 from dialbook.plans.incremental.sales import SalesMerge
 from dialbook.plans.incremental.totals import BreakdownRefresh, CallTotalsMerge
 from dialbook.sources import schemas
-from dialbook.sources.feeds import batch_borders
 from dialbook.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, at, frame
+from dialbook.sources.versioned import IDS_PER_RUN
+from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, parts_read, sales_of
 
 # Per job: the class behind it, the tables that it starts from, and its feed.
 MERGES = {
@@ -35,7 +35,7 @@ def test_batch_that_broke_off_is_merged_exactly_once(spark, odd_dir, tmp_path, j
         merge.run(feed, batches=2)
         return merge
 
-    broken, (_, middle, end) = new_run(), batch_borders(feed, 2)
+    broken, middle, end = new_run(), 1, 2
     # Of the tables that the batch wrote, the last one didn't get its mark.
     max(tmp_path.rglob(f"version={end}/_SUCCESS"), key=lambda mark: mark.stat().st_mtime).unlink()
     assert broken.table.version() == middle
@@ -58,3 +58,15 @@ def test_older_change_that_arrives_later_undoes_nothing(spark, tmp_path):
     for feed in (timely, timely + delayed):
         merge.run(frame(spark, feed, schemas.PERSONAL_FEED), batches=1)
         assert_same_rows(merge.result(), [(2, "version 2", None, None, at("2025-01-10"))])
+
+
+def test_small_batch_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    stored = sales_of(spark, "id", [(bucket * IDS_PER_RUN,) for bucket in range(6)])
+    merge = SalesMerge(stored, str(tmp_path))
+    merge.create(0)
+    messages = [(IDS_PER_RUN, at("2025-01-01")), (5 * IDS_PER_RUN + 1, at("2025-04-01"))]
+    opened = parts_read(monkeypatch)
+    merge.run(sales_of(spark, "id sent_at", messages, schemas.SALES_FEED), batches=1)
+    assert opened == {1, 5}
+    origins = merge.result().groupBy("origin").count()
+    assert_same_rows(origins, [("kept", 5), ("new", 1), ("restated", 1)])

@@ -72,6 +72,28 @@ def test_compacted_table_has_the_same_rows_and_needs_no_join(spark, tmp_path):
     assert table.version() == 10 and "Join" not in plan_of(table.read())
 
 
+def test_compaction_rewrites_only_the_touched_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], 1, F.zeroifnull("k"))
+    table.replace(0, frame(spark, FIRST, SCHEMA))
+    table.upsert(1, frame(spark, [(1, "x"), (2, "gone")], SCHEMA), deleted=F.col("v") == "gone")
+    rewritten = sorted(path.name for path in tmp_path.glob("snapshots/version=1/part=*"))
+    assert rewritten == ["part=1", "part=2"]
+    assert_same_rows(table.read(), [(1, "x"), (3, "c"), (3, "c"), (None, "d")])
+    assert_same_rows(table.read(parts={0, 2}), [(None, "d")])
+
+
+def test_table_without_a_key_keeps_every_row_through_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, [], 2, F.col("k"))
+    for version in range(3):
+        table.upsert(version, frame(spark, [(1, "a"), (version, "b")], SCHEMA))
+    assert_same_rows(table.read(), [(1, "a")] * 3 + [(0, "b"), (1, "b"), (2, "b")])
+
+
+def test_condition_does_not_bring_back_a_replaced_row(spark, tmp_path):
+    found = changed_table(spark, tmp_path).read(columns=["k"], where="v IN ('a', 'c', 'gone', 'z')")
+    assert_same_rows(found, [(3,), (3,), (4,)])
+
+
 def test_rows_can_be_read_by_key(spark, as_if_large, tmp_path):
     keys = frame(spark, [(2,), (3,), (3,), (None,)], "k bigint")
     found = changed_table(spark, tmp_path).read(keys=keys)

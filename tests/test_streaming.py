@@ -17,7 +17,14 @@ from dialbook.streaming.calls import LiveBestPerformers, LiveCallTotals
 from dialbook.streaming.sales import LiveTopProducts, SalesIntake, SlidingCountrySales
 from dialbook.streaming.sessions import SellingSessions
 from dialbook.streaming.shifts import ShiftSales
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, at, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    parts_read,
+    write_tables,
+)
 from tests.odd_tables import odd_tables
 
 # Per job: the class behind it, whether that needs the call counts, and its feeds.
@@ -31,6 +38,7 @@ STREAMS = {
     streaming.stream_top_products_netherlands: (LiveTopProducts, True, ["sales_feed"]),
 }
 NOON = at("2025-03-03 12:00")
+TODAY, MINUTES_A_DAY = (NOON - at("1970-01-01")).days, 24 * 60
 
 
 def deliver(job, inbox, **messages):
@@ -114,6 +122,39 @@ def test_flood_of_copies_does_not_reach_the_stream(spark, as_if_large, tmp_path)
     assert pq.read_table(tmp_path / "country_windows" / "inbox").num_rows == 2
 
 
+def test_state_is_spread_as_the_session_says_however_small_the_feed(spark, as_if_large, tmp_path):
+    data_dir = write_tables(tmp_path / "data", sales_feed=[sale(1, 0)])
+    streaming.stream_sales_ingest(spark, data_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("sales_intake/checkpoint/state/0/[0-9]*"))) == 4
+
+
+def test_session_that_outlasts_its_day_stays_one_and_is_still_found(spark, tmp_path):
+    job, end = SellingSessions(spark, str(tmp_path)), NOON + timedelta(days=3)
+    deliver(job, tmp_path, sales_feed=[sale(0, 0)])
+    deliver(job, tmp_path, sales_feed=[sale(n, 30 * n) for n in range(1, 144)])
+    deliver(job, tmp_path, sales_feed=[sale(144, 30 * 144)])
+    assert_same_rows(job.result(), [(7, NOON, end, 145, 145)])
+
+
+def test_very_late_sale_opens_only_the_sessions_of_its_own_days(spark, tmp_path, monkeypatch):
+    job = SellingSessions(spark, str(tmp_path))
+    deliver(job, tmp_path, sales_feed=[sale(day, day * MINUTES_A_DAY) for day in range(12)])
+    opened = parts_read(monkeypatch)
+    deliver(job, tmp_path, sales_feed=[sale(20, 2 * MINUTES_A_DAY), sale(21, 11 * MINUTES_A_DAY)])
+    assert {day - TODAY for day in opened} == {1, 2, 10, 11}
+    assert_same_rows(job.result().groupBy("sale_count").count(), [(1, 10), (2, 2)])
+
+
+def test_very_late_report_opens_only_the_events_of_its_own_days(spark, tmp_path, monkeypatch):
+    job, start = ShiftSales(spark, str(tmp_path)), NOON + timedelta(days=2)
+    sales = [sale(day, day * MINUTES_A_DAY) for day in range(12)]
+    deliver(job, tmp_path, calls_feed=[], sales_feed=sales[:-1])
+    opened, report = parts_read(monkeypatch), (1, 7, "IT", 5, 1, start, start + timedelta(hours=1))
+    deliver(job, tmp_path, calls_feed=[(*report, sales[-1][-1])], sales_feed=sales[-1:])
+    assert {day - TODAY for day in opened} == {1, 2, 3, 10, 11}
+    assert_same_rows(job.result(), [(1, 7, 1, 1, 1)])
+
+
 def test_horizon_retires_old_state_but_keeps_its_results(spark, tmp_path):
     job, month = SlidingCountrySales(spark, str(tmp_path), horizon="3 days"), 30 * 24 * 60
     deliver(job, tmp_path, sales_feed=[sale(1, 0), sale(2, month)])
