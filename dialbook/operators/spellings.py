@@ -1,5 +1,7 @@
 """Telling the usual spelling of a category, such as a country, from its stray variants."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,16 +9,25 @@ from dialbook.functions.nulls import is_blank
 from dialbook.operators.joins import join_summary
 
 
-def usual_spellings(rows: DataFrame, column: str) -> DataFrame:
+def usual_spellings(
+    rows: DataFrame, column: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Every non-blank ``spelling`` in ``column`` with its ``row_count`` and ``usual_spelling``.
 
     Spellings belong together if they differ only in case and in spaces at either end. The usual
     one is on the most rows; a tie goes to the first by code point.
+
+    :param aliases: further spellings, each with the one that it belongs to.
     """
     spellings = rows.groupBy(F.col(column).alias("spelling")).agg(F.count("*").alias("row_count"))
-    alike = Window.partitionBy(F.lower(F.trim("spelling"))).orderBy(F.desc("row_count"), "spelling")
-    named = spellings.where(~is_blank(F.col("spelling")))
-    return named.withColumn("usual_spelling", F.first("spelling").over(alike))
+    meanings = {alias.lower(): meaning.lower() for alias, meaning in (aliases or {}).items()}
+    alike = Window.partitionBy("meaning").orderBy(F.desc("row_count"), "spelling")
+    return (
+        spellings.where(~is_blank(F.col("spelling")))
+        .withColumn("meaning", F.lower(F.trim("spelling")))
+        .replace(meanings, subset="meaning")
+        .select("spelling", "row_count", F.first("spelling").over(alike).alias("usual_spelling"))
+    )
 
 
 def respelled(rows: DataFrame, column: str) -> DataFrame:

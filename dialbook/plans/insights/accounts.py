@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.dates import week_start
 from dialbook.functions.nulls import all_present
+from dialbook.functions.text import spelling_key
+from dialbook.operators.joins import join_lookup
 from dialbook.operators.running import total_of, with_preceding
 from dialbook.plans.employees import with_home_area
 from dialbook.sources.tables import read_table
@@ -63,16 +65,23 @@ def shared_accounts(sales: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def weekly_cohorts(sales: DataFrame) -> DataFrame:
+def weekly_cohorts(sales: DataFrame, earlier_sales: DataFrame) -> DataFrame:
     """Of the companies that first bought in a UTC week, how many bought ``weeks_later``.
 
     Both windows run over one row per week, however often a company buys.
+
+    :param earlier_sales: the undated sales from before. Their companies aren't new, and a sale with
+        one of their ids is a correction.
     """
     week, first_week = F.col("week"), F.col("first_week")
+    company = spelling_key(F.col("company")).alias("company")
+    dated = sales.where(all_present(["company", "sold_at"]))
+    dated = dated.select("id", company, week_start("sold_at").alias("week"))
     cohorts = (
-        sales.where(all_present(["company", "sold_at"]))
-        .select("company", week_start("sold_at").alias("week"))
+        join_lookup(dated, earlier_sales.select("id"), ["id"], "left_anti")
+        .drop("id")
         .distinct()
+        .join(earlier_sales.select(company).distinct(), "company", "left_anti")
         .withColumn("first_week", F.min(week).over(Window.partitionBy("company")))
         .groupBy(first_week, (F.datediff(week, first_week) / 7).cast("int").alias("weeks_later"))
         .agg(F.count("*").alias("companies"))
@@ -104,7 +113,9 @@ def account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each week's new buyers through the later weeks, to see how well they are kept.
 
-    A company is new in the week of its first sale in the feed. ``retention`` is the share of them
-    that buys ``weeks_later``; a week in which none does has no row.
+    A company is new in the week of its first sale in the feed, unless the stored sales know it.
+    Names compare without case, spaces, full stops and commas. ``retention`` is the share of a
+    week's new buyers that buys ``weeks_later``; a week in which none does has no row.
     """
-    return weekly_cohorts(read_table(spark, data_dir, "sales_feed"))
+    tables = ("sales_feed", "employee_sales")
+    return weekly_cohorts(*[read_table(spark, data_dir, name) for name in tables])

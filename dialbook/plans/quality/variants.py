@@ -1,6 +1,8 @@
 """The stray spellings that slip past reports which compare text exactly."""
 
+from collections.abc import Mapping
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +17,65 @@ CATEGORIES = (
     ("employee_sales", "product_sold"),
 )
 
+# The ISO 3166 codes and other common names of the firm's markets.
+COUNTRY_ALIASES = MappingProxyType(
+    {
+        "AT": "Austria",
+        "BE": "Belgium",
+        "CI": "Côte d'Ivoire",
+        "CW": "Curaçao",
+        "CZ": "Czechia",
+        "DE": "Germany",
+        "DK": "Denmark",
+        "ES": "Spain",
+        "FI": "Finland",
+        "FR": "France",
+        "GB": "United Kingdom",
+        "GR": "Greece",
+        "Holland": "Netherlands",
+        "IE": "Ireland",
+        "IT": "Italy",
+        "KR": "Korea, Republic of",
+        "LU": "Luxembourg",
+        "NL": "Netherlands",
+        "NO": "Norway",
+        "PL": "Poland",
+        "PT": "Portugal",
+        "SE": "Sweden",
+        "The Netherlands": "Netherlands",
+        "TR": "Türkiye",
+        "UK": "United Kingdom",
+    }
+)
+
+
+def stray_spellings(
+    rows: DataFrame, column: str, aliases: Mapping[str, str], rare_share: float
+) -> DataFrame:
+    """The spellings that aren't the usual one, and rare ones with a null ``usual_spelling``."""
+    spellings = usual_spellings(rows, column, aliases)
+    is_rare = F.col("row_count") < rare_share * spellings.agg(F.sum("row_count")).scalar()
+    corrections = spellings.withColumn("usual_spelling", F.nullif("usual_spelling", "spelling"))
+    return corrections.where(F.col("usual_spelling").isNotNull() | is_rare)
+
 
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_variants(
+    spark: SparkSession,
+    data_dir: str,
+    country_aliases: Mapping[str, str] = COUNTRY_ALIASES,
+    rare_share: float = 0.002,
+) -> DataFrame:
     """List the stray spellings of areas, countries and products, and the rows that they affect.
 
-    The IT report misses an employee in area 'it', and the Dutch one a sale in 'Netherlands '.
-    Each row gives one such ``spelling`` and the ``usual_spelling`` to correct it to.
+    The IT report misses an employee in area 'it', and the Dutch one a sale in 'Netherlands ' or
+    'NL'. Each row gives one such ``spelling`` and the ``usual_spelling`` to correct it to. A value
+    on less than ``rare_share`` of the rows may be a slip that no rule knows; it is listed for a
+    person to look at, without a correction.
     """
-    lists = [
-        usual_spellings(read_table(spark, data_dir, source), column).select(
-            F.lit(source).alias("source"), F.lit(column).alias("column_name"), "*"
-        )
-        for source, column in CATEGORIES
-    ]
-    return reduce(DataFrame.unionByName, lists).where("spelling != usual_spelling")
+    lists = []
+    for source, column in CATEGORIES:
+        aliases = country_aliases if column == "country" else {}
+        strays = stray_spellings(read_table(spark, data_dir, source), column, aliases, rare_share)
+        origin = F.lit(source).alias("source"), F.lit(column).alias("column_name")
+        lists.append(strays.select(*origin, "*"))
+    return reduce(DataFrame.unionByName, lists)
