@@ -11,7 +11,7 @@ from logging.handlers import RotatingFileHandler
 from pyspark.sql import SparkSession
 
 from dialbook.catalog import Job, jobs
-from dialbook.plans.reports.job import ALL_REPORTS, MAIN_REPORTS, deliver_reports, extract
+from dialbook.plans.reports.job import ALL_REPORTS, MAIN_REPORTS, Options, deliver_reports, extract
 from dialbook.session import build_session
 from dialbook.sources.tables import write_table
 
@@ -23,6 +23,13 @@ _LOG_FILE_BYTES, _LOG_FILES_KEPT = 2**20, 3
 # How a job's parameter is read, by the type of its default. All others are given as JSON.
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
+_REPORT_OPTIONS = {
+    "area": "the department whose biggest earners are listed",
+    "limit": "how many of them",
+    "threshold": "the success ratio that a bonus requires more than",
+    "country": "the market in which products are ranked",
+}
+
 
 def sales_data(argv: Sequence[str] | None = None) -> int:
     """Build the management reports from the three CSV data sets, one folder per report."""
@@ -31,14 +38,18 @@ def sales_data(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("personal", help="CSV file or folder with the personal data")
     parser.add_argument("sales", help="CSV file or folder with the single sales")
     parser.add_argument("output_dir", help="folder for the reports")
-    parser.add_argument("--all", action="store_true", help="also build the five further reports")
+    parser.add_argument("--all", action="store_true", help="also build the six further reports")
     parser.add_argument("--run-id", help="name this run; the same name resumes it after a stop")
+    for name, default in Options()._asdict().items():
+        meaning = f"{_REPORT_OPTIONS[name]} (default: {default})"
+        parser.add_argument(f"--{name}", type=type(default), default=default, help=meaning)
     args = parser.parse_args(argv)
 
     def work(spark: SparkSession) -> None:
-        inputs = extract(spark, args.calls, args.personal, args.sales)
+        inputs = extract(spark, args.calls, args.personal, args.sales, keep_sales=args.all)
+        options = Options(*[getattr(args, name) for name in Options._fields])
         reports = ALL_REPORTS if args.all else MAIN_REPORTS
-        deliver_reports(inputs, args.output_dir, reports, args.run_id)
+        deliver_reports(inputs, args.output_dir, reports, args.run_id, options)
 
     return _run("sales-data", args, work)
 

@@ -15,6 +15,7 @@ from dialbook.plans.insights.staff import (
     sales_amount_distribution,
     sales_leaderboard,
 )
+from dialbook.plans.insights.staffing import hourly_staffing, staff_turnover
 from dialbook.plans.insights.trends import sales_by_area_at_sale_time, weekly_success_trend
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "employee_scorecard",
     "employee_success_ratio",
     "frequent_product_sets",
+    "hourly_staffing",
     "mailing_addresses",
     "postal_region_breakdown",
     "product_country_pivot",
@@ -34,5 +36,6 @@ __all__ = [
     "sales_by_area_at_sale_time",
     "sales_cube",
     "sales_leaderboard",
+    "staff_turnover",
     "weekly_success_trend",
 ]

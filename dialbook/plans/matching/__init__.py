@@ -1,10 +1,12 @@
 """Finding the records that belong together: people, households, companies and books of business."""
 
+from dialbook.plans.matching.call_lists import call_list_assignment
 from dialbook.plans.matching.callers import sales_territories, similar_callers
 from dialbook.plans.matching.companies import company_golden_records, company_spelling_pairs
 from dialbook.plans.matching.people import duplicate_employees, shared_address_groups
 
 __all__ = [
+    "call_list_assignment",
     "company_golden_records",
     "company_spelling_pairs",
     "duplicate_employees",

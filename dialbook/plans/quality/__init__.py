@@ -1,5 +1,6 @@
 """Finding and fencing off the dirt in the typed tables and the feeds."""
 
+from dialbook.plans.quality.clean_breakdown import clean_department_breakdown
 from dialbook.plans.quality.coverage import id_coverage
 from dialbook.plans.quality.feeds import feed_delays, overlapping_shifts
 from dialbook.plans.quality.profile import column_profile
@@ -8,6 +9,7 @@ from dialbook.plans.quality.validation import validate_employees
 from dialbook.plans.quality.variants import spelling_variants
 
 __all__ = [
+    "clean_department_breakdown",
     "column_profile",
     "dedupe_sales",
     "feed_delays",

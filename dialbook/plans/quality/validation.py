@@ -1,6 +1,6 @@
 """Rules for the employee tables, and a clean copy of the rows that keep them all."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.addresses import has_zip_code
 from dialbook.functions.nulls import is_blank
-from dialbook.operators.joins import join_summary
+from dialbook.operators.joins import join_lookup, join_summary
 from dialbook.session import run_together
 from dialbook.sources.tables import read_table, write_table
-from dialbook.workspace import materialize, output_root
+from dialbook.workspace import materialize, output_root, stage
 
 
 def call_rules() -> dict[str, Column]:
@@ -36,12 +36,32 @@ def personal_rules() -> dict[str, Column]:
 
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``rules``: the names of those that a row breaks, 'no_id' and 'repeated_id' included."""
-    repeated = rows.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
+    repeated = _repeated_ids(rows)
     rules = {"no_id": F.col("id").isNull(), "repeated_id": F.col("count").isNotNull(), **rules}
     broken = F.array_compact(F.array([F.when(test, name) for name, test in rules.items()]))
     return join_summary(rows, repeated, ["id"], "left").select(*rows.columns, broken.alias("rules"))
 
 
+def valid_rows(
+    rows: DataFrame,
+    rules: Mapping[str, Column],
+    columns: Sequence[str],
+    ids_from: DataFrame | None = None,
+) -> DataFrame:
+    """Some ``columns`` of the rows for which :func:`with_broken_rules` would name no rule.
+
+    :param ids_from: a table with the same ids that is cheaper to read again.
+    """
+    ids = (rows if ids_from is None else ids_from).select("id")
+    is_faulty = F.greatest(F.col("id").isNull(), *rules.values())
+    sound = rows.where(~is_faulty).select(*columns)
+    return join_lookup(sound, stage(_repeated_ids(ids)), ["id"], "left_anti", keys_from=ids)
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
+
+
 def validate_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from dialbook.plans.reports.departments import (
     department_breakdown_readable,
     sales_per_successful_call,
 )
-from dialbook.plans.reports.job import resume_report_run, sales_data_job
+from dialbook.plans.reports.job import management_pack_job, resume_report_run, sales_data_job
 from dialbook.plans.reports.performers import best_performers, best_performers_loose
 from dialbook.plans.reports.sales import (
     best_salesperson,
@@ -25,6 +25,7 @@ __all__ = [
     "department_breakdown_readable",
     "it_data",
     "it_data_text_order",
+    "management_pack_job",
     "marketing_address_info",
     "product_share_by_country",
     "resume_report_run",

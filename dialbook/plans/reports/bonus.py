@@ -8,7 +8,7 @@ from dialbook.operators.joins import join_summary
 from dialbook.operators.ranking import first_row, first_rows
 from dialbook.operators.spellings import respelled
 from dialbook.plans.reports import delivery
-from dialbook.plans.reports.performers import RATIO, above_threshold
+from dialbook.plans.reports.performers import RATIO, THRESHOLD, above_threshold
 from dialbook.sources.tables import read_employees, read_table
 from dialbook.workspace import materialize
 
@@ -29,19 +29,25 @@ def _once_per_area(passing: DataFrame, personal: DataFrame) -> DataFrame:
     return best_calls.join(best_personal, "id")
 
 
-def bonus_candidates(calls: DataFrame, personal: DataFrame, places: int = 3) -> DataFrame:
-    """Per area, the first ``places`` ids above 75 percent, by ratio and then by sales amount."""
+def bonus_candidates(
+    calls: DataFrame, personal: DataFrame, places: int = 3, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Per area, the first ``places`` ids above ``threshold``, by ratio and then by sales amount."""
     order = [F.desc(RATIO), F.desc_nulls_last("sales_amount"), "id"]
-    candidates = _once_per_area(above_threshold(calls), personal)
+    candidates = _once_per_area(above_threshold(calls, threshold), personal)
     return first_rows(candidates, ["area"], order, places).select(
         "area", "position", "id", "name", RATIO, "sales_amount"
     )
 
 
 def bonus_advice(
-    calls: DataFrame, personal: DataFrame, sales: DataFrame, places: int = 3
+    calls: DataFrame,
+    personal: DataFrame,
+    sales: DataFrame,
+    places: int = 3,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Per area, the employee above 75 percent who best deserves the bonus, and the runners-up.
+    """Per area, the employee above ``threshold`` who best deserves the bonus, and the runners-up.
 
     The bare ratio favours three lucky calls and records with more successes than calls. So
     impossible counts are left out, and the ``score`` from 0 to 1 blends three kinds of evidence:
@@ -62,7 +68,7 @@ def bonus_advice(
     )
     proven = wilson_lower_bound(F.col("calls_successful"), F.col("calls_made"))
     contenders = materialize(
-        _once_per_area(above_threshold(plausible), personal)
+        _once_per_area(above_threshold(plausible, threshold), personal)
         .join(bookings, "id", "left")
         .withColumns({"booked_sales": F.zeroifnull("booked_sales"), "proven_success": proven})
     )
@@ -89,7 +95,7 @@ def bonus_advice(
         "booked_sales",
         "score",
         (F.col("position") == 1).alias("recommended"),
-        _reason().alias("reason"),
+        _reason(threshold).alias("reason"),
     )
 
 
@@ -97,13 +103,14 @@ def _share(value: Column, best: Column) -> Column:
     return F.when(value > 0, value / best).otherwise(0.0)
 
 
-def _reason() -> Column:
+def _reason(threshold: float) -> Column:
     return F.format_string(
-        "%s, number %d of %d above 75%%: %.0f%% of %d calls succeeded (at least %.0f%% allowing"
+        "%s, number %d of %d above %s%%: %.0f%% of %d calls succeeded (at least %.0f%% allowing"
         " for luck), the sales amount is %.0f%% of the best among them, and %d sales are booked.",
         F.when(F.col("position") == 1, "Deserves the bonus").otherwise("Runner-up"),
         "position",
         "contenders",
+        F.lit(f"{threshold * 100:g}"),
         F.col(RATIO) * 100,
         "calls_made",
         F.col("proven_success") * 100,
@@ -124,10 +131,14 @@ def top_3_bonus_candidates(
     return delivery.BONUS_CANDIDATES.write(report, output_dir)
 
 
-def bonus_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_recommendation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Recommend one employee per department for the bonus, with the reasons in words.
 
-    Two runners-up follow each ``recommended`` row; :func:`bonus_advice` explains the score.
+    Two runners-up follow each ``recommended`` row; :func:`bonus_advice` explains the score. The
+    advice goes to ``bonus_recommendation``.
     """
     sales = read_table(spark, data_dir, "employee_sales")
-    return bonus_advice(*read_employees(spark, data_dir), sales)
+    report = bonus_advice(*read_employees(spark, data_dir), sales)
+    return delivery.BONUS_ADVICE.write(report, output_dir)

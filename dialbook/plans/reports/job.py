@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from dialbook.plans.reports import delivery
 from dialbook.plans.reports.addresses import address_list
-from dialbook.plans.reports.bonus import bonus_candidates
+from dialbook.plans.reports.bonus import bonus_advice, bonus_candidates
 from dialbook.plans.reports.delivery import Delivery
 from dialbook.plans.reports.departments import breakdown, value_of_a_success
-from dialbook.plans.reports.performers import RATIO, top_performers
+from dialbook.plans.reports.performers import RATIO, THRESHOLD, top_performers
 from dialbook.plans.reports.sales import country_champions, product_shares, top_products
 from dialbook.plans.reports.top_sellers import top_sellers
 from dialbook.session import run_together
@@ -38,16 +38,32 @@ class Inputs(NamedTuple):
     sales: DataFrame | None = None
 
 
-_BUILDERS: Mapping[Delivery, Callable[[Inputs], DataFrame]] = {
-    delivery.IT_DATA: lambda data: top_sellers(data.calls, data.personal),
-    delivery.MARKETING_ADDRESSES: lambda data: address_list(data.calls, data.personal),
-    delivery.DEPARTMENT_BREAKDOWN: lambda data: breakdown(data.calls, data.personal),
-    delivery.BEST_PERFORMERS: lambda data: top_performers(data.calls, data.personal),
-    delivery.BONUS_CANDIDATES: lambda data: bonus_candidates(data.calls, data.personal),
-    delivery.TOP_PRODUCTS: lambda data: top_products(data.sales, data.calls),
-    delivery.BEST_SALESPERSON: lambda data: country_champions(data.sales, data.personal),
-    delivery.SALES_PER_SUCCESS: lambda data: value_of_a_success(data.calls, data.personal),
-    delivery.PRODUCT_SHARES: lambda data: product_shares(data.sales),
+class Options(NamedTuple):
+    """What management may choose about the reports.
+
+    :param area: whose biggest earners ``it_data`` lists, at most ``limit`` of them.
+    :param threshold: the success ratio that the three bonus reports require more than.
+    :param country: the market in which each department's products are ranked.
+    """
+
+    area: str = "IT"
+    limit: int = 100
+    threshold: float = THRESHOLD
+    country: str = "Netherlands"
+
+
+# Each report's transformation, with the names of the inputs and options that it takes.
+_BUILDERS: Mapping[Delivery, tuple[Callable[..., DataFrame], str]] = {
+    delivery.IT_DATA: (top_sellers, "calls personal area limit"),
+    delivery.MARKETING_ADDRESSES: (address_list, "calls personal"),
+    delivery.DEPARTMENT_BREAKDOWN: (breakdown, "calls personal"),
+    delivery.BEST_PERFORMERS: (top_performers, "calls personal threshold"),
+    delivery.BONUS_CANDIDATES: (bonus_candidates, "calls personal threshold"),
+    delivery.BONUS_ADVICE: (bonus_advice, "calls personal sales threshold"),
+    delivery.TOP_PRODUCTS: (top_products, "sales calls country"),
+    delivery.BEST_SALESPERSON: (country_champions, "sales personal"),
+    delivery.SALES_PER_SUCCESS: (value_of_a_success, "calls personal"),
+    delivery.PRODUCT_SHARES: (product_shares, "sales"),
 }
 ALL_REPORTS = tuple(_BUILDERS)
 MAIN_REPORTS = ALL_REPORTS[:4]
@@ -59,6 +75,12 @@ _DIGEST = {
     delivery.DEPARTMENT_BREAKDOWN: ("area", "total_sales_amount"),
     delivery.BEST_PERFORMERS: ("id", RATIO),
 }
+# The section and the label by which a row of each sales report shows in the whole pack's digest.
+_PACK_DIGEST = {
+    delivery.TOP_PRODUCTS: ("area", "product_sold"),
+    delivery.BEST_SALESPERSON: ("country", "caller_id"),
+    delivery.PRODUCT_SHARES: ("country", "product_sold"),
+}
 
 
 @contextmanager
@@ -83,24 +105,34 @@ def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
             raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
 
-def extract(spark: SparkSession, calls_path: str, personal_path: str, sales_path: str) -> Inputs:
+def extract(
+    spark: SparkSession,
+    calls_path: str,
+    personal_path: str,
+    sales_path: str,
+    keep_sales: bool = False,
+) -> Inputs:
     """Check that all three CSV inputs exist, then read them with their declared schemas.
 
     Every report reads the employee data, so it is parsed once and kept as Parquet.
+
+    :param keep_sales: do the same with the sales. Otherwise they cost nothing unless they are used.
     """
     check_inputs(spark, {"calls": calls_path, "personal data": personal_path, "sales": sales_path})
     with _logged("extract"):
+        sales = partial(read_by_name, spark, sales_path, schemas.SALES)
         readers = [
             lambda: stage(read_by_position(spark.read, calls_path, schemas.CALLS)),
             lambda: stage(read_by_position(spark.read, personal_path, schemas.PERSONAL)),
-            lambda: read_by_name(spark, sales_path, schemas.SALES),
+            lambda: stage(sales()) if keep_sales else sales(),
         ]
         return Inputs(*run_together(spark, readers))
 
 
-def build_report(inputs: Inputs, report: Delivery) -> DataFrame:
+def build_report(inputs: Inputs, report: Delivery, options: Options = Options()) -> DataFrame:
     """The rows of one of :data:`ALL_REPORTS`, without delivering them."""
-    return _BUILDERS[report](inputs)
+    (build, names), values = _BUILDERS[report], inputs._asdict() | options._asdict()
+    return build(**{name: values[name] for name in names.split()})
 
 
 def deliver_reports(
@@ -108,6 +140,7 @@ def deliver_reports(
     output_dir: str,
     reports: Sequence[Delivery] = MAIN_REPORTS,
     run_id: str | None = None,
+    options: Options = Options(),
 ) -> dict[Delivery, DataFrame]:
     """Build and write ``reports`` side by side, and return those that this call wrote.
 
@@ -119,7 +152,7 @@ def deliver_reports(
 
     def deliver(report: Delivery) -> DataFrame:
         with _logged(f"report {report.folder}"):
-            rows = report.write(build_report(inputs, report), output_dir)
+            rows = report.write(build_report(inputs, report, options), output_dir)
             if finished:
                 finished.write(report.folder)
         return rows
@@ -130,16 +163,21 @@ def deliver_reports(
     return dict(zip(pending, written))
 
 
+def _landed(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folders of the three archived data sets, turned back into CSV files."""
+    check_inputs(spark, {name: table_path(data_dir, name) for name in schemas.RAW_RECORDS})
+    with _logged("land raw files"):
+        return land_tables(spark, data_dir, *schemas.RAW_RECORDS)
+
+
 def sales_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch job on the archived raw files, and return a digest of what it wrote.
 
     The digest has one row per row of the four main reports: the ``report``, the id, zip code or
     area as ``label``, and the sales amount or success ratio as ``value``.
     """
-    check_inputs(spark, {name: table_path(data_dir, name) for name in schemas.RAW_RECORDS})
-    with _logged("land raw files"):
-        paths = land_tables(spark, data_dir, *schemas.RAW_RECORDS)
-    written = deliver_reports(extract(spark, *paths), output_root(spark, output_dir))
+    inputs = extract(spark, *_landed(spark, data_dir))
+    written = deliver_reports(inputs, output_root(spark, output_dir))
     digests = [
         written[report].selectExpr(
             f"'{report.folder}' AS report", f"string({label}) AS label", f"double({value}) AS value"
@@ -149,6 +187,35 @@ def sales_data_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.unionByName, digests)
 
 
+def management_pack_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    area: str = Options().area,
+    limit: int = Options().limit,
+    threshold: float = Options().threshold,
+    country: str = Options().country,
+) -> DataFrame:
+    """Deliver all ten reports from the archived raw files, as ``sales-data --all`` does.
+
+    The result is a digest with one row per row of the three reports on quantities sold: the
+    ``report``, the area or country as ``section``, and the product or caller as ``label``.
+    """
+    inputs = extract(spark, *_landed(spark, data_dir), keep_sales=True)
+    options = Options(area, limit, threshold, country)
+    written = deliver_reports(inputs, output_root(spark, output_dir), ALL_REPORTS, options=options)
+    digests = [
+        written[report].select(
+            F.lit(report.folder).alias("report"),
+            F.col(section).alias("section"),
+            F.col(label).cast("string").alias("label"),
+            "total_quantity",
+        )
+        for report, (section, label) in _PACK_DIGEST.items()
+    ]
+    return reduce(DataFrame.unionByName, digests)
+
+
 def resume_report_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2
 ) -> DataFrame:

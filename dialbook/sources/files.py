@@ -21,6 +21,12 @@ class Folder:
         """Whether the path, which may be a glob pattern, names anything."""
         return bool(self._files.globStatus(self._root))
 
+    def is_same_as(self, path: str) -> bool:
+        """Whether ``path`` names this folder, however the two are spelt."""
+        other = self._path_class(path)
+        qualified = other.getFileSystem(self._files.getConf()).makeQualified(other)
+        return self._files.makeQualified(self._root).equals(qualified)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it doesn't exist."""
         entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []

@@ -32,7 +32,10 @@ def test_tool_delivers_every_report_and_logs_every_stage(paths, tmp_path):
     out, log_file = tmp_path / "out", tmp_path / "job.log"
     assert cli.sales_data([*paths, str(out), "--all", "--log-file", str(log_file)]) == 0
 
-    assert {folder.name: csv_records(folder)[1:] for folder in out.iterdir()} == {
+    delivered = {folder.name: csv_records(folder)[1:] for folder in out.iterdir()}
+    (advice,) = delivered.pop("bonus_recommendation")
+    assert advice[:4] == ["IT", "1", "1", "An"] and advice[-1].startswith("Deserves the bonus")
+    assert delivered == {
         "it_data": [["1", "IT", "10", "9", "An", "", "20.5"]],
         "marketing_address_info": [["Kade 8Dorp", "1234 AB"]],
         "department_breakdown": [
@@ -51,6 +54,23 @@ def test_tool_delivers_every_report_and_logs_every_stage(paths, tmp_path):
         assert logged.index(f"Start: {step}\n") < logged.index(f"End: {step}\n")
 
 
+def test_tool_passes_its_options_to_the_reports(paths, tmp_path):
+    (tmp_path / "calls.csv").write_text(FILES["calls.csv"] + "1,Marketing,10,1\n")
+    (tmp_path / "sales.csv").write_text(FILES["sales.csv"] + "4,2,Belgium,Ink\n")
+    options = ["--area", "Marketing", "--limit", "1", "--threshold", "0.4", "--country", "Belgium"]
+    assert cli.sales_data([*paths, str(tmp_path), "--all", *options]) == 0
+
+    def column(report, name):
+        header, *records = csv_records(tmp_path / report.folder)
+        return sorted(record[header.index(name)] for record in records)
+
+    assert column(delivery.IT_DATA, "area") == ["Marketing"]
+    assert column(delivery.TOP_PRODUCTS, "product_sold") == ["Ink"]
+    for report in (delivery.BEST_PERFORMERS, delivery.BONUS_CANDIDATES, delivery.BONUS_ADVICE):
+        assert column(report, "id") == ["1", "2"]
+    assert "above 40%" in column(delivery.BONUS_ADVICE, "reason")[0]
+
+
 def test_tool_names_a_missing_input_and_writes_nothing(paths, tmp_path, caplog):
     absent = str(tmp_path / "absent.csv")
     assert cli.sales_data([*paths[:2], absent, str(tmp_path / "out")]) == 1
