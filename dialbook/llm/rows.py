@@ -6,6 +6,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.session import fits_broadcast
+
+# A Bloom filter has at most this many words of 64 bits, which take 32 MB with their numbers.
+_FILTER_WORDS, _MOST_KEYS_PER_WORD = 2**21, 32
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` lack."""
@@ -33,16 +38,50 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def split_off_suspects(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` surely isn't among ``keys``, and the others, without a shuffle.
+
+    This spares most texts the shuffle of an exact join. It broadcasts a blocked Bloom filter of a
+    fixed greatest size; where the keys would fill that, all rows are suspects.
+
+    :param keys: a stored table whose first column holds them.
+    """
+    if keys.count() > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return rows.limit(0), rows
+
+    def place(column: str) -> tuple[Column, Column]:
+        draws = [f"xxhash64({seed}, `{column}`)" for seed in range(3)]
+        bits = " | ".join(f"shiftleft(1L, int({draw} & 63))" for draw in draws[1:])
+        return F.expr(f"pmod({draws[0]}, {_FILTER_WORDS})"), F.expr(bits)
+
+    word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
+    (their_word, their_bits), (own_word, own_bits) = place(keys.columns[0]), place(key)
+    masks = keys.groupBy(their_word.alias(word)).agg(F.bit_or(their_bits).alias(mask))
+    probed = rows.join(F.broadcast(masks), own_word == F.col(word), "left")
+    is_suspect = own_bits.bitwiseAND(F.col(mask)).eqNullSafe(own_bits)
+    return probed.where(~is_suspect).drop(word, mask), probed.where(is_suspect).drop(word, mask)
+
+
 def with_findings(
-    rows: DataFrame, key: Column, findings: DataFrame, fields: Callable[[Column], Column]
+    rows: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    fields: Callable[[Column], Column],
+    are_rare: bool = True,
 ) -> DataFrame:
     """Look up what was found for each row, and add columns that are made from it.
 
     :param findings: a stored table with at most one row per key, which is its first column. Being
         stored, it is broadcast only if it is small, and Spark can split a hot key of the join.
     :param fields: makes the struct of new columns from a row's finding, which may be null.
+    :param are_rare: whether most rows have no finding, and are worth keeping out of the join.
     """
     own, found = unused_name(rows, "key"), unused_name(rows, "finding")
     packed = findings.select(F.col(findings.columns[0]).alias(own), F.struct("*").alias(found))
-    joined = rows.withColumn(own, key).join(packed, own, "left")
+    keyed = rows.withColumn(own, key)
+    if are_rare and not fits_broadcast(findings):
+        clear, suspects = split_off_suspects(keyed, own, findings)
+        joined = clear.unionByName(suspects.join(packed, own, "left"), allowMissingColumns=True)
+    else:
+        joined = keyed.join(packed, own, "left")
     return with_fields(joined, fields(F.col(found))).drop(own, found)
