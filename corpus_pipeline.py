@@ -13,7 +13,7 @@ from dialbook.llm.language import UNDETERMINED, fit_languages, with_language
 from dialbook.llm.line_dedup import remove_repeated_lines
 from dialbook.llm.queries import default_tokenizer, read_corpus_table
 from dialbook.llm.simhash import drop_near_duplicates
-from dialbook.llm.tokenization import with_decoded, with_token_ids
+from dialbook.llm.tokenization import with_token_ids
 from dialbook.sources.tables import write_table
 from dialbook.workspace import new_folder
 
@@ -66,9 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and has no tokens.
     """
-    tokenizer_file = default_tokenizer()
-    encoded = with_token_ids(docs.select("doc_id", "text"), tokenizer_file)
-    return with_decoded(encoded, tokenizer_file).select(
+    return with_token_ids(docs, default_tokenizer(), decode=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -2,24 +2,25 @@
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from dialbook.llm.batches import slices
-
 TOKEN_IDS = pa.list_(pa.int32())
+# The leaf encoder's pattern matcher gives up on a million white space characters in a row.
+LONGEST_LEAF = 2**19
 
-# Whether the splitting pattern cuts at some place depends on no more bytes to either side.
+# How byte-level BPE splits a text into words, and on how many bytes to either side a cut depends.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PATTERN_REACH = 24
-_BYTES_PER_CALL = 2**16
 
 
-def read_vocabulary(tokenizer_file: str) -> tuple[str, list[bytes]]:
-    """A ``tokenizers`` JSON file, and the bytes that each of its ids stands for.
+def read_vocabulary(tokenizer_file: str) -> tuple[str, list[bytes], dict[str, int]]:
+    """A ``tokenizers`` JSON file, the bytes that each id stands for, and the special tokens.
 
     :raises ValueError: unless it is byte-level BPE that keeps a text as it is. Only then can the
         text of a window be read off its tokens, and be encoded apart from the rest.
@@ -34,7 +35,7 @@ def read_vocabulary(tokenizer_file: str) -> tuple[str, list[bytes]]:
         or not splitter.get("use_regex", True)
         or any(map(model.get, options))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(char.isspace() for token in added for char in token["content"])
+        or not _ids_follow_merges(model)
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
 
@@ -42,34 +43,35 @@ def read_vocabulary(tokenizer_file: str) -> tuple[str, list[bytes]]:
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     unprintable = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
     tokens = {n: key.translate(unprintable).encode("latin-1") for key, n in model["vocab"].items()}
-    tokens |= {token["id"]: token["content"].encode() for token in added}
+    special = {token["content"]: token["id"] for token in added}
+    tokens |= {number: content.encode() for content, number in special.items()}
     whole_texts = json.dumps({**spec, "truncation": None, "padding": None})
-    return whole_texts, [tokens.get(number, b"") for number in range(max(tokens) + 1)]
+    return whole_texts, [tokens.get(number, b"") for number in range(max(tokens) + 1)], special
+
+
+def _ids_follow_merges(model: dict) -> bool:
+    """Whether ids rise with the order of the merges, as in training, and can serve as ranks."""
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    return bool((np.diff([model["vocab"][left + right] for left, right in pairs]) > 0).all())
 
 
 class ByteBpe:
-    """Encodes and decodes Arrow arrays with what :func:`read_vocabulary` returns."""
+    """Encodes and decodes Arrow arrays with what :func:`read_vocabulary` returns.
 
-    def __init__(self, spec: str, tokens: list[bytes]) -> None:
-        self._spec, self._tokens = spec, tokens
+    Leaves are merged by ``tiktoken``, which is several times faster. The windows around joins can
+    grow to any length, and go to ``tokenizers``.
+    """
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts without nulls.
+    def __init__(self, spec: str, tokens: list[bytes], special: dict[str, int]) -> None:
+        self._spec, self._tokens, self._special = spec, tokens, special
+        self._reach = _PATTERN_REACH + max((len(tokens[n]) for n in special.values()), default=0)
 
-        No token reaches from a word into the white space after it. The texts are cut there, and
-        each distinct word is encoded once.
-        """
-        data, bounds = _flat_bytes(texts)
-        cuts = np.sort(np.concatenate([bounds, _word_ends(data)]), kind="stable")
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        distinct = [
-            pa.array(self._encode_each(some.to_pylist()), TOKEN_IDS)
-            for some in slices(coded.dictionary, _BYTES_PER_CALL)
-        ]
-        per_word = pa.concat_arrays(distinct).take(coded.indices)
-        starts = per_word.offsets.take(np.searchsorted(cuts, bounds))
-        return pa.ListArray.from_arrays(starts, per_word.values)
+    def encode(self, leaves: pa.Array) -> pa.ListArray:
+        """The ids of texts that aren't null and have at most ``LONGEST_LEAF`` characters."""
+        encode = partial(self._leaf_encoder.encode_to_numpy, allowed_special="all")
+        ids = [*map(encode, leaves.to_pylist())]
+        starts = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(starts, np.concatenate(ids).astype(np.int32))
 
     def concatenate(self, leaves: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a whole text, from those of its consecutive parts, joined up a binary tree."""
@@ -87,6 +89,14 @@ class ByteBpe:
         texts = [text.tobytes().decode(errors="replace") for text in np.split(data, ends[:-1])]
         return pa.array(texts, pa.string())
 
+    @cached_property
+    def _leaf_encoder(self) -> tiktoken.Encoding:
+        special_ids = set(self._special.values())
+        ranks = {token: n for n, token in enumerate(self._tokens) if token and n not in special_ids}
+        return tiktoken.Encoding(
+            "leaves", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=self._special
+        )
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._spec)
@@ -95,15 +105,6 @@ class ByteBpe:
     def _token_array(self) -> pa.Array:
         return pa.array([*self._tokens, b""], pa.binary())
 
-    @cached_property
-    def _reach(self) -> int:
-        special = self._tokenizer.get_added_tokens_decoder().values()
-        return _PATTERN_REACH + max((len(token.content.encode()) for token in special), default=0)
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Encode a window around the join anew, doubling it until both ends come out unchanged.
 
@@ -116,7 +117,8 @@ class ByteBpe:
             start = self._character_start(left, max(len(left) - width, 0), -1)
             stop = self._character_start(right, min(width, len(right)), 1)
             old = [*left[start:].tolist(), *right[:stop].tolist()]
-            (new,) = self._encode_each([b"".join(self._tokens[n] for n in old).decode()])
+            window = b"".join(self._tokens[n] for n in old).decode()
+            new = self._tokenizer.encode(window, add_special_tokens=False).ids
             margin = 3 * self._reach
             left_agrees = start == 0 or new[:margin] == old[:margin]
             right_agrees = stop == len(right) or new[-margin:] == old[-margin:]
@@ -137,11 +139,3 @@ def _flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line feeds that surely don't follow other white space."""
-    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n"))).astype(np.int32)
-    one, two, three = (data.take(places - back, mode="clip") for back in (1, 2, 3))
-    # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
-    return places[(one > ord(" ")) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]

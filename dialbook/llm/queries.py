@@ -14,7 +14,7 @@ from dialbook.llm.main_text import with_main_text
 from dialbook.llm.quality import fit_quality, with_quality
 from dialbook.llm.sharding import write_shuffled_shards
 from dialbook.llm.simhash import near_duplicate_groups
-from dialbook.llm.tokenization import with_decoded, with_token_ids
+from dialbook.llm.tokenization import with_token_ids
 from dialbook.sources.tables import table_path
 from dialbook.workspace import output_root
 
@@ -116,10 +116,10 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of both results."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    encoded = with_token_ids(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = with_token_ids(documents, tokenizer_file or default_tokenizer(), decode=True)
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return with_decoded(encoded, tokenizer_file).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),

@@ -1,6 +1,7 @@
 """BPE encoding by tree concatenation, so that no long text holds up a task, and decoding."""
 
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -8,18 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.llm.batches import slices
-from dialbook.llm.byte_bpe import TOKEN_IDS, ByteBpe, read_vocabulary
-from dialbook.llm.rows import with_findings
+from dialbook.llm.byte_bpe import LONGEST_LEAF, TOKEN_IDS, ByteBpe, read_vocabulary
+from dialbook.llm.rows import with_fields, with_findings
 from dialbook.workspace import stage
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 2**24
-_JOINED_LEAVES = 2**7
-_DECODED_IDS = 2**19
+_Method = Callable[[ByteBpe, pa.Array], pa.Array]
+
+# How much a task handles at a time.
+_ENCODED_BYTES, _JOINED_LEAVES, _DECODED_IDS = 2**20, 2**5, 2**19
 
 
 def with_token_ids(
-    documents: DataFrame, tokenizer_file: str, leaf_chars: int = 2**15, text_column: str = "text"
+    documents: DataFrame,
+    tokenizer_file: str,
+    leaf_chars: int = 2**15,
+    text_column: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, exactly as the tokenizer encodes each whole text on its own.
 
@@ -33,10 +38,22 @@ def with_token_ids(
     rows all get their result.
 
     :param tokenizer_file: a byte-level BPE tokenizer as JSON, on the submitting machine.
+    :param decode: also add what :func:`with_decoded` would, without a second trip to Python.
     """
+    if not 0 < leaf_chars <= LONGEST_LEAF:
+        raise ValueError(f"A leaf must have 1 to {LONGEST_LEAF} characters.")
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     encode = _function(vocabulary, ByteBpe.encode, _ENCODED_BYTES, "array<int>")
-    concatenate = _function(vocabulary, _concatenate_each, _JOINED_LEAVES, "array<int>")
+
+    def results(make_ids: _Method, slice_size: int, source: Column | str) -> Column:
+        def with_text(bpe: ByteBpe, values: pa.Array) -> pa.Array:
+            ids = make_ids(bpe, values)
+            texts = bpe.decode(ids) if decode else pa.nulls(len(ids), pa.string())
+            return pa.StructArray.from_arrays([ids, texts], ["token_ids", "decoded"])
+
+        both = "struct<token_ids array<int>, decoded string>"
+        result = _function(vocabulary, with_text, slice_size, both)(source)
+        return result if decode else result.dropFields("decoded")
 
     text = F.make_valid_utf8(F.coalesce(F.col(text_column), F.lit("")))
     key, is_long = F.sha2(text, 256), F.length(text) > leaf_chars
@@ -46,10 +63,11 @@ def with_token_ids(
         leaves.select("key", F.struct("pos", encode("col").alias("ids")).alias("leaf"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
-        .select("key", concatenate("leaves.ids").alias("token_ids"))
+        .select("key", results(_concatenate_each, _JOINED_LEAVES, "leaves.ids").alias("result"))
     )
-    long_texts = with_findings(long_texts, key, stage(joined), lambda ids: ids.dropFields("key"))
-    return documents.where(~is_long).withColumn("token_ids", encode(text)).union(long_texts)
+    long_texts = with_findings(long_texts, key, stage(joined), itemgetter("result"), are_rare=False)
+    in_place = results(ByteBpe.encode, _ENCODED_BYTES, text)
+    return with_fields(documents.where(~is_long), in_place).union(long_texts)
 
 
 def with_decoded(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_ids") -> DataFrame:
@@ -76,10 +94,7 @@ def _concatenate_each(bpe: ByteBpe, texts: pa.ListArray) -> pa.Array:
 
 
 def _function(
-    vocabulary: Broadcast,
-    method: Callable[[ByteBpe, pa.Array], pa.Array],
-    slice_size: int,
-    result_type: str,
+    vocabulary: Broadcast, method: _Method, slice_size: int, result_type: str
 ) -> Callable[[Column | str], Column]:
     """``method`` as a function on columns, which loads the vocabulary once per task."""
 

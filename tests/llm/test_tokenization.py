@@ -40,12 +40,19 @@ def ids_of(library, text):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1))
-def test_encoding_word_by_word_equals_the_library(library, bpe, texts):
+def test_encoding_of_leaves_equals_the_library(library, bpe, texts):
     encoded = bpe.encode(pa.array(["before", *texts])[1:])
     assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
     assert bpe.decode(encoded).to_pylist() == texts
 
 
+def test_both_encoders_put_every_character_in_the_same_class(library, bpe):
+    # A contraction splits off after a letter, a digit or white space, but not after a symbol.
+    chars = map(chr, [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 16)])
+    text = "".join(f"{char}'s" for char in chars)
+    assert bpe.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(RUNS, st.lists(st.floats(0, 1), max_size=8))
 def test_joining_parts_cut_anywhere_equals_the_library(library, bpe, runs, shares):
@@ -67,10 +74,10 @@ def test_whole_texts_and_their_round_trip(spark, as_if_large, library, leaf_char
     mixed = "".join(random.Random(0).choices(SCRAPS, k=40_000))
     texts = [None, "", "short", "short", mixed, mixed]
     texts += [prose(1, 30_000), "a" * 70_001, "x😀" * 20_000]
-    encoded = with_token_ids(documents(spark, texts), default_tokenizer(), leaf_chars)
-    result = with_decoded(encoded, default_tokenizer()).select("doc_id", "token_ids", "decoded")
+    encoded = with_token_ids(documents(spark, texts), default_tokenizer(), leaf_chars, decode=True)
     wanted = [(n, ids_of(library, text), text or "") for n, text in enumerate(texts)]
-    assert rows_of(result) == wanted
+    for result in (encoded, with_decoded(encoded, default_tokenizer())):
+        assert rows_of(result.select("doc_id", "token_ids", "decoded")) == wanted
 
 
 def test_null_and_negative_ids_decode_to_nothing(spark):
