@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dialbook.llm.batches import map_texts
 from dialbook.llm.groups import first_of_groups
-from dialbook.llm.rows import document_key, unused_name
+from dialbook.llm.rows import document_key, split_off_suspects, unused_name
 from dialbook.operators.joins import join_lookup
 from dialbook.workspace import stage
 
@@ -120,13 +120,20 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
     The smallest id stays, and a null id only if there is no other. A hash of the text decides
-    between equal ids, and of rows equal in id and text any one stays.
+    between equal ids, and of rows equal in id and text any one stays. Texts that have no copy are
+    mostly not shuffled.
     """
-    _, classes = _classes(documents, shingle_words, max_distance, id_column, text_column)
+    members, classes = _classes(documents, shingle_words, max_distance, id_column, text_column)
+    firsts = classes.where("leads_group").selectExpr("first AS document", "true AS stays")
+    counted = members.groupBy("document").count().join(firsts, "document", "left")
+    surplus = stage(counted.where("count > 1 OR stays IS NULL"))
+
     key = unused_name(documents, "key")
     keyed = documents.withColumn(key, document_key(id_column, text_column))
-    firsts = classes.where("leads_group").select(F.col("first").alias(key))
-    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    clear, suspects = split_off_suspects(keyed, key, surplus)
+    losers = surplus.where("stays IS NULL").select(F.col("document").alias(key))
+    winners = suspects.dropDuplicates([key]).join(losers, key, "left_anti")
+    return clear.unionByName(winners).drop(key)
 
 
 def _classes(
