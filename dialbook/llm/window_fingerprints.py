@@ -12,24 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The sizes are odd, so no vote is tied. With more or longer ones, the generated method would grow
-# beyond what the JVM compiles.
-WINDOW_SIZES = (1, 3, 7, 11, 15, 23, 31, 39, 47)
+# In words. Each gives an odd number of votes, so none is tied. With more or longer ones, the
+# generated method would grow beyond what the JVM compiles.
+WINDOW_SIZES = (1, 2, 4, 8, 14, 20, 28, 38, 48)
+_SHORT_WORD_BYTES = 3
 
 
 def with_window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Repeat each row for all its windows, with their ``start``, ``size`` and ``fingerprint``.
 
+    Short words are so common that they would make unrelated windows alike, so each is hashed
+    together with the next word. A window's last word therefore has no vote, unless it is alone.
+
     Reduce the windows before any shuffle: until then they share their row's arrays.
 
     :param texts: rows with an array of ``words``.
     :param sizes: some of ``WINDOW_SIZES``, in rising order.
     """
-    windows = texts.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
-    windows = windows.selectExpr(
+    partner = f"if(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, n + 1), null)"
+    hashes = F.expr(f"transform(words, (word, n) -> xxhash64(word, {partner}))")
+    windows = texts.withColumn("hashes", hashes).selectExpr(
         "*", f"explode(sequence(0, greatest(size(words) - {sizes[0]}, 0))) AS start"
     )
-    layers, majorities = _counting_steps(sizes)
+    layers, majorities = _counting_steps([size - 1 for size in sizes if size > 1])
+    if sizes[0] == 1:
+        majorities.insert(0, "xxhash64(get(words, start))")
     for layer in layers:
         windows = windows.selectExpr("*", *layer)
     by_size = f"posexplode(array({', '.join(majorities)})) AS (size_number, fingerprint)"
@@ -42,7 +49,10 @@ def with_window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFram
 
 
 def _counting_steps(sizes: Sequence[int]) -> tuple[list[list[str]], list[str]]:
-    """Layers of named expressions, each using only earlier layers, and each size's majority."""
+    """Layers of named expressions, each using only earlier layers, and each size's majority.
+
+    :param sizes: numbers of votes, which are the ``hashes`` from ``start`` on.
+    """
     layers: dict[int, list[str]] = defaultdict(list)
     # Per binary digit, the terms that are still to be added, each with the layer that may use it.
     terms: dict[int, list[tuple[int, str]]] = defaultdict(list)

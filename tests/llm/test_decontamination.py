@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -15,7 +16,10 @@ ITEMS = "item_id bigint, text string"
 
 
 def simhash(window):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in window]
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in window[:-1] or window]
+    for n, (word, following) in enumerate(pairwise(window)):
+        if len(word) <= 3:
+            hashes[n] = xxhash.xxh64_intdigest(following.encode(), hashes[n])
     return sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in hashes) > len(hashes))
 
 
@@ -27,7 +31,7 @@ def passages(spark, texts, items, **options):
 
 @pytest.mark.parametrize("sizes", [WINDOW_SIZES, [11, 47]])
 def test_window_fingerprints_equal_counting_bit_by_bit(spark, sizes):
-    text = words(0, 60)
+    text = [word[: 2 + n % 4] for n, word in enumerate(words(0, 60))]
     found = with_window_fingerprints(frame(spark, [(text,)], "words array<string>"), sizes)
     assert [(start, size, bits % 2**64) for start, size, bits in rows_of(found.drop("words"))] == [
         (start, size, simhash(text[start : start + size]))
@@ -46,7 +50,7 @@ def test_the_jvm_compiles_the_fingerprint_code(spark):
 
 @pytest.mark.parametrize("index_rows", [1_000_000, 5_000])
 def test_verbatim_items_of_every_length_are_found_in_place(spark, as_if_large, index_rows):
-    lengths = [1, 2, 4, 5, 10, 14, 15, 22, 23, 38, 46, 47, 48, 300]
+    lengths = [1, 2, 3, 4, 5, 10, 13, 14, 15, 22, 23, 28, 38, 46, 47, 48, 300]
     items = [" ".join([f"item{n}", *words(n, count - 1, "bb")]) for n, count in enumerate(lengths)]
     restyled = [item.title().replace(" ", ", ") for item in items]
     texts = [f"{prose(n, n)} {item}\n{prose(n, n % 2)}" for n, item in enumerate(restyled)]
@@ -56,9 +60,9 @@ def test_verbatim_items_of_every_length_are_found_in_place(spark, as_if_large, i
 
 
 def test_exactly_the_windows_within_the_radius_become_candidates(spark):
-    draw, item, edited = random.Random(0), words(1, 31), []
+    draw, item, edited = random.Random(0), words(1, 28), []
     for case in range(150):
-        places = draw.sample(range(31), draw.randint(1, 4))
+        places = draw.sample(range(28), draw.randint(1, 4))
         edited.append([f"{case}x{n}" if n in places else word for n, word in enumerate(item)])
     distances = [(simhash(item) ^ simhash(text)).bit_count() for text in edited]
     found = passages(spark, map(" ".join, edited), [" ".join(item)], min_similarity=0)
@@ -66,6 +70,12 @@ def test_exactly_the_windows_within_the_radius_become_candidates(spark):
     assert [*map(bool, found)] == [distance <= 7 for distance in distances]
 
 
+def test_common_short_words_make_no_candidates(spark):
+    item = " the ".join(words(1, 7)) + " of"
+    texts = ["the " * 50, " the ".join(words(2, 200)), f"the {item} the rest"]
+    assert passages(spark, texts, [item], min_similarity=0) == [[], [], [(1, 14, 0, 1.0)]]
+
+
 def test_template_shingles_weigh_less(spark):
     template, own, other = words(1, 20), words(2, 34), words(3, 34)
     items = [" ".join(template + own), " ".join(template + other)]
