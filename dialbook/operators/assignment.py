@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
-from dialbook.workspace import stage
+from dialbook.workspace import restage, stage
 
 _CANDIDATE = ["item", "holder", "strength"]
 
@@ -30,11 +30,12 @@ def assign_greedily(candidates: DataFrame, capacity: int) -> DataFrame:
         chosen.append(stage(_certain_choices(remaining, capacity)))
         filled = chosen[-1].groupBy("holder").agg(F.max("position").alias("filled"))
         free = join_lookup(remaining, chosen[-1].select("item"), ["item"], "left_anti")
-        remaining = stage(
+        still_open = (
             join_lookup(free, filled, ["holder"], "left", keys_from=remaining)
             .select(*_CANDIDATE, F.coalesce("filled", "position").alias("position"))
             .where(F.col("position") < capacity)
         )
+        remaining = restage(remaining, still_open)
     return reduce(DataFrame.unionByName, chosen)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
-from dialbook.workspace import stage
+from dialbook.workspace import release, restage, stage
 
 
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[DataFrame, DataFrame]:
@@ -21,18 +21,18 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[Da
     :param min_gain: communities merge until a turn raises the modularity by no more than this.
     """
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    edges = stage(join_lookup(edges, _degrees(edges, "left"), ["left"]))
-    rights = _degrees(edges, "right").withColumn("community", F.col("right"))
+    rights = stage(_degrees(edges, "right").withColumn("community", F.col("right")))
     # What ties each left node to each community; this shrinks as the communities merge.
-    ties = edges.withColumnRenamed("right", "community")
+    ties = join_lookup(edges, _degrees(edges, "left"), ["left"])
+    ties = stage(ties.withColumnRenamed("right", "community"))
     lefts, modularity = _best_communities(ties, total)
     while True:
         hosts = _mergers(ties, lefts, total)
-        ties = stage(_summed(_merged(ties, hosts), "left", "degree", "community"))
+        ties = restage(ties, _summed(_merged(ties, hosts), "left", "degree", "community"))
         merged_lefts, merged_modularity = _best_communities(ties, total)
         gain = merged_modularity - modularity
         if gain >= 0:
-            lefts, rights = merged_lefts, stage(_merged(rights, hosts))
+            lefts, rights = merged_lefts, restage(rights, _merged(rights, hosts))
         if gain <= min_gain:
             return lefts, rights
         modularity = merged_modularity
@@ -94,4 +94,5 @@ def _mergers(ties: DataFrame, lefts: DataFrame, total: float) -> DataFrame:
     )
     couples = wishes.join(wishes.toDF("partner", "community"), wishes.columns, "left_semi")
     hosts = couples.select("partner", F.least("community", "partner").alias("host"))
-    return stage(join_lookup(wishes, hosts, ["partner"]).drop("partner"))
+    release(flows)
+    return restage(wishes, join_lookup(wishes, hosts, ["partner"]).drop("partner"))

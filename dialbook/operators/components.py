@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_lookup
-from dialbook.workspace import stage
+from dialbook.workspace import release, restage, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     :param links: two bigint columns without nulls; the direction doesn't matter.
     """
-    edges = _distinct_edges(links)
+    edges = stage(_distinct_edges(links))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = stage(_leaders(edges, seed=len(passes)))
@@ -29,12 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = join_lookup(edges, leaders, ["node"])
         other_leaders = leaders.toDF("other", "other_leader")
         moved = join_lookup(moved, other_leaders, ["other"], keys_from=edges)
-        edges = _distinct_edges(moved.select("leader", "other_leader"))
+        edges = restage(edges, _distinct_edges(moved.select("leader", "other_leader")))
 
     labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
         onward = join_lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
-        labels = stage(onward.select("node", F.coalesce("label", "leader").alias("label")))
+        labels = restage(labels, onward.selectExpr("node", "coalesce(label, leader) AS label"))
+        release(leaders)
     return labels.toDF("node", "component")
 
 
@@ -50,12 +51,12 @@ def roots(parents: DataFrame) -> DataFrame:
         jumps = join_lookup(pointers, pointers.toDF("root", "further"), ["root"], "left")
         if jumps.where(F.col("further").isNotNull()).isEmpty():
             return pointers
-        pointers = stage(jumps.select("node", F.coalesce("further", "root").alias("root")))
+        pointers = restage(pointers, jumps.selectExpr("node", "coalesce(further, root) AS root"))
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
-    return stage(ordered.where("node != other").distinct())
+    return ordered.where("node != other").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from dialbook.sources.feeds import BATCHES, new_batches
 from dialbook.sources.versioned import BatchLog, KeyedTable
+from dialbook.workspace import step
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ class FeedMerge(ABC):
     def _catch_up(self, inbox: BatchLog) -> None:
         for number in sorted(inbox.versions(after=self.table.version())):
             log.info("%s: merging batch %d", type(self).__name__, number)
-            self.merge(inbox.read([number]), number - 1, number)
+            with step():
+                self.merge(inbox.read([number]), number - 1, number)
 
 
 def merge_with_restart(merge: FeedMerge, feed: DataFrame, batches: int = BATCHES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dialbook.functions.nulls import all_present
 from dialbook.operators.joins import join_lookup
 from dialbook.sources.tables import read_table
-from dialbook.workspace import stage
+from dialbook.workspace import restage, stage
 
 # The equations count as solved when their residual has shrunk by this factor.
 _TOLERANCE = 1e-10
@@ -47,7 +47,7 @@ def _with_residual(cells: DataFrame, state: DataFrame, effect: str, penalty: flo
         .agg(F.expr("sum(y - n * effect) AS rest"))
     )
     miss = F.col("rest") - F.col("weight") * F.col(effect)
-    return stage(state.join(rests, "product_sold").select(*state.columns, miss.alias("miss")))
+    return state.join(rests, "product_sold").select(*state.columns, miss.alias("miss"))
 
 
 def _product_effects(cells: DataFrame, penalty: float) -> DataFrame:
@@ -57,23 +57,24 @@ def _product_effects(cells: DataFrame, penalty: float) -> DataFrame:
     limit on its passes. The vectors stay in Spark; a pass brings back four sums.
     """
     start = cells.groupBy("product_sold").agg((F.sum("n") + penalty).alias("weight"))
-    state = _with_residual(cells, stage(start.withColumn("effect", F.lit(0.0))), "effect", penalty)
-    state = state.selectExpr("* EXCEPT (miss)", "miss AS residual", "miss / weight AS direction")
+    stored = stage(start.withColumn("effect", F.lit(0.0)))
+    stored = restage(stored, _with_residual(cells, stored, "effect", penalty))
+    state = stored.selectExpr("* EXCEPT (miss)", "miss AS residual", "miss / weight AS direction")
     without_targets, goal = cells.withColumn("y", F.lit(0.0)), None
     while True:
-        state = _with_residual(without_targets, state, "direction", penalty)
-        size, curvature, cross, square = state.selectExpr(
+        stored = restage(stored, _with_residual(without_targets, state, "direction", penalty))
+        size, curvature, cross, square = stored.selectExpr(
             "sum(residual * residual / weight)",
             "-sum(direction * miss)",
             "sum(residual * miss / weight)",
             "sum(miss * miss / weight)",
         ).first()
         if not size:
-            return state.select("product_sold", "effect")
+            return stored.select("product_sold", "effect")
         step, goal = size / curvature, goal or size * _TOLERANCE**2
         next_size = size + 2 * step * cross + step**2 * square
         residual = F.col("residual") + step * F.col("miss")
-        state = state.withColumns(
+        state = stored.withColumns(
             {
                 "effect": F.col("effect") + step * F.col("direction"),
                 "residual": residual,

@@ -51,23 +51,34 @@ class Folder:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
 
-class Draft(Folder):
+class Scratch(Folder):
+    """A folder under a new random name, and therefore the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str, suffix: str = "") -> None:
+        super().__init__(spark, f"{prefix}{uuid.uuid4().hex}{suffix}")
+
+    def remove(self) -> None:
+        """Delete the folder and all that was put into it."""
+        self._files.delete(self._root, True)
+
+
+class Draft(Scratch):
     """A new hidden folder in which a file for the folder ``target`` is prepared.
 
     It lies next to ``target``, so that publishing is a rename. Use it in a ``with`` statement, at
-    whose end it is removed; nothing else ever is.
+    whose end it is removed.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         parent, slash, name = target.rstrip("/").rpartition("/")
-        super().__init__(spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}-{name}")
+        super().__init__(spark, f"{parent}{slash}_draft-", f"-{name}")
         self._target = self._path_class(target)
 
     def __enter__(self) -> "Draft":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._files.delete(self._root, True)
+        self.remove()
 
     def can_join(self) -> bool:
         """Whether the file system concatenates files. HDFS does, by relinking their blocks."""

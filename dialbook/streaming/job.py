@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialbook.session import SHUFFLE_PARTITIONS, overridden
-from dialbook.workspace import new_folder
+from dialbook.workspace import new_folder, step
 
 # Unless the session says otherwise, state lives on disk, and a batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -62,7 +62,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
         )
@@ -73,6 +73,10 @@ class StreamJob(ABC):
         with overridden(self.spark, settings):
             return writer.start()
 
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with step():
+            self.store(batch, number)
+
     def first_deliveries(self, messages: DataFrame, *identity: str) -> DataFrame:
         """Each message once. Only its identity is kept as state."""
         if self._horizon is None:

@@ -5,15 +5,22 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.session import fits_broadcast
+from dialbook.sources.files import Scratch
 from dialbook.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_stage_folders: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
+_step_folders: ContextVar[list[Scratch]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +50,11 @@ def temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. All those of one application lie in one subfolder."""
-    application = f"dialbook-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark)}/{application}/{name}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/dialbook-{spark.sparkContext.applicationId}"
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
@@ -63,7 +73,35 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "stage"))
+    folder = Scratch(rows.sparkSession, f"{_application_folder(rows.sparkSession)}/stage-")
+    _step_folders.get([]).append(folder)
+    table = write_table(rows, folder.path)
+    _stage_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a table that :func:`stage` returned and that nothing reads any more."""
+    _stage_folders.pop(table).remove()
+
+
+def restage(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stage the next state of a loop, and release the ``earlier`` one that it was made from."""
+    table = stage(rows)
+    release(earlier)
+    return table
+
+
+@contextmanager
+def step() -> Iterator[None]:
+    """Release all tables staged within, for work that stores its own result elsewhere."""
+    token = _step_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _step_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:

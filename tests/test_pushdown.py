@@ -1,6 +1,7 @@
 """Filters and column choices reach the scans even where a join is salted."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -12,6 +13,8 @@ from dialbook.plans.reports.addresses import address_list
 from dialbook.session import overridden
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_employees
+from dialbook.sources.versioned import KeyedTable
+from dialbook.streaming.sessions import SellingSessions
 from tests.helpers import at, frame, plan_of
 
 NOON = at("2025-03-03 12:00")
@@ -64,3 +67,17 @@ def test_merge_into_a_table_with_a_hot_id(
     monkeypatch.setattr(merge.table, "upsert", lambda version, changes: changes)
     for read, filters in scans(merge.merge(rows(feed, 1), 2, 3), "snapshots"):
         assert len(read) == columns and pushed in filters
+
+
+def test_sessions_of_a_hot_caller(spark, as_if_large, tmp_path, monkeypatch):
+    def sales(hours):
+        rows = [(7, NOON + timedelta(hours=hour), 1) for hour in hours]
+        return frame(spark, rows, "caller_id bigint, sold_at timestamp, quantity bigint")
+
+    job, written = SellingSessions(spark, str(tmp_path)), []
+    job.store(sales(range(100)), 0)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *arguments, deleted: written.extend(arguments))
+    job.store(sales([1]), 1)
+    for read, filters in scans(written[-1], f"part={(NOON - at('1970-01-01')).days}]"):
+        assert len(read) == 7 and "deleted" in filters
+    assert len({re.search(r"part=\d+|$", file)[0] for file in written[-1].inputFiles()} - {""}) == 1

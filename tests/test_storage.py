@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from dialbook.session import overridden, run_together
 from dialbook.sources.versioned import BatchLog, KeyedTable
-from dialbook.workspace import CHECKPOINT_SETTING, materialize, stage, temporary_folder
+from dialbook.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    release,
+    restage,
+    stage,
+    step,
+    temporary_folder,
+)
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of
 
 SCHEMA = "k bigint, v string"
@@ -30,6 +38,20 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert all(file.startswith(shared.as_uri()) for file in stage(kept).inputFiles())
 
 
+def test_working_tables_are_released_and_nothing_else(spark, odd_dir):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    first = stage(spark.range(3))
+    second = restage(first, first.where("id > 0"))
+    with step():
+        within = [stage(second), *run_together(spark, [lambda: stage(second)])]
+        assert all(map(exists, within))
+    assert not any(map(exists, [first, *within])) and second.count() == 2
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{odd_dir}/employee_calls.parquet"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077"])
 def test_cluster_gets_no_machine_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
