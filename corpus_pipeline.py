@@ -15,7 +15,7 @@ from dialbook.llm.queries import default_tokenizer, read_corpus_table
 from dialbook.llm.simhash import drop_near_duplicates
 from dialbook.llm.tokenization import with_token_ids
 from dialbook.sources.tables import write_table
-from dialbook.workspace import new_folder
+from dialbook.workspace import new_folder, step
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -87,7 +87,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, function in STAGES:
-        docs = write_table(function(spark, docs, sf_dir), f"{folder}/{name}")
+        with step():
+            docs = write_table(function(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
