@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 # HTML's elements, by the part that they play in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = set("article body center div form html main section".split())
+_CONTAINERS = set("article body center div form html main section td".split())
 _BLOCKS = _CONTAINERS | set(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer"
-    " h1 h2 h3 h4 h5 h6 header hgroup li menu nav ol p pre summary table tbody td tfoot th thead"
-    " tr ul".split()
+    " h1 h2 h3 h4 h5 h6 header hgroup li menu nav ol p pre summary table tbody tfoot th thead tr"
+    " ul".split()
 )
 _NEVER_CONTENT = set(
     "aside audio button canvas dialog footer iframe label menu nav noscript object script select"
@@ -48,6 +48,7 @@ class Block(NamedTuple):
     :param link_share: the part of the text that lies in links.
     :param section: the numbers of the blocks in the same article, or else the same container.
     :param declared_main: whether it lies in an ``article`` or ``main`` element.
+    :param is_loose: whether it is alone in a ``div`` outside any article, as a notice usually is.
     """
 
     number: int
@@ -57,6 +58,7 @@ class Block(NamedTuple):
     section: range
     declared_main: bool
     is_headline: bool
+    is_loose: bool
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -68,10 +70,7 @@ def text_blocks(html: str) -> list[Block]:
     page = _Page()
     page.feed(html)
     page.close()
-    blocks = [
-        Block(n, text, holder.path, links, holder.section(), holder.in_main, holder.tag == "h1")
-        for n, (text, links, holder) in enumerate(page.texts)
-    ]
+    blocks = [holder.block(n, text, links) for n, (text, links, holder) in enumerate(page.texts)]
     has_headline = any(block.is_headline for block in blocks)
     leads = [0, *accumulate(b.is_headline if has_headline else b.declared_main for b in blocks)]
     chars = [0, *accumulate(len(block.text) for block in blocks)]
@@ -96,7 +95,12 @@ class _Element:
     container: "_Element | None" = None
     article: "_Element | None" = None
 
-    def section(self) -> range:
+    def block(self, number: int, text: str, link_share: float) -> Block:
+        is_loose = self.tag == "div" and self.end - self.first == 1 and not self.article
+        marks = self.in_main, self.tag == "h1", is_loose
+        return Block(number, text, self.path, link_share, self._section(), *marks)
+
+    def _section(self) -> range:
         element = self.article or self
         while element.container and (
             element.tag not in _CONTAINERS or (element.end - element.first < 2 and not self.article)

@@ -7,7 +7,7 @@ Menus and teasers spread little of either over many.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,9 @@ from dialbook.llm.html_blocks import Block, text_blocks
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # A Gaussian over the distance between runs of blocks with one path.
 _KERNEL = {step: math.exp(-(step**2) / 32) for step in range(-4, 5)}
-# What a path counts for outside the elements that a page declares to be its main content.
-_OUTSIDE_MAIN = 0.1
+# What a path counts for outside the elements that a page declares to be its main content, and
+# outside the section of its headline, provided that section has this share of the text.
+_OUTSIDE_MAIN, _OUTSIDE_HEADLINED, _LEAST_HEADLINED_SHARE = 0.1, 0.3, 0.1
 
 
 def with_main_text(
@@ -56,27 +57,46 @@ def _path_scores(blocks: Sequence[Block]) -> dict[int, float]:
     for block in blocks:
         by_path[block.path].append(block)
     outside = _OUTSIDE_MAIN if any(block.declared_main for block in blocks) else 1
+    under = list(_under_headlines(blocks))
+    headlined = {block.path for block in under}
+    is_telling = _body_chars(under) >= _LEAST_HEADLINED_SHARE * _body_chars(blocks)
 
     plain_shares, text_ratios, mark_ratios = {}, {}, {}
     for path, nodes in by_path.items():
         length = sum(len(node.text) for node in nodes)
         marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
         plain_shares[path] = 1 - sum(len(node.text) * node.link_share for node in nodes) / length
-        # The geometric mean of a path's total and its amount per node.
-        weight = (1 if nodes[0].declared_main else outside) / math.sqrt(len(nodes))
+        # The geometric mean of the amounts per node and per section. An article's paragraphs share
+        # a section, whereas each comment or teaser has its own.
+        weight = 1 / math.sqrt(len(nodes) * len({node.section for node in nodes}))
+        weight *= 1 if nodes[0].declared_main else outside
+        weight *= _OUTSIDE_HEADLINED if is_telling and path not in headlined else 1
         text_ratios[path] = length * weight * plain_shares[path]
         mark_ratios[path] = marks * weight * plain_shares[path]
 
-    closeness = _closeness(blocks)
+    closeness = _closeness(blocks, headlined)
     text, marks = _smoothed(text_ratios, closeness), _smoothed(mark_ratios, closeness)
     return {path: math.sqrt(text[path] * marks[path]) * plain_shares[path] for path in by_path}
 
 
-def _closeness(blocks: Sequence[Block]) -> dict[tuple[int, int], float]:
+def _under_headlines(blocks: Sequence[Block]) -> Iterator[Block]:
+    """The headlines, and the blocks that follow them in their sections."""
+    reach = 0
+    for block in blocks:
+        reach = max(reach, block.section.stop) if block.is_headline else reach
+        if block.number < reach:
+            yield block
+
+
+def _body_chars(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) for block in blocks if not block.is_headline)
+
+
+def _closeness(blocks: Sequence[Block], headlined: set[int]) -> dict[tuple[int, int], float]:
     """For a path and a nearby one, how much of the latter's ratios the former may claim.
 
-    A path lends only within its own section and to a headline, so that an article lifts its
-    headings, lists and captions, but not the advert beside it.
+    A path lends only within its own section and to a headlined one before it, so that an article
+    lifts its title, lead, headings and lists, but not the advert beside it.
     """
     runs = [list(run) for _, run in groupby(blocks, lambda block: block.path)]
     closeness: dict[tuple[int, int], float] = defaultdict(float)
@@ -85,7 +105,8 @@ def _closeness(blocks: Sequence[Block]) -> dict[tuple[int, int], float]:
             if 0 <= place + step < len(runs):
                 other = runs[place + step]
                 own, near = (run[-1], other[0]) if step > 0 else (run[0], other[-1])
-                if own.number in near.section or (own.is_headline and step > 0):
+                belongs = own.number in near.section or (step > 0 and own.path in headlined)
+                if belongs and not own.is_loose:
                     closeness[own.path, near.path] = max(closeness[own.path, near.path], weight)
     return closeness
 

@@ -22,6 +22,35 @@ def test_ratios_alone_find_the_article_among_nameless_boxes():
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div><div class=a>{article}</div><div class=b>{remarks}</div>",
+        "<main><div class=a>{article}</div><section>{remarks}</section></main>",
+        "<table><tr><td>{menu}<td>{article}<td class=a><p>{note}<tr><td class=b>{note}</table>",
+        "<div>{note}</div>{article}<div>{note}</div>",
+    ],
+)
+def test_nameless_comments_cells_and_notices_stay_out(layout):
+    remarks = "".join(f"<div><h4>Reader {n}</h4><p>{prose(n, 60)}</p></div>" for n in range(9))
+    page = layout.format(menu=LINKS, article=f"<h1>Title</h1>{BODY}", remarks=remarks, note=TEASER)
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div class=a><h1>Title</h1><p>{0}</div><div class=b><p>{1}<p>{2}<p>{3}</div></div>",
+        "<div><h1>Title</h1><section><p>{0}<p>{1}</section><section><p>{2}<p>{3}</section></div>",
+        "<div><h1>Title</h1><div>{0}</div><div>{1}</div><div>{2}</div><div>{3}</div></div>",
+        "<h1>Title</h1><div>{0}<br>{1}<br><br>{2}<br>{3}</div>",
+    ],
+)
+def test_an_article_stays_whole_however_it_is_boxed(layout):
+    paragraphs = [TEASER, *PARAGRAPHS[1:]]
+    assert main_text(layout.format(*paragraphs)).split("\n") == ["Title", *paragraphs]
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
