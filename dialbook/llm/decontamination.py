@@ -74,14 +74,14 @@ def with_contamination(
         F.sort_array(F.collect_list("passage")).alias("passages"),
     )
 
-    def verdict(finding: Column) -> Column:
+    def summary(finding: Column) -> Column:
         return F.struct(
             finding.isNotNull().alias("contaminated"),
             F.zeroifnull(finding["similarity"]).alias("similarity"),
             F.coalesce(finding["passages"], F.array()).alias("passages"),
         )
 
-    return with_findings(documents, key, stage(findings), verdict)
+    return with_findings(documents, key, stage(findings), summary)
 
 
 def _words(text_column: str) -> Column:
