@@ -165,7 +165,7 @@ class KeyedTable:
         columns: Sequence[str] | None = None,
         where: str = "true",
     ) -> DataFrame:
-        """The table as of a version. Every restriction takes effect before any join.
+        """The table as of a version. Restrictions reach the snapshot before any join.
 
         :param parts: the parts to open; by default those of ``keys``, or else all.
         :param keys: values of some columns; only rows that match one are read.
@@ -182,7 +182,9 @@ class KeyedTable:
         kept = kept.where(is_wanted).select(columns)
         changed = self._changes.read(changes, parts, numbered=True)
         changed = changed.select(*columns, "version", F.expr(is_wanted).alias("is_wanted"))
-        replaced = changed.select(self._key)
+        replaced, may_be_outdated = changed.select(self._key), bool(self._key and changes[1:])
+        if not may_be_outdated:
+            changed = changed.where("is_wanted")
 
         if is_lookup:
             keys = keys if fits_broadcast(keys) else stage(keys.distinct())
@@ -192,7 +194,7 @@ class KeyedTable:
             )
         if not changes:
             return kept
-        if self._key and changes[1:]:
+        if may_be_outdated:
             changed = first_row(changed, self._key, [F.desc("version")])
         if self._key and snapshots:
             kept = join_lookup(kept, replaced, self._key, "left_anti", null_safe=True)
