@@ -12,6 +12,8 @@ CODE_BITS = 128
 _BITS_PER_ROTATION, _ROTATION_PASSES, _VECTORS_PER_BIT = 64, 30, 16
 _MOST_BLOCK_BITS, _MOST_TABLES = 31, 256
 _TRIAL_PAIRS = 4096
+# So many near copies in a sample stand for a crowd in the whole table.
+_SMALLEST_CROWD = 4
 
 
 class BinaryCoder(NamedTuple):
@@ -19,6 +21,8 @@ class BinaryCoder(NamedTuple):
 
     :param block_bits: each table is keyed by its own block of this many bits.
     :param radius: in how many of the first ``CODE_BITS`` bits a linked pair may differ.
+    :param centres: the directions around which near copies crowd.
+    :param crowd_cosine: vectors this close to one centre all link, by the triangle inequality.
     """
 
     mean: np.ndarray
@@ -26,14 +30,21 @@ class BinaryCoder(NamedTuple):
     block_bits: int
     tables: int
     radius: int
+    centres: np.ndarray
+    crowd_cosine: float
 
-    def encode(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector, its code as 64-bit words, and its block for each table."""
-        bits = (unit_rows(vectors, len(self.mean)) - self.mean) @ self.planes > 0
+    def encode(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per vector, its code as 64-bit words, its block for each table, and its crowd or 0."""
+        units = unit_rows(vectors, len(self.mean))
+        is_inside = units @ self.centres.T > self.crowd_cosine
+        is_inside[vectors.value_lengths().to_numpy() != len(self.mean)] = False
+        crowds = (is_inside * np.arange(1, len(self.centres) + 1)).max(axis=1, initial=0)
+
+        bits = (units - self.mean) @ self.planes > 0
         code = np.packbits(bits[:, :CODE_BITS], axis=1).view(np.int64)
         keyed = bits[:, : self.tables * self.block_bits]
         blocks = keyed.reshape(len(bits), self.tables, self.block_bits)
-        return code, (blocks @ (1 << np.arange(self.block_bits))).astype(np.int32)
+        return code, (blocks @ (1 << np.arange(self.block_bits))).astype(np.int32), crowds
 
 
 def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -61,9 +72,12 @@ def fit_coder(
     """
     random = np.random.default_rng(seed)
     vectors = unit_rows(sample, np.bincount(sample.value_lengths().to_numpy()).argmax())
-    # A crowd of near copies would draw the centre and the hyperplanes to itself.
-    vectors = vectors[~np.tril(vectors @ vectors.T >= min_cosine, -1).any(axis=1)]
-    # The centre of a few vectors says little about the rest, so it is shrunk towards the origin.
+    linked = vectors @ vectors.T >= min_cosine
+    is_first = ~np.tril(linked, -1).any(axis=1)
+    centres = _normalised(linked[is_first & (linked.sum(axis=1) >= _SMALLEST_CROWD)] @ vectors)
+    # A crowd counts once, lest it draw the mean and the hyperplanes to itself.
+    vectors = vectors[is_first]
+    # The mean of a few vectors says little about the rest, so it is shrunk towards the origin.
     mean = vectors.sum(axis=0) / sum(vectors.shape)
     ones, others = _trial_pairs(vectors, min_cosine, random)
 
@@ -81,7 +95,8 @@ def fit_coder(
             flips = np.hstack([flips, ((ones - mean) @ more > 0) != ((others - mean) @ more > 0)])
         found |= ~flips[:, (tables - 1) * block_bits : tables * block_bits].any(axis=1)
     radius = int(flips[:, :CODE_BITS].sum(axis=1).max())
-    return BinaryCoder(mean, planes, block_bits, tables, radius)
+    half_angle = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    return BinaryCoder(mean, planes, block_bits, tables, radius, centres, half_angle)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

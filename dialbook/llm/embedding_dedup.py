@@ -38,8 +38,9 @@ def near_duplicate_vectors(
     with the table, and so does the number of tables, which keeps the recall the same at any size.
     Only vectors with a candidate are shuffled to be compared. Pairs are counted, never emitted.
 
-    Equal vectors are searched once, and link with each other. A vector that is null, empty or zero,
-    or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
+    Equal vectors link without being compared, and so do the members of a large, tight crowd of
+    near copies, whose distance from its centre proves it. A vector that is null, empty or
+    zero, or has a null or non-finite component, links with nothing; nor do different lengths link.
     Ids are only labels: repeated rows count as links, and ``kept`` says that a row's id is its
     group's. ``component_id`` is null only if the whole group lacks ids. No rows give no rows.
 
@@ -97,15 +98,16 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _search(vectors: DataFrame, coder: BinaryCoder, min_cosine: float, tile_size: int) -> DataFrame:
-    """Per tile and linked ``node``, its number of ``links`` there and a ``leader`` it reaches."""
+    """Per tile or crowd and linked ``node``, its ``links`` there and a ``leader`` it reaches."""
     shared, radius = vectors.sparkSession.sparkContext.broadcast(tuple(coder)), coder.radius
 
-    @F.arrow_udf("struct<code array<bigint>, blocks array<int>>")
+    @F.arrow_udf("struct<code array<bigint>, blocks array<int>, crowd bigint>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for some in slices(batch, 2**17):
-                fields = map(_as_lists, BinaryCoder(*shared.value).encode(some))
-                yield pa.StructArray.from_arrays([*fields], ["code", "blocks"])
+                code, blocks, crowds = BinaryCoder(*shared.value).encode(some)
+                fields = [_as_lists(code), _as_lists(blocks), crowds]
+                yield pa.StructArray.from_arrays(fields, ["code", "blocks", "crowd"])
 
     def retrieve(tile: pa.Table) -> pa.Table:
         ones, others = _candidates(tile, radius)
@@ -122,36 +124,63 @@ def _search(vectors: DataFrame, coder: BinaryCoder, min_cosine: float, tile_size
     tiles = _tiles(coded, tile_size)
     wanted = tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles[[*_TILE, "part", "node"]].schema)
     filled = wanted.join(coded.drop("length"), "node")
-    return filled.groupBy(*_TILE).applyInArrow(rerank, "node bigint, links bigint, leader bigint")
+    found = filled.groupBy(*_TILE).applyInArrow(rerank, "node bigint, links bigint, leader bigint")
+
+    members = coded.where("crowd > 0").select("crowd", "node", "copies")
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("first"))
+    within = join_lookup(members, stage(crowds), ["crowd"])
+    return found.union(within.selectExpr("node", "n - copies", "first"))
 
 
 def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
-    """Each node's code, once for every tile that its ``part`` of a bucket belongs to."""
+    """Each node's code, once for every tile that its ``part`` of a bucket belongs to.
+
+    A bucket's largest crowd has the last parts to itself, and no tile joins two of those.
+    """
     entries = coded.select(
         "node",
         "code",
+        "crowd",
         "length",
         F.slice("blocks", 1, _CARRIED_BLOCKS).alias("blocks"),
         F.posexplode("blocks").alias("table", "block"),
     )
-    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    large = (
+        entries.groupBy(*_BUCKET, "crowd")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("crowd") > 0).alias("members"))
+        .groupBy(*_BUCKET)
+        .agg(F.sum("n").alias("n"), F.max(F.struct("members", "crowd")).alias("largest"))
+        .where(F.col("n") > tile_size)
+        .selectExpr(
+            *_BUCKET,
+            "nullif(largest.crowd, 0) AS largest_crowd",
+            f"ceil((n - largest.members) / {tile_size}) AS loose_parts",
+            f"ceil(largest.members / {tile_size}) AS crowd_parts",
+        )
+    )
+    loose, crowded = F.coalesce("loose_parts", F.lit(1)), F.zeroifnull("crowd_parts")
+    in_crowd, draw = F.col("crowd") == F.col("largest_crowd"), F.xxhash64("node")
+    part = F.when(in_crowd, loose + F.pmod(draw, crowded)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_crowd, loose).otherwise(loose + crowded)
+    partner = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
     return (
-        join_lookup(entries, stage(sizes.where("parts > 1")), _BUCKET, "left")
-        .withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
-        .withColumn("partner", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
+        join_lookup(entries, stage(large), _BUCKET, "left")
+        .select(*entries.columns, part.alias("part"), partner.alias("partner"))
         .withColumn("one_part", F.least("part", "partner"))
         .withColumn("other_part", F.greatest("part", "partner"))
-        .drop("parts", "partner")
+        .drop("partner")
     )
 
 
 def _candidates(tile: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that are within ``radius`` and meet in no earlier table."""
+    """The pairs of a tile's rows that are within ``radius`` and aren't counted elsewhere."""
     parts, code, blocks = tile["part"].to_numpy(), _as_rows(tile["code"]), _as_rows(tile["blocks"])
     table, one_part, other_part = (tile[name][0].as_py() for name in ("table", *_TILE[-2:]))
     ones, others = np.flatnonzero(parts == one_part), np.flatnonzero(parts == other_part)
     words = code.view(np.uint64).T
     is_close = sum(np.bitwise_count(word[ones, None] ^ word[others]) for word in words) <= radius
+    crowds = tile["crowd"].to_numpy()
+    is_close &= (crowds[ones, None] != crowds[others]) | (crowds[others] == 0)
     rows, columns = np.nonzero(np.triu(is_close, 1) if one_part == other_part else is_close)
     ones, others = ones[rows], others[columns]
     for block in blocks.T[:table]:

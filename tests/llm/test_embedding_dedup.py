@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from dialbook.llm import embedding_dedup
 from dialbook.llm.binary_codes import learn_rotation
 from dialbook.llm.embedding_dedup import near_duplicate_vectors
 from tests.helpers import frame, in_order, rows_of
@@ -54,10 +55,11 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width, of
     assert (found <= wanted).all() and found.sum() >= 0.98 * wanted.sum()
 
 
-def test_a_crowd_cut_into_tiles_copies_and_a_chain(spark, as_if_large):
+def test_a_crowd_with_a_fringe_cut_into_tiles_copies_and_a_chain(spark, as_if_large):
     random = np.random.default_rng(1)
     spread = units(random.normal(size=(300, 32)))
-    crowd = partners(np.tile(spread[0], (200, 1)), 0.997, random)
+    closeness = np.repeat([0.997, 0.975], 150)[:, None]
+    crowd = partners(np.tile(spread[0], (300, 1)), closeness, random)
     chain = [spread[1:2]]
     for _ in range(30):
         chain.append(partners(chain[-1], 0.972, random))
@@ -65,6 +67,21 @@ def test_a_crowd_cut_into_tiles_copies_and_a_chain(spark, as_if_large):
     assert grouped(spark, vectors, tile_vectors=64, recall=1.0) == by_brute_force(vectors)
 
 
+def test_the_work_on_a_tight_crowd_is_not_quadratic(spark, monkeypatch):
+    random, sizes, tiles = np.random.default_rng(2), [], embedding_dedup._tiles
+
+    def counted_tiles(coded, tile_size):
+        result = tiles(coded, tile_size)
+        sizes.append(result.count() / coded.selectExpr("sum(size(blocks))").first()[0])
+        return result
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    spread = units(random.normal(size=(500, 32)))
+    vectors = np.vstack([spread, partners(np.tile(spread[0], (4_000, 1)), 0.995, random)])
+    assert grouped(spark, vectors, tile_vectors=64) == by_brute_force(vectors)
+    assert sizes[0] < 3
+
+
 def test_odd_rows_and_clashing_columns(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(lonely), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e298])]
