@@ -1,11 +1,12 @@
 """Shuffling a corpus into training shards, in two passes and with Spark's own functions only."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.llm.rows import unused_name, with_fields
+from dialbook.llm.rows import split_off_suspects, unused_name, with_fields
 from dialbook.workspace import stage
 
 # Even a small corpus gets this many buckets, so that many tasks share the work.
@@ -29,8 +30,8 @@ def write_shuffled_shards(
 
     The result depends on the rows and the parameters, not on partitioning or retries. Values may be
     null. Equal texts are scattered like any others, and so are rows equal in every column, each of
-    which gets a slot of its own. Only if there are such rows do records pass more than one
-    shuffle. An empty table gives no shard.
+    which gets a slot of its own. Only such rows, and those that a Bloom filter mistakes for them,
+    pass more than one shuffle. An empty table gives no shard.
 
     :param path: a folder that doesn't exist yet.
     :param bucket_bytes: the average size of a bucket, which a task should be able to hold.
@@ -45,7 +46,11 @@ def write_shuffled_shards(
     draws = stage(records.groupBy("draw").agg(F.count("*").alias("n"), F.sum(size).alias("bytes")))
     total, total_bytes, distinct = draws.agg(F.sum("n"), F.sum("bytes"), F.count("*")).first()
     if distinct < (total or 0):
-        records = draws = stage(_with_a_draw_per_copy(records))
+        repeated = stage(draws.where("n > 1").select("draw"))
+        single_draws, _ = split_off_suspects(draws.select("draw"), "draw", repeated)
+        single, suspects = split_off_suspects(records, "draw", repeated)
+        redrawn = stage(_with_a_draw_per_copy(suspects, values))
+        records, draws = single.union(redrawn), single_draws.union(redrawn.select("draw"))
     buckets = max(_FEWEST_BUCKETS, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
 
@@ -66,14 +71,17 @@ def write_shuffled_shards(
     return rows.sparkSession.read.schema(result.schema).parquet(path)
 
 
-def _with_a_draw_per_copy(records: DataFrame) -> DataFrame:
-    """Count equal records and deal them out again, so that they don't all fill one bucket."""
+def _with_a_draw_per_copy(records: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Count equal records and deal them out again, so that they don't all fill one bucket.
+
+    Their ``values`` are hashed anew, which parts different records that drew alike by chance.
+    """
     counted = records.groupBy("record", "draw").count()
     runs = counted.selectExpr("*", f"explode(sequence(1, count, {_COPIES_PER_ROW})) AS first")
     copies = runs.repartition("draw", "first").selectExpr(
         "*", f"explode(sequence(first, least(first + {_COPIES_PER_ROW - 1}, count))) AS copy"
     )
-    return copies.select("record", F.xxhash64("draw", "copy").alias("draw"))
+    return copies.select("record", F.xxhash64("draw", "copy", *values).alias("draw"))
 
 
 def _bucket_orders(counts: DataFrame, buckets: int, seed: int) -> DataFrame:

@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from dialbook.llm import sharding
 from dialbook.llm.sharding import write_shuffled_shards
 from dialbook.session import overridden
+from dialbook.workspace import stage
 from tests.helpers import LARGE_INPUT_SETTINGS, frame, in_order, rows_of
 from tests.llm.made_up import DOCUMENTS, assert_extras_kept, documents, with_extras
 
@@ -47,6 +49,27 @@ def test_order_is_random_and_only_the_seed_changes_it(spark, tmp_path):
     assert np.abs(np.corrcoef([range(4_000), *orders]) - np.eye(3)).max() < 0.06
 
 
+def test_only_repeated_rows_are_dealt_out_twice(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def watched_stage(rows):
+        stored.append(stage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(sharding, "stage", watched_stage)
+    rows = [(n, "own") for n in range(2_000)] + [(-1, "copy")] * 1_000
+    table = frame(spark, rows, DOCUMENTS).selectExpr("*", "map(1, 2) AS tags")
+    result = write_shuffled_shards(table, f"{tmp_path}/out", shards=4)
+    assert [each.count() for each in stored if "record" in each.columns] == [1_000]
+    assert rows_of(result.select("doc_id", "text")) == in_order(rows)
+    assert_even_and_gapless(result, 4)
+    copies = rows_of(result.where("doc_id = -1").groupBy("shard").count())
+    assert all(190 < count < 310 for _, count in copies)
+
+    again = write_shuffled_shards(table.repartition(5), f"{tmp_path}/again", shards=4)
+    assert rows_of(again.drop("tags")) == rows_of(result.drop("tags"))
+
+
 def test_fewer_rows_than_shards_with_clashing_columns(spark, tmp_path):
     names = "record draw bucket rank places position count _place_0 a.b"
     rows = with_extras(documents(spark, ["a", "b"]), f"{names} shard slot")
