@@ -29,7 +29,10 @@ _PIECE_CHARS = 2**16
 
 
 class LanguageModel(NamedTuple):
-    """The languages, the log of each one's share of documents, and a matrix row for each."""
+    """The languages, the log of each one's share of documents, and a matrix row for each.
+
+    A last prior and row stand for all other writing, whose n-grams fall evenly into the buckets.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -88,9 +91,12 @@ def fit_languages(
     # A bucket that no language uses must not favour the language with the least text.
     used = counts.any(axis=0)
     smoothed = counts[:, used] + smoothing
-    counts[:, used] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    sizes = smoothed.sum(axis=1, keepdims=True)
+    counts[:, used] = np.log(smoothed / sizes)
+    other = _other_writing(used, unseen=smoothing / max(min(sizes.flat, default=0), 1))
+    documents = np.append(documents, 1)
     priors = np.log(documents / documents.sum())
-    return LanguageModel(collected["label"].to_pylist(), priors, counts)
+    return LanguageModel(collected["label"].to_pylist(), priors, np.vstack([counts, other]))
 
 
 def with_language(
@@ -98,6 +104,9 @@ def with_language(
 ) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
+    The languages compete with the chance that the text is in none of them, so a text in a script
+    that training never met scores near 0, whichever language fits it least badly.
+
     Case is ignored, and all that is no letter counts as a space. A text that is null or has no
     letter gets ``und`` and 0, as does every text if the model knows no language. Of languages that
     tie, the first by name wins. Nothing is shuffled, and long texts are scored piece by piece.
@@ -113,16 +122,29 @@ def with_language(
         for ngrams in _ngrams(texts):
             np.add.at(evidence, ngrams.texts, np.column_stack([*map(ngrams.dot, matrix.value)]))
             has_letter[ngrams.texts[ngrams.has_letter]] = True
-        scores = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        scores = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return [
             (languages[best], score) if readable else (UNDETERMINED, 0.0)
-            for best, score, readable in zip(evidence.argmax(axis=1), scores, has_letter)
+            for best, score, readable in zip(evidence[:, :-1].argmax(axis=1), scores, has_letter)
         ]
 
     predictions = map_texts(predict, text_column, "struct<lang_pred string, score double>")
     return with_fields(documents, predictions)
 
 
+def _other_writing(used: np.ndarray, unseen: float) -> np.ndarray:
+    """The matrix row of writing that is in no known language.
+
+    The languages' rows are 0 outside the ``used`` buckets. There this row holds its lead over them.
+
+    :param unseen: the greatest probability that a language gives an n-gram it never met.
+    """
+    row = np.log(np.where(used, 1, 1 / unseen) / _BUCKETS).astype(np.float32)
+    row[_IGNORED] = 0
+    return row
+
+
 def _check_label_count(labels: int) -> None:
     if labels > MOST_LANGUAGES:
         raise ValueError(f"There are more than {MOST_LANGUAGES} language labels.")

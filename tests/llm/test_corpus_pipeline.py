@@ -66,6 +66,12 @@ def test_each_stage_on_odd_rows_clashing_columns_and_no_rows(spark, folder, name
     assert function(spark, corpus(spark, []), folder).isEmpty()
 
 
+def test_an_unlabelled_text_stays_only_in_a_known_script(spark, folder):
+    rows = [(1, prose(1, 3_000), "aa"), (2, prose(2, 30), None), (3, prose(3, 30, "cc"), None)]
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, rows), folder)
+    assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark, folder):
     docs = corpus(spark, [(1, "é", None), (2, "12", None), (3, None, None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, folder)

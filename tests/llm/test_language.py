@@ -53,6 +53,16 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert predictions(spark, model, [None, "", " \n", "12 ² !? _ 😀"]) == [("und", 0.0)] * 4
 
 
+def test_a_script_that_training_never_met_scores_near_zero(spark, model):
+    greek = str.maketrans("aeiouklmnprst", "αειουκλμνπρστ")
+    foreign = [prose(seed, 60).lower().translate(greek) for seed in range(20)]
+    found = predictions(spark, model, foreign)
+    assert all(language in model.languages and score < 0.01 for language, score in found)
+
+    quoting = [f"{prose(100 + n, 60)} {text}" for n, text in enumerate(foreign)]
+    assert predictions(spark, model, quoting) == [("aa", 1.0)] * 20
+
+
 def test_a_very_long_text_counts_to_its_end(spark, model):
     texts = [prose(1, 20_000, "aa") + prose(2, 60_000, "cc"), "1" * 200_000 + "schung"]
     assert [language for language, _ in predictions(spark, model, texts)] == ["cc", "bb"]
