@@ -23,8 +23,9 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none clearly.
 
-    Null texts, texts without a letter and texts that tie between languages go. A null ``lang`` is
-    no reason to go. If no document has one, there is nothing to learn, and all with a letter stay.
+    Null texts go, as do texts without a letter, in an unknown script or tied between languages. A
+    null ``lang`` is no reason to go. If no document has one, there is nothing to learn, and all
+    with a letter stay.
     """
     model = fit_languages(docs)
     if not model.languages:
