@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,7 +14,7 @@ class Folder:
     """A folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self.path, self._spark = path, spark
         self._gateway = spark.sparkContext._gateway
         self._path_class = self._hadoop_class("Path")
         self._root = self._path_class(path)
@@ -45,7 +48,7 @@ class Folder:
             stream.close()
 
     def _entry(self, name: str) -> JavaObject:
-        return self._path_class(self._root, name)
+        return self._files.makeQualified(self._path_class(self._root, name))
 
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
@@ -85,11 +88,15 @@ class Draft(Scratch):
         return self._raw_files().hasPathCapability(self._root, "fs.capability.paths.concat")
 
     def join(self, parts: Sequence[str], name: str) -> None:
-        """Make one file of several, in the given order."""
+        """Make one file of several, in the given order. No byte passes through this process."""
         files = self._raw_files()
         filled = [entry for entry in map(self._entry, parts) if files.getFileStatus(entry).getLen()]
         files.create(self._entry(name)).close()
-        files.concat(self._entry(name), self._array(self._path_class, filled))
+        if self._is_mounted():
+            sizes = {part.toUri().getPath(): files.getFileStatus(part).getLen() for part in filled}
+            _copy_side_by_side(self._spark, sizes, self._entry(name).toUri().getPath())
+        else:
+            files.concat(self._entry(name), self._array(self._path_class, filled))
 
     def publish(self, name: str, final_name: str) -> None:
         """Move a finished file into the target folder, in place of any earlier one of that name."""
@@ -99,11 +106,33 @@ class Draft(Scratch):
         self._files.mkdirs(self._target)
         self._hadoop_class("FileUtil").rename(self._files, self._entry(name), final, overwrite)
 
+    def _is_mounted(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def _raw_files(self) -> JavaObject:
         """The file system without the layer of checksum files that a local one has."""
-        return self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        return self._files.getRawFileSystem() if self._is_mounted() else self._files
 
     def _array(self, kind: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(kind, len(items))
         array[:] = items
         return array
+
+
+def _copy_side_by_side(spark: SparkSession, sizes: dict[str, int], target: str) -> None:
+    """Have tasks copy each file to its own range of ``target``. A retry writes the same bytes.
+
+    :param sizes: the length of each file, in their order, by paths that all executors mount.
+    """
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.to_pylist():
+                with open(part["path"], "rb") as source, open(target, "r+b") as whole:
+                    whole.seek(part["start"])
+                    shutil.copyfileobj(source, whole)
+            yield batch
+
+    starts = [0, *accumulate(sizes.values())][:-1]
+    parts = spark.createDataFrame(pa.table({"path": list(sizes), "start": starts}))
+    parts.mapInArrow(copy, parts.schema).write.format("noop").mode("append").save()

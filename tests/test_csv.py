@@ -114,6 +114,22 @@ def test_long_report_replaces_a_short_one_as_one_sorted_file(
     assert list(tmp_path.iterdir()) == [out]
 
 
+def test_parts_on_a_mounted_disk_are_joined_by_several_tasks(spark, tmp_path):
+    texts = {str(number): f"é{number}\n" * (number % 4) for number in range(20, 0, -1)}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    with Draft(spark, f"{tmp_path}/a b%20c") as draft:
+        for name, text in texts.items():
+            draft.write(name, text)
+        context.setJobGroup("joining", "")
+        draft.join(list(texts), "whole")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        draft.publish("whole", "joined")
+    assert (tmp_path / "a b%20c" / "joined").read_text("utf-8") == "".join(texts.values())
+    (job,) = tracker.getJobIdsForGroup("joining")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == min(15, context.defaultParallelism)
+
+
 def test_long_report_is_written_by_many_tasks(tmp_path, monkeypatch, long_report):
     joined, join = [], Draft.join
 
