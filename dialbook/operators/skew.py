@@ -1,7 +1,9 @@
 """Finding the keys that would overload a task, and scattering their rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,22 @@ def salt(rows: DataFrame, ways: Column | int) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
 
 
+def thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key`` in each Arrow batch, without a shuffle. Null keys are equal.
+
+    A stream's ``dropDuplicates`` combines nothing before it shuffles. This is that missing step.
+    """
+    names = [f"key_{number}" for number in range(len(key))]
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table([*batch.select(key).columns, np.arange(len(batch))], [*names, "row"])
+            earliest = keys.group_by(names, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(earliest["row_min"].to_numpy())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def clustered_if_even(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by a nearly unique ``key``, so that several groupings on it share one shuffle.
 

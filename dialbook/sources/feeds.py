@@ -37,7 +37,7 @@ def new_batches(feed: DataFrame, inbox: BatchLog, batches: int = BATCHES) -> lis
     """The messages that ``inbox`` lacks, cut into equal periods of ``sent_at``.
 
     The feed's first column identifies a message. A flood of copies of one is thinned out here,
-    since a stream would send them all to one task.
+    so that it neither fills the inbox nor reaches a stream.
     """
     identity = feed.columns[:1]
     new = not_yet_taken(feed, inbox, identity)

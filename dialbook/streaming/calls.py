@@ -59,7 +59,8 @@ class LiveBestPerformers(StreamJob):
         self._list = KeyedTable(spark, f"{path}/list", ranked, ["area", "id"])
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        complete = self.first_deliveries(reports.where(all_present(["id", *_COUNTS])), "report_id")
+        needed = reports.select("report_id", self.clock, "area", "id", *_COUNTS)
+        complete = self.first_deliveries(needed.where(all_present(["id", *_COUNTS])), "report_id")
         return complete.groupBy("area", "id").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
     def store(self, batch: DataFrame, number: int) -> None:

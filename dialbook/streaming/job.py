@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dialbook.operators.skew import thinned
 from dialbook.session import SHUFFLE_PARTITIONS, overridden
 from dialbook.workspace import new_folder, step
 
@@ -31,6 +32,8 @@ class StreamJob(ABC):
     output_mode = "update"
     # The column on which the horizon is measured.
     clock = "sent_at"
+    # Whether the source may flood a batch with copies of one message. Turn it off where it can't.
+    expects_floods = True
 
     def __init__(self, spark: SparkSession, path: str, horizon: str | None = None) -> None:
         self.spark, self.path, self._horizon = spark, path, horizon
@@ -78,7 +81,12 @@ class StreamJob(ABC):
             self.store(batch, number)
 
     def first_deliveries(self, messages: DataFrame, *identity: str) -> DataFrame:
-        """Each message once. Only its identity is kept as state."""
+        """Each message once. Only its identity is kept as state.
+
+        Copies are thinned out before they meet in one task. Filter and select before this call.
+        """
+        if self.expects_floods:
+            messages = thinned(messages, identity)
         if self._horizon is None:
             return messages.dropDuplicates(list(identity))
         watermarked = messages.withWatermark(self.clock, self._horizon)

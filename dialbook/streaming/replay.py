@@ -28,6 +28,8 @@ def replay_feeds(job: StreamJob, data_dir: str, *names: str, batches: int = BATC
     """Stream the named feeds through ``job``, period by period, and return its final result."""
     feeds = {_inbox(job, name): read_table(job.spark, data_dir, name) for name in names}
     deliveries = [new_batches(feed, inbox, batches) for inbox, feed in feeds.items()]
+    # Those come with their floods of copies thinned out already.
+    job.expects_floods = False
     # With nothing new the job still starts once, to finish what a broken-off replay delivered.
     for together in list(zip_longest(*deliveries)) or [()]:
         for inbox, messages in zip(feeds, together):

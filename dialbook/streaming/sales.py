@@ -87,9 +87,9 @@ class LiveTopProducts(StreamJob):
         self._report = KeyedTable(self.spark, f"{path}/report", f"{totals}, rank int", key)
 
     def transform(self, sales: DataFrame) -> DataFrame:
-        return self.first_deliveries(product_sales_in(sales, self._country), "id").select(
-            "caller_id", "product_sold", "quantity"
-        )
+        local = product_sales_in(sales, self._country)
+        needed = local.select("id", self.clock, "caller_id", "product_sold", "quantity")
+        return self.first_deliveries(needed, "id").drop("id", self.clock)
 
     def store(self, batch: DataFrame, number: int) -> None:
         totals = (
@@ -121,8 +121,9 @@ class SlidingCountrySales(StreamJob):
         self._windows = KeyedTable(spark, f"{path}/windows", schema, ["window_start", "country"])
 
     def transform(self, sales: DataFrame) -> DataFrame:
+        timely = sales.where(~is_late()).select("id", "sold_at", "country", "quantity")
         return (
-            self.first_deliveries(sales.where(~is_late()), "id")
+            self.first_deliveries(timely, "id")
             .groupBy(F.window("sold_at", "1 hour", "15 minutes"), "country")
             .agg(*sale_totals())
             .withColumn("window_start", F.col("window.start"))

@@ -85,7 +85,8 @@ class SellingSessions(StreamJob):
 
     def transform(self, sales: DataFrame) -> DataFrame:
         timely = sales.where(F.col("caller_id").isNotNull() & ~is_late())
-        return self.first_deliveries(timely, "id").select("caller_id", "sold_at", "quantity")
+        needed = timely.select("id", self.clock, "caller_id", "sold_at", "quantity")
+        return self.first_deliveries(needed, "id").drop("id", self.clock)
 
     def store(self, batch: DataFrame, number: int) -> None:
         sales = self.settle(batch)

@@ -122,6 +122,15 @@ def test_flood_of_copies_does_not_reach_the_stream(spark, as_if_large, tmp_path)
     assert pq.read_table(tmp_path / "country_windows" / "inbox").num_rows == 2
 
 
+def test_live_flood_of_copies_is_thinned_before_it_meets_the_state(spark, tmp_path):
+    job = SlidingCountrySales(spark, str(tmp_path))
+    flood = [sale(1, 0)] * 25_000 + [sale(2, 0), sale(None, 0), sale(None, 0)]
+    states = deliver(job, tmp_path, sales_feed=flood).lastProgress.stateOperators
+    (seen,) = [state for state in states if state.operatorName == "dedupe"]
+    assert seen.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(job.result().select("sale_count"), [(3,)] * 4)
+
+
 def test_state_is_spread_as_the_session_says_however_small_the_feed(spark, as_if_large, tmp_path):
     data_dir = write_tables(tmp_path / "data", sales_feed=[sale(1, 0)])
     streaming.stream_sales_ingest(spark, data_dir, str(tmp_path))
