@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.rows import split_off_suspects, unused_name, with_fields
+from dialbook.session import shuffle_partitions
 from dialbook.workspace import stage
 
 # Even a small corpus gets this many buckets, so that many tasks share the work.
 _FEWEST_BUCKETS = 64
+# A task takes one bucket, or as many as fill these bytes. Beyond this many tasks, or the session's
+# shuffle partitions if those are more, each takes several buckets in turn.
+_TASK_BYTES, _MOST_TASKS = 2**26, 2**15
 # What a record takes in memory beside its values; it bounds the number of records in a bucket.
 _RECORD_OVERHEAD = 64
 # The orders of this many buckets are drawn by one task.
@@ -56,7 +60,10 @@ def write_shuffled_shards(
 
     orders = _bucket_orders(draws.groupBy(bucket).count(), buckets, seed)
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("draw"))
-    ranked = records.select("*", bucket).withColumn("rank", rank)
+    filled = max(_FEWEST_BUCKETS, math.ceil((total_bytes or 0) / _TASK_BYTES))
+    tasks = min(buckets, filled, max(_MOST_TASKS, shuffle_partitions(rows.sparkSession)))
+    ranked = records.select("*", bucket).repartitionById(tasks, "bucket").withColumn("rank", rank)
+    orders = orders.repartitionById(tasks, "bucket")
     placed = ranked.join(orders.hint("merge"), "bucket").selectExpr(
         "record",
         "records_before + element_at(places, rank) AS position",

@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -49,6 +50,14 @@ def test_order_is_random_and_only_the_seed_changes_it(spark, tmp_path):
     assert np.abs(np.corrcoef([range(4_000), *orders]) - np.eye(3)).max() < 0.06
 
 
+def test_each_task_writes_one_bucket_so_files_follow_the_slots(spark, tmp_path):
+    write_shuffled_shards(documents(spark, ["text"] * 6_400), f"{tmp_path}/out", shards=1)
+    files = sorted(tmp_path.glob("out/shard=0/*.parquet"))
+    runs = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert [slot for run in runs for slot in run] == list(range(6_400))
+    assert len(runs) == 64 and max(map(len, runs)) < 150
+
+
 def test_only_repeated_rows_are_dealt_out_twice(spark, tmp_path, monkeypatch):
     stored = []
 
