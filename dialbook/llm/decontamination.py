@@ -3,13 +3,16 @@
 1. Items and documents are cut into word windows of the items' sizes, each with a SimHash.
 2. A multi-index on blocks of the fingerprint finds all pairs of windows within a Hamming radius.
 3. Each pair points at a passage as long as the item, which is compared with it exactly.
+4. Edits can carry every window out of the radius. So the passages around an item's anchors, the
+   shingles of which a similar passage must hold at least one, are compared as well.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.rows import document_key, with_findings
@@ -18,6 +21,8 @@ from dialbook.operators.joins import join_lookup
 from dialbook.workspace import stage
 
 _BLOCKS, _BLOCK_BITS = 4, 16
+# Bounds add up weights in another order than the similarity does, and must not lose a tie by that.
+_ROUNDING = 1e-9
 
 
 def with_contamination(
@@ -35,7 +40,9 @@ def with_contamination(
     Words are runs of letters, marks and digits, in lower case. An item's window is its length,
     rounded down to one of ``WINDOW_SIZES``; overlapping windows cover the whole item. A document
     has windows of all those sizes at every word. Every pair within ``max_distance`` bits is found,
-    so an item that stands in a document word for word is never missed.
+    so an item that stands in a document word for word is never missed. Nor is any other passage of
+    the item's length that reaches ``min_similarity``, as it holds one of the item's anchors. At a
+    ``min_similarity`` of 0, which any text reaches, the fingerprints alone choose the passages.
 
     The similarity is the share of the item's shingle weight that the passage holds. A shingle
     weighs more the more often the item has it and the fewer items share it, so wording from a
@@ -54,14 +61,21 @@ def with_contamination(
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), _words(text_column).alias("words"))
     items = stage(_items(benchmark))
-    candidates = _candidates(texts, items, max_distance, index_rows)
+    weighted = stage(_weighted_shingles(items, shingle_words))
+    compared = join_lookup(_candidates(texts, items, max_distance, index_rows), weighted, ["item"])
+    if min_similarity > 0:
+        share = min_similarity - _ROUNDING
+        anchors = _anchors(weighted, shingle_words, share)
+        stretches = _stretches(texts, anchors, shingle_words, index_rows)
+        anchored = _passages_in(join_lookup(stretches, weighted, ["item"]), shingle_words, share)
+        compared = compared.unionByName(anchored.select(compared.columns))
 
-    compared = join_lookup(candidates, stage(_weighted_shingles(items, shingle_words)), ["item"])
+    # Rounded, or a passage with exactly four fifths of the weight could fall just short of 0.8.
     held = compared.withColumn("held", _shingles(shingle_words)).selectExpr(
         "*",
-        """aggregate(weights, 0D, (sum, each) ->
+        """round(aggregate(weights, 0D, (sum, each) ->
             sum + each.weight * size(array_intersect(each.shingles, held))
-        ) / total_weight AS similarity""",
+        ) / total_weight, 12) AS similarity""",
     )
     passage = F.struct("first_word", F.size("words").alias("n_words"), "item_id", "similarity")
     best = (
@@ -147,33 +161,105 @@ def _candidates(
     """The passages worth comparing: ``document``, ``item``, ``first_word`` and ``words``."""
     used = items.select("window_size").distinct().collect()
     sizes = sorted(size for (size,) in used) or [WINDOW_SIZES[0]]
-    index = stage(_index(items, sizes, max_distance))
-    parts = max(1, math.ceil(index.count() / index_rows))
     probes = _with_block_keys(with_window_fingerprints(texts, sizes))
 
+    def passages(pairs: DataFrame) -> DataFrame:
+        close = pairs.where(f"bit_count(fingerprint ^ item_fingerprint) <= {max_distance}")
+        placed = close.withColumn("first_word", F.expr("greatest(start - words_before, 0)"))
+        return placed.withColumn("words", F.expr("slice(words, first_word + 1, item_words)"))
+
+    return _look_up(probes, _index(items, sizes, max_distance), index_rows, passages)
+
+
+def _look_up(
+    probes: DataFrame, index: DataFrame, index_rows: int, cut: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join on ``key``, and store each ``document``, ``item``, ``first_word`` and ``words`` once.
+
+    :param cut: narrows the ``words`` of each joined pair to those wanted, from ``first_word`` on.
+    """
+    index = stage(index)
+    parts = max(1, math.ceil(index.count() / index_rows))
+
     def search(part: int) -> DataFrame:
         entries = index.where(F.pmod(F.xxhash64(*index.columns), F.lit(parts)) == part)
-        close = probes.join(F.broadcast(entries), "key").where(
-            f"bit_count(fingerprint ^ item_fingerprint) <= {max_distance}"
-        )
-        passages = close.withColumn("first_word", F.expr("greatest(start - words_before, 0)"))
-        words = "slice(words, first_word + 1, item_words) AS words"
-        return stage(passages.selectExpr("document", "item", "first_word", words).distinct())
+        found = cut(probes.join(F.broadcast(entries), "key"))
+        return stage(found.select("document", "item", "first_word", "words").distinct())
 
     return reduce(DataFrame.unionByName, map(search, range(parts)))
 
 
+def _anchors(weighted: DataFrame, shingle_words: int, share: float) -> DataFrame:
+    """Each item's heaviest shingles as ``key``: so many that the rest weigh less than ``share``.
+
+    Among equal weights the longer shingles are taken, which are rarer. An item shorter than a
+    shingle needs none, as it must occur whole.
+    """
+    lighter = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    return (
+        weighted.where(F.col("item_words") >= shingle_words)
+        .select("item", "item_words", "total_weight", F.inline("weights"))
+        .withColumn("shingle", F.explode("shingles"))
+        .withColumn("reached", F.sum("weight").over(lighter) / F.col("total_weight"))
+        .where(F.col("reached") >= share)
+        .select(F.xxhash64(F.split("shingle", " ")).alias("key"), "item", "item_words")
+    )
+
+
+def _stretches(
+    texts: DataFrame, anchors: DataFrame, shingle_words: int, index_rows: int
+) -> DataFrame:
+    """Three item lengths of ``words`` around each anchor, which cover all passages that hold it.
+
+    They begin at multiples of the item's length, so that neighbouring anchors share a stretch.
+    """
+    starts = f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS start"
+    parts = ", ".join(f"get(words, start + {step})" for step in range(shingle_words))
+    probes = texts.selectExpr("*", starts).withColumn("key", F.expr(f"xxhash64({parts})"))
+
+    def around(pairs: DataFrame) -> DataFrame:
+        first_word = F.expr("greatest(start - start % item_words - item_words, 0)")
+        placed = pairs.withColumn("first_word", first_word)
+        return placed.withColumn("words", F.expr("slice(words, first_word + 1, 3 * item_words)"))
+
+    return _look_up(probes, anchors, index_rows, around)
+
+
+def _passages_in(stretches: DataFrame, shingle_words: int, share: float) -> DataFrame:
+    """Cut each stretch into the passages that may hold ``share`` of its item's ``weights``.
+
+    The earliest of the best passages ends on one of the item's shingles or begins the text, since
+    it could otherwise move back at no loss. Counting repeated shingles each time gives a bound.
+    """
+    span = f"(item_words - {shingle_words - 1})"
+    worth = """transform(held, shingle -> aggregate(weights, 0D, (sum, each) ->
+        sum + if(array_contains(each.shingles, shingle), each.weight, 0D)
+    ))"""
+    ends = "filter(sequence(0, size(worth) - 1), n -> worth[n] > 0)"
+    starts = f"array_distinct(transform({ends}, n -> greatest(n + 1 - {span}, 0)))"
+    bound = f"aggregate(slice(worth, n + 1, {span}), 0D, (sum, each) -> sum + each) / total_weight"
+    return (
+        stretches.withColumn("held", _shingles(shingle_words))
+        .withColumn("worth", F.expr(worth))
+        .withColumn("start", F.expr(f"explode(filter({starts}, n -> {bound} >= {share}D))"))
+        .withColumn("first_word", F.expr("first_word + start"))
+        .withColumn("words", F.expr("slice(words, start + 1, item_words)"))
+    )
+
+
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Per ``item``, its distinct shingles grouped by ``weights``, and their ``total_weight``."""
-    shingles = items.select("item", "item_id", F.explode(_shingles(shingle_words)).alias("shingle"))
-    counts = stage(shingles.groupBy("item", "item_id", "shingle").count())
+    item = ["item", "item_id", "item_words"]
+    measured = items.withColumn("item_words", F.size("words"))
+    shingles = measured.select(*item, F.explode(_shingles(shingle_words)).alias("shingle"))
+    counts = stage(shingles.groupBy(*item, "shingle").count())
     spread = counts.groupBy("shingle").agg(F.count("*").alias("items"))
     weight = F.col("count") * F.log1p(F.lit(items.count()) / F.col("items"))
     return (
         join_lookup(counts, spread, ["shingle"])
-        .groupBy("item", "item_id", weight.alias("weight"))
+        .groupBy(*item, weight.alias("weight"))
         .agg(F.collect_list("shingle").alias("shingles"))
-        .groupBy("item", "item_id")
+        .groupBy(*item)
         .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("weights"))
         .selectExpr(
             "*",

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -29,6 +30,24 @@ def passages(spark, texts, items, **options):
     return [[*map(tuple, row.passages)] for row in result.orderBy("doc_id").collect()]
 
 
+def passages_by_trying_all(texts, items, size, min_similarity):
+    def shingles(text):
+        return [tuple(text[n : n + size]) for n in range(max(len(text) - size, 0) + 1)]
+
+    counts = [Counter(shingles(item)) for item in items]
+    spread = Counter(shingle for count in counts for shingle in count)
+    found = [[] for _ in texts]
+    for item_id, (item, count) in enumerate(zip(items, counts)):
+        weights = {each: n * math.log1p(len(items) / spread[each]) for each, n in count.items()}
+        for text, best in zip(texts, found):
+            cuts = [text[n : n + len(item)] for n in range(len(text))]
+            held = [math.fsum(weights.get(each, 0) for each in set(shingles(cut))) for cut in cuts]
+            first, similarity = held.index(max(held)), max(held) / math.fsum(weights.values())
+            if similarity >= min_similarity:
+                best.append((first, len(cuts[first]), item_id, pytest.approx(similarity)))
+    return [sorted(best) for best in found]
+
+
 @pytest.mark.parametrize("sizes", [WINDOW_SIZES, [11, 47]])
 def test_window_fingerprints_equal_counting_bit_by_bit(spark, sizes):
     text = [word[: 2 + n % 4] for n, word in enumerate(words(0, 60))]
@@ -70,6 +89,39 @@ def test_exactly_the_windows_within_the_radius_become_candidates(spark):
     assert [*map(bool, found)] == [distance <= 7 for distance in distances]
 
 
+@pytest.mark.parametrize("size, threshold, index_rows", [(5, 0.8, 1_000_000), (3, 0.55, 600)])
+def test_no_edited_passage_that_is_similar_enough_is_missed(
+    spark, as_if_large, size, threshold, index_rows
+):
+    # The items and their corrupted copies are made up for this test.
+    draw, texts = random.Random(0), []
+    items = [words(n, count) for n, count in enumerate([3, 5, 14, 20, 28, 38, 48, 70])]
+    items += [items[3] + words(20, 28), words(21, 7) * 4]
+    for item in items:
+        for case in range(4):
+            place, lost = draw.randrange(len(item)), draw.randint(1, len(item) // 5 + 1)
+            copies = [
+                [*item[:place], "changed", *item[place + 1 :]],
+                [*item[:place], "added", *item[place:]],
+                item[:place] + item[place + 1 :],
+                item[place:] + item[:place],
+                item[lost:],
+                item[:-lost],
+            ]
+            texts += [words(30, case * 23) + copy + words(31, case % 2 * 40) for copy in copies]
+    options = {"shingle_words": size, "min_similarity": threshold, "index_rows": index_rows}
+    found = passages(spark, map(" ".join, texts), map(" ".join, items), **options)
+    assert found == passages_by_trying_all(texts, items, size, threshold)
+    assert any(found) and not all(found)
+
+
+def test_passage_exactly_on_the_threshold_counts(spark):
+    items = [words(n, 4 + 5 * (n + 1)) for n in range(12)]
+    texts = [item[: -(n + 1)] for n, item in enumerate(items)]
+    found = passages(spark, map(" ".join, texts), map(" ".join, items))
+    assert found == [[(0, len(text), n, 0.8)] for n, text in enumerate(texts)]
+
+
 def test_common_short_words_make_no_candidates(spark):
     item = " the ".join(words(1, 7)) + " of"
     texts = ["the " * 50, " the ".join(words(2, 200)), f"the {item} the rest"]
