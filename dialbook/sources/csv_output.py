@@ -1,5 +1,7 @@
 """CSV for people and other tools: UTF-8, a header, doubled quotes, and nothing for null."""
 
+import csv
+import io
 import re
 from collections.abc import Sequence
 
@@ -22,7 +24,7 @@ _PART_NAME = re.compile(r"part-(\d+)-")
 
 # A file with line breaks in its fields is read by one task, so exports come in pieces.
 RECORDS_PER_EXPORT_FILE = 2_000_000
-# The most partitions of a report that one task is trusted to write.
+# The most partitions of a sorted, and so bounded, report that one task is trusted to write.
 SINGLE_WRITER_PARTITIONS = 16
 
 
@@ -42,16 +44,18 @@ def write_single_csv(
 ) -> DataFrame:
     """Deliver ``rows`` as one CSV file in the folder at ``path``, and return them.
 
-    The rows are always computed in parallel, and written nowhere else. A long report is also
-    written in parallel, if the file system can join the parts; otherwise one task streams the
-    finished rows into the file. The file takes the place of the earlier one only when it is whole.
+    The rows are always computed in parallel, and written nowhere else. A report without an
+    ``order`` may have any length, so each of its partitions is written by a task of its own, if the
+    file system can join the parts; otherwise one task streams the finished rows into the file. The
+    file takes the place of the earlier one only when it is whole.
 
     :param order: for reports of a bounded length only, since one task may have to sort them.
     """
     rows = with_shuffles_kept(rows)
     partitions = rows.rdd.getNumPartitions()
+    most_for_one_task = SINGLE_WRITER_PARTITIONS if order else 1
     with Draft(rows.sparkSession, path) as draft:
-        if partitions > SINGLE_WRITER_PARTITIONS and draft.can_join():
+        if partitions > most_for_one_task and draft.can_join():
             whole = _write_in_parts(rows, draft, order)
         else:
             whole = _write_at_once(rows if partitions == 1 else rows.repartition(1), draft, order)
@@ -61,7 +65,9 @@ def write_single_csv(
 
 def _write_in_parts(rows: DataFrame, draft: Draft, order: Sequence[Column | str]) -> str:
     _write(rows.orderBy(*order) if order else rows, draft.path, header=False, maxRecordsPerFile=0)
-    draft.write("header", ",".join(rows.columns) + "\n")
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    draft.write("header", header.getvalue())
     draft.join(["header", *_parts(draft)], "whole")
     return "whole"
 

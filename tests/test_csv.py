@@ -141,3 +141,25 @@ def test_long_report_is_written_by_many_tasks(tmp_path, monkeypatch, long_report
     write_single_csv(long_report, str(tmp_path / "out"), "report.csv")
     assert len(joined) > SINGLE_WRITER_PARTITIONS
     assert len(csv_records(tmp_path / "out")) == 1 + 370
+
+
+@pytest.mark.parametrize("partitions", [2, SINGLE_WRITER_PARTITIONS])
+def test_unsorted_report_of_few_partitions_is_written_by_as_many_tasks(
+    spark, tmp_path, monkeypatch, partitions
+):
+    parts, publish = [], Draft.publish
+
+    def watched_publish(draft, name, final_name):
+        parts.append(sum(entry.startswith("part-") for entry in draft.names()))
+        publish(draft, name, final_name)
+
+    monkeypatch.setattr(Draft, "publish", watched_publish)
+    report = spark.range(0, 64, 1, partitions).withColumn('a "note", if any', F.lit("two\nlines"))
+    write_single_csv(report, str(tmp_path / "joined"), "report.csv")
+    monkeypatch.setattr(Draft, "can_join", lambda draft: False)
+    write_single_csv(report, str(tmp_path / "streamed"), "report.csv")
+
+    assert parts == [partitions, 1]
+    wanted = [report.columns, *([str(number), "two\nlines"] for number in range(64))]
+    assert csv_records(tmp_path / "joined") == wanted
+    assert sorted(csv_records(tmp_path / "streamed")) == sorted(wanted)
