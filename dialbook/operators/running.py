@@ -74,7 +74,8 @@ def with_preceding(
     )
     # The checkpoint fixes the borders of the ranges, which Spark draws anew for each computation.
     ranges = materialize(summarised(numbered, _earlier_rows(["_range", *group], ["_place"])))
-    if ranges.rdd.getNumPartitions() <= 1:
+    # The window shuffles once more, so one partition may now hold several ranges.
+    if ranges.where("_range > 0").isEmpty():
         return ranges.drop("_range", "_place")
 
     group_key = F.struct(F.lit(0).alias("_all"), *group)

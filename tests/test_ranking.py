@@ -88,6 +88,19 @@ def test_running_summaries_split_a_single_huge_group(spark):
         assert largest_task_share(numbered) < 0.3
 
 
+def test_running_summaries_carry_over_between_ranges_in_one_partition(spark):
+    # The numbers of the two ranges hash to the same partition, and the empty one is dropped.
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with overridden(spark, settings):
+        numbered = with_preceding(spark.range(100), [], ["id"], {"place": total_of(F.lit(1))})
+        assert_same_rows(numbered, [(n, n) for n in range(100)])
+
+
 def test_percentiles_are_the_values_at_their_places(spark):
     percents = (1, 25, 50, 99, 100)
     expected = []
