@@ -2,9 +2,12 @@
 
 One product speaks for another by how much more often the two share a basket than their popularity
 alone would make them. Unlike plain co-occurrence, this doesn't keep suggesting the best sellers.
-The weights are a sparse table and scoring is a join, whatever the size of the catalogue.
+The weights are a sparse table and scoring is a join, whatever the size of the catalogue. Its rows,
+the votes, far outnumber the purchases, so they are summed where they arise and never shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,12 @@ from dialbook.operators.joins import join_lookup, join_many
 from dialbook.operators.ranking import first_rows
 from dialbook.operators.running import total_of, with_preceding
 from dialbook.plans.insights.baskets import basket_contents
+from dialbook.session import shuffle_partitions
 from dialbook.sources.tables import read_table
-from dialbook.workspace import stage
+from dialbook.workspace import restage, stage
+
+# About as many votes are in a task's memory at a time.
+_VOTES_PER_BATCH = 2**20
 
 
 def suggestions(sales: DataFrame, count: int = 5, penalty: float = 100.0) -> DataFrame:
@@ -24,24 +31,23 @@ def suggestions(sales: DataFrame, count: int = 5, penalty: float = 100.0) -> Dat
 
     :param penalty: damps what a product with few purchases has to say.
     """
-    contents = stage(basket_contents(sales))
-    counts = item_counts(contents)
-    votes = join_many(contents, _weights(contents, counts, penalty), ["item"])
-    offers = (
-        votes.selectExpr("basket", "other AS item", "weight")
-        .unionByName(_best_sellers(contents, counts, count), allowMissingColumns=True)
-        .unionByName(contents.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(
-            F.sum("weight").alias("score"),
-            F.min("place").alias("place"),
-            F.max("is_held").alias("is_held"),
-        )
-        .where("is_held IS NULL")
-    )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "item"]
-    best = first_rows(offers, ["basket"], order, count)
-    return best.selectExpr("basket AS company", "position", "item AS product_sold")
+    named = stage(basket_contents(sales))
+    catalogue = _catalogue(item_counts(named))
+    products, counts = catalogue.select("product", "item"), catalogue.select("item", "baskets")
+    numbered = join_lookup(named.toDF("basket", "product"), products, ["product"])
+    contents = restage(named, numbered.drop("product"))
+
+    batches = _batches(contents, counts, _weights(contents, counts, penalty), count)
+    offers = join_lookup(stage(_leading_offers(*batches, count)), products, ["item"])
+    order = [F.desc("score"), F.when(F.col("is_best_seller"), F.col("item")).asc_nulls_last()]
+    best = first_rows(offers, ["basket"], [*order, "product"], count)
+    return best.selectExpr("basket AS company", "position", "product AS product_sold")
+
+
+def _catalogue(counts: DataFrame) -> DataFrame:
+    """Each ``product`` with its number as an ``item``, from 0 for that in the most ``baskets``."""
+    ranked = with_preceding(counts, [], [F.desc("baskets"), "item"], {"place": total_of(F.lit(1))})
+    return stage(ranked.selectExpr("item AS product", "place AS item", "baskets"))
 
 
 def _weights(contents: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
@@ -61,12 +67,51 @@ def _weights(contents: DataFrame, counts: DataFrame, penalty: float) -> DataFram
     return stage(sized.select("item", "other", weight.alias("weight")).where("weight > 0"))
 
 
-def _best_sellers(contents: DataFrame, counts: DataFrame, count: int) -> DataFrame:
-    """Per ``basket``, as many of the most bought items as surely hold ``count`` that it lacks."""
-    ranked = with_preceding(counts, [], [F.desc("baskets"), "item"], {"place": total_of(F.lit(1))})
-    places = contents.groupBy("basket").count()
-    places = places.selectExpr("basket", f"explode(sequence(0, count + {count - 1})) AS place")
-    return join_lookup(places, stage(ranked.select("place", "item")), ["place"])
+def _batches(
+    contents: DataFrame, counts: DataFrame, weights: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal whole baskets into batches, and give each ``batch`` the weights of its own items."""
+    voices = join_lookup(counts, weights.groupBy("item").count(), ["item"], "left")
+    (votes,) = voices.selectExpr(f"sum(baskets * (zeroifnull(count) + 1 + {count}))").first()
+    batch = F.pmod(F.xxhash64("basket"), (votes or 0) // _VOTES_PER_BATCH + 1)
+    wanted = stage(contents.select(batch.alias("batch"), "item").distinct())
+    wanted = wanted.repartition(shuffle_partitions(wanted.sparkSession), "batch")
+    return contents.withColumn("batch", batch), join_many(wanted, weights, ["item"])
+
+
+def _leading_offers(contents: DataFrame, weights: DataFrame, count: int) -> DataFrame:
+    """Per ``basket``, the ``count`` items it lacks that have the best ``score``, and all that tie.
+
+    As many best sellers as surely hold ``count`` that it lacks take part, even without a vote.
+    """
+
+    def leaders(held: pa.Table, known: pa.Table) -> pa.Table:
+        names = held["basket"].combine_chunks().dictionary_encode()
+        held = pa.table({"basket": names.indices.cast("int64"), "item": held["item"]})
+        needed = np.bincount(held["basket"].to_numpy()) + count
+        owners = np.repeat(np.arange(len(needed)), needed)
+        places = np.arange(len(owners)) - (needed.cumsum() - needed)[owners]
+        best_sellers = pa.table({"basket": owners, "other": places, "weight": 0 * places})
+
+        votes = held.join(known.drop("batch"), "item", join_type="inner", use_threads=False)
+        offers = (
+            pa.concat_tables([votes.select(best_sellers.column_names), best_sellers])
+            .group_by(["basket", "other"], use_threads=False)
+            .aggregate([("weight", "sum")])
+            .rename_columns({"weight_sum": "score"})
+            .join(held, ["basket", "other"], ["basket", "item"], "left anti", use_threads=False)
+            .sort_by([("basket", "ascending"), ("score", "descending")])
+        )
+        basket, item, score = (offers[name].to_numpy() for name in ("basket", "other", "score"))
+        sizes = np.bincount(basket)
+        last_needed = sizes.cumsum() - sizes + np.minimum(sizes, count) - 1
+        leads = score >= score[last_needed[basket]]
+        basket, item, score = basket[leads], item[leads], score[leads]
+        columns = [names.dictionary.take(basket), item, score, item < needed[basket]]
+        return pa.table(columns, ["basket", "item", "score", "is_best_seller"])
+
+    schema = "basket string, item bigint, score bigint, is_best_seller boolean"
+    return contents.groupBy("batch").cogroup(weights.groupBy("batch")).applyInArrow(leaders, schema)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import csv
+import json
 import math
 import os
 import re
@@ -148,6 +149,32 @@ def parts_read(monkeypatch):
     return opened
 
 
+def bytes_moved(spark, folder, action):
+    """What ``action`` shuffles, spills and writes, by an event log in the empty ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings = settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )
+
+
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
