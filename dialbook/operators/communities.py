@@ -4,6 +4,9 @@ With the communities of the right nodes fixed, every left node can pick its best
 independently of the others, which is one join and one aggregation. Nodes alone get stuck in very
 small communities, so between such turns whole communities merge. All weights are integers and all
 ties are broken by label, so the result doesn't depend on the order of the rows.
+
+A left node is stored together with what ties it to each community, so a turn shuffles these ties
+once to learn of the mergers and once to meet again. They get fewer as the communities merge.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 from dialbook.operators.joins import join_lookup
 from dialbook.workspace import release, restage, stage
 
+# A left node of a greater degree is a hub, whose ties are stored in parts of about this many.
+_TIES_PER_ROW = 2**12
+
 
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[DataFrame, DataFrame]:
     """The nodes of either side, each with its ``degree`` and ``community``.
@@ -22,19 +28,24 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[Da
     """
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     rights = stage(_degrees(edges, "right").withColumn("community", F.col("right")))
-    # What ties each left node to each community; this shrinks as the communities merge.
-    ties = join_lookup(edges, _degrees(edges, "left"), ["left"])
-    ties = stage(ties.withColumnRenamed("right", "community"))
-    lefts, modularity = _best_communities(ties, total)
+    volumes = stage(rights.selectExpr("community", "degree AS volume"))
+    hubs = stage(_degrees(edges, "left").where(F.col("degree") > _TIES_PER_ROW))
+    ties = join_lookup(edges.withColumnRenamed("right", "community"), volumes, ["community"])
+    ties = join_lookup(ties, hubs.toDF("left", "hub_degree"), ["left"], "left", keys_from=edges)
+    parts = stage(_gathered(ties, total))
+    nodes, modularity = _best_communities(parts, total)
     while True:
-        hosts = _mergers(ties, lefts, total)
-        ties = restage(ties, _summed(_merged(ties, hosts), "left", "degree", "community"))
-        merged_lefts, merged_modularity = _best_communities(ties, total)
+        moves = _moves(volumes, _mergers(nodes, volumes, total))
+        merged_parts = stage(_gathered(_moved(_ties(parts, "left", "hub_degree"), moves), total))
+        merged_nodes, merged_modularity = _best_communities(merged_parts, total)
         gain = merged_modularity - modularity
         if gain >= 0:
-            lefts, rights = merged_lefts, restage(rights, _merged(rights, hosts))
+            release(parts)
+            parts, nodes = merged_parts, merged_nodes
+            rights = restage(rights, _moved(rights, moves.drop("volume")))
         if gain <= min_gain:
-            return lefts, rights
+            return _lefts(nodes).select("left", "degree", "community"), rights
+        volumes = restage(moves, moves.where("community = host").drop("host"))
         modularity = merged_modularity
 
 
@@ -46,53 +57,94 @@ def _summed(edges: DataFrame, *key: str) -> DataFrame:
     return edges.groupBy(*key).agg(F.sum("weight").alias("weight"))
 
 
-def _merged(members: DataFrame, hosts: DataFrame) -> DataFrame:
-    hosted = join_lookup(members, hosts, ["community"], "left")
-    return hosted.withColumn("community", F.coalesce("host", "community")).drop("host")
+def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
+    hosted = join_lookup(members, moves, ["community"])
+    return hosted.withColumn("community", F.col("host")).drop("host")
 
 
-def _best_communities(ties: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """Put each left node where its weight most exceeds chance, and give the modularity of that."""
-    volumes = _summed(ties, "community").withColumnRenamed("weight", "volume")
-    gain = (F.col("weight") - F.col("volume") / total * F.col("degree")).alias("gain")
-    lefts = stage(
-        join_lookup(ties, volumes, ["community"])
-        .groupBy("left", "degree")
-        .agg(F.max(F.struct(gain, "community")).alias("best"))
+def _gathered(ties: DataFrame, total: float) -> DataFrame:
+    """One row per left node or part of a hub, with its ``ties`` and the ``best`` among them.
+
+    The best community is that in which the node's weight most exceeds chance, by ``gain``.
+    """
+    part = F.expr(f"pmod(xxhash64(community), hub_degree div {_TIES_PER_ROW} + 1)")
+    node = ["left", "part", "hub_degree"]
+    parts = (
+        _summed(ties.withColumn("part", part).repartition(*node), *node, "community", "volume")
+        .groupBy(*node)
+        .agg(
+            F.coalesce("hub_degree", F.sum("weight")).alias("degree"),
+            F.collect_list(F.struct("community", "weight", "volume")).alias("ties"),
+        )
     )
-    (gains,) = lefts.agg(F.sum(F.col("best.gain").cast("decimal(38,9)"))).first()
-    return lefts.select("left", "degree", "best.community"), float(gains or 0) / total
+    gains = F.transform(
+        "ties",
+        lambda tie: F.struct(
+            (tie["weight"] - tie["volume"] / total * F.col("degree")).alias("gain"),
+            tie["community"].alias("community"),
+        ),
+    )
+    kept = F.transform("ties", lambda tie: tie.dropFields("volume"))
+    return parts.withColumns({"best": F.array_max(gains), "ties": kept}).drop("part")
+
+
+def _ties(parts: DataFrame, *kept: str) -> DataFrame:
+    return parts.select(*kept, F.inline("ties"))
 
 
-def _mergers(ties: DataFrame, lefts: DataFrame, total: float) -> DataFrame:
+def _lefts(nodes: DataFrame) -> DataFrame:
+    """Each left node once: a hub's home is the best community of just one of its parts."""
+    return nodes.where("best.community = home").select("left", "degree", "best.*")
+
+
+def _best_communities(parts: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Give each left node its best community as ``home``, and give the modularity of that."""
+    whole, of_hubs = parts.where("hub_degree IS NULL"), parts.where("hub_degree IS NOT NULL")
+    homes = stage(of_hubs.groupBy("left").agg(F.max("best")["community"].alias("home")))
+    nodes = whole.withColumn("home", F.col("best.community"))
+    nodes = nodes.union(join_lookup(of_hubs, homes, ["left"]))
+    (gains,) = _lefts(nodes).agg(F.sum(F.col("gain").cast("decimal(38,9)"))).first()
+    return nodes, float(gains or 0) / total
+
+
+def _mergers(nodes: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
     """The ``host`` that each merging ``community`` becomes part of.
 
     Two communities that are each other's best partner merge, and so do those whose best partner
-    is one of the two.
+    is one of the two. A merger is worth the same to both, so each pair is weighed once.
     """
-    homes = lefts.select("left", F.col("community").alias("home"))
-    both_ways = join_lookup(ties, homes, ["left"]).selectExpr(
-        "stack(2, home, community, weight, 0L, community, home, 0L, weight)"
-        " AS (community, partner, outgoing, incoming)"
-    )
-    sums = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
-    flows = stage(both_ways.groupBy("community", "partner").agg(*sums))
-    volumes = flows.groupBy("community").agg(*sums)
+    ends = ["least(home, community) AS community", "greatest(home, community) AS partner"]
+    across = _ties(nodes, "home").where("home != community").selectExpr(*ends, "weight")
+    links = stage(_summed(across, "community", "partner"))
+    residents = _lefts(nodes).groupBy("community").agg(F.sum("degree").alias("degree"))
+    sizes = stage(volumes.join(residents, "community", "left").fillna(0, "degree"))
 
-    sized = join_lookup(flows, volumes.toDF("community", "own_out", "own_in"), ["community"])
+    sized = join_lookup(links, sizes.toDF("community", "own_in", "own_out"), ["community"])
     sized = join_lookup(
-        sized, volumes.toDF("partner", "their_out", "their_in"), ["partner"], keys_from=flows
+        sized, sizes.toDF("partner", "their_in", "their_out"), ["partner"], keys_from=links
     )
     by_chance = F.expr("double(own_out) * their_in + double(their_out) * own_in") / total
-    gain = F.col("outgoing") + F.col("incoming") - by_chance
+    both_ways = "stack(2, community, partner, partner, community) AS (community, partner)"
     # Both ends of a link break a tie the same way, so that equal gains still give couples.
-    best = F.max(F.struct(gain, F.expr("community ^ partner"), "partner"))["partner"]
+    best = F.max(F.struct("gain", F.expr("community ^ partner"), "partner"))["partner"]
     wishes = stage(
-        sized.where((gain > 0) & (F.col("community") != F.col("partner")))
+        sized.withColumn("gain", F.col("weight") - by_chance)
+        .where("gain > 0")
+        .selectExpr(both_ways, "gain")
         .groupBy("community")
         .agg(best.alias("partner"))
     )
     couples = wishes.join(wishes.toDF("partner", "community"), wishes.columns, "left_semi")
     hosts = couples.select("partner", F.least("community", "partner").alias("host"))
-    release(flows)
+    release(links)
+    release(sizes)
     return restage(wishes, join_lookup(wishes, hosts, ["partner"]).drop("partner"))
+
+
+def _moves(volumes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Replace both tables by one: each ``community``, its ``host`` and their joint ``volume``."""
+    hosted = volumes.join(hosts, "community", "left")
+    hosted = restage(hosts, hosted.withColumn("host", F.coalesce("host", "community")))
+    release(volumes)
+    merged = hosted.groupBy("host").agg(F.sum("volume").alias("volume"))
+    return restage(hosted, join_lookup(hosted.drop("volume"), merged, ["host"]))

@@ -3,10 +3,12 @@
 from collections import defaultdict
 from itertools import pairwise
 
+from dialbook.operators import communities
 from dialbook.operators.communities import bipartite_communities
 from dialbook.operators.components import connected_components, roots
 from dialbook.session import overridden
-from tests.helpers import assert_same_rows, frame, rows_of
+from dialbook.workspace import stage
+from tests.helpers import assert_same_rows, bytes_moved, frame, rows_of
 
 
 def groups_of(labelled):
@@ -38,3 +40,20 @@ def test_planted_communities_are_recovered(spark):
     sides = bipartite_communities(frame(spark, edges, "left bigint, right bigint, weight bigint"))
     for side in sides:
         assert groups_of(side.drop("degree")) == blocks
+
+
+def test_hubs_stored_in_parts_get_the_same_communities(spark, monkeypatch):
+    edges = [(left, (left + step) % 12, 3 - step) for left in range(12) for step in range(3)]
+    edges += [(99, right, 1 + right % 5) for right in range(12)]
+    edges = frame(spark, edges, "left bigint, right bigint, weight bigint")
+    whole = [rows_of(side) for side in bipartite_communities(edges)]
+    monkeypatch.setattr(communities, "_TIES_PER_ROW", 6)
+    assert [rows_of(side) for side in bipartite_communities(edges)] == whole
+
+
+def test_communities_move_few_bytes_per_edge(spark, as_if_large, tmp_path):
+    ends = spark.range(60_000).selectExpr(
+        "id % 20000 AS left", "xxhash64(id % 200, pmod(hash(id), 12)) AS right"
+    )
+    edges = stage(ends.groupBy("left", "right").count().toDF("left", "right", "weight"))
+    assert bytes_moved(spark, tmp_path, lambda: bipartite_communities(edges)) < 270 * edges.count()
