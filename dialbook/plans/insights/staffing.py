Shuffle whole shifts in hourly_staffing

Symptom: hourly_staffing wrote 209 MB of shuffle and read 291 MB for 5 MB of shift reports.
Evidence: 341,053 shifts were cut into 4.1 million hourly starts and ends per employee, which went through three shuffles of 74, 60 and 56 MB.
Fix: Merge each employee's overlapping reports while they are still whole shifts, then cut them into hours and sum per area within the task. A hot employee is still spread over ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 212 s, shuffle 2.25 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 478 -> 77 MB; at 6 GB of input CPU 3873 -> 437 s, shuffle 12.10 -> 0.59 GB, spill 2.57 -> 0.00 GB, read 0.20 -> 0.31 GB, longest task 104 -> 17 s, peak JVM execution memory of a task 1544 -> 303 MB; with hot keys, at 1 GB of input CPU 806 -> 335 s, shuffle 1.91 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 445 -> 84 MB.

@@ -10,6 +10,7 @@ from dialbook.functions.dates import micros, more_than_after, week_start
 from dialbook.functions.numbers import total
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.running import greatest_of, latest_of, total_of, with_preceding
+from dialbook.operators.skew import hot_keys
 from dialbook.sources.tables import read_employees, read_table
 from dialbook.workspace import stage
 
@@ -66,48 +67,70 @@ def weekly_turnover(calls: DataFrame, personal: DataFrame, changes: DataFrame) -
 def staffing_by_hour(reports: DataFrame) -> DataFrame:
     """Per area and UTC hour, who was on shift, for how long, and the calls that fall into it.
 
-    Shifts are never compared. Their starts and ends are added up along the clock, first per
-    employee, which merges overlapping reports, and then per area.
+    Shifts are never compared, and are shuffled whole. Each counts from where its employee's
+    earlier ones end, which merges overlapping reports. Only then are they cut into hours, whose
+    starts and ends each task sums per area before they are added up along the clock.
     """
     start, end = F.unix_micros("shift_start"), F.unix_micros("shift_end")
     hour, cell = F.col("hour"), ["area", "hour"]
     hours = F.sequence(start - F.pmod(start, _HOUR), end - 1, F.lit(_HOUR))
     since, until = F.greatest(start - hour, F.lit(0)), F.least(end - hour, F.lit(_HOUR))
-    calls = F.col("calls_made") * ((until - since) / (end - start))
+    covered = F.greatest(F.unix_micros("earlier_end") - hour, F.lit(0))
+    piece = {
+        "since": F.when(covered < until, F.greatest(since, covered)).otherwise(0),
+        "until": until,
+        "adds": (covered < until).cast("int"),
+        "arrives": (covered == 0).cast("int"),
+        "part": F.col("calls_made") * ((until - since) / (end - start)),
+    }
     edges = (
-        reports.where("id IS NOT NULL AND shift_end > shift_start")
-        .where(~more_than_after("shift_end", LONGEST_SHIFT, "shift_start"))
-        .select("report_id", "id", "area", "calls_made", "shift_start", "shift_end")
-        .distinct()
+        _shifts_in_order(reports)
         .withColumn("hour", F.explode(hours))
-        .withColumns({"since": since, "until": until, "part": calls})
-        .selectExpr(*cell, "id", "stack(2, since, 1, part, until, -1, 0D) AS (time, step, calls)")
-    )
-    changes = _along_the_clock(edges, [*cell, "id"], F.sum("calls").alias("calls")).selectExpr(
-        *cell,
-        "time",
-        "int(open > 0) - int(open - step > 0) AS step",
-        "calls",
-        "int(earlier = 0) AS arrivals",
+        .withColumns(piece)
+        .selectExpr(
+            *cell,
+            "stack(2, since, adds, part, arrives, until, -adds, 0D, 0)"
+            " AS (time, step, calls, arrivals)",
+        )
+        .where(F.col("time") < _HOUR)
     )
     sums = [F.sum(name).alias(name) for name in ("calls", "arrivals")]
     return (
-        _along_the_clock(changes, cell, *sums)
+        _along_the_clock(edges, cell, *sums)
         .groupBy("area", F.timestamp_micros("hour").alias("hour_start"))
         .agg(
             F.sum("arrivals").alias("employees"),
             F.max("open").alias("peak_employees"),
-            (F.expr("-sum(step * time)") / _HOUR).alias("staff_hours"),
+            (F.sum(F.col("step") * (_HOUR - F.col("time"))) / _HOUR).alias("staff_hours"),
             total("calls").alias("calls_made"),
         )
     )
 
 
+def _shifts_in_order(reports: DataFrame) -> DataFrame:
+    """Each valid report once, with the latest ``earlier_end`` of its id's shifts in its area."""
+    worker, order = ["id", "area"], ["shift_start", "report_id", "shift_end", "calls_made"]
+    shifts = (
+        reports.where("id IS NOT NULL AND shift_end > shift_start")
+        .where(~more_than_after("shift_end", LONGEST_SHIFT, "shift_start"))
+        .select("report_id", "id", "area", "calls_made", "shift_start", "shift_end")
+    )
+    before = {"earlier_end": greatest_of(F.col("shift_end"))}
+    if hot_keys(shifts, worker):
+        return with_preceding(shifts.distinct(), worker, order, before)
+
+    # Copies follow each other in this order, so dropping them takes no shuffle of its own.
+    # Partitioning first keeps the struct by which they are compared out of the shuffle.
+    shifts, report = shifts.repartition(*worker), F.struct(*order)
+    before["previous"] = latest_of(report)
+    ordered = with_preceding(shifts, worker, order, before, split_groups=False)
+    return ordered.where(~report.eqNullSafe(F.col("previous"))).drop("previous")
+
+
 def _along_the_clock(edges: DataFrame, group: Sequence[str], *sums: Column) -> DataFrame:
-    """Per group and ``time``: its net ``step``, what is then ``open``, the times ``earlier``."""
+    """Per group and ``time``: its net ``step``, and what is then ``open``."""
     instants = edges.groupBy(*group, "time").agg(F.sum("step").alias("step"), *sums)
-    before = {"open": total_of(F.col("step")), "earlier": total_of(F.lit(1))}
-    running = with_preceding(instants, group, ["time"], before)
+    running = with_preceding(instants, group, ["time"], {"open": total_of(F.col("step"))})
     return running.withColumn("open", F.col("open") + F.col("step"))
 
 
