Shuffle the sales only once in sales_cube

Symptom: sales_cube wrote and read 233 MB of shuffle for 59 MB of input.
Evidence: After the salted join to the callers' areas, 2.0 million sales were expanded into four groupings per caller and shuffled again, as 4.5 million rows and 149 MB.
Fix: Partition the sales by caller once, mark each caller's first line per group in one window, join the area in place and build the cube from the sums. Hot callers are summed beforehand, so the join needs neither salt nor a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 346 s, shuffle 2.34 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 889 -> 285 MB; at 6 GB of input CPU 1634 -> 937 s, shuffle 14.10 -> 3.44 GB, spill 0.03 -> 0.00 GB, read 1.33 -> 2.06 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 889 -> 302 MB; with hot keys, at 1 GB of input CPU 484 -> 318 s, shuffle 2.11 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 822 -> 218 MB.

@@ -63,3 +63,20 @@ def clustered_if_even(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     If a key is hot, the rows are left alone, and each grouping combines them before it shuffles.
     """
     return rows if hot_keys(rows, key) else rows.repartition(*key)
+
+
+def summed_where_hot(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum the ``measures`` of a hot key's rows that agree in all other columns.
+
+    If those columns have few values, the result can be partitioned by ``key`` without salt. The
+    rows of other keys, which summing would hardly thin out, are passed on without a shuffle.
+
+    :param rows: a scan or a stored result, since hot and other rows are read separately.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows
+    is_hot = F.xxhash64(*key).isin(list(hot))
+    group = [name for name in rows.columns if name not in measures]
+    sums = [F.sum(name).alias(name) for name in measures]
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(group).agg(*sums))

@@ -67,14 +67,19 @@ def caller_areas(calls: DataFrame) -> DataFrame:
     return calls.select(F.col("id").alias("caller_id"), "area").distinct()
 
 
-def with_home_area(sales: DataFrame, calls: DataFrame, how: str = "left") -> DataFrame:
+def with_home_area(
+    sales: DataFrame, calls: DataFrame, how: str = "left", is_even: bool = False
+) -> DataFrame:
     """Add each caller's smallest non-null ``area``, so that a repeated id multiplies no sale.
 
     :param how: 'left' keeps the sales of callers without an area, and 'inner' drops them.
+    :param is_even: true if no caller has many rows. No hot ones are looked for then, and sales
+        that are partitioned by caller stay where they are.
     """
     homes = (
         calls.where(F.col("area").isNotNull())
         .groupBy(F.col("id").alias("caller_id"))
         .agg(F.min("area").alias("area"))
     )
-    return join_lookup(sales, homes, ["caller_id"], how)
+    keys_from = sales.limit(0) if is_even else None
+    return join_lookup(sales, homes, ["caller_id"], how, keys_from=keys_from)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.functions.nulls import all_present
@@ -10,6 +10,7 @@ from dialbook.functions.numbers import total
 from dialbook.operators.joins import join_summary
 from dialbook.operators.quantiles import cumulative_histogram, percentile
 from dialbook.operators.ranking import top_ranks
+from dialbook.operators.skew import summed_where_hot
 from dialbook.plans.employees import with_home_area
 from dialbook.sources.tables import read_table
 
@@ -20,29 +21,47 @@ OLDEST_AGE = 120
 def cube_of_sales(sales: DataFrame, calls: DataFrame) -> DataFrame:
     """Sales, quantity and distinct callers for all eight subsets of area, country and product.
 
-    ``level`` adds 4 if the area is left out, 2 for the country and 1 for the product. A caller
-    has one area, so distinct callers add up over areas: only four of the eight levels have to
-    be shuffled caller by caller.
+    ``level`` adds 4 if the area is left out, 2 for the country and 1 for the product. The sales
+    are shuffled once, by caller, to get their area and to mark each caller's first line in every
+    group. A caller has one area, so these marks add up to the distinct callers at every level.
     """
-    lines = with_home_area(sales.select("caller_id", "country", "product_sold", "quantity"), calls)
-    caller, cell = ["caller_id", "area"], ["country", "product_sold"]
-    subsets = [[*caller, *kept] for kept in (cell, cell[:1], cell[1:], [])]
-    sums = [F.sum(name).alias(name) for name in ("sale_count", "total_quantity")]
+    cell, measures = ["country", "product_sold"], ["sale_count", "total_quantity"]
+    lines = sales.selectExpr("caller_id", *cell, "1L AS sale_count", "quantity AS total_quantity")
+    firsts = _first_lines_of_callers()
+    marked = summed_where_hot(lines, ["caller_id"], measures).withColumns(firsts)
+    sums = [total(name).alias(name) for name in measures]
+    level = F.grouping_id().cast("int")
+    callers = F.coalesce(*[F.when(level % 4 == n, F.sum(name)) for n, name in enumerate(firsts)])
     return (
-        lines.groupingSets(subsets, *caller, *cell)
-        .agg(
-            F.grouping_id().cast("int").alias("subset"),
-            F.count("*").alias("sale_count"),
-            total("quantity").alias("total_quantity"),
-        )
-        .groupBy("subset", F.col("area").alias("home"), *cell)
-        .agg(*sums, F.count("caller_id").alias("callers"))
-        .selectExpr("*", "stack(2, subset, home, subset + 4, null) AS (level, area)")
-        .groupBy("level", "area", *cell)
-        .agg(*sums, F.sum("callers").alias("callers"))
+        with_home_area(marked, calls, is_even=True)
+        .groupBy("area", *cell)
+        .agg(*sums, *[F.count_if(name).alias(name) for name in firsts])
+        .cube("area", *cell)
+        .agg(level.alias("level"), *sums, callers.alias("callers"))
+        .select("level", "area", *cell, *measures, "callers")
     )
 
 
+def _first_lines_of_callers() -> dict[str, Column]:
+    """For the levels 0 to 3 in turn, whether a line is a non-null caller's first in its group."""
+    by_caller = Window.partitionBy("caller_id").orderBy("product_sold", "country")
+    new_caller, new_product, new_country = (
+        ~F.lag(name).over(by_caller).eqNullSafe(F.col(name))
+        for name in ("caller_id", "product_sold", "country")
+    )
+    # A caller's countries are few, so remembering them is cheaper than sorting a second time.
+    earlier, country = by_caller.rowsBetween(Window.unboundedPreceding, -1), F.col("country")
+    had_null = F.count("*").over(earlier) > F.count(country).over(earlier)
+    had_country = F.array_contains(F.collect_set(country).over(earlier), country)
+    firsts = {
+        "first_in_cell": new_caller | new_product | new_country,
+        "first_in_country": ~F.when(country.isNull(), had_null).otherwise(had_country),
+        "first_of_product": new_caller | new_product,
+        "first_of_all": new_caller,
+    }
+    return {name: F.col("caller_id").isNotNull() & is_first for name, is_first in firsts.items()}
+
+
 def quantities_by_country(sales: DataFrame, countries: Sequence[str] = MAIN_COUNTRIES) -> DataFrame:
     """Per product, a column of quantity for each of ``countries``, for all others, and in total."""
     country, quantity = F.col("country"), F.col("quantity")
