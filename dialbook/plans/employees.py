Partition the tables of department_breakdown_refresh once

Symptom: With ten times the rows, department_breakdown_refresh shuffled 17.2 times as much, 130.7 MB against 7.6 MB.
Evidence: Once a batch was too large to broadcast, every batch searched all calls for hot ids (7.9 MB), shuffled all calls again (5.9 MB) and looked its ids up twice in the whole personal table.
Fix: Keep the calls and the original amounts partitioned by id on the executors' disks until the job ends, so that a batch shuffles only its own rows and looks up earlier changes once. Hot ids are summed first. A later run with small batches still broadcasts them and partitions nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 571 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.19 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1732 -> 1372 s, shuffle 7.23 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 12.79 -> 7.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 539 -> 634 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -36,22 +36,27 @@ def amounts_per_id(personal: DataFrame) -> DataFrame:
     )
 
 
-def area_totals(calls: DataFrame, amounts: DataFrame) -> DataFrame:
+def area_totals(calls: DataFrame, amounts: DataFrame, weight: str | None = None) -> DataFrame:
     """Per area, the number of ``pairs`` and their sums of ``amount``, ``excess`` and call counts.
 
     The sums are decimals, so an absurd count in a raw file can't overflow them.
 
     :param amounts: as from :func:`amounts_per_id`.
+    :param weight: for ``calls`` that were summed to a few rows per id and have no call counts, the
+        column that says how many rows each stands for. No hot ids are looked for among them.
     """
-    counts = [
-        F.sum(F.col(name).cast("decimal(19,0)") * F.col("personal_rows")).alias(name)
-        for name in ("calls_made", "calls_successful")
-    ]
-    sums = [F.sum(name).alias(name) for name in ("amount", "excess")]
+    values = {"pairs": F.col("personal_rows"), "amount": F.col("amount"), "excess": F.col("excess")}
+    if weight is None:
+        keys_from = calls
+        for name in ("calls_made", "calls_successful"):
+            values[name] = F.col(name).cast("decimal(19,0)") * F.col("personal_rows")
+    else:
+        keys_from = calls.limit(0)
+        values = {name: value * F.col(weight) for name, value in values.items()}
     return (
-        join_lookup(calls, amounts, ["id"])
+        join_lookup(calls, amounts, ["id"], keys_from=keys_from)
         .groupBy("area")
-        .agg(F.sum("personal_rows").alias("pairs"), *sums, *counts)
+        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
     )
 
 

@@ -37,8 +37,15 @@ class PersonalMerge(FeedMerge):
         unchanged = ["null AS changed_at", "null AS change_id", "false AS has_left"]
         self.table.replace(version, self._personal.selectExpr("*", *unchanged))
 
-    def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
-        applied = self.table.read(base, keys=batch.select("id"), where="changed_at IS NOT NULL")
+    def merge(
+        self, batch: DataFrame, base: int, version: int, stored: DataFrame | None = None
+    ) -> DataFrame:
+        """Merge a batch, given the ``stored`` rows of its ids if the caller has read them."""
+        was_changed = "changed_at IS NOT NULL"
+        if stored is None:
+            applied = self.table.read(base, keys=batch.select("id"), where=was_changed)
+        else:
+            applied = stored.where(was_changed)
         changes = batch.select(applied.columns).union(applied)
         return self.table.upsert(version, latest_changes(changes))
 

@@ -1,16 +1,21 @@
 """Stored totals that each batch adjusts by its difference, without recomputing them."""
 
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.numbers import MONEY, excess, money, rounded_amount, total
+from dialbook.operators.skew import summed_where_hot
 from dialbook.plans.employees import amounts_per_id, area_totals
 from dialbook.plans.incremental.merge import FeedMerge, merge_with_restart
 from dialbook.plans.incremental.personal import PersonalMerge
+from dialbook.session import fits_broadcast
 from dialbook.sources import schemas
 from dialbook.sources.tables import read_employees, read_table
 from dialbook.sources.versioned import KeyedTable, id_bucket
-from dialbook.workspace import output_root, with_known_size
+from dialbook.workspace import kept_by_key, output_root, stage, with_known_size
 
 
 def _summed(rows: DataFrame, *key: str) -> DataFrame:
@@ -37,11 +42,27 @@ class CallTotalsMerge(FeedMerge):
         return self.table.upsert(version, _summed(stored.unionByName(added), "id", "area"))
 
 
+class _ById(NamedTuple):
+    """What the batches of a :class:`BreakdownRefresh` are joined to, partitioned by id.
+
+    :param areas: the areas of each id, with their number of ``call_rows``.
+    :param originals: the amounts of the ids not changed so far. They hold until an id's first
+        change.
+    """
+
+    areas: DataFrame
+    originals: DataFrame
+
+
 class BreakdownRefresh(FeedMerge):
     """Moves each area's pairs and amount by what a batch changes in the personal data.
 
     The personal data are merged first and the totals last, so a stop between the two only
     repeats the batch.
+
+    The first totals, and any batch too large to broadcast, need the calls and the original amounts
+    partitioned by id. That is done once, and later batches shuffle only their own rows. Call
+    :meth:`close` after the last run to free these partitions.
     """
 
     def __init__(self, calls: DataFrame, personal: DataFrame, path: str) -> None:
@@ -49,26 +70,34 @@ class BreakdownRefresh(FeedMerge):
         self._personal = PersonalMerge(personal, f"{path}/personal")
         schema = f"area string, pairs bigint, amount {MONEY}, excess double"
         self.table = KeyedTable(calls.sparkSession, f"{path}/totals", schema, ["area"])
+        self._by_id: _ById | None = None
 
     def create(self, version: int) -> None:
         self._personal.create(version)
-        amounts = amounts_per_id(self._personal.table.read(version))
-        self.table.replace(version, _summed(self._per_area(amounts), "area"))
+        self._partition_by_id(version)
+        self.table.replace(version, _summed(self._per_area(self._by_id.originals), "area"))
 
     def merge(self, batch: DataFrame, base: int, version: int) -> DataFrame:
-        new = self._personal.merge(batch, base, version)
-        old = self._personal.table.read(
-            base, keys=new.select("id"), columns=["id", "sales_amount"], where="NOT has_left"
-        )
+        ids = batch.select("id").where("id IS NOT NULL")
+        if not fits_broadcast(ids):
+            self._partition_by_id(base)
+        wanted = "change_id IS NOT NULL" if self._by_id else "true"
+        stored = stage(self._personal.table.read(base, keys=ids, where=wanted))
+        new = self._personal.merge(batch, base, version, stored)
         added, removed = (
-            rows.select(
+            rows.where("NOT has_left").select(
                 "id",
                 F.lit(sign).alias("personal_rows"),
                 money(F.col("sales_amount") * sign).alias("amount"),
                 excess(F.col("sales_amount") * sign).alias("excess"),
             )
-            for rows, sign in ((new.where("NOT has_left"), 1), (old, -1))
+            for rows, sign in ((new, 1), (stored, -1))
         )
+        if self._by_id:
+            first_changed = new.join(stored, "id", "left_anti")
+            originals = self._by_id.originals.join(first_changed, "id", "left_semi")
+            negated = originals.selectExpr("id", "-personal_rows", "-amount", "-excess")
+            removed = removed.union(negated)
         moves = self._per_area(with_known_size(_summed(added.union(removed), "id")))
         totals = _summed(self.table.read(base).unionByName(moves), "area")
         return self.table.replace(version, totals.where("pairs > 0"))
@@ -77,8 +106,27 @@ class BreakdownRefresh(FeedMerge):
         amount = rounded_amount(F.col("amount"), F.col("excess")).alias("total_sales_amount")
         return self.table.read().select("area", F.col("pairs").alias("employees"), amount)
 
+    def close(self) -> None:
+        """Free what was kept between batches. A later run makes it again if it needs it."""
+        for rows in self._by_id or ():
+            rows.unpersist()
+        self._by_id = None
+
+    def _partition_by_id(self, version: int) -> None:
+        if self._by_id:
+            return
+        calls = self._calls.where("id IS NOT NULL").selectExpr("id", "area", "1L AS call_rows")
+        unchanged = self._personal.table.read(
+            version, columns=["id", "sales_amount"], where="id IS NOT NULL AND change_id IS NULL"
+        )
+        self._by_id = _ById(
+            areas=kept_by_key(summed_where_hot(calls, ["id"], ["call_rows"]), "id"),
+            originals=kept_by_key(amounts_per_id(unchanged), "id"),
+        )
+
     def _per_area(self, amounts: DataFrame) -> DataFrame:
-        return area_totals(self._calls, amounts).select("area", "pairs", "amount", "excess")
+        calls, weight = (self._by_id.areas, "call_rows") if self._by_id else (self._calls, None)
+        return area_totals(calls, amounts, weight).select("area", "pairs", "amount", "excess")
 
 
 def call_totals_merge(
@@ -104,4 +152,5 @@ def department_breakdown_refresh(
     """
     path = f"{output_root(spark, output_dir)}/department_totals"
     merge = BreakdownRefresh(*read_employees(spark, data_dir), path)
-    return merge_with_restart(merge, read_table(spark, data_dir, "personal_feed"))
+    with closing(merge):
+        return merge_with_restart(merge, read_table(spark, data_dir, "personal_feed"))

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from dialbook.session import fits_broadcast
+from dialbook.session import fits_broadcast, shuffle_partitions
 from dialbook.sources.files import Scratch
 from dialbook.sources.tables import write_table
 
@@ -111,3 +112,15 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     nine lines of department totals.
     """
     return summary if fits_broadcast(summary) else stage(summary)
+
+
+def kept_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep ``rows`` partitioned and sorted, so that joins on ``key`` shuffle only their other side.
+
+    They lie on the executors' disks until they are unpersisted. Like shuffle files, they are
+    recomputed if an executor is lost.
+
+    :param rows: without a hot key.
+    """
+    partitioned = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return partitioned.sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
